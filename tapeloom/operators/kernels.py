@@ -1,0 +1,203 @@
+"""The two sequential steps that Spark has no expression for, on Arrow batches of sorted slices.
+
+Spark partitions, seeds and sorts the work; see ``book_replay`` and ``throttle``. This module
+imports nothing from the package and is sent to the executors with the tasks, so they need no
+installed copy of it.
+"""
+
+import sys
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _with_group_starts(batches: Batches, groups: Sequence[str]):
+    """Each non-empty batch, with a mask of the rows at which a new group begins."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts = np.zeros(batch.num_rows, dtype=bool)
+        for name in groups:
+            codes = pc.dictionary_encode(batch[name], null_encoding="encode").indices.to_numpy()
+            starts[1:] |= codes[1:] != codes[:-1]
+        starts[0] = last != [batch[name][0].as_py() for name in groups]
+        last = [batch[name][-1].as_py() for name in groups]
+        yield batch, starts
+
+
+class _Side:
+    """One side of the current book, and its best levels after each message of the last batch.
+
+    A rank is a price signed so that higher is better. The best levels lie at the end of the
+    arrays, where most changes happen and where they move the least memory.
+    """
+
+    def __init__(self, sign: float, depth: int) -> None:
+        self.sign, self.depth = sign, depth
+        self.ranks, self.amounts = array("d"), array("d")
+
+    def apply(self, lists: pa.Array, resets: np.ndarray) -> None:
+        """Apply one list of entries per message, emptying the side first where ``resets`` says."""
+        prices, amounts = (
+            part.to_numpy(zero_copy_only=False) for part in lists.flatten().flatten()
+        )
+        owners = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+        complete = ~(np.isnan(prices) | np.isnan(amounts))
+        owners, ranks, amounts = owners[complete], self.sign * prices[complete], amounts[complete]
+        self.entries = owners, ranks, amounts
+        self.by_rank = np.lexsort((ranks, owners))
+        counts = np.bincount(owners, minlength=len(lists))
+        changes = resets | (counts > 0)
+        ordered = zip(ranks[self.by_rank].tolist(), amounts[self.by_rank].tolist())
+        self._fold(ordered, counts[changes].tolist(), resets[changes].tolist())
+        self.after = np.cumsum(changes)
+        self.before = self.after - changes
+
+    def _fold(self, entries: Iterator, counts: list[int], resets: list[bool]) -> None:
+        """Keep a version of the best levels from the start and after each change."""
+        ranks, amounts, depth = self.ranks, self.amounts, self.depth
+        top_ranks, top_amounts = ranks[-depth:], amounts[-depth:]
+        bounds = [0, len(top_ranks)]
+        for count, reset in zip(counts, resets):
+            if reset:
+                del ranks[:], amounts[:]
+            for rank, amount in islice(entries, count):
+                at = bisect_left(ranks, rank)
+                if at == len(ranks) or ranks[at] != rank:
+                    if amount > 0:
+                        ranks.insert(at, rank)
+                        amounts.insert(at, amount)
+                elif amount > 0:
+                    amounts[at] = amount
+                else:
+                    del ranks[at], amounts[at]
+            top_ranks += ranks[-depth:]
+            top_amounts += amounts[-depth:]
+            bounds.append(len(top_ranks))
+        self.top_ranks, self.top_amounts = np.asarray(top_ranks), np.asarray(top_amounts)
+        self.bounds = np.array(bounds)
+
+    def _best_entries(self, versions: np.ndarray, limit):
+        ends = self.bounds[versions + 1]
+        sizes = np.minimum(ends - self.bounds[versions], limit)
+        places = np.repeat(ends - 1 + np.cumsum(sizes) - sizes, sizes) - np.arange(sizes.sum())
+        return sizes, self.top_ranks[places], self.top_amounts[places]
+
+    def _as_lists(self, sizes: np.ndarray, ranks: np.ndarray, amounts: np.ndarray) -> pa.Array:
+        levels = pa.StructArray.from_arrays([self.sign * ranks, amounts], ["price", "amount"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), levels)
+
+    def best(self, versions: np.ndarray, limit) -> pa.Array:
+        """Per message, the best ``limit`` levels of the given version, best first."""
+        return self._as_lists(*self._best_entries(versions, limit))
+
+    def shown(self, is_snapshot: np.ndarray, limit: int) -> pa.Array:
+        """Per message, what someone sees of it who follows only the best ``limit`` levels."""
+        owners, ranks, amounts = self.entries
+        order = self.by_rank
+        is_last = (np.diff(owners[order], append=-1) != 0) | (np.diff(ranks[order], append=0) != 0)
+        stands = np.empty(len(order), dtype=bool)
+        stands[order] = (amounts[order][is_last] > 0)[np.cumsum(is_last) - is_last]
+        worst = np.maximum(self.bounds[self.after], self.bounds[self.after + 1] - limit)
+        in_reach = ranks >= np.append(self.top_ranks, np.inf)[worst][owners]
+        passes = ~is_snapshot[owners] & ((amounts <= 0) | (stands & in_reach))
+
+        sizes, top_ranks, top_amounts = self._best_entries(self.after, limit * is_snapshot)
+        sizes = sizes + np.bincount(owners[passes], minlength=len(sizes))
+        of_snapshot = np.repeat(is_snapshot, sizes)
+        merged = np.empty((2, len(of_snapshot)))
+        merged[:, of_snapshot] = top_ranks, top_amounts
+        merged[:, ~of_snapshot] = ranks[passes], amounts[passes]
+        return self._as_lists(sizes, *merged)
+
+
+def fold_books(
+    batches: Batches,
+    *,
+    groups: Sequence[str],
+    columns: Sequence[str],
+    opening_no: int,
+    top: int,
+    shown: int,
+) -> Batches:
+    """Apply sorted book messages and give the asked ``columns`` for each that meets a book."""
+    depth = max(top, shown)
+    sides = {"bids": _Side(1.0, depth), "asks": _Side(-1.0, depth)}
+    has_book = False
+    for batch, starts in _with_group_starts(batches, groups):
+        is_snapshot = batch["is_snapshot"].fill_null(False).to_numpy(zero_copy_only=False)
+        is_message = batch["msg_no"].to_numpy() != opening_no
+        resets = starts | (is_snapshot & is_message)
+        meets_book = np.append(has_book, is_snapshot[resets])[np.cumsum(resets)]
+        has_book = meets_book[-1]
+        output = dict(zip(batch.schema.names, batch.columns))
+        for name, side in sides.items():
+            side.apply(batch[name], resets)
+            if name in columns:
+                output[name] = side.best(side.after, top)
+            if f"{name}_before" in columns:
+                output[f"{name}_before"] = side.best(side.before, top * ~starts)
+            if f"{name}_shown" in columns:
+                output[f"{name}_shown"] = side.shown(is_snapshot & is_message, shown)
+        result = pa.record_batch({name: output[name] for name in columns})
+        wanted = meets_book & is_message
+        yield result if wanted.all() else result.filter(wanted)
+
+
+def keep_spaced(batches: Batches, *, groups: Sequence[str], time: str, interval: int) -> Batches:
+    """Keep each group's first row, then every first row ``interval`` or more after a kept one."""
+    due = 0
+    for batch, starts in _with_group_starts(batches, groups):
+        kept = []
+        for place, (moment, first) in enumerate(zip(batch[time].to_numpy().tolist(), starts.tolist())):
+            if first or moment >= due:
+                kept.append(place)
+                due = moment + interval
+        yield batch.take(pa.array(kept, pa.int64()))
+
+
+def slice_routes(rows: pa.Table, groups: Sequence[str], order: Sequence[str], interval: int):
+    """For each time at which the throttle could first fire in a slice, the time it fires last.
+
+    The rows have a ``moment`` above ``floor``, the latest time of the key's earlier slices. Only a
+    row later than all before it can be kept, and the first kept one is due at most ``interval``
+    after the floor. Neighbouring entries with the same exit are merged into the last of them.
+    """
+    ordered = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    records = np.unique(np.maximum.accumulate(ordered["moment"].to_numpy()))
+    floor = rows["floor"][0].as_py()
+    candidates = 1 if floor is None else np.searchsorted(records, floor + interval) + 1
+    jumps = np.searchsorted(records, records + interval)
+    jumps = np.where(jumps < len(records), jumps, np.arange(len(records)))
+    while not np.array_equal(doubled := jumps[jumps], jumps):
+        jumps = doubled
+    entries, exits = records[:candidates], records[jumps[:candidates]]
+    ends_run = np.append(exits[1:] != exits[:-1], True)
+    labels = rows.select(groups).slice(0, int(ends_run.sum()))
+    return labels.append_column("entry", [entries[ends_run]]).append_column("exit", [exits[ends_run]])
+
+
+def follow_routes(routes: pa.Table, groups: Sequence[str], interval: int) -> pa.Table:
+    """Walk over one key's slices: the time from which a row is due, for each slice that has one."""
+    routes = routes.sort_by([(groups[-1], "ascending"), ("entry", "ascending")])
+    numbers, entries, exits = (routes[name].to_numpy() for name in (groups[-1], "entry", "exit"))
+    bounds = np.append(np.unique(numbers, return_index=True)[1], len(numbers))
+    due, taken, dues = np.iinfo(np.int64).min, [], []
+    for start, end in zip(bounds, bounds[1:]):
+        route = start + np.searchsorted(entries[start:end], due)
+        if route < end:
+            taken.append(route)
+            dues.append(due)
+            due = int(exits[route]) + interval
+    return routes.select(groups).take(taken).append_column("due", pa.array(dues, pa.int64()))
