@@ -18,8 +18,7 @@ def filter_savings(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """Per instrument, how much of its delta traffic is too deep to be stored."""
     counted = messages.withColumn("entries", complete_count("bids") + complete_count("asks"))
     return (
-        replay(counted, shown=depth, keep=["is_snapshot", "entries"])
-        .where("not is_snapshot")
+        replay(counted, shown=depth, keep=["entries"], only="not is_snapshot")
         .withColumn("passed", F.concat("bids_shown", "asks_shown"))
         .groupBy(*INSTRUMENT)
         .agg(
@@ -74,8 +73,8 @@ def order_flow(messages: DataFrame) -> DataFrame:
     These are the two halves of the order flow imbalance of Cont, Kukanov and Stoikov (2014).
     """
     changes = (
-        replay(messages, top=1, before=True, keep=["is_snapshot", "receipt_timestamp"])
-        .where(~F.col("is_snapshot") & is_two_sided() & is_two_sided("bids_before", "asks_before"))
+        replay(messages, top=1, before=True, keep=["receipt_timestamp"], only="not is_snapshot")
+        .where(is_two_sided() & is_two_sided("bids_before", "asks_before"))
         .selectExpr(
             "*", "bids[0] as bid", "asks[0] as ask", "bids_before[0] as was_bid", "asks_before[0] as was_ask"
         )

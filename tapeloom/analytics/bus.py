@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import EXCHANGES, SECOND, table_name
-from tapeloom.functions import json_fields
+from tapeloom.functions.json_fields import field_names
 from tapeloom.functions.times import floor_to
+from tapeloom.operators.documents import declared_names, with_parsed
 from tapeloom.operators.matching import copy_counts
 from tapeloom.operators.routing import decode, routes, with_route
 from tapeloom.operators.screening import accepted
@@ -45,22 +46,13 @@ def schema_drift(deliveries: DataFrame, exchanges: Sequence[str] = EXCHANGES) ->
 
     Redeliveries are removed only among the findings, so no document is shuffled.
     """
-    columns = " ".join(f"when '{name}' then array{tuple(schema)}" for name, schema in STORED.items())
     routed = with_route(deliveries, exchanges).where("datatype is not null")
     message = ["topic", "message_id", "publish_ts"]
+    findings = "map('unknown', array_except(fields, columns), 'absent', array_except(columns, fields))"
     return (
-        json_fields.with_object(routed, "value", "document")
-        .where("document is not null")
-        .selectExpr(
-            *message,
-            "map_keys(cast(document as map<string, variant>)) as fields",
-            f"case datatype {columns} end as columns",
-        )
-        .selectExpr(
-            *message,
-            "explode(map('unknown', array_except(fields, columns),"
-            " 'absent', array_except(columns, fields))) as (finding, names)",
-        )
+        with_parsed(routed, "fields", field_names("value"))
+        .withColumn("columns", declared_names("datatype", STORED))
+        .selectExpr(*message, f"explode({findings}) as (finding, names)")
         .selectExpr(*message, "finding", "explode(names) as field_name")
         .groupBy("topic", "field_name", "finding")
         .agg(

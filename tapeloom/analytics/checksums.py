@@ -16,12 +16,7 @@ def interleaved_crc32() -> Column:
 
     Numbers are written as their shortest decimals, without an exponent.
     """
-
-    def plain(number: str) -> str:
-        digits = f"cast(try_cast({number} as decimal(38, 18)) as string)"
-        return f"trim(trailing '.' from trim(trailing '0' from {digits}))"
-
-    pair = ", ".join(plain(f"{level}.{part}") for level in "ba" for part in ("price", "amount"))
+    pair = ", ".join(_plain(f"{level}.{part}") for level in "ba" for part in ("price", "amount"))
     text = f"array_join(zip_with(bids, asks, (b, a) -> concat_ws(':', {pair})), ':')"
     return F.expr(f"cast(shiftright(shiftleft(crc32({text}), 32), 32) as string)")
 
@@ -38,14 +33,12 @@ def checksum_audit(
     ``verdict`` is ``intact`` if all agree, ``drifted`` if some do not, and ``unverifiable`` if none
     does, which means that the exchange uses another recipe.
     """
-    senders = messages.where("checksum is not null").select(*INSTRUMENT).distinct()
     verdict = """
         case when mismatches = 0 then 'intact' when mismatches < checked then 'drifted'
         else 'unverifiable' end
     """
     return (
-        replay(messages.join(senders, INSTRUMENT), top=depth, keep=["checksum", "is_snapshot"])
-        .where("checksum is not null")
+        replay(messages, top=depth, keep=["checksum", "is_snapshot"], only="checksum is not null")
         .withColumn("differs", recipe() != F.col("checksum"))
         .groupBy(*INSTRUMENT, "is_snapshot", "differs")
         .agg(F.count("*").alias("count"), F.min("msg_no").alias("first_no"))
@@ -58,3 +51,14 @@ def checksum_audit(
         )
         .withColumn("verdict", F.expr(verdict))
     )
+
+
+def _plain(number: str) -> str:
+    """Spark writes an exponent outside 0.001 to 10,000,000, and only then is a decimal needed."""
+    return f"""
+        case
+            when {number} = try_cast({number} as bigint) then string(bigint({number}))
+            when abs({number}) >= 1e-3 and abs({number}) < 1e7 then string({number})
+            else trim(trailing '0' from string(try_cast({number} as decimal(38, 18))))
+        end
+    """

@@ -7,6 +7,7 @@ from tapeloom.config import DAY, FACTOR_INTERVAL, INSTRUMENT, MINUTE, STALE_AFTE
 from tapeloom.functions.times import floor_to, interval_no, micros_between, millis_between
 from tapeloom.operators.neighbours import with_neighbours
 from tapeloom.operators.slices import Slices, after, before
+from tapeloom.runtime import materialize
 
 
 def trade_silences(levels: DataFrame, trades: DataFrame, tolerance: int = STALE_AFTER) -> DataFrame:
@@ -57,7 +58,7 @@ def outages(levels: DataFrame, trades: DataFrame, min_silence: int = STALE_AFTER
     ``symbols_before`` counts the symbols that were active for as long before it. Receipt time is
     cut into cells of that length. No outage fits inside one, so their first and last times suffice.
     """
-    symbol_cells = (
+    symbol_cells = materialize(
         _events(levels, trades)
         .where("receipt_ts is not null")
         .groupBy(*INSTRUMENT, interval_no("receipt_ts", min_silence).alias("cell"))
@@ -73,6 +74,7 @@ def outages(levels: DataFrame, trades: DataFrame, min_silence: int = STALE_AFTER
     )
     return (
         silences.withColumn("cell", F.expr("explode(array(cell - 1, cell))"))
+        .hint("shuffle_hash")
         .join(symbol_cells, ["exchange", "cell"])
         .where(micros_between("last_ts", "silent_from") < min_silence)
         .groupBy("exchange", "silent_from", "silent_until")

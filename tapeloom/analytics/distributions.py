@@ -83,7 +83,7 @@ def distinct_levels(messages: DataFrame) -> DataFrame:
     days = (
         _complete_entries(messages, day)
         .where("amount > 0")
-        .groupBy(*INSTRUMENT, "day")
+        .groupBy("symbol", "exchange", "day")
         .agg(
             F.count("*").alias("entries"),
             F.hll_sketch_agg(F.xxhash64("side", "price"), DISTINCT_SKETCH_BITS).alias("sketch"),

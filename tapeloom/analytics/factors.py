@@ -9,6 +9,7 @@ from tapeloom.config import HOUR, INSTRUMENT, MINUTE, SECOND, STALE_AFTER
 from tapeloom.functions.times import floor_to, interval_no, micros_between, shifted
 from tapeloom.operators.neighbours import with_neighbours
 from tapeloom.operators.slices import copy_no
+from tapeloom.runtime import union_all
 
 # What describes a book. Of simultaneous rows, the greatest in this order counts.
 STATE = ["mid_price", "spread", "imbalance_5"]
@@ -27,7 +28,7 @@ def complete_states(factors: DataFrame) -> DataFrame:
 
 def one_per_moment(factors: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per instrument and time: the one that is greatest in ``columns``, in their order."""
-    moments = factors.where("event_ts is not null").groupBy(*INSTRUMENT, "event_ts")
+    moments = factors.where("event_ts is not null").groupBy("event_ts", *INSTRUMENT)
     if len(columns) == 1:
         return moments.agg(F.max(columns[0]).alias(columns[0]))
     greatest = moments.agg(F.max(F.struct(*columns)).alias("greatest"))
@@ -40,7 +41,7 @@ def on_grid(factors: DataFrame, step: int = SECOND, max_age: int = STALE_AFTER)
     last_tick = interval_no(shifted("state.event_ts", max_age - 1), step)
     newest = (
         complete_states(factors)
-        .groupBy(*INSTRUMENT, F.timestamp_micros(first_tick * step).alias("from_ts"))
+        .groupBy(F.timestamp_micros(first_tick * step).alias("from_ts"), *INSTRUMENT)
         .agg(F.max(F.struct("event_ts", *STATE)).alias("state"))
     )
     return (
@@ -104,22 +105,21 @@ def smoothed(factors: DataFrame, half_life: int = 10 * SECOND) -> DataFrame:
     totals = moments.groupBy(*block).agg(*[F.expr(f"sum({name} * growth) as {name}") for name in sums])
     recent = Window.partitionBy(*INSTRUMENT).orderBy("block").rangeBetween(-BLOCKS_UNTIL_ZERO, -1)
     decay = f"pow(2, (past.block - block) * {BLOCK_HALF_LIVES})"
-    inherited = totals.withColumn(
-        "pasts", F.collect_list(F.struct("block", *sums)).over(recent)
-    ).selectExpr(
+    pasts = totals.withColumn("pasts", F.collect_list(F.struct("block", *sums)).over(recent))
+    inherited = pasts.selectExpr(
         *block,
-        *[
-            f"aggregate(pasts, 0d, (total, past) -> total + past.{name} * {decay}) as old_{name}"
-            for name in sums
-        ],
+        "1d as growth",
+        *[f"aggregate(pasts, 0d, (sum, past) -> sum + past.{name} * {decay}) as {name}" for name in sums],
+    )
+    so_far = (
+        Window.partitionBy("block", *INSTRUMENT)
+        .orderBy(F.asc_nulls_first("event_ts"))
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    so_far = Window.partitionBy(*block).orderBy("event_ts").rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.expr(f"sum({name} * growth)").over(so_far) + F.col(f"old_{name}") for name in sums
-    }
     return (
-        moments.join(inherited, block)
-        .withColumns(running)
+        union_all([inherited, moments])
+        .withColumns({name: F.expr(f"sum({name} * growth)").over(so_far) for name in sums})
+        .where("event_ts is not null")
         .selectExpr(
             *INSTRUMENT,
             "event_ts",

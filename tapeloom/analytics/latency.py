@@ -1,7 +1,7 @@
 """Where the feed's latency comes from: clock offset, jitter, bursts and disorder."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +11,21 @@ from tapeloom.operators.normalize import with_times
 from tapeloom.operators.quantiles import nearest_rank, ranked_histogram
 from tapeloom.operators.slices import Slices, before
 from tapeloom.runtime import materialize
+from tapeloom.schemas import ddl
 
 # The most distinct latencies that one task takes into memory when it clips an instrument.
 MAX_HISTOGRAM_ROWS = 1_000_000
 
+_BASELINE = {
+    "exchange": "string",
+    "symbol": "string",
+    "row_count": "bigint",
+    "kept_rows": "bigint",
+    "rounds": "int",
+    "mean_ms": "double",
+    "stddev_ms": "double",
+}
+
 
 def with_latency(rows: DataFrame) -> DataFrame:
     """The stored rows that have both times, with ``latency`` in whole milliseconds."""
@@ -121,8 +132,9 @@ def clipped_baseline(
 
 
 def _clip_in_tasks(histogram: DataFrame, deviations: float, margin_ms: float) -> DataFrame:
-    def clip(key: tuple, bins: pd.DataFrame) -> pd.DataFrame:
+    def clip(bins: pa.Table) -> pa.Table:
         values, counts, passes = bins["latency"].to_numpy(), bins["count"].to_numpy(), 0
+        row_count = counts.sum()
         while True:
             origin = values[counts.argmax()]
             mean = np.average(values - origin, weights=counts.astype(float))
@@ -130,15 +142,13 @@ def _clip_in_tasks(histogram: DataFrame, deviations: float, margin_ms: float) ->
             stddev = np.sqrt(np.average(distances**2, weights=counts))
             near = distances <= deviations * stddev + margin_ms
             if near.all():
-                totals = (bins["count"].sum(), counts.sum(), passes, origin + mean, stddev)
-                return pd.DataFrame([key + totals])
+                break
             values, counts, passes = values[near], counts[near], passes + 1
+        figures = [row_count, counts.sum(), np.int32(passes), origin + mean, stddev]
+        labels = [bins[name].slice(0, 1) for name in INSTRUMENT]
+        return pa.table(labels + [np.array([figure]) for figure in figures], list(_BASELINE))
 
-    return histogram.groupBy(*INSTRUMENT).applyInPandas(
-        clip,
-        "exchange string, symbol string, row_count bigint, kept_rows bigint, rounds int,"
-        " mean_ms double, stddev_ms double",
-    )
+    return histogram.groupBy(*INSTRUMENT).applyInArrow(clip, ddl(_BASELINE))
 
 
 def _clip_by_joins(histogram: DataFrame, deviations: float, margin_ms: float) -> DataFrame:

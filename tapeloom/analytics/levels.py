@@ -11,8 +11,8 @@ from tapeloom.functions.levels import best_first, best_levels, settled
 from tapeloom.functions.times import from_epoch, micros_between
 from tapeloom.operators.book_replay import message_slices
 from tapeloom.operators.book_state import entry_rows
-from tapeloom.operators.slices import Slices, after, before, onward, through
-from tapeloom.runtime import materialize, union_all
+from tapeloom.operators.slices import Slices, after, next_row, previous_row, through
+from tapeloom.runtime import union_all
 
 LEVEL = [*INSTRUMENT, "side", "price"]
 
@@ -25,37 +25,34 @@ def level_history(messages: DataFrame) -> DataFrame:
     and one that restates the amount at that very message continues the stretch.
     """
     timed = messages.withColumn("receipt_ts", from_epoch("receipt_timestamp"))
-    header = [*INSTRUMENT, "msg_no", "receipt_ts", "next_snapshot"]
+    header = [*INSTRUMENT, "msg_no", "receipt_ts"]
     entries = entry_rows(
-        _between_snapshots(timed, "receipt_ts"), settled("bids"), settled("asks"), *header
-    ).drop("place")
-    every_entry = entry_rows(messages, F.col("bids"), F.col("asks"), *INSTRUMENT, "msg_no")
-    slices = Slices.balanced(every_entry, LEVEL, ["msg_no"])
-    linked = slices.running(
-        entries,
-        previous=before(F.max, F.expr("struct(msg_no, amount, next_snapshot.msg_no as held_until)")),
-        following=after(F.min, F.struct("msg_no", "receipt_ts", "amount")),
-    ).selectExpr(
-        *LEVEL,
-        "msg_no",
-        "receipt_ts",
-        "amount",
-        "previous.amount <=> amount and (previous.held_until < msg_no) is not true as continues",
-        "following.amount <=> amount and (next_snapshot.msg_no < following.msg_no) is not true"
-        " as is_continued",
-        "least(next_snapshot, if(following is null, null,"
-        " struct(following.msg_no, following.receipt_ts))) as until",
+        _between_snapshots(timed, message_slices(messages), "receipt_ts"),
+        settled("bids"),
+        settled("asks"),
+        *header,
+        F.col("next_snapshot.msg_no").alias("reset_no"),
+        F.col("next_snapshot.receipt_ts").alias("reset_ts"),
     )
-    end = onward(F.min, F.expr("if(is_continued, null, until)"))
+    neighbours = {
+        "previous": previous_row("msg_no", "amount", "reset_no"),
+        "following": next_row("msg_no", "amount", "receipt_ts"),
+    }
+    continues = "previous.amount = amount and (previous.reset_no < msg_no) is not true"
+    start = through(F.max, F.expr(f"if({continues}, null, struct(msg_no, receipt_ts))"))
+    every_entry = entry_rows(messages, F.col("bids"), F.col("asks"), *INSTRUMENT, "msg_no")
+    end_ts = F.expr("if(to_msg_no = reset_no, reset_ts, following.receipt_ts)")
     return (
-        slices.running(linked, ending=end)
-        .where("amount > 0 and not continues")
+        Slices.balanced(every_entry, LEVEL, ["msg_no"])
+        .running_in_steps(entries, neighbours, {"start": start})
+        .withColumn("to_msg_no", F.least("following.msg_no", "reset_no"))
+        .where("amount > 0 and (following.amount = amount and following.msg_no = to_msg_no) is not true")
         .select(
             *LEVEL,
-            F.col("msg_no").alias("from_msg_no"),
-            F.col("ending.msg_no").alias("to_msg_no"),
+            F.col("start.msg_no").alias("from_msg_no"),
+            "to_msg_no",
             "amount",
-            micros_between("receipt_ts", "ending.receipt_ts").alias("lifetime_us"),
+            micros_between("start.receipt_ts", end_ts).alias("lifetime_us"),
         )
     )
 
@@ -66,9 +63,9 @@ def drift_at_snapshots(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFram
     Among the best ``depth`` levels, ``missing`` ones are only in the snapshot and ``stale`` ones
     only in the kept book. ``deltas`` counts the messages since the previous snapshot.
     """
-    check = [*INSTRUMENT, "checked_at"]
-    leading_up = materialize(
-        _between_snapshots(messages)
+    check = ["checked_at", *INSTRUMENT]
+    leading_up = (
+        _between_snapshots(messages, message_slices(messages))
         .withColumn("checked_at", F.col("next_snapshot.msg_no"))
         .where("checked_at is not null")
     )
@@ -106,10 +103,10 @@ def drift_at_snapshots(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFram
     )
 
 
-def _between_snapshots(messages: DataFrame, *columns: str) -> DataFrame:
+def _between_snapshots(messages: DataFrame, slices: Slices, *columns: str) -> DataFrame:
     """The messages that meet a book, with msg_no and ``columns`` of their ``next_snapshot``."""
     snapshot = F.when(F.col("is_snapshot"), F.struct("msg_no", *columns))
-    placed = message_slices(messages).running(
+    placed = slices.running(
         messages, has_book=through(F.max, "is_snapshot"), next_snapshot=after(F.min, snapshot)
     )
     return placed.where("has_book").select(

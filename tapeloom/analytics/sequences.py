@@ -20,7 +20,7 @@ def step_counts(messages: DataFrame) -> DataFrame:
     return (
         message_slices(numbers)
         .running(numbers, previous=before(F.max, numbered))
-        .withColumn("step", F.expr("cast(sequence_number as decimal(20)) - previous.sequence_number"))
+        .withColumn("step", F.expr("sequence_number - previous.sequence_number"))
         .groupBy(*INSTRUMENT)
         .agg(
             F.count("*").alias("messages"),
@@ -30,7 +30,7 @@ def step_counts(messages: DataFrame) -> DataFrame:
             F.expr("count_if(step = 0) as repeats"),
             F.expr("count_if(step < 0 and is_snapshot) as restarts"),
             F.expr("count_if(step < 0 and not is_snapshot) as backward"),
-            F.expr("try_cast(sum(if(step > 1, step - 1, 0)) as bigint) as skipped_numbers"),
+            F.expr("sum(if(step > 1, step - 1, 0)) as skipped_numbers"),
         )
     )
 
@@ -43,11 +43,8 @@ def gap_causes(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """
     slices = message_slices(messages)
     keep = ["sequence_number", "is_snapshot", "timestamp"]
-    numbers = (
-        replay(messages, shown=depth, keep=keep, slices=slices)
-        .where("sequence_number is not null")
-        .select(*INSTRUMENT, "msg_no", "sequence_number", gives_level_rows().alias("is_stored"))
-    )
+    books = replay(messages, shown=depth, keep=keep, only="sequence_number is not null", slices=slices)
+    numbers = books.select(*INSTRUMENT, "msg_no", "sequence_number", gives_level_rows().alias("is_stored"))
     if slices.is_cut is not None:
         numbers = materialize(numbers)
     stored = F.expr("if(is_stored, struct(msg_no, sequence_number as number), null)")

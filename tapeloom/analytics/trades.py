@@ -44,18 +44,18 @@ def bars(trades: DataFrame, widths: Sequence[int] = (1, 60, 3600)) -> DataFrame:
     keys = [*INSTRUMENT, "width_seconds", "bar_start"]
 
     def bar(width: int, time: str) -> list:
-        return [F.lit(width).alias("width_seconds"), floor_to(time, width * SECOND).alias("bar_start")]
+        return [floor_to(time, width * SECOND).alias("bar_start"), F.lit(width).alias("width_seconds")]
 
     result = (
         trades.where(is_usable_trade())
-        .groupBy(*INSTRUMENT, *bar(narrowest, "event_ts"))
+        .groupBy(*bar(narrowest, "event_ts"), *INSTRUMENT)
         .agg(*[combine(value).alias(name) for name, (combine, value) in parts.items()])
     )
     if wider:
         enclosing = F.inline(F.array(*[F.struct(*bar(width, "bar_start")) for width in wider]))
         result = result.unionByName(
             result.select(*INSTRUMENT, enclosing, *parts)
-            .groupBy(*keys)
+            .groupBy(*reversed(keys))
             .agg(*[combine(name).alias(name) for name, (combine, _) in parts.items()])
         )
     return result.selectExpr(
@@ -93,7 +93,7 @@ def trailing_flow(trades: DataFrame, length: int = MINUTE) -> DataFrame:
         .withColumn("block", interval_no("event_ts", length) + F.col("blocks_ago"))
         .withColumn("phase", F.expr(f"pmod(unix_micros(event_ts), {length})"))
     )
-    block = Window.partitionBy(*INSTRUMENT, "block").rowsBetween(Window.unboundedPreceding, 0)
+    block = Window.partitionBy("block", *INSTRUMENT).rowsBetween(Window.unboundedPreceding, 0)
     start = block.orderBy(F.asc("phase"), F.desc("blocks_ago"))
     rest = block.orderBy(F.desc("phase"), F.asc("blocks_ago"))
     totals = {

@@ -5,13 +5,13 @@ Stored factor rows are told apart by ``venue``, the exchange whose table they co
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import EXCHANGES, SECOND, STALE_AFTER
 from tapeloom.functions.market import is_quoted
 from tapeloom.functions.times import floor_to, interval_no, micros_between
-from tapeloom.operators.neighbours import BLOCK, IS_OWN, overlapping_blocks
+from tapeloom.operators.neighbours import IS_OWN, overlapping_blocks
 from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import Slices, before, through
 
@@ -65,7 +65,7 @@ def arbitrage(
     """
     books = factors.where("event_ts is not null and best_bid > 0 and best_ask > 0")
     book = F.expr("struct(event_ts, best_bid as bid, -best_ask as minus_ask)")
-    moments = books.groupBy("symbol", "event_ts").agg(
+    moments = books.groupBy("event_ts", "symbol").agg(
         F.max(F.when(F.col("venue") == venues[0], book)).alias("new_one"),
         F.max(F.when(F.col("venue") == venues[1], book)).alias("new_other"),
     )
@@ -98,15 +98,16 @@ def lead_lag(factors: DataFrame, venues: tuple[str, str] = EXCHANGES, max_lag: i
     mid = F.struct("event_ts", "mid_price")
     seconds = (
         factors.where("event_ts is not null and mid_price > 0")
-        .groupBy("symbol", floor_to("event_ts", SECOND).alias("start"))
+        .groupBy(floor_to("event_ts", SECOND).alias("start"), "symbol")
         .agg(
             F.max(F.when(F.col("venue") == venues[0], mid))["mid_price"].alias("x"),
             F.max(F.when(F.col("venue") == venues[1], mid))["mid_price"].alias("y"),
         )
         .withColumn("second", interval_no("start", SECOND))
     )
-    blocks = overlapping_blocks(seconds, "start", back=(max_lag + 1) * SECOND, ahead=max_lag * SECOND)
-    in_order = Window.partitionBy("symbol", BLOCK).orderBy("second")
+    reach = max_lag * SECOND
+    blocks, block = overlapping_blocks(seconds, ["symbol"], "start", back=reach + SECOND, ahead=reach)
+    in_order = block.orderBy("second")
     is_adjacent = F.lag("second").over(in_order) == F.col("second") - 1
     returns = blocks.withColumns(
         {name: F.when(is_adjacent, F.ln(F.col(name) / F.lag(name).over(in_order))) for name in "xy"}

@@ -1,50 +1,98 @@
 """Strict, typed reading of JSON text, inside the JVM.
 
-``from_json`` turns numbers into strings, accepts text after the closing brace and cannot tell an
-absent field from a wrong one. A variant keeps each value's JSON type, so these rules build on it.
+``from_json`` is quick, but it turns numbers into strings, ignores text after the closing brace and
+cannot say which field was wrong. It therefore reads only the documents that a pattern shows to be
+plain: flat objects whose known fields have the right JSON type. All others are parsed as variants,
+which keep each value's type and take about four times as long.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeloom.schemas import LEVELS
+from tapeloom.schemas import LEVELS, Schema, ddl
 
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+DECIMAL_TEXT = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+_ENTRY = {"price": "double", "amount": "double"}
 
-def with_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the text as a variant if it is exactly one JSON object, else null.
 
-    Spark stops reading after the first value, so the text is put in a list ahead of its own hash.
-    Only if nothing trails the object does that hash come out as the second element. The explode
-    of a single element keeps later filters from repeating the parse for every field they test.
-    """
-    listed = f"try_parse_json(concat('[', {text}, ',', cast(xxhash64({text}) as string), ']'))"
-    is_whole = f"try_variant_get({name}, '$[1]', 'bigint') = xxhash64({text})"
-    is_object = rf"{text} rlike r'^\s*[{{]'"
-    document = f"if({is_whole} and {is_object}, variant_get({name}, '$[0]'), null)"
-    parsed = rows.withColumn(name, F.expr(listed))
-    return parsed.withColumn(name, F.expr(f"explode(array({document}))"))
-
-
-def field(document: str, name: str) -> Column:
-    """A top-level field, by its case-sensitive name, as a variant; null if it is absent."""
-    return F.expr(_field(document, name))
-
-
-def typed(value: str, kind: str, *, quoted_numbers: bool = False) -> Column:
-    """A variant as the SQL type ``kind``; null if it is null or holds another JSON type."""
-    return F.expr(_typed(value, kind, quoted_numbers))
+def read_object(text: str, schema: Schema, *, quoted_numbers: bool = False) -> Column:
+    """A struct with the schema's fields, or null unless the text is exactly one JSON object.
 
+    Names are case-sensitive, unknown fields are ignored and absent ones are null. A value of
+    another JSON type than its field's is null too, and is named in the struct's list ``misfits``.
+    A time is ISO-8601 text with a zone. With ``quoted_numbers``, a double may be decimal text.
+    """
+    plain = _read_plain(text, schema, quoted_numbers)
+    return F.expr(f"coalesce({plain}, {_read_any(text, schema, quoted_numbers)})")
+
+
+def field_names(text: str) -> Column:
+    """The names of the top-level fields, or null unless the text is exactly one JSON object."""
+    return F.expr(_if_object(text, "map_keys(cast(document as map<string, variant>))"))
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """``result`` with ``name`` bound to ``value``, which is computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _read_plain(text: str, schema: Schema, quoted_numbers: bool) -> str:
+    is_plain = rf"{text} rlike r'^\s*+{_object_pattern(schema, quoted_numbers)}\s*+\z'"
+    columns = ddl(schema).replace("double", "string") if quoted_numbers else ddl(schema)
+    parsed = f"from_json({text}, '{columns}, _error string', map('columnNameOfCorruptRecord', '_error'))"
+    fields = ", ".join(f"cast(plain.{name} as {kind}) as {name}" for name, kind in schema.items())
+    result = f"if(plain._error is null, struct({fields}, cast(array() as array<string>) as misfits), null)"
+    return f"if({is_plain}, {_let('plain', parsed, result)}, null)"
+
+
+def _object_pattern(schema: Schema, quoted_numbers: bool) -> str:
+    """Only shape and types are checked here; the parser finds what else is wrong."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    finite = r"-?\d{1,99}+(?:\.\d++)?(?:[eE][+-]?\d\d?)?"
+    values = {
+        "string": string,
+        "double": f'{finite}|"{finite}"' if quoted_numbers else finite,
+        "timestamp": f'"{ISO_INSTANT}"',
+        "bigint": r"-?\d++",
+        "boolean": "true|false",
+    }
+    if LEVELS in schema.values():
+        values[LEVELS] = rf"\[(?:[\s,]*+(?:{_object_pattern(_ENTRY, quoted_numbers)}|null))*+\s*+\]"
+    members = [
+        rf'(?:{"|".join(name for name in schema if schema[name] == kind)})": ?(?:{values[kind]}|null)'
+        for kind in dict.fromkeys(schema.values())
+    ]
+    unknown = rf'(?!(?:{"|".join(schema)})")[^"\\]*+": ?(?:{string}|[-+.\w]++)'
+    return rf'\{{(?:[\s,]*+"(?:{"|".join(members)}|{unknown}))*+\s*+\}}'
+
+
+def _read_any(text: str, schema: Schema, quoted_numbers: bool) -> str:
+    variants = f"cast(document as struct<{ddl(dict.fromkeys(schema, 'variant'))}>)"
+    values = ", ".join(
+        f"{_typed(f'given.{name}', kind, quoted_numbers)} as {name}" for name, kind in schema.items()
+    )
+    misfits = ", ".join(
+        f"if(typed.{name} is null and {_is_filled(f'given.{name}')}, '{name}', null)"
+        for name in schema
+    )
+    fields = ", ".join(f"typed.{name} as {name}" for name in schema)
+    result = f"struct({fields}, array_compact(array({misfits})) as misfits)"
+    return _if_object(text, _let("given", variants, _let("typed", f"struct({values})", result)))
 
-def misfits(value: str, converted: str) -> Column:
-    """Whether a variant holds something, and ``typed`` still made null of it."""
-    return F.expr(f"{converted} is null and {_is_filled(value)}")
 
+def _if_object(text: str, result: str) -> str:
+    """``result`` with ``document`` bound to the text as a variant, if that is one JSON object.
 
-def _field(document: str, name: str) -> str:
-    return f"variant_get({document}, '$.{name}')"
+    Spark stops reading after the first value, so the text is put in a list ahead of its own hash.
+    Only if nothing trails the object does that hash come out as the second element.
+    """
+    listed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    is_whole = f"try_variant_get(listed, '$[1]', 'bigint') = xxhash64({text})"
+    unpacked = _let("document", "variant_get(listed, '$[0]')", result)
+    checked = _let("listed", listed, f"if({is_whole}, {unpacked}, null)")
+    return rf"if({text} rlike r'^\s*+\{{', {checked}, null)"
 
 
 def _is_filled(value: str) -> str:
@@ -52,32 +100,29 @@ def _is_filled(value: str) -> str:
 
 
 def _typed(value: str, kind: str, quoted_numbers: bool) -> str:
+    """A variant as the SQL type ``kind``; null if it is null or does not fit."""
     if kind == LEVELS:
-        return _levels(value, quoted_numbers)
+        return f"if({_fits_levels(value, quoted_numbers)}, try_cast({value} as {kind}), null)"
     json_type = f"schema_of_variant({value})"
     text, number = f"try_cast({value} as string)", f"try_cast({value} as double)"
     is_number = f"{json_type} not in ('STRING', 'BOOLEAN')"
-    is_decimal = f"({is_number} or {text} rlike r'{DECIMAL_TEXT}')" if quoted_numbers else is_number
+    is_quoted = rf"{text} rlike r'^{DECIMAL_TEXT}\z'" if quoted_numbers else "false"
     fits = {
         "string": f"{json_type} = 'STRING'",
         "boolean": f"{json_type} = 'BOOLEAN'",
-        "double": f"{is_decimal} and abs({number}) < double('inf')",
+        "double": f"({is_number} or {is_quoted}) and abs({number}) < double('inf')",
         "bigint": f"{is_number} and {number} = try_cast({value} as bigint)",
-        "timestamp": f"{text} rlike r'{ISO_INSTANT}'",
+        "timestamp": rf"{text} rlike r'^{ISO_INSTANT}\z'",
     }[kind]
     return f"if({fits}, try_cast({value} as {kind}), null)"
 
 
-def _levels(value: str, quoted_numbers: bool) -> str:
-    """A list of book entries, each null or an object whose price and amount are doubles."""
-    parts = [_field("entry", name) for name in ("price", "amount")]
-    parts_fit = " and ".join(
+def _fits_levels(value: str, quoted_numbers: bool) -> str:
+    """Whether a variant is a list of nulls and of objects whose price and amount are doubles."""
+    parts = f"try_cast(entry as struct<{ddl(dict.fromkeys(_ENTRY, 'variant'))}>)"
+    checks = [
         f"(not {_is_filled(part)} or {_typed(part, 'double', quoted_numbers)} is not null)"
-        for part in parts
-    )
-    entries_fit = f"forall(try_cast({value} as array<variant>), entry -> {parts_fit})"
-    are_objects = (
-        f"forall(try_cast({value} as array<variant>), entry -> not {_is_filled('entry')}"
-        " or try_cast(entry as struct<price:variant>) is not null)"
-    )
-    return f"if({are_objects} and {entries_fit}, try_cast({value} as {LEVELS}), null)"
+        for part in (f"parts.{name}" for name in _ENTRY)
+    ]
+    is_entry = _let("parts", parts, " and ".join(["parts is not null", *checks]))
+    return f"forall(try_cast({value} as array<variant>), entry -> not {_is_filled('entry')} or {is_entry})"

@@ -19,11 +19,12 @@ def complete_count(entries: str) -> Column:
 def settled(entries: str) -> Column:
     """The complete entries of a list, keeping only the last one for each price, in any order.
 
-    Most lists are already settled and skip the sort. Zero takes the long way for its two signs.
+    Most lists are already settled and skip the sort. ``array_contains`` finds the others: it is
+    null for a list with a null, and a price of zero could be there with both of its signs.
     """
     prices = f"{entries}.price"
     is_settled = (
-        f"forall({entries}, e -> coalesce(e.price != 0 and e.amount is not null, false))"
+        f"not array_contains({prices}, 0d) and array_contains({entries}.amount, double('nan')) = false"
         f" and (array_size({entries}) < 2"
         f" or array_size(array_distinct({prices})) = array_size({entries}))"
     )

@@ -10,7 +10,7 @@ from tapeloom.functions.levels import best_first
 from tapeloom.functions.times import from_epoch, utc_date
 from tapeloom.operators.book_state import as_opening_messages, books_after
 from tapeloom.operators.normalize import lower_exchange
-from tapeloom.runtime import materialize, union_all
+from tapeloom.runtime import join_side, union_all
 from tapeloom.sources.table import Partitioning, Table
 
 SCHEMA = {
@@ -48,7 +48,8 @@ class ClosingBooks:
         """Continue from the saved books with raw book messages, skipping those already applied."""
         self.table.recover()
         saved = self.table.read()
-        positions = saved.where("side is null").groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("msg_no"))
+        closes = saved.where("side is null")
+        positions = join_side(closes.groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("msg_no")))
         newer = (
             lower_exchange(messages)
             .join(positions.withColumnRenamed("msg_no", "seen_no"), INSTRUMENT, "left")
@@ -65,7 +66,7 @@ def closing_books(messages: DataFrame, opening: DataFrame) -> DataFrame:
     collector's clock stepped back over midnight and the messages of two days interleave.
     """
     dated = messages.withColumn("close_date", utc_date(from_epoch("receipt_timestamp")))
-    days = materialize(_numbered_days(dated))
+    days = join_side(_numbered_days(dated))
     placed = dated.join(days.drop("close_no"), _CLOSE).withColumn(
         "close_no", F.expr("closes_before + 1 + array_size(filter(closes_within, c -> c < msg_no))")
     )

@@ -1,6 +1,6 @@
 """How far net buying moves the mid price: one straight line per instrument."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT, STALE_AFTER
@@ -22,11 +22,10 @@ def impact_samples(trades: DataFrame, factors: DataFrame, max_pause: int = STALE
     )
     totals = [F.max("mid_price").alias("mid_price"), F.sum("flow").alias("flow")]
     moments = union_all([mids, flows]).groupBy(*INSTRUMENT, "event_ts").agg(*totals)
-    block = Window.partitionBy(*INSTRUMENT, BLOCK)
+    blocks, block = overlapping_blocks(moments, INSTRUMENT, "event_ts", ahead=max_pause)
     last_mid = F.expr("max(if(mid_price is null, null, event_ts))").over(block.orderBy("event_ts"))
     return (
-        overlapping_blocks(moments, "event_ts", ahead=max_pause)
-        .withColumn("since", last_mid)
+        blocks.withColumn("since", last_mid)
         .groupBy(*INSTRUMENT, BLOCK, "since")
         .agg(*totals, F.max(IS_OWN).alias(IS_OWN))
         .withColumn("next", F.lead(F.struct("since", "mid_price")).over(block.orderBy("since")))

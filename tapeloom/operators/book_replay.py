@@ -35,9 +35,10 @@ def replay(
     before: bool = False,
     shown: int = 0,
     keep: Sequence[str] = (),
+    only: str = "true",
     slices: Slices | None = None,
 ) -> DataFrame:
-    """One row per book message from its instrument's first snapshot on.
+    """One row per book message from its instrument's first snapshot on, where ``only`` holds.
 
     Each has msg_no, exchange, symbol and the columns in ``keep``, and then lists of levels:
 
@@ -52,7 +53,8 @@ def replay(
     slices = slices or message_slices(messages)
     passed = list(dict.fromkeys(["msg_no", *INSTRUMENT, *keep]))
     needed = dict.fromkeys([*passed, "is_snapshot", "bids", "asks"])
-    labelled = slices.label(messages.select(*needed))
+    is_wanted = F.expr(f"({only}) and msg_no != {OPENING_NO} as is_wanted")
+    labelled = slices.label(messages.select(*needed, is_wanted))
     if slices.is_cut is not None:
         books = books_after(labelled.where(slices.is_cut), SLICE)
         labelled = union_all([labelled, as_opening_messages(books, (F.col(SLICE) + 1).alias(SLICE))])

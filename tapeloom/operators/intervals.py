@@ -16,7 +16,10 @@ def merge_spans(
     totals = [F.max(last).alias(last), F.sum(weight).alias(weight)]
     slices = Slices.balanced(spans, keys, [first])
     by_start = spans.groupBy(*keys, first).agg(*totals)
-    reaching = slices.running(by_start, reached=before(F.max, last))
     opens = F.col("reached").isNull() | (micros_between("reached", first) >= gap)
-    grouped = slices.running(reaching, opened=through(F.max, F.when(opens, F.col(first))))
+    grouped = slices.running_in_steps(
+        by_start,
+        {"reached": before(F.max, last)},
+        {"opened": through(F.max, F.when(opens, F.col(first)))},
+    )
     return grouped.groupBy(*keys, F.col("opened").alias(first)).agg(*totals)

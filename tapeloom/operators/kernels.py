@@ -21,6 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 
+def _is_true(flags: pa.Array) -> np.ndarray:
+    return flags.fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def _with_group_starts(batches: Batches, groups: Sequence[str]):
     """Each non-empty batch, with a mask of the rows at which a new group begins."""
     last = None
@@ -136,7 +140,7 @@ def fold_books(
     sides = {"bids": _Side(1.0, depth), "asks": _Side(-1.0, depth)}
     has_book = False
     for batch, starts in _with_group_starts(batches, groups):
-        is_snapshot = batch["is_snapshot"].fill_null(False).to_numpy(zero_copy_only=False)
+        is_snapshot = _is_true(batch["is_snapshot"])
         is_message = batch["msg_no"].to_numpy() != opening_no
         resets = starts | (is_snapshot & is_message)
         meets_book = np.append(has_book, is_snapshot[resets])[np.cumsum(resets)]
@@ -151,7 +155,7 @@ def fold_books(
             if f"{name}_shown" in columns:
                 output[f"{name}_shown"] = side.shown(is_snapshot & is_message, shown)
         result = pa.record_batch({name: output[name] for name in columns})
-        wanted = meets_book & is_message
+        wanted = meets_book & _is_true(batch["is_wanted"])
         yield result if wanted.all() else result.filter(wanted)
 
 
@@ -190,8 +194,8 @@ def slice_routes(rows: pa.Table, groups: Sequence[str], order: Sequence[str], in
 
 def follow_routes(routes: pa.Table, groups: Sequence[str], interval: int) -> pa.Table:
     """Walk over one key's slices: the time from which a row is due, for each slice that has one."""
-    routes = routes.sort_by([(groups[-1], "ascending"), ("entry", "ascending")])
-    numbers, entries, exits = (routes[name].to_numpy() for name in (groups[-1], "entry", "exit"))
+    routes = routes.sort_by([(groups[0], "ascending"), ("entry", "ascending")])
+    numbers, entries, exits = (routes[name].to_numpy() for name in (groups[0], "entry", "exit"))
     bounds = np.append(np.unique(numbers, return_index=True)[1], len(numbers))
     due, taken, dues = np.iinfo(np.int64).min, [], []
     for start, end in zip(bounds, bounds[1:]):

@@ -6,7 +6,7 @@ Each block then holds everything its own rows can see: one shuffle, and no task
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeloom.config import STALE_AFTER
@@ -19,16 +19,23 @@ IS_OWN = "_is_own"
 BLOCK_REACHES = 12
 
 
-def overlapping_blocks(rows: DataFrame, time: str, *, back: int = 0, ahead: int = 0) -> DataFrame:
+def overlapping_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, *, back: int = 0, ahead: int = 0
+) -> tuple[DataFrame, WindowSpec]:
     """Copy each row into every block that sees it by looking ``back`` or ``ahead``.
 
-    Partition a window by ``BLOCK`` too, and afterwards keep the rows marked ``IS_OWN``.
+    Returns the copies and the window of one key's block. After using it, keep the rows that are
+    marked ``IS_OWN``. Blocks count from a hash of their key, which lets sorts skip the key.
     """
     width = BLOCK_REACHES * (back + ahead)
     micros = F.unix_micros(time)
     seen_from = F.sequence(floor_div(micros - ahead, width), floor_div(micros + back, width))
-    copied = rows.withColumn(BLOCK, F.explode(seen_from))
-    return copied.withColumn(IS_OWN, F.col(BLOCK) == floor_div(micros, width))
+    marks = {
+        IS_OWN: F.col(BLOCK) == floor_div(micros, width),
+        BLOCK: F.col(BLOCK) + F.shiftright(F.xxhash64(*keys), 2),
+    }
+    copies = rows.withColumn(BLOCK, F.explode(seen_from)).withColumns(marks)
+    return copies, Window.partitionBy(BLOCK, *keys)
 
 
 def with_neighbours(
@@ -46,8 +53,9 @@ def with_neighbours(
     neighbour is less than ``within`` away. Rows without a time are left out.
     """
     time = order[0]
-    blocks = overlapping_blocks(rows, time, back=within * previous, ahead=within * following)
-    window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    reach = {"back": within if previous else 0, "ahead": within if following else 0}
+    blocks, block = overlapping_blocks(rows, keys, time, **reach)
+    window = block.orderBy(*order)
     row = F.struct(*[name for name in rows.columns if name not in keys])
     wanted = [("previous", F.lag)] * previous + [("following", F.lead)] * following
     adjacent = blocks.withColumns({name: shift(row).over(window) for name, shift in wanted})

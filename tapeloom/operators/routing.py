@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import DATATYPES, EXCHANGES, TOPIC_PREFIX, table_name, topic_name
-from tapeloom.functions import json_fields
+from tapeloom.functions.json_fields import read_object
 from tapeloom.functions.times import instant
-from tapeloom.schemas import STORED, Schema
+from tapeloom.operators.documents import all_fields, with_declared_fields, with_parsed
+from tapeloom.schemas import STORED
 
 # By default Spark would leave out null fields and cut times to milliseconds.
 JSON_OPTIONS = {
@@ -84,9 +85,9 @@ def decode(
     are null. The reasons are ``unknown_topic``, ``malformed`` (no complete JSON object) and
     ``bad_value``, for which ``bad_field`` names the first field that does not fit its column.
     """
-    routed = with_route(deliveries, exchanges, datatypes)
-    parsed = json_fields.with_object(routed, "value", "_document")
     schemas = {datatype: STORED[datatype] for datatype in datatypes}
+    routed = with_route(deliveries, exchanges, datatypes)
+    parsed = with_parsed(routed, "_document", read_object("value", all_fields(schemas)))
     reason = F.expr(
         "case when table_name is null then 'unknown_topic' when _document is null then 'malformed'"
         " when bad_field is not null then 'bad_value' end"
@@ -95,35 +96,6 @@ def decode(
     return filled.withColumn("reason", reason).drop("_document")
 
 
-def with_declared_fields(
-    rows: DataFrame,
-    document: str,
-    kind: str,
-    schemas: Mapping[str, Schema],
-    *,
-    quoted_numbers: bool = False,
-) -> DataFrame:
-    """Add the columns of all ``schemas``, filled by the one that the row's ``kind`` column names.
-
-    ``bad_field`` names the first field of that schema whose value does not fit its type.
-    """
-    types = {name: sql_type for schema in schemas.values() for name, sql_type in schema.items()}
-
-    def field(name: str) -> Column:
-        owners = ", ".join(f"'{key}'" for key, schema in schemas.items() if name in schema)
-        return F.when(F.expr(f"{kind} in ({owners})"), json_fields.field(document, name))
-
-    values = {
-        name: json_fields.typed(f"_json_{name}", sql_type, quoted_numbers=quoted_numbers)
-        for name, sql_type in types.items()
-    }
-    misfits = [F.when(json_fields.misfits(f"_json_{name}", name), name) for name in types]
-    # A filter cannot pass the inline, and so tests finished columns instead of converting again.
-    finished = F.inline(F.array(F.struct(*types, F.coalesce(*misfits).alias("bad_field"))))
-    fields = rows.withColumns({f"_json_{name}": field(name) for name in types})
-    return fields.withColumns(values).select(*rows.columns, finished)
-
-
 def _by_topic(values: Mapping[str, str]) -> Column:
     pairs = [F.lit(text) for pair in values.items() for text in pair]
     return F.try_element_at(F.create_map(*pairs), F.col("topic"))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import EXCHANGES
-from tapeloom.functions import json_fields
+from tapeloom.functions.json_fields import read_object
+from tapeloom.operators.documents import with_parsed
+from tapeloom.runtime import join_side
 
 _CHECKS = {
     "book": {
@@ -70,20 +72,14 @@ def _with_first_snapshot(messages: DataFrame) -> DataFrame:
         .agg(F.min("msg_no").alias("_first_snapshot_no"))
     )
     same_instrument = F.expr("lower(exchange) = _exchange and symbol = _symbol")
-    return messages.join(firsts, same_instrument, "left").drop("_exchange", "_symbol")
+    return messages.join(join_side(firsts), same_instrument, "left").drop("_exchange", "_symbol")
 
 
 def _with_last_price(tickers: DataFrame) -> DataFrame:
     """A null or zero ``last`` gives way to the one in ``raw``, which is parsed only then."""
-    parsed = json_fields.with_object(tickers, "if(last != 0, null, raw)", "_raw")
-    return (
-        parsed.withColumn("_raw", json_fields.field("_raw", "last"))
-        .withColumn("_raw_last", json_fields.typed("_raw", "double", quoted_numbers=True))
-        .withColumns(
-            {
-                "last_price": F.expr("if(last != 0, last, _raw_last)"),
-                "_bad_last": json_fields.misfits("_raw", "_raw_last"),
-            }
-        )
-        .drop("_raw", "_raw_last")
-    )
+    raw = read_object("if(last != 0, null, raw)", {"last": "double"}, quoted_numbers=True)
+    found = {
+        "last_price": F.expr("if(last != 0, last, _raw.last)"),
+        "_bad_last": F.expr("array_size(_raw.misfits) > 0"),
+    }
+    return with_parsed(tickers, "_raw", raw).withColumns(found).drop("_raw")

@@ -19,12 +19,12 @@ SLICE = "_slice"
 # Sources add this column to tell exact copies of a row apart, so that a cut can fall among them.
 COPY_NO = "_copy_no"
 
-# A key with fewer rows than this is never cut.
+# Slices are not made smaller than about this many rows.
 MIN_ROWS_SETTING = "spark.tapeloom.slices.minRows"
-DEFAULT_MIN_ROWS = 20_000
+DEFAULT_MIN_ROWS = 25_000
 
 SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 64
 
 # Bounds the list of cuts that is collected and the summaries that are broadcast.
 MAX_CUTS = 2**16
@@ -37,7 +37,15 @@ class Running:
     aggregate: Callable[[Column | str], Column]
     value: Column | str
     backward: bool
-    inclusive: bool
+    inclusive: bool = False
+    is_adjacent_row: bool = False
+
+    def within(self, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The part that comes from the row's own slice."""
+        if self.is_adjacent_row:
+            shift = F.lag if self.backward else F.lead
+            return shift(self.value).over(Window.partitionBy(*groups).orderBy(*order))
+        return self.aggregate(self.value).over(self.frame(groups, order, self.inclusive))
 
     def frame(self, groups: Sequence[str], order: Sequence[str], inclusive: bool) -> WindowSpec:
         """A growing frame; one that shrinks would cost Spark quadratic time."""
@@ -54,7 +62,7 @@ class Running:
 
 def before(aggregate: Callable, value: Column | str) -> Running:
     """Over all earlier rows of the key."""
-    return Running(aggregate, value, backward=True, inclusive=False)
+    return Running(aggregate, value, backward=True)
 
 
 def through(aggregate: Callable, value: Column | str) -> Running:
@@ -64,7 +72,7 @@ def through(aggregate: Callable, value: Column | str) -> Running:
 
 def after(aggregate: Callable, value: Column | str) -> Running:
     """Over all later rows of the key."""
-    return Running(aggregate, value, backward=False, inclusive=False)
+    return Running(aggregate, value, backward=False)
 
 
 def onward(aggregate: Callable, value: Column | str) -> Running:
@@ -72,6 +80,16 @@ def onward(aggregate: Callable, value: Column | str) -> Running:
     return Running(aggregate, value, backward=False, inclusive=True)
 
 
+def previous_row(*columns: Column | str) -> Running:
+    """The key's previous row, as a struct of ``columns``, which must begin with the order."""
+    return Running(F.max, F.struct(*columns), backward=True, is_adjacent_row=True)
+
+
+def next_row(*columns: Column | str) -> Running:
+    """The key's next row, as a struct of ``columns``, which must begin with the order."""
+    return Running(F.min, F.struct(*columns), backward=False, is_adjacent_row=True)
+
+
 def copy_no(rows: DataFrame) -> Column:
     """The source's number for telling copies apart, or a constant where it gives none."""
     return (F.col(COPY_NO) if COPY_NO in rows.columns else F.lit(0).cast("bigint")).alias(COPY_NO)
@@ -94,22 +112,17 @@ class Slices:
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Cut the keys that hold more than their share of ``rows``, at sampled positions.
-
-        This scans the key columns at once, and the order columns too if any key is that large.
-        """
-        key_hash = F.xxhash64(*keys)
-        position = F.struct(key_hash.alias("_key_hash"), *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _sample_cuts(positions)
+        """Cut the keys that hold more than their share of ``rows``. This samples them at once."""
+        position = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
+        cuts = _sample_cuts(rows, position, F.xxhash64(*order, *keys))
         if not cuts:
             return cls(keys, order, F.lit(0), None)
         listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
-        bounds = F.sort_array(F.from_json(listed, ArrayType(positions.schema[0].dataType)))
+        bounds = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
         hashes = ", ".join(f"{value}L" for value in sorted({value for value, _ in cuts}))
         is_cut = F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
-        number = F.when(is_cut, _count_not_above(bounds, len(cuts), position)).otherwise(0)
-        return cls(keys, order, number, is_cut)
+        number = _count_not_above(F.sort_array(bounds), len(cuts), position)
+        return cls(keys, order, F.when(is_cut, number).otherwise(0), is_cut)
 
     @classmethod
     def of_width(cls, keys: Sequence[str], position: str, width: int) -> "Slices":
@@ -120,11 +133,11 @@ class Slices:
     @property
     def groups(self) -> list[str]:
         """The columns that identify a slice of labelled rows."""
-        return [*self.keys, SLICE]
+        return [SLICE, *self.keys]
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number."""
-        return rows.withColumn(SLICE, self.number)
+        """Add each row's slice, counted from a hash of its key, which lets sorts skip the key."""
+        return rows.withColumn(SLICE, F.shiftright(F.xxhash64(*self.keys), 2) + self.number)
 
     def arrange(self, labelled: DataFrame, *ties: Column) -> DataFrame:
         """Bring each slice together and sort it, for a function that walks over partitions."""
@@ -155,45 +168,52 @@ class Slices:
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates over each key's whole history.
 
-        The previous row is ``before(F.max, struct)`` of a struct that starts with the order.
+        The latest row of some kind is the ``F.max`` of a struct that begins with the order and is
+        null for the other rows.
         """
+        return self.running_in_steps(rows, columns)
+
+    def running_in_steps(self, rows: DataFrame, *steps: dict[str, Running]) -> DataFrame:
+        """Like ``running``, in one shuffle, for aggregates that build on those of earlier steps."""
         labelled = self.label(rows)
-        local = labelled.withColumns(
-            {
-                name: spec.aggregate(spec.value).over(
-                    spec.frame(self.groups, self.order, spec.inclusive)
-                )
-                for name, spec in columns.items()
-            }
-        )
-        if self.is_cut is None:
-            return local.drop(SLICE)
-        joined = self.attach(local, self.carries(labelled, **columns), "_carried")
-        merged = {
-            name: spec.merge(F.col(name), F.col(f"_carried.{name}"))
-            for name, spec in columns.items()
-        }
-        return joined.withColumns(merged).drop(SLICE, "_carried")
-
-
-def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """At most ``MAX_CUTS`` positions that start a slice, each as its key's hash and as JSON."""
-    conf = positions.sparkSession.conf
-    sizes = positions.groupBy("position._key_hash").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-    wanted = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
-    slice_rows = max(int(conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), (total or 0) // wanted)
-    if not total or largest <= slice_rows:
-        return []
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    in_key = Window.partitionBy("position._key_hash").orderBy("position")
+        for columns in steps:
+            local = labelled.withColumns(
+                {name: spec.within(self.groups, self.order) for name, spec in columns.items()}
+            )
+            if self.is_cut is not None:
+                merged = {
+                    name: spec.merge(F.col(name), F.col(f"_carried.{name}"))
+                    for name, spec in columns.items()
+                }
+                joined = self.attach(local, self.carries(labelled, **columns), "_carried")
+                local = joined.withColumns(merged).drop("_carried")
+            labelled = local
+        return labelled.drop(SLICE)
+
+
+def _sample_cuts(rows: DataFrame, position: Column, draw: Column) -> list[tuple[int, str]]:
+    """At most ``MAX_CUTS`` positions that start a slice, each as its key's hash and as JSON.
+
+    Rows are sampled by their hash ``draw``, a filter that Spark pushes down to the scans, densely
+    enough for the smallest slices. The sample is then dealt into one lot per wanted slice, and each
+    lot keeps one slice's worth. That bounds it at any scale, with no pass to count the rows.
+    """
+    conf = rows.sparkSession.conf
+    min_rows = int(conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    wanted = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    step = min(SAMPLES_PER_SLICE, min_rows)
+    in_lot = f"row_number() over (partition by pmod(draw, {wanted}) order by draw)"
+    in_key = "row_number() over (partition by position._key_hash order by position)"
     cuts = (
-        positions.sample(step / slice_rows, seed=0)
-        .withColumn("place", F.row_number().over(in_key))
-        .where(F.col("place") % step == 0)
-        .select("position._key_hash", F.to_json("position"))
+        rows.select(position.alias("position"), draw.alias("draw"))
+        .where(f"draw <= {2**64 * step // min_rows - 2**63 - 1}")
+        .selectExpr("position", f"{in_lot} as place")
+        .where(f"place <= {step}")
+        .selectExpr("position", f"{in_key} as place")
+        .where(f"pmod(place, {step}) = 0")
+        .selectExpr("position._key_hash", "to_json(position)")
     )
-    return [tuple(row) for row in cuts.limit(MAX_CUTS).collect()]
+    return [tuple(row) for row in cuts.collect()]
 
 
 def _count_not_above(bounds: Column, length: int, value: Column) -> Column:

@@ -10,6 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeloom.schemas import Schema
 
@@ -17,6 +18,9 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+BROADCAST_ROWS_SETTING = "spark.tapeloom.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
 # No result depends on these settings; they make files prunable and plans quicker to build.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -59,6 +63,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """Materialize the small side of a join, and have it broadcast if it is counted to be small.
+
+    Spark would find that out too, but only after it had shuffled the large side.
+    """
+    computed = materialize(rows)
+    return F.broadcast(computed) if fits_broadcast(computed) else computed
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow, materialized ``rows`` are few enough to be sent to every executor."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return rows.count() <= limit
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several writes read them. Lost blocks are recomputed."""

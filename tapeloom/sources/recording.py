@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tapeloom.functions import json_fields
-from tapeloom.operators.routing import with_declared_fields
+from tapeloom.functions.json_fields import read_object
+from tapeloom.operators.documents import all_fields, with_declared_fields, with_parsed
 from tapeloom.schemas import RAW
 
 FIELDS = {
@@ -14,12 +14,7 @@ FIELDS = {
 }
 
 # What a parsed line says, in order: its number and status, and the columns of all channels.
-PARSED_COLUMNS = [
-    "line_no",
-    "status",
-    "channel",
-    *dict.fromkeys(name for fields in FIELDS.values() for name in fields),
-]
+PARSED_COLUMNS = ["line_no", "status", "channel", *all_fields(FIELDS)]
 
 _STATUS = f"""
     case
@@ -38,12 +33,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Exchanges quote prices to keep their digits, so a double may also be a quoted decimal number.
     """
-    parsed = (
-        json_fields.with_object(lines, "line", "_document")
-        .withColumn("channel", json_fields.field("_document", "channel"))
-        .withColumn("channel", json_fields.typed("channel", "string"))
-    )
-    filled = with_declared_fields(parsed, "_document", "channel", FIELDS, quoted_numbers=True)
+    document = read_object("line", {"channel": "string", **all_fields(FIELDS)}, quoted_numbers=True)
+    parsed = with_parsed(lines, "_document", document).select("*", "_document.channel")
+    filled = with_declared_fields(parsed, "_document", "channel", FIELDS)
     if_ok = [f"if(status = 'ok', {name}, null) as {name}" for name in PARSED_COLUMNS[2:]]
     return filled.withColumn("status", F.expr(_STATUS)).selectExpr("line_no", "status", *if_ok, "line")
 

@@ -13,7 +13,7 @@ from tapeloom.config import INSTRUMENT, STALE_AFTER
 from tapeloom.functions.times import micros_between
 from tapeloom.operators.book_replay import message_slices
 from tapeloom.operators.normalize import with_times
-from tapeloom.operators.slices import before
+from tapeloom.operators.slices import previous_row
 from tapeloom.runtime import run_together
 from tapeloom.sources.table import Table, by_day
 from tapeloom.streaming.monitors import LiveTable
@@ -44,12 +44,12 @@ def keep_gap_alerts(books: DataFrame, path: str, run: Run, max_pause: int = STAL
     Each instrument's last message is carried to the next batch, so no gap falls between two.
     """
     table = Table(books.sparkSession, path, ALERT, by_day("receipt_ts", "receipt_date"), INSTRUMENT)
-    message = F.struct("msg_no", "seq_id", "receipt_ts")
+    message = ["msg_no", "seq_id", "receipt_ts"]
 
     def alerts(messages: DataFrame) -> DataFrame:
         return (
             message_slices(messages)
-            .running(messages, previous=before(F.max, message))
+            .running(messages, previous=previous_row(*message))
             .withColumn("prev_seq_id", F.col("previous.seq_id"))
             .withColumn("gap_size", F.try_subtract("seq_id", "prev_seq_id"))
             .where("is_new and gap_size > 1")
@@ -59,7 +59,7 @@ def keep_gap_alerts(books: DataFrame, path: str, run: Run, max_pause: int = STAL
     def check(batch: Batch) -> None:
         carried = batch.previous_state("last_messages", _MESSAGE).withColumn("is_new", F.lit(False))
         messages = batch.rows.withColumn("is_new", F.lit(True)).unionByName(carried)
-        last = messages.groupBy(*INSTRUMENT).agg(F.max(message).alias("last"))
+        last = messages.groupBy(*INSTRUMENT).agg(F.max(F.struct(*message)).alias("last"))
         writes = [
             lambda: table.append(alerts(messages), batch.load),
             partial(batch.save_state, "last_messages", last.select(*INSTRUMENT, "last.*")),
