@@ -64,7 +64,7 @@ def _object_pattern(schema: Schema, quoted_numbers: bool) -> str:
         rf'(?:{"|".join(name for name in schema if schema[name] == kind)})": ?(?:{values[kind]}|null)'
         for kind in dict.fromkeys(schema.values())
     ]
-    unknown = rf'(?!(?:{"|".join(schema)})")[^"\\]*+": ?(?:{string}|[-+.\w]++)'
+    unknown = rf'(?!(?:{"|".join(schema)})")[^"\\]*+": ?(?:{string}|{finite}|true|false|null)'
     return rf'\{{(?:[\s,]*+"(?:{"|".join(members)}|{unknown}))*+\s*+\}}'
 
 

@@ -47,15 +47,12 @@ class ClosingBooks:
     def update(self, messages: DataFrame) -> None:
         """Continue from the saved books with raw book messages, skipping those already applied."""
         self.table.recover()
-        saved = self.table.read()
-        closes = saved.where("side is null")
-        positions = join_side(closes.groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("msg_no")))
-        newer = (
-            lower_exchange(messages)
-            .join(positions.withColumnRenamed("msg_no", "seen_no"), INSTRUMENT, "left")
-            .where("seen_no is null or msg_no > seen_no")
-        )
-        opening = saved.join(positions, [*INSTRUMENT, "msg_no"], "left_semi")
+        newer, opening = lower_exchange(messages), self.table.read()
+        if self.table.exists():
+            closes = opening.where("side is null").groupBy(*INSTRUMENT)
+            positions = join_side(closes.agg(F.max("msg_no").alias("seen_no")))
+            newer = newer.join(positions, INSTRUMENT, "left").where("(msg_no <= seen_no) is not true")
+            opening = opening.join(positions, INSTRUMENT).where("msg_no = seen_no")
         self.table.upsert(closing_books(newer, opening), _CLOSE)
 
 

@@ -1,5 +1,6 @@
 """The stateless steps of ingestion, for a whole table or for one micro-batch of a stream."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -7,59 +8,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.normalize import ticker_rows, trade_rows
-from tapeloom.operators.routing import decode, stamp
+from tapeloom.operators.routing import stamp
 from tapeloom.operators.screening import accepted, rejected, screen
 from tapeloom.runtime import cached, run_together
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
-from tapeloom.sources.table import Load
+from tapeloom.sources.table import Load, Table
 from tapeloom.sources.warehouse import Warehouse
 
 _ROWS = {"trades": trade_rows, "ticker": ticker_rows}
 
 
 def deliver_messages(
-    messages: DataFrame,
+    screened: DataFrame,
     channel: str,
     destination: Warehouse | Bus,
     quarantine: Quarantine,
     load: Load | None = None,
 ) -> None:
-    """Write each stamped trade or ticker message: as a row, or whole to the quarantine."""
-    screened = screen(messages, channel, destination.exchanges)
-    if channel == "ticker":
-        screened = _only_if_rejected(screened, "raw")
-    with cached(screened):
+    """Write each stamped and screened trade or ticker: as a row, or whole to the quarantine."""
+    with cached(_without_parsed_text(screened)) as messages:
         writes = [
-            partial(destination.write, channel, _ROWS[channel](accepted(screened)), load),
-            partial(quarantine.table(channel).append, rejected(screened), load),
+            partial(destination.write, channel, _ROWS[channel](accepted(messages)), load),
+            partial(quarantine.messages(channel).append, rejected(messages), load),
         ]
-        run_together(messages.sparkSession, writes)
+        run_together(screened.sparkSession, writes)
 
 
 def publish_feed(feed: Dataset, bus: Bus, ingest_ts: datetime | None = None) -> None:
     """Publish all recorded trades and tickers, stamped with ``ingest_ts`` or the current time."""
 
     def publish(channel: str) -> None:
-        deliver_messages(stamp(feed.raw(channel), ingest_ts), channel, bus, bus.quarantine)
+        screened = screen(stamp(feed.raw(channel), ingest_ts), channel, bus.exchanges)
+        deliver_messages(screened, channel, bus, bus.quarantine)
 
     run_together(feed.spark, [partial(publish, channel) for channel in _ROWS])
 
 
-def load_documents(
-    deliveries: DataFrame, warehouse: Warehouse, quarantine: Quarantine, load: Load | None = None
+def store_documents(
+    decoded: DataFrame, tables: Mapping[str, Table], dead_letters: Table, load: Load | None = None
 ) -> None:
-    """Append each delivery to the table of its topic, or to the dead letters. It is parsed once."""
-    with cached(_only_if_rejected(decode(deliveries, warehouse.exchanges), "value")) as decoded:
+    """Append each decoded delivery to the table that it names, or to the dead letters."""
+    with cached(_without_parsed_text(decoded)) as rows:
         writes = [
-            partial(table.append, accepted(decoded).where(F.col("table_name") == name), load)
-            for name, table in warehouse.tables().items()
+            partial(table.append, accepted(rows).where(F.col("table_name") == name), load)
+            for name, table in tables.items()
         ]
-        writes.append(partial(quarantine.table("dead_letters").append, rejected(decoded), load))
-        run_together(deliveries.sparkSession, writes)
+        writes.append(partial(dead_letters.append, rejected(rows), load))
+        run_together(decoded.sparkSession, writes)
 
 
-def _only_if_rejected(screened: DataFrame, text: str) -> DataFrame:
-    """Parsed text is the bulk of a row, and only the quarantine still needs it."""
-    return screened.withColumn(text, F.expr(f"if(reason is null, null, {text})"))
+def _without_parsed_text(screened: DataFrame) -> DataFrame:
+    """JSON text is the bulk of a row, and once it is parsed only the quarantine needs it."""
+    texts = [name for name in ("raw", "value") if name in screened.columns]
+    return screened.withColumns({name: F.expr(f"if(reason is null, null, {name})") for name in texts})

@@ -44,7 +44,7 @@ def store_lines(
             partial(raw_tables.table(name).append, messages.where(F.col("channel") == name), load)
             for name in CHANNELS
         ]
-        writes.append(partial(quarantine.table("lines").append, parsed.where("status != 'ok'"), load))
+        writes.append(partial(quarantine.lines().append, parsed.where("status != 'ok'"), load))
         run_together(lines.sparkSession, writes)
 
 
@@ -74,6 +74,6 @@ def quarantine_rejects(
         if strict:
             refuse_any(rejects, channel)
         else:
-            quarantine.table(channel).append(rejects, Load("screening"))
+            quarantine.messages(channel).append(rejects, Load("screening"))
 
     run_together(feed.spark, [partial(set_aside, channel) for channel in channels])

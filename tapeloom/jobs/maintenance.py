@@ -43,7 +43,7 @@ def merge_missing(
             partial(_insert_missing, table, accepted(decoded).where(F.col("table_name") == name))
             for name, table in warehouse.tables([datatype]).items()
         ]
-        dead_letters = quarantine.table("dead_letters")
+        dead_letters = quarantine.dead_letters([datatype])
         writes.append(partial(dead_letters.append, rejected(decoded), Load("merge")))
         run_together(warehouse.spark, writes)
 

@@ -21,7 +21,7 @@ def run_checks(
     """Write the latency, gap and alignment reports into the new folder ``output``.
 
     Returns them side by side, one row per instrument, with nulls where a report lacks it. The
-    figures are for a person to judge: an error stops the run, a bad figure does not.
+    figures are for a person to read: an error stops the run, a bad figure does not.
     """
     moment = as_of or datetime.now(timezone.utc)
     levels, trades = tables.history("l2"), tables.history("trades")

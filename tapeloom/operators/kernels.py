@@ -144,6 +144,7 @@ def fold_books(
         is_message = batch["msg_no"].to_numpy() != opening_no
         resets = starts | (is_snapshot & is_message)
         meets_book = np.append(has_book, is_snapshot[resets])[np.cumsum(resets)]
+        had_book = np.append(has_book, meets_book[:-1]) & ~starts
         has_book = meets_book[-1]
         output = dict(zip(batch.schema.names, batch.columns))
         for name, side in sides.items():
@@ -151,7 +152,7 @@ def fold_books(
             if name in columns:
                 output[name] = side.best(side.after, top)
             if f"{name}_before" in columns:
-                output[f"{name}_before"] = side.best(side.before, top * ~starts)
+                output[f"{name}_before"] = side.best(side.before, top * had_book)
             if f"{name}_shown" in columns:
                 output[f"{name}_shown"] = side.shown(is_snapshot & is_message, shown)
         result = pa.record_batch({name: output[name] for name in columns})

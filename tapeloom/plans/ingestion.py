@@ -65,7 +65,7 @@ def recorded_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "msg_no as line_no", "'ok' as status", f"'{channel}' as channel")
         for channel in CHANNELS
     ]
-    return union_all([*readable, quarantine.table("lines").read()]).select(*PARSED_COLUMNS)
+    return union_all([*readable, quarantine.lines().read()]).select(*PARSED_COLUMNS)
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Quarantine(spark, fresh_dir(spark, "quarantine"))
     quarantine_rejects(Dataset(spark, data_dir), quarantine)
     return union_all(
-        quarantine.table(channel)
+        quarantine.messages(channel)
         .read()
         .select(F.lit(channel).alias("channel"), "msg_no", *INSTRUMENT, "reason")
         for channel in CHANNELS

@@ -1,5 +1,7 @@
 """Models trained on the stored tables, with their scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.models import anomalies, direction, impact, regimes, trade_side
@@ -19,8 +21,8 @@ def mid_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_side_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell buys from sells, and predict later trades and those without a side."""
-    data = Dataset(spark, data_dir)
-    return trade_side.predict_sides(data.history("trades"), data.history("factors"), TRAINED_UNTIL)
+    history = partial(Dataset(spark, data_dir).history, numbered=True)
+    return trade_side.predict_sides(history("trades"), history("factors"), TRAINED_UNTIL)
 
 
 def price_impact_model(spark: SparkSession, data_dir: str) -> DataFrame:

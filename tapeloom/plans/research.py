@@ -1,5 +1,7 @@
 """Tables for backtests and market research, from trades, quotes and factors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.analytics import assets, distributions, execution, factors, trades, venues
@@ -8,7 +10,7 @@ from tapeloom.sources.dataset import Dataset
 
 def consolidated_trade_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered, time-ordered tape per symbol across the exchanges."""
-    return trades.tape(Dataset(spark, data_dir).history("trades"))
+    return trades.tape(Dataset(spark, data_dir).history("trades", numbered=True))
 
 
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +40,14 @@ def implied_asset_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_with_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the book factors in force at its time."""
-    data = Dataset(spark, data_dir)
-    return execution.with_factors(data.history("trades"), data.history("factors"))
+    history = partial(Dataset(spark, data_dir).history, numbered=True)
+    return execution.with_factors(history("trades"), history("factors"))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What takers pay against the mid, and how far it moves their way in five seconds."""
-    data = Dataset(spark, data_dir)
-    return execution.markouts(data.history("trades"), data.history("factors"))
+    history = partial(Dataset(spark, data_dir).history, numbered=True)
+    return execution.markouts(history("trades"), history("factors"))
 
 
 def factor_grid(spark: SparkSession, data_dir: str) -> DataFrame:

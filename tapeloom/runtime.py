@@ -80,9 +80,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while several writes read them. Lost blocks are recomputed."""
+    """Compute ``rows`` and keep them while several jobs read them. Lost blocks are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

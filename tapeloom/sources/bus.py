@@ -37,17 +37,18 @@ class Bus:
             self._topics(datatype).append(accepted(counted), load)
             if not refusals.get.get("count"):
                 return
-        self.quarantine.table("unrouted", datatype).append(rejected(envelopes), load)
+        self.quarantine.unrouted(datatype).append(rejected(envelopes), load)
 
     def read(self) -> DataFrame:
         """Every document published so far."""
         return union_all(self._topics(datatype).read() for datatype in DATATYPES).select(*ENVELOPE)
 
-    def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The documents of all topics as they are published."""
-        Folder(self.spark, self.root).mark("_BUS")
+    def stream(self, datatype: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """The documents of one datatype's topics as they are published."""
+        path = self._topics(datatype).path
+        Folder(self.spark, path).create()
         reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**(options or {}))
-        return reader.option("recursiveFileLookup", "true").parquet(self.root)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
 
     def _topics(self, datatype: str) -> Table:
         return Table(self.spark, f"{self.root}/{datatype}", ENVELOPE, _BY_TOPIC)

@@ -56,11 +56,9 @@ class Dataset:
         """The rows of one stored table."""
         return self._read(table_name(exchange, datatype), STORED[datatype])
 
-    def history(self, datatype: str) -> DataFrame:
+    def history(self, datatype: str, *, numbered: bool = False) -> DataFrame:
         """All exchanges' stored rows of one datatype, as reports and models take them."""
-        return union_all(
-            as_history(self.stored(exchange, datatype), exchange) for exchange in self.exchanges
-        )
+        return as_history({name: self.stored(name, datatype) for name in self.exchanges}, numbered)
 
     def _read(self, name: str, schema: Schema) -> DataFrame:
         if self.stream_options is None:

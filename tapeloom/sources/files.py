@@ -15,6 +15,10 @@ class Folder:
         """Whether anything is at the path."""
         return self._files.exists(self._to_path(self.path))
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._to_path(self.path))
+
     def find(self, pattern: str) -> list[str]:
         """The paths in the folder that match a glob pattern."""
         matches = self._files.globStatus(self._child(pattern)) or []

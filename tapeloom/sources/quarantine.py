@@ -1,33 +1,38 @@
 """Where input that cannot be used is kept, whole and with the reason, for repair and replay."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tapeloom.config import DATATYPES
 from tapeloom.schemas import DELIVERY, ENVELOPE, RAW, RECORDED_LINE, Schema
 from tapeloom.sources.table import Table
 
-_SCHEMAS: dict[str, Schema] = {
-    **{channel: {**schema, "reason": "string"} for channel, schema in RAW.items()},
-    "unrouted": {**ENVELOPE, "reason": "string"},
-    "dead_letters": {**DELIVERY, "reason": "string", "bad_field": "string"},
-    "lines": {**RECORDED_LINE, "status": "string"},
-}
-
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A folder with one table per kind of input.
-
-    The kinds are the feed's channels, ``unrouted`` rows that have no topic, ``dead_letters`` that
-    the bus delivered and no table takes, and the unreadable ``lines`` of a recording.
-    """
+    """A folder with one table per kind of input, so that no two streams write the same one."""
 
     spark: SparkSession
     root: str
 
-    def table(self, kind: str, writer: str | None = None) -> Table:
-        """The table of one kind. Jobs that write it at the same time each name their own part."""
-        schema = _SCHEMAS[kind]
-        path = "/".join(filter(None, [self.root, kind, writer]))
-        return Table(self.spark, path, schema, cluster_by=list(schema)[:1])
+    def messages(self, channel: str) -> Table:
+        """The rejected messages of one channel of the feed."""
+        return self._table(channel, {**RAW[channel], "reason": "string"}, "reason")
+
+    def lines(self) -> Table:
+        """The unreadable lines of a recording."""
+        return self._table("lines", {**RECORDED_LINE, "status": "string"}, "status")
+
+    def unrouted(self, datatype: str) -> Table:
+        """The rows that were to be published and have no topic."""
+        return self._table(f"unrouted/{datatype}", {**ENVELOPE, "reason": "string"}, "reason")
+
+    def dead_letters(self, datatypes: Sequence[str] = DATATYPES) -> Table:
+        """The deliveries that the load of these datatypes could not put in a table."""
+        schema = {**DELIVERY, "reason": "string", "bad_field": "string"}
+        return self._table(f"dead_letters/{'-'.join(datatypes)}", schema, "reason")
+
+    def _table(self, name: str, schema: Schema, reason: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, cluster_by=[reason])

@@ -1,6 +1,6 @@
 """The stored tables: one per exchange and datatype, partitioned by day, clustered by instrument."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,9 +14,13 @@ from tapeloom.schemas import STORED
 from tapeloom.sources.table import Load, Table, by_day
 
 
-def as_history(rows: DataFrame, exchange: str) -> DataFrame:
-    """Add to a scan of an exchange's files its ``venue`` and a number that tells copies apart."""
-    return rows.withColumns({"venue": F.lit(exchange), COPY_NO: F.col("_metadata.row_index")})
+def as_history(scans: Mapping[str, DataFrame], numbered: bool) -> DataFrame:
+    """Unite scans of the exchanges' files, each row with the ``venue`` whose table it is from.
+
+    ``numbered`` adds each row's place in its file, by which sliced operators tell copies apart.
+    """
+    places = {COPY_NO: F.col("_metadata.row_index")} if numbered else {}
+    return union_all(rows.withColumns({"venue": F.lit(venue), **places}) for venue, rows in scans.items())
 
 
 @dataclass(frozen=True)
@@ -61,12 +65,9 @@ class Warehouse:
             for name, table in self.tables(datatypes).items()
         )
 
-    def history(self, datatype: str) -> DataFrame:
+    def history(self, datatype: str, *, numbered: bool = False) -> DataFrame:
         """All exchanges' rows of a provisioned datatype, as reports and models take them."""
-        return union_all(
-            as_history(self.table(exchange, datatype).read(), exchange)
-            for exchange in self.exchanges
-        )
+        return as_history({name: self.table(name, datatype).read() for name in self.exchanges}, numbered)
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to SQL under their names."""

@@ -46,6 +46,10 @@ class BookStep:
     interval: int = FACTOR_INTERVAL
 
     def __call__(self, batch: Batch) -> None:
+        with cached(batch.rows):
+            self._process(batch)
+
+    def _process(self, batch: Batch) -> None:
         positions = batch.previous_state("positions", _POSITIONS)
         same_instrument = F.expr("lower(exchange) = seen_exchange and symbol = seen_symbol")
         placed = batch.rows.join(positions, same_instrument, "left")
@@ -88,7 +92,7 @@ class BookStep:
         if "l2" not in self.datatypes:
             rejects = rejects.where("reason != 'missing_timestamp'")
         late = overtaken.withColumn("reason", F.lit("out_of_order"))
-        self.quarantine.table("book").append(union_all([rejects, late]), batch.load)
+        self.quarantine.messages("book").append(union_all([rejects, late]), batch.load)
 
 
 def _advanced(positions: DataFrame, messages: DataFrame) -> DataFrame:

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.config import BOOK_DEPTH, Subscription
-from tapeloom.jobs.delivery import deliver_messages, load_documents
+from tapeloom.config import BOOK_DEPTH, DATATYPES, Subscription
+from tapeloom.jobs.delivery import deliver_messages, store_documents
 from tapeloom.jobs.landing import RawTables, store_lines
 from tapeloom.operators.normalize import BOOK_DATATYPES, of_symbols
-from tapeloom.operators.routing import stamp
+from tapeloom.operators.routing import decode, stamp
+from tapeloom.operators.screening import screen
+from tapeloom.runtime import run_together
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.recording import number_lines
 from tapeloom.sources.warehouse import Warehouse
 from tapeloom.streaming.books import BookStep
-from tapeloom.streaming.runner import Batch, Run, start, wait_for
+from tapeloom.streaming.runner import Batch, Run, start, stopping, wait_for
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,21 @@ def ingest_feed(
     bus = Bus(feed.spark, locations.topics, quarantine, subscription.exchanges)
     run = Run(locations.checkpoints, every)
     warehouse.provision()
-    publish = partial(ingest_channel, destination=bus, quarantine=quarantine, depth=depth)
-    publishers = [
-        publish(of_symbols(feed.raw(channel), subscription.symbols), channel, run=run.part(channel))
-        for channel in subscription.channels
-    ]
-    if not every:
-        wait_for(publishers)
-    loader = load_topics(bus.stream(feed.stream_options), warehouse, quarantine, run.part("load"))
-    wait_for([*publishers, loader])
+
+    def start_channel(channel: str) -> None:
+        messages = of_symbols(feed.raw(channel), subscription.symbols)
+        publisher = ingest_channel(messages, channel, bus, quarantine, run.part(channel), depth=depth)
+        queries.append(publisher)
+        if not every:
+            wait_for([publisher])
+        for datatype in BOOK_DATATYPES if channel == "book" else [channel]:
+            documents = bus.stream(datatype, feed.stream_options)
+            load_run = run.part(f"load_{datatype}")
+            queries.append(load_topics(documents, warehouse, quarantine, load_run, [datatype]))
+
+    with stopping() as queries:
+        run_together(feed.spark, [partial(start_channel, name) for name in subscription.channels])
+        wait_for(queries)
     return warehouse
 
 
@@ -81,20 +89,30 @@ def ingest_channel(
 
     Book messages must land in msg_no order from file to file; within a batch any order will do.
     """
+    if channel == "book":
+        return start(stamp(messages), BookStep(destination, quarantine, book_datatypes, depth), run)
 
     def deliver(batch: Batch) -> None:
         deliver_messages(batch.rows, channel, destination, quarantine, batch.load)
 
-    step = BookStep(destination, quarantine, book_datatypes, depth) if channel == "book" else deliver
-    return start(stamp(messages), step, run)
+    return start(screen(stamp(messages), channel, destination.exchanges), deliver, run)
 
 
 def load_topics(
-    deliveries: DataFrame, warehouse: Warehouse, quarantine: Quarantine, run: Run
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    quarantine: Quarantine,
+    run: Run,
+    datatypes: Sequence[str] = DATATYPES,
 ) -> StreamingQuery:
-    """Start loading a stream with ``topic`` and ``value`` columns into the tables."""
+    """Start loading a stream with ``topic`` and ``value`` columns into the tables of ``datatypes``."""
+    tables, dead_letters = warehouse.tables(datatypes), quarantine.dead_letters(datatypes)
+
+    def store(batch: Batch) -> None:
+        store_documents(batch.rows, tables, dead_letters, batch.load)
+
     texts = deliveries.withColumn("value", F.col("value").cast("string"))
-    return start(texts, lambda batch: load_documents(batch.rows, warehouse, quarantine, batch.load), run)
+    return start(decode(texts, warehouse.exchanges, datatypes), store, run)
 
 
 def land_recording(

@@ -1,7 +1,8 @@
 """Running a function on each micro-batch, with what it needs to be safely repeated."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,15 +88,22 @@ def start(
     )
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+@contextmanager
+def stopping(queries: Sequence[StreamingQuery] = ()) -> Iterator[list[StreamingQuery]]:
+    """A list of queries, none of which outlives the block, even if that ends in an error."""
     running = list(queries)
     try:
+        yield running
+    finally:
+        for query in running:
+            query.stop()
+
+
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    with stopping(queries) as running:
         while running:
+            time.sleep(POLL_SECONDS)
             for query in [query for query in running if not query.isActive]:
                 query.awaitTermination()
                 running.remove(query)
-            time.sleep(POLL_SECONDS)
-    finally:
-        for query in running:
-            query.stop()

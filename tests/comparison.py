@@ -39,10 +39,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for ours, theirs in zip(got, wanted):
-        assert ours == theirs or all(map(_is_close, ours, theirs)), f"{ours} instead of {theirs}"
+        assert_same_values(ours, theirs)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def assert_same_values(ours: tuple, theirs: tuple, relative: float = 1e-9, absolute: float = 1e-12) -> None:
+    """Equal values in one row, with a tolerance for doubles."""
+    for one, other in zip(ours, theirs, strict=True):
+        are_doubles = isinstance(one, float) and isinstance(other, float)
+        is_same = math.isclose(one, other, rel_tol=relative, abs_tol=absolute) if are_doubles else one == other
+        assert is_same, f"{ours} instead of {theirs}"
+
+
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns]
@@ -54,9 +62,3 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
     return list(zip(*(column.to_pylist() for column in ordered.columns)))
-
-
-def _is_close(ours: object, theirs: object) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
-    return ours == theirs
