@@ -1,4 +1,4 @@
-"""Strict, typed reading of JSON text, inside the JVM.
+"""Lossless writing and strict, typed reading of JSON text, inside the JVM.
 
 ``from_json`` is quick, but it turns numbers into strings, ignores text after the closing brace and
 cannot say which field was wrong. It therefore reads only the documents that a pattern shows to be
@@ -16,6 +16,17 @@ ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)
 
 _ENTRY = {"price": "double", "amount": "double"}
 
+_LOSSLESS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+}
+
+
+def write_object(struct: Column | str) -> Column:
+    """A struct as JSON text. Unlike Spark's default, it keeps null fields and microseconds."""
+    return F.to_json(struct, _LOSSLESS)
+
 
 def read_object(text: str, schema: Schema, *, quoted_numbers: bool = False) -> Column:
     """A struct with the schema's fields, or null unless the text is exactly one JSON object.
@@ -39,7 +50,7 @@ def _let(name: str, value: str, result: str) -> str:
 
 
 def _read_plain(text: str, schema: Schema, quoted_numbers: bool) -> str:
-    is_plain = rf"{text} rlike r'^\s*+{_object_pattern(schema, quoted_numbers)}\s*+\z'"
+    is_plain = rf"{text} rlike r'^\s*+{_object_pattern(schema, quoted_numbers)}[ \t\r\n]*+\z'"
     columns = ddl(schema).replace("double", "string") if quoted_numbers else ddl(schema)
     parsed = f"from_json({text}, '{columns}, _error string', map('columnNameOfCorruptRecord', '_error'))"
     fields = ", ".join(f"cast(plain.{name} as {kind}) as {name}" for name, kind in schema.items())

@@ -11,7 +11,7 @@ from tapeloom.functions.times import from_epoch, utc_date
 from tapeloom.operators.book_state import as_opening_messages, books_after
 from tapeloom.operators.normalize import lower_exchange
 from tapeloom.runtime import join_side, union_all
-from tapeloom.sources.table import Partitioning, Table
+from tapeloom.sources.table import Table, by_column
 
 SCHEMA = {
     "exchange": "string",
@@ -37,7 +37,7 @@ class ClosingBooks:
     @property
     def table(self) -> Table:
         """The stored rows. Each close has one with a null side, which stands for an empty book."""
-        by_close = Partitioning("close_date", "date", lambda: F.col("close_date"))
+        by_close = by_column("close_date", "date")
         return Table(self.spark, self.path, SCHEMA, by_close, INSTRUMENT, ["side", "level"])
 
     def levels(self) -> DataFrame:

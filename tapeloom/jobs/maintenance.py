@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeloom.operators.matching import copy_counts
 from tapeloom.operators.routing import decode, routes
 from tapeloom.operators.screening import accepted, rejected
-from tapeloom.runtime import cached, run_together
+from tapeloom.runtime import materialize, run_together, union_all
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Load, Table
@@ -31,21 +31,27 @@ def import_history(
 
 def merge_missing(
     deliveries: DataFrame, warehouse: Warehouse, quarantine: Quarantine, datatype: str = "trades"
-) -> None:
+) -> DataFrame:
     """Insert, once each, the replayed documents of a datatype that their table does not hold.
 
     Rows have no id, so they are compared in all columns. Only the days of the documents are read,
-    and nothing stored is rewritten.
+    and nothing stored is rewritten. Returns the inserted rows with their ``table_name``.
     """
+    tables = warehouse.tables([datatype])
     of_datatype = deliveries.where(F.col("topic").isin(*routes(warehouse.exchanges, [datatype])))
-    with cached(decode(of_datatype, warehouse.exchanges, [datatype])) as decoded:
-        writes = [
-            partial(_insert_missing, table, accepted(decoded).where(F.col("table_name") == name))
-            for name, table in warehouse.tables([datatype]).items()
-        ]
-        dead_letters = quarantine.dead_letters([datatype])
-        writes.append(partial(dead_letters.append, rejected(decoded), Load("merge")))
-        run_together(warehouse.spark, writes)
+    decoded = materialize(decode(of_datatype, warehouse.exchanges, [datatype]))
+
+    def insert(name: str, table: Table) -> DataFrame:
+        table.recover()
+        candidates = accepted(decoded).where(F.col("table_name") == name)
+        counts = copy_counts(candidates, table.read_partitions_of(candidates), list(table.schema))
+        missing = materialize(counts.where("stored = 0").select(*table.schema))
+        table.append(missing)
+        return missing.withColumn("table_name", F.lit(name))
+
+    set_aside = partial(quarantine.dead_letters([datatype]).append, rejected(decoded), Load("merge"))
+    _, *inserted = run_together(warehouse.spark, [set_aside, *(partial(insert, *pair) for pair in tables.items())])
+    return union_all(inserted)
 
 
 def compact(
@@ -60,9 +66,3 @@ def compact(
 
     tables = warehouse.tables(datatypes).values()
     run_together(warehouse.spark, [partial(rewrite, table) for table in tables])
-
-
-def _insert_missing(table: Table, candidates: DataFrame) -> None:
-    table.recover()
-    counts = copy_counts(candidates, table.read_partitions_of(candidates), list(table.schema))
-    table.append(counts.where("stored = 0"))

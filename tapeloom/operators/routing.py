@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import DATATYPES, EXCHANGES, TOPIC_PREFIX, table_name, topic_name
-from tapeloom.functions.json_fields import read_object
+from tapeloom.functions.json_fields import read_object, write_object
 from tapeloom.functions.times import instant
 from tapeloom.operators.documents import all_fields, with_declared_fields, with_parsed
 from tapeloom.schemas import STORED
 
-# By default Spark would leave out null fields and cut times to milliseconds.
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-}
-
 
 def stamp(rows: DataFrame, ingest_ts: datetime | None = None) -> DataFrame:
     """Add ``ingest_ts``, by default the current time.
@@ -43,7 +36,7 @@ def to_envelopes(rows: DataFrame, datatype: str, exchanges: Sequence[str] = EXCH
         F.when(reason.isNull(), topic).alias("topic"),
         "msg_no",
         F.col("symbol").alias("key"),
-        F.to_json(F.struct(*fields), JSON_OPTIONS).alias("value"),
+        write_object(F.struct(*fields)).alias("value"),
         reason.alias("reason"),
     )
 

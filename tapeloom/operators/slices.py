@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tapeloom.functions.json_fields import write_object
 from tapeloom.functions.times import floor_div
 
 SLICE = "_slice"
@@ -211,7 +212,7 @@ def _sample_cuts(rows: DataFrame, position: Column, draw: Column) -> list[tuple[
         .where(f"place <= {step}")
         .selectExpr("position", f"{in_key} as place")
         .where(f"pmod(place, {step}) = 0")
-        .selectExpr("position._key_hash", "to_json(position)")
+        .select("position._key_hash", write_object("position"))
     )
     return [tuple(row) for row in cuts.collect()]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.config import DATATYPES
+from tapeloom.functions.times import utc_date
 from tapeloom.jobs.backfill import backfill_factors, backfill_levels
 from tapeloom.jobs.closing_books import ClosingBooks
 from tapeloom.jobs.maintenance import compact, import_history, merge_missing
@@ -41,7 +42,7 @@ def tables_clear(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_history(spark, data_dir, EXPORTED, provision=True)
     before = materialize(_day_counts(warehouse, DATATYPES, "rows_before"))
     warehouse.clear()
-    counts = _side_by_side(before, _day_counts(warehouse, DATATYPES, "rows_after"), ["table_name"])
+    counts = _side_by_side(["table_name"], before, _day_counts(warehouse, DATATYPES, "rows_after"))
     return counts.join(_column_names(warehouse), "table_name", "right").fillna(0)
 
 
@@ -50,17 +51,19 @@ def tables_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_history(spark, data_dir, EXPORTED)
     before = materialize(_day_counts(warehouse, EXPORTED, "rows_before"))
     compact(warehouse, EXPORTED)
-    return _side_by_side(before, _day_counts(warehouse, EXPORTED, "rows_after"), _DAY)
+    return _side_by_side(_DAY, before, _day_counts(warehouse, EXPORTED, "rows_after"))
 
 
 def late_trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to a copy of the trade tables the bus's trades that they lack; count each day's rows."""
     warehouse = _with_history(spark, data_dir, ["trades"])
     before = materialize(_day_counts(warehouse, ["trades"], "rows_before"))
-    merge_missing(Dataset(spark, data_dir).deliveries(), warehouse, _quarantine(spark))
-    counts = _side_by_side(before, _day_counts(warehouse, ["trades"], "rows_after"), _DAY)
-    inserted = "rows_after - rows_before as rows_inserted"
-    return counts.selectExpr(*_DAY, "rows_before", inserted, "rows_after")
+    inserted = (
+        merge_missing(Dataset(spark, data_dir).deliveries(), warehouse, _quarantine(spark))
+        .groupBy("table_name", utc_date("event_ts").alias("event_date"))
+        .agg(F.count("*").alias("rows_inserted"))
+    )
+    return _side_by_side(_DAY, before, inserted, _day_counts(warehouse, ["trades"], "rows_after"))
 
 
 def l2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +114,9 @@ def _day_counts(warehouse: Warehouse, datatypes: Sequence[str], name: str) -> Da
     return warehouse.read(*datatypes).groupBy(*_DAY).agg(F.count("*").alias(name))
 
 
-def _side_by_side(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("rows_before", "rows_after")]
-    return union_all([before, after]).groupBy(*keys).agg(*totals)
+def _side_by_side(keys: Sequence[str], *day_counts: DataFrame) -> DataFrame:
+    names = [counts.columns[-1] for counts in day_counts]
+    return union_all(day_counts).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names]).fillna(0)
 
 
 def _column_names(warehouse: Warehouse) -> DataFrame:

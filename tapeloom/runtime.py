@@ -21,8 +21,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.tapeloom.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# No result depends on these settings; they make files prunable and plans quicker to build.
+# No result depends on these settings. They let Spark drop intermediate results that are no longer
+# in use, skip Parquet pages by time and build plans more quickly.
 SESSION_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.config import DATATYPES, EXCHANGES
 from tapeloom.operators.routing import to_envelopes
 from tapeloom.operators.screening import accepted, rejected
-from tapeloom.runtime import union_all
+from tapeloom.runtime import run_together, union_all
 from tapeloom.schemas import ENVELOPE, ddl
 from tapeloom.sources.files import Folder
 from tapeloom.sources.quarantine import Quarantine
@@ -31,13 +32,10 @@ class Bus:
     def write(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
         """Publish stamped rows, each to its topic. Those without a topic go to the quarantine."""
         envelopes = to_envelopes(rows, datatype, self.exchanges)
+        writes = [partial(self.quarantine.unrouted(datatype).append, rejected(envelopes), load)]
         if datatype in DATATYPES:
-            refusals = Observation()
-            counted = envelopes.observe(refusals, F.count("reason").alias("count"))
-            self._topics(datatype).append(accepted(counted), load)
-            if not refusals.get.get("count"):
-                return
-        self.quarantine.unrouted(datatype).append(rejected(envelopes), load)
+            writes.append(partial(self._topics(datatype).append, accepted(envelopes), load))
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         """Every document published so far."""

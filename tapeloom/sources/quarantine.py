@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 
 from tapeloom.config import DATATYPES
 from tapeloom.schemas import DELIVERY, ENVELOPE, RAW, RECORDED_LINE, Schema
-from tapeloom.sources.table import Table
+from tapeloom.sources.table import Table, by_column
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """A folder with one table per kind of input, so that no two streams write the same one."""
+    """A folder with one table per kind of input, each partitioned by the reason."""
 
     spark: SparkSession
     root: str
@@ -35,4 +35,5 @@ class Quarantine:
         return self._table(f"dead_letters/{'-'.join(datatypes)}", schema, "reason")
 
     def _table(self, name: str, schema: Schema, reason: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, cluster_by=[reason])
+        by_reason = by_column(reason, "string")
+        return Table(self.spark, f"{self.root}/{name}", schema, by_reason, cluster_by=[reason])

@@ -24,7 +24,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # splits the large ones, so files come out at its advisory size however skewed the data is.
 CLUSTER_GROUPS = 32
 
-# Readers skip names that start with an underscore.
+# Readers skip names that start with an underscore or a dot.
+VISIBLE = "[^_.]*"
 STAGING = "_staging"
 READY = "_READY"
 FINISHED = "_FINISHED"
@@ -39,6 +40,11 @@ class Partitioning:
     value: Callable[[], Column]
 
 
+def by_column(name: str, kind: str) -> Partitioning:
+    """One partition per value of one of the table's own columns."""
+    return Partitioning(name, kind, lambda: F.col(name))
+
+
 def by_day(time: str, name: str) -> Partitioning:
     """One partition per UTC day of a timestamp column."""
     return Partitioning(name, "date", lambda: utc_date(time))
@@ -74,7 +80,7 @@ class Table:
 
     def create(self) -> None:
         """Record the schema and the partitioning in a file without rows, unless there are files."""
-        if not self._folder().find("[^_.]*"):
+        if not self._folder().find(VISIBLE):
             leaf = f"/{self.partitioning.name}={NULL_PARTITION}" if self.partitioning else ""
             columns = no_rows(self.spark, self.schema).drop(*self._partition_columns())
             _writer(columns).mode("append").parquet(self.path + leaf)
@@ -155,7 +161,10 @@ class Table:
             self.rewrite_partitions(kept.unionByName(changes))
 
     def clear(self) -> None:
-        """Remove all rows, and keep the table with its schema and partitioning."""
+        """Overwrite a partitioned table with no rows. A folder with anything else in it is refused."""
+        partitions = self._folder().find(f"{self.partitioning.name}=*")
+        if foreign := sorted(set(self._folder().find(VISIBLE)) - set(partitions)):
+            raise ValueError(f"{foreign[0]} is no partition of the table, so it is not cleared")
         writer = self._arranged(self._fitted(no_rows(self.spark, self.schema)))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         self.create()

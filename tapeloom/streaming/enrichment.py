@@ -5,8 +5,6 @@ each trade with every quote nearby. Here a trade is written at once with the bes
 is revised if a better one arrives later.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tapeloom.functions.times import interval_no, shifted
 from tapeloom.operators.asof import with_latest
 from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import COPY_NO
-from tapeloom.runtime import no_rows, run_together, union_all
+from tapeloom.runtime import no_rows, union_all
 from tapeloom.sources.table import Table, by_hour
 from tapeloom.streaming.monitors import LiveTable
 from tapeloom.streaming.runner import Batch, Run, start
@@ -41,11 +39,8 @@ def keep_quoted_trades(trades: DataFrame, tickers: DataFrame, path: str, run: Ru
         revised = _stored_near(table, new_quotes, STALE_AFTER).join(new_trades, "msg_no", "left_anti")
         open_trades = new_trades.unionByName(revised.select(*_TRADE))
         quotes = new_quotes.unionByName(_stored_near(past_quotes, open_trades, -STALE_AFTER))
-        writes = [
-            lambda: table.upsert(_with_quotes(open_trades, quotes), ["msg_no"], repeatable=True),
-            partial(past_quotes.append, new_quotes, batch.load),
-        ]
-        run_together(batch.spark, writes)
+        table.upsert(_with_quotes(open_trades, quotes), ["msg_no"], repeatable=True)
+        past_quotes.append(new_quotes, batch.load)
 
     stream = union_all(
         [

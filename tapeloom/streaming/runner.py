@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.runtime import no_rows
-from tapeloom.schemas import Schema, ddl
+from tapeloom.schemas import Schema
 from tapeloom.sources.files import Folder
 from tapeloom.sources.table import Load
+from tapeloom.streaming.state import StateTables
 
 POLL_SECONDS = 0.02
 
@@ -39,7 +39,7 @@ class Batch:
     rows: DataFrame
     number: int
     load: Load
-    checkpoint: str
+    states: StateTables
 
     @property
     def spark(self) -> SparkSession:
@@ -47,22 +47,12 @@ class Batch:
         return self.rows.sparkSession
 
     def previous_state(self, name: str, schema: Schema) -> DataFrame:
-        """What the batch before this one saved under ``name``.
-
-        Spark's keyed state would bring all of a key's rows to one task. State that is kept as a
-        table lets a batch use the sliced operators instead, which matters when a stream catches up.
-        """
-        if self.number == 0:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self._state_path(name, self.number - 1))
+        """What the batch before this one saved under ``name``."""
+        return self.states.read(self.spark, name, self.number - 1, schema)
 
     def save_state(self, name: str, state: DataFrame) -> None:
         """Leave state for the next batch. Every batch of a stream that has state must do so."""
-        state.write.mode("overwrite").parquet(self._state_path(name, self.number))
-
-    def _state_path(self, name: str, number: int) -> str:
-        """Batches alternate between two folders, so a repeated one finds its input intact."""
-        return f"{self.checkpoint}/tables/{name}/{number % 2}"
+        self.states.write(name, self.number, state)
 
 
 def start(
@@ -70,12 +60,13 @@ def start(
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch of ``stream`` to ``handle``."""
     may_be_repeated = Folder(stream.sparkSession, run.checkpoint).exists()
+    states = StateTables(f"{run.checkpoint}/tables")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         nonlocal may_be_repeated
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load = Load(f"stream_{query_id}_{number}", is_retry=may_be_repeated)
-        handle(Batch(rows, number, load, run.checkpoint))
+        handle(Batch(rows, number, load, states))
         may_be_repeated = False
 
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}

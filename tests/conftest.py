@@ -11,6 +11,13 @@ from tapeloom.operators.slices import MIN_ROWS_SETTING
 from tapeloom.runtime import BROADCAST_ROWS_SETTING, build_session
 from tests import awkward_market
 
+# Keys are cut, no side is small enough to broadcast, and Arrow batches end in the middle of a book.
+AS_IF_HUGE = {
+    MIN_ROWS_SETTING: 8,
+    BROADCAST_ROWS_SETTING: 0,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -68,7 +75,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Take the paths for large data: keys are cut, sides are not broadcast, batches end mid-book."""
-    configure(MIN_ROWS_SETTING, 8)
-    configure(BROADCAST_ROWS_SETTING, 0)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    """Take the paths for large data in one test."""
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)

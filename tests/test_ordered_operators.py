@@ -56,7 +56,7 @@ def test_running_aggregates_equal_plain_windows(spark, as_if_huge, rule):
     assert sliced.orderBy("id").collect() == rows.withColumns(plain).orderBy("id").collect()
 
 
-@pytest.mark.parametrize("time", ["id * id", "if(id % 3 = 0, 5, id)"], ids=["uneven", "all copies"])
+@pytest.mark.parametrize("time", ["id * id", "timestamp_micros(if(id % 3 = 0, 5, id))"], ids=["uneven", "all copies"])
 def test_a_key_with_a_third_of_all_rows_is_spread_out_and_no_other_is_cut(spark, configure, time):
     configure(MIN_ROWS_SETTING, 1000)
     total = 300_000

@@ -1,22 +1,66 @@
-"""Every plan with an exact result gives what its SQL statement says."""
+"""Every plan with an exact result gives what its SQL statement says, and every plan takes empty input."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tapeloom.cli import all_plans
 from tapeloom.plans import sql
+from tests import awkward_market
 from tests.comparison import assert_same_rows, expected_rows
+from tests.conftest import AS_IF_HUGE
 
 STATED = [name for name in all_plans() if name in sql.names()]
+UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    awkward_market.write(folder, seed=0, scale=0)
+    return str(folder)
+
 
+@pytest.fixture(scope="module")
+def outcomes(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows and the physical plan of each selected case. Small jobs mostly wait, so several run at once."""
 
+    def run(name: str, folder: str, settings: dict) -> tuple[pa.Table, str]:
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, str(value))
+        result = all_plans()[name](session, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(
+                run,
+                case["name"],
+                request.getfixturevalue(case["folder"]),
+                AS_IF_HUGE if case["folder"] == "awkward_dir" else {},
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement(spark, data_dir, name, capsys):
-    result = all_plans()[name](spark, data_dir)
-    expected = expected_rows(name, data_dir)
+def test_plan_matches_its_statement(request, outcomes, name, folder):
+    expected = expected_rows(name, request.getfixturevalue(folder))
+    rows, plan = outcomes[name, folder].result()
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
 
-    result.explain()
-    plan = capsys.readouterr().out
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert slow_operator not in plan
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", all_plans())
+def test_empty_input_gives_no_rows_but_those_that_describe_the_tables(outcomes, name, folder):
+    rows, _ = outcomes[name, folder].result()
+    assert rows.num_rows == (8 if name in ("tables_provision", "tables_clear") else 0)

@@ -109,6 +109,14 @@ def test_cleared_tables_keep_their_layout_and_take_new_rows(spark, warehouse, ta
     assert_same_rows(stored(table), stored(neighbour))
 
 
+def test_a_folder_that_holds_more_than_the_table_is_not_cleared(table, trades):
+    table.append(trades)
+    (Path(table.path) / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        table.clear()
+    assert len(files(table)) == 3
+
+
 def test_merging_adds_files_once_and_changes_none(spark, warehouse, table, awkward_dir, tmp_path):
     data, quarantine = Dataset(spark, awkward_dir), Quarantine(spark, str(tmp_path))
     import_history(data, warehouse, ["trades"])
@@ -142,7 +150,11 @@ def test_closing_books_come_out_the_same_from_several_overlapping_runs(spark, aw
 
 def test_a_book_that_closes_empty_has_no_levels_and_still_takes_deltas(spark, tmp_path):
     books = ClosingBooks(spark, str(tmp_path / "books"))
-    runs = [(snapshot([(1, 1)], msg_no=1), [(1,)]), (delta([(1, 0)], msg_no=2), []), (delta([(5, 1)], msg_no=3), [(5,)])]
+    runs = [
+        (snapshot([(1, 1)], msg_no=1), [(1,)]),
+        (delta([(1, 0)], msg_no=2), []),
+        (delta([(5, 1)], msg_no=3), [(5,)]),
+    ]
     for message, prices in runs:
         books.update(frame(spark, RAW["book"], [message]))
         assert tuples(books.levels(), "price") == prices
