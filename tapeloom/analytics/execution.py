@@ -53,3 +53,27 @@ def markouts(
             F.expr(f"{mean_bps('later.mid_price')} as impact_bps"),
         )
     )
+
+
+def outside_the_book(trades: DataFrame, factors: DataFrame, max_age: int = STALE_AFTER) -> DataFrame:
+    """Per instrument, how many trades lie above the best ask or below the best bid of their time.
+
+    Large orders cause a few. Many mean that the two streams disagree, in time or in content, and
+    that a backtest on them would see profits that were never there.
+    """
+    used = trades.where(is_usable_trade()).select(*INSTRUMENT, "event_ts", "price", copy_no(trades))
+    books = factors.where("best_bid > 0 and best_ask >= best_bid").select(
+        *INSTRUMENT, "event_ts", "best_bid", "best_ask", copy_no(factors)
+    )
+    excess = "greatest(price / book.best_ask - 1, 1 - price / book.best_bid)"
+    return (
+        with_latest(used, INSTRUMENT, "event_ts", within=max_age, book=books)
+        .groupBy(*INSTRUMENT)
+        .agg(
+            F.count("*").alias("trades"),
+            F.count("book").alias("compared"),
+            F.expr("count_if(price > book.best_ask) as above_ask"),
+            F.expr("count_if(price < book.best_bid) as below_bid"),
+            F.expr(f"10000 * max(if({excess} > 0, {excess}, null)) as max_excess_bps"),
+        )
+    )

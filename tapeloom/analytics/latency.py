@@ -1,5 +1,7 @@
 """Where the feed's latency comes from: clock offset, jitter, bursts and disorder."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,7 +12,7 @@ from tapeloom.functions.times import floor_to, interval_no, latency_ms, millis_b
 from tapeloom.operators.normalize import with_times
 from tapeloom.operators.quantiles import nearest_rank, ranked_histogram
 from tapeloom.operators.slices import Slices, before
-from tapeloom.runtime import materialize
+from tapeloom.runtime import materialize, union_all
 from tapeloom.schemas import ddl
 
 # The most distinct latencies that one task takes into memory when it clips an instrument.
@@ -86,6 +88,33 @@ def trade_latency_by_load(trades: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
+def publish_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per exchange, datatype and minute of receipt, how long rows waited until they were published.
+
+    This is the collector's own share of the delay. If it grows, the collector is not keeping up.
+    """
+    keys = ["exchange", "datatype", "minute_start"]
+    waits = union_all(
+        rows.where("receipt_ts is not null and ingest_ts is not null").select(
+            "exchange",
+            F.lit(datatype).alias("datatype"),
+            floor_to("receipt_ts", MINUTE).alias("minute_start"),
+            millis_between("receipt_ts", "ingest_ts").alias("delay"),
+        )
+        for datatype, rows in tables.items()
+    )
+    return (
+        ranked_histogram(waits, keys, "delay")
+        .groupBy(*keys)
+        .agg(
+            F.sum("occurrences").alias("row_count"),
+            nearest_rank("delay", 50).alias("median_delay_ms"),
+            nearest_rank("delay", 99).alias("p99_delay_ms"),
+            F.max("delay").alias("max_delay_ms"),
+        )
+    )
+
+
 def lateness(messages: DataFrame) -> DataFrame:
     """Per channel and exchange, how many raw messages come out of time order, and by how much.
 

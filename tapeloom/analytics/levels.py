@@ -3,20 +3,31 @@
 Messages are raw book messages with a lower-cased exchange.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.config import BOOK_DEPTH, INSTRUMENT
 from tapeloom.functions.levels import best_first, best_levels, settled
-from tapeloom.functions.times import from_epoch, micros_between
+from tapeloom.functions.times import from_epoch, instant, micros_between
 from tapeloom.operators.book_replay import message_slices
-from tapeloom.operators.book_state import entry_rows
+from tapeloom.operators.book_state import entry_rows, final_books
 from tapeloom.operators.slices import Slices, after, next_row, previous_row, through
-from tapeloom.runtime import union_all
+from tapeloom.runtime import join_side, union_all
 
 LEVEL = [*INSTRUMENT, "side", "price"]
 
 
+def books_as_of(messages: DataFrame, as_of: datetime) -> DataFrame:
+    """Every level of each instrument's book after the last message that it had received by then."""
+    received = messages.where(from_epoch("receipt_timestamp") <= instant(as_of))
+    ends = join_side(received.groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("last_no")))
+    books = final_books(messages.join(ends, INSTRUMENT).where("msg_no <= last_no"))
+    level = F.row_number().over(Window.partitionBy(*INSTRUMENT, "side").orderBy(best_first()))
+    return books.where("side is not null").select(*INSTRUMENT, "side", level.alias("level"), "price", "amount")
+
+
 def level_history(messages: DataFrame) -> DataFrame:
     """One row for each stretch in which a price held one amount, from and to a message.
 

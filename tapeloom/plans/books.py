@@ -6,6 +6,7 @@ from tapeloom.analytics import books, checksums, distributions, levels, sequence
 from tapeloom.config import BOOK_DEPTH, INSTRUMENT, Subscription
 from tapeloom.operators import normalize
 from tapeloom.operators.book_replay import replay
+from tapeloom.plans import BOOKS_AT
 from tapeloom.sources.dataset import Dataset
 
 
@@ -32,6 +33,11 @@ def book_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.select("msg_no", *INSTRUMENT, *prices, *volumes, "event_ts")
 
 
+def books_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instrument's full book as it stood at one moment."""
+    return levels.books_as_of(_messages(spark, data_dir), BOOKS_AT)
+
+
 def book_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From which message to which each price level held each amount."""
     return levels.level_history(_messages(spark, data_dir))

@@ -47,6 +47,12 @@ def burst_trade_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.trade_latency_by_load(data.history("trades"), data.history("l2"))
 
 
+def publish_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long rows waited in the collector before they were published, minute by minute."""
+    data = Dataset(spark, data_dir)
+    return latency.publish_delays({datatype: data.history(datatype) for datatype in EXPORTED})
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far raw messages arrive out of time order."""
     return latency.lateness(Dataset(spark, data_dir).messages())

@@ -50,6 +50,12 @@ def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.markouts(history("trades"), history("factors"))
 
 
+def trades_outside_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each instrument's trades lie beyond the best bid and ask of their time."""
+    history = partial(Dataset(spark, data_dir).history, numbered=True)
+    return execution.outside_the_book(history("trades"), history("factors"))
+
+
 def factor_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors on a one-second grid, carried forward while they are fresh."""
     return factors.on_grid(Dataset(spark, data_dir).history("factors"))

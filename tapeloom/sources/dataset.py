@@ -1,7 +1,7 @@
-"""Input that lies in one folder as Parquet: the landed feed, bus deliveries and exported tables."""
+"""Input that lies in one folder: the landed feed, bus deliveries and exported tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ class Dataset:
     """A read-only folder in which each input is ``<name>.parquet``, a file or a folder of files.
 
     The names are ``raw_book``, ``raw_trades``, ``raw_ticker``, ``feed_lines``, ``bus_messages`` and
-    those of the stored tables. A job needs only the ones it reads.
+    those of the stored tables. A job needs only the ones it reads. With another ``file_format``,
+    such as ``json`` or ``orc``, the names end in that, and a record that breaks its schema is an error.
     """
 
     spark: SparkSession
     root: str
     exchanges: Sequence[str] = EXCHANGES
+    file_format: str = "parquet"
     stream_options: Mapping[str, str] | None = None
 
     def streaming(self, **options: str) -> "Dataset":
@@ -30,7 +32,7 @@ class Dataset:
 
         Files are taken in the order in which they were written.
         """
-        return Dataset(self.spark, self.root, self.exchanges, options)
+        return replace(self, stream_options=options)
 
     def raw(self, channel: str) -> DataFrame:
         """The messages of one channel."""
@@ -58,11 +60,13 @@ class Dataset:
 
     def history(self, datatype: str, *, numbered: bool = False) -> DataFrame:
         """All exchanges' stored rows of one datatype, as reports and models take them."""
-        return as_history({name: self.stored(name, datatype) for name in self.exchanges}, numbered)
+        scans = {name: self.stored(name, datatype) for name in self.exchanges}
+        return as_history(scans, numbered and self.file_format == "parquet")
 
     def _read(self, name: str, schema: Schema) -> DataFrame:
+        name = f"{name}.{self.file_format}"
+        reading = {"format": self.file_format, "schema": ddl(schema), "mode": "FAILFAST"}
         if self.stream_options is None:
-            return self.spark.read.schema(ddl(schema)).parquet(f"{self.root}/{name}.parquet")
+            return self.spark.read.load(f"{self.root}/{name}", **reading)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
-        reader = self.spark.readStream.schema(ddl(schema)).options(**self.stream_options)
-        return reader.parquet(f"{self.root}/{{{name}.parquet}}")
+        return self.spark.readStream.load(f"{self.root}/{{{name}}}", **reading, **self.stream_options)

@@ -77,6 +77,13 @@ def test_rejects_are_kept_whole_and_once(spark, awkward_dir, tmp_path):
         assert_same_rows(kept, feed.raw(channel).join(kept, "msg_no", "left_semi"))
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_messages_read_alike_from_other_formats(spark, awkward_dir, tmp_path, file_format):
+    messages = Dataset(spark, awkward_dir).raw("book")
+    messages.write.save(str(tmp_path / f"raw_book.{file_format}"), format=file_format)
+    assert_same_rows(Dataset(spark, str(tmp_path), file_format=file_format).raw("book"), messages)
+
+
 def test_a_strict_run_fails_only_on_a_reject(spark, tmp_path):
     def run(name: str, price: float | None) -> None:
         trades = frame(spark, RAW["trades"], [{"price": price, "amount": 1.0}])
