@@ -30,6 +30,9 @@ LOOKBACK = HOUR
 # A silence this long is a pause in the feed, and a value this old is stale.
 STALE_AFTER = 5 * SECOND
 
+# The most input that a micro-batch takes, so that a stream catches up in steps that it can commit.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 
 @dataclass(frozen=True)
 class Subscription:

@@ -1,7 +1,7 @@
 """The stateless steps of ingestion, for a whole table or for one micro-batch of a stream."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,11 +37,16 @@ def deliver_messages(
 
 
 def publish_feed(feed: Dataset, bus: Bus, ingest_ts: datetime | None = None) -> None:
-    """Publish all recorded trades and tickers, stamped with ``ingest_ts`` or the current time."""
+    """Publish all recorded trades and tickers, stamped with ``ingest_ts`` or the current time.
+
+    A run that is repeated with the same ``ingest_ts`` publishes only what the first one left out.
+    """
+    moment = ingest_ts or datetime.now(timezone.utc)
+    load = Load(f"publish_{moment:%Y%m%dT%H%M%S%f}")
 
     def publish(channel: str) -> None:
-        screened = screen(stamp(feed.raw(channel), ingest_ts), channel, bus.exchanges)
-        deliver_messages(screened, channel, bus, bus.quarantine)
+        screened = screen(stamp(feed.raw(channel), moment), channel, bus.exchanges)
+        deliver_messages(screened, channel, bus, bus.quarantine, load)
 
     run_together(feed.spark, [partial(publish, channel) for channel in _ROWS])
 

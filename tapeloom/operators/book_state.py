@@ -12,85 +12,59 @@ from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
 from tapeloom.functions.levels import settled
-from tapeloom.runtime import union_all
+from tapeloom.schemas import LEVELS
 
-BOOK_ROWS = {
-    "exchange": "string",
-    "symbol": "string",
-    "side": "string",
-    "price": "double",
-    "amount": "double",
-}
+BOOK_ROWS = {"exchange": "string", "symbol": "string", "side": "string", "price": "double", "amount": "double"}
 
 # The msg_no of rows that bring saved state into a replay. It sorts before every message.
 OPENING_NO = -(2**63)
 
+_SIDES = {"'bid'": "_bids", "'ask'": "_asks"}
+
+# An entry that every message is taken to have. It stands exactly when there is a book.
+_EXISTENCE = {"null": "array(struct(null as price, 1 as amount))"}
+
 
 def entry_rows(messages: DataFrame, bids: Column, asks: Column, *columns: Column | str) -> DataFrame:
     """One row per entry of two lists: ``columns``, side, place (from 1), price and amount."""
-    lists = messages.select(*columns, bids.alias("_bids"), asks.alias("_asks"))
-    names = [f"`{name}`" for name in lists.columns[:-2]]
-    sides = lists.selectExpr(*names, "stack(2, 'bid', _bids, 'ask', _asks) as (side, entries)")
-    entries = sides.selectExpr(*names, "side", "posexplode(entries) as (index, entry)")
-    return entries.selectExpr(*names, "side", "index + 1 as place", "entry.price", "entry.amount")
+    return _unnested(messages.select(*columns, bids.alias("_bids"), asks.alias("_asks")), _SIDES)
 
 
 def books_after(messages: DataFrame, segment: str) -> DataFrame:
     """Each instrument's book at the end of each of its segments.
 
     ``segment`` is an integer column that rises with msg_no in small steps, such as a day's number.
+    A segment's last entry for a level holds until the next segment that has one, or a snapshot.
     """
-    in_order = Window.partitionBy(*INSTRUMENT).orderBy(segment)
-    later = (
-        Window.partitionBy(*INSTRUMENT)
-        .orderBy(F.desc(segment))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    next_reset = F.min(F.when(F.col("snapshot_no").isNotNull(), F.col(segment))).over(later)
-    segments = (
+    of_instrument = Window.partitionBy(*INSTRUMENT)
+    later = of_instrument.orderBy(F.desc(segment)).rowsBetween(Window.unboundedPreceding, -1)
+    next_reset = F.expr(f"min(if(snapshot_no is null, null, {segment}))").over(later)
+    snapshots = (
         messages.groupBy(*INSTRUMENT, segment)
         .agg(F.expr("max(if(is_snapshot, msg_no, null)) as snapshot_no"))
         .select(
             *INSTRUMENT,
             segment,
-            F.max("snapshot_no").over(in_order).alias("base_no"),
+            F.max("snapshot_no").over(of_instrument.orderBy(segment)).alias("base_no"),
             F.coalesce(next_reset - 1, F.max(segment).over(later), segment).alias("base_until"),
-            F.coalesce(F.min(segment).over(later) - 1, segment).alias("quiet_until"),
         )
-        .where("base_no is not null")
-    )
-    last_entries = (
-        entry_rows(messages, settled("bids"), settled("asks"), *INSTRUMENT, segment, "msg_no")
-        .groupBy(*INSTRUMENT, segment, "side", "price")
-        .agg(F.max("msg_no").alias("msg_no"), F.max_by("amount", "msg_no").alias("amount"))
     )
-    of_level = Window.partitionBy(*INSTRUMENT, "side", "price").orderBy(segment)
+    of_level = Window.partitionBy("price", "side", *INSTRUMENT).orderBy(segment)
     stands_in = f"explode(sequence({segment}, least(next_change - 1, base_until))) as {segment}"
-    levels = (
-        last_entries.withColumn("next_change", F.lead(segment).over(of_level))
-        .where("amount > 0")
-        .join(segments, [*INSTRUMENT, segment])
-        .where("msg_no >= base_no")
+    return (
+        _last_entries(messages, segment)
+        .withColumn("next_change", F.lead(segment).over(of_level))
+        .join(snapshots, [*INSTRUMENT, segment])
+        .where("amount > 0 and msg_no >= base_no")
         .selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount")
     )
-    exists_in = f"explode(sequence({segment}, quiet_until)) as {segment}"
-    return union_all([levels, segments.selectExpr(*INSTRUMENT, exists_in)])
 
 
 def final_books(messages: DataFrame) -> DataFrame:
     """Each instrument's book after its last message."""
-    bases = (
-        messages.where("is_snapshot").groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("base_no"))
-    )
-    levels = (
-        entry_rows(messages, settled("bids"), settled("asks"), *INSTRUMENT, "msg_no")
-        .groupBy(*INSTRUMENT, "side", "price")
-        .agg(F.max("msg_no").alias("msg_no"), F.max_by("amount", "msg_no").alias("amount"))
-        .where("amount > 0")
-        .join(bases, INSTRUMENT)
-        .where("msg_no >= base_no")
-    )
-    return union_all([levels.select(*BOOK_ROWS), bases.select(*INSTRUMENT)])
+    snapshots = messages.where("is_snapshot").groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("base_no"))
+    entries = _last_entries(messages).join(snapshots, INSTRUMENT)
+    return entries.where("amount > 0 and msg_no >= base_no").select(*BOOK_ROWS)
 
 
 def as_opening_messages(books: DataFrame, *columns: Column | str) -> DataFrame:
@@ -104,3 +78,23 @@ def as_opening_messages(books: DataFrame, *columns: Column | str) -> DataFrame:
         F.expr(f"if(side = 'bid', {level}, null) as bids"),
         F.expr(f"if(side = 'ask', {level}, null) as asks"),
     )
+
+
+def _last_entries(messages: DataFrame, *segment: str) -> DataFrame:
+    """Per instrument, segment and level, the number of the last message to set it and the amount."""
+    lists = [settled("bids").alias("_bids"), settled("asks").alias("_asks")]
+    return (
+        _unnested(messages.select(*INSTRUMENT, *segment, "msg_no", *lists), _SIDES | _EXISTENCE)
+        .groupBy(*INSTRUMENT, *segment, "side", "price")
+        .agg(F.max("msg_no").alias("msg_no"), F.max_by("amount", "msg_no").alias("amount"))
+    )
+
+
+def _unnested(lists: DataFrame, sides: dict[str, str]) -> DataFrame:
+    names = [f"`{name}`" for name in lists.columns if name not in ("_bids", "_asks")]
+    pairs = ", ".join(f"{side}, cast({entries} as {LEVELS})" for side, entries in sides.items())
+    return (
+        lists.selectExpr(*names, f"stack({len(sides)}, {pairs}) as (side, entries)")
+        .selectExpr(*names, "side", "posexplode(entries) as (index, entry)")
+        .selectExpr(*names, "side", "index + 1 as place", "entry.price", "entry.amount")
+    )

@@ -22,12 +22,13 @@ BROADCAST_ROWS_SETTING = "spark.tapeloom.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # No result depends on these settings. They let Spark drop intermediate results that are no longer
-# in use, skip Parquet pages by time and build plans more quickly.
+# in use, skip Parquet pages by time, merge the small partitions of a cached batch and plan sooner.
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

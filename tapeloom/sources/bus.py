@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.config import DATATYPES, EXCHANGES
+from tapeloom.config import BATCH_LIMIT, DATATYPES, EXCHANGES
 from tapeloom.operators.routing import to_envelopes
 from tapeloom.operators.screening import accepted, rejected
 from tapeloom.runtime import run_together, union_all
@@ -45,7 +45,7 @@ class Bus:
         """The documents of one datatype's topics as they are published."""
         path = self._topics(datatype).path
         Folder(self.spark, path).create()
-        reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**(options or {}))
+        reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**(options or BATCH_LIMIT))
         return reader.option("recursiveFileLookup", "true").parquet(path)
 
     def _topics(self, datatype: str) -> Table:

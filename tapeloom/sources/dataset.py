@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.config import CHANNELS, EXCHANGES, table_name
+from tapeloom.config import BATCH_LIMIT, CHANNELS, EXCHANGES, table_name
 from tapeloom.runtime import union_all
 from tapeloom.schemas import DELIVERY, RAW, RECORDED_LINE, STORED, Schema, ddl
 from tapeloom.sources.warehouse import as_history
@@ -30,7 +30,8 @@ class Dataset:
     def streaming(self, **options: str) -> "Dataset":
         """The same inputs as streams, with file-source options such as ``maxBytesPerTrigger``.
 
-        Files are taken in the order in which they were written.
+        Files are taken in the order in which they were written. Without options, a batch takes
+        ``BATCH_LIMIT`` of them, but all landed book messages, whose files may not be in order.
         """
         return replace(self, stream_options=options)
 
@@ -68,5 +69,6 @@ class Dataset:
         reading = {"format": self.file_format, "schema": ddl(schema), "mode": "FAILFAST"}
         if self.stream_options is None:
             return self.spark.read.load(f"{self.root}/{name}", **reading)
+        options = self.stream_options or ({} if schema is RAW["book"] else BATCH_LIMIT)
         # A stream refuses the path of a single file, but takes a pattern that matches it.
-        return self.spark.readStream.load(f"{self.root}/{{{name}}}", **reading, **self.stream_options)
+        return self.spark.readStream.load(f"{self.root}/{{{name}}}", **reading, **options)

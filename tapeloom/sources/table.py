@@ -96,10 +96,9 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong."""
-        values = [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
-        column = F.col(self.partitioning.name)
-        listed = column.isin([value for value in values if value is not None])
-        return self.read().where(listed | column.isNull() if None in values else listed)
+        name = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(NULL_PARTITION))
+        wanted = rows.select(self.partitioning.value().alias(self.partitioning.name)).select(name).distinct()
+        return self.read().where(name.isin([row[0] for row in wanted.collect()]))
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's files have, without the partition column."""
@@ -191,13 +190,13 @@ class Table:
     def _arranged(self, fitted: DataFrame) -> DataFrameWriter:
         partition = self._partition_columns()
         if self.cluster_by:
-            group = F.pmod(F.xxhash64(*self.cluster_by), F.lit(CLUSTER_GROUPS))
-            fitted = (
-                fitted.withColumn("_group", group)
-                .hint("rebalance", *partition, "_group")
-                .sortWithinPartitions(*partition, *self.cluster_by, *self.sort_by)
-                .drop("_group")
-            )
+            grouped = fitted.withColumn("_group", F.pmod(F.xxhash64(*self.cluster_by), F.lit(CLUSTER_GROUPS)))
+            # Stateful streams run without adaptive execution, and the hint would then do nothing.
+            if fitted.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+                spread = grouped.hint("rebalance", *partition, "_group")
+            else:
+                spread = grouped.repartition(*partition, "_group")
+            fitted = spread.sortWithinPartitions(*partition, *self.cluster_by, *self.sort_by).drop("_group")
         return _writer(fitted).partitionBy(*partition)
 
     def _replace(self, rows: DataFrame) -> None:

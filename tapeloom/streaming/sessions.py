@@ -40,7 +40,7 @@ def keep_sessions(messages: DataFrame, path: str, run: Run, gap: int = STALE_AFT
     def merge(batch: Batch) -> None:
         table.recover()
         spans = materialize(_spans(batch.rows, gap))
-        reached = _within_reach(current(), spans, gap)
+        reached = _within_reach(current(), spans, gap) if table.exists() else current()
         # Counts add up, so a batch that was merged before a stop must not be merged again.
         if batch.load.is_retry and reached.where(F.col("written_by") == batch.load.name).first():
             return
@@ -67,6 +67,9 @@ def _spans(messages: DataFrame, gap: int) -> DataFrame:
 
 
 def _within_reach(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
+    """The sessions that a stream's spans could touch. The first filter lets the scan skip old files."""
     extents = spans.groupBy(*STREAM).agg(F.min(FIRST).alias("earliest"), F.max(LAST).alias("latest"))
+    earliest = spans.agg(F.unix_micros(F.min(FIRST))).first()[0] or 0
+    recent = sessions.where(F.col(LAST) > F.timestamp_micros(F.lit(earliest - gap)))
     near = (micros_between(LAST, "earliest") < gap) & (micros_between("latest", FIRST) < gap)
-    return sessions.join(extents, STREAM).where(near)
+    return recent.join(extents, STREAM).where(near)
