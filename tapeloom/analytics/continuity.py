@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.config import DAY, FACTOR_INTERVAL, INSTRUMENT, MINUTE, STALE_AFTER
+from tapeloom.config import FACTOR_INTERVAL, INSTRUMENT, MINUTE, STALE_AFTER
 from tapeloom.functions.times import floor_to, interval_no, micros_between, millis_between
 from tapeloom.operators.neighbours import with_neighbours
 from tapeloom.operators.slices import Slices, after, before
@@ -68,7 +68,7 @@ def outages(levels: DataFrame, trades: DataFrame, min_silence: int = STALE_AFTER
         F.min("first_ts").alias("resumed"), F.max("last_ts").alias("silent_from")
     )
     silences = (
-        Slices.of_width(["exchange"], "cell", max(DAY // min_silence, 1))
+        Slices.balanced(cells, ["exchange"], ["cell"])
         .running(cells, silent_until=after(F.min, "resumed"))
         .where(micros_between("silent_from", "silent_until") >= min_silence)
     )

@@ -78,7 +78,7 @@ def trade_latency_by_load(trades: DataFrame, levels: DataFrame) -> DataFrame:
     )
     keys = ["exchange", "load_band"]
     return (
-        ranked_histogram(banded, keys, "latency", weight="count")
+        ranked_histogram(banded, keys, "latency", weight="count", all_history=True)
         .groupBy(*keys)
         .agg(
             F.sum("occurrences").alias("trades"),

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
-from tapeloom.operators import kernels
 from tapeloom.operators.book_state import OPENING_NO, as_opening_messages, books_after
+from tapeloom.operators.kernels.book import fold_books
 from tapeloom.operators.slices import SLICE, Slices
 from tapeloom.runtime import union_all
 from tapeloom.schemas import LEVELS, ddl
@@ -62,13 +62,7 @@ def replay(
     views = [("", top), ("_before", top and before), ("_shown", shown)]
     lists = {side + view: LEVELS for view, wanted in views if wanted for side in ("bids", "asks")}
     schema = {**dict(messages.select(*passed).dtypes), **lists}
-    fold = partial(
-        kernels.fold_books,
-        groups=slices.groups,
-        columns=list(schema),
-        opening_no=OPENING_NO,
-        top=top,
-        shown=shown,
-    )
+    fold = partial(fold_books, groups=slices.groups, columns=list(schema), opening_no=OPENING_NO, top=top, shown=shown)
+    # The rows of an opening book tie in msg_no; in this order each is appended to its side.
     worst_level_first = F.expr("coalesce(get(bids, 0).price, -get(asks, 0).price)")
     return slices.arrange(labelled, worst_level_first).mapInArrow(fold, ddl(schema))

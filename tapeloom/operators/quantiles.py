@@ -1,4 +1,4 @@
-"""Exact percentiles of whole numbers, without gathering a group's values in one place."""
+"""Exact percentiles of whole numbers, from counts per value instead of from sorted rows."""
 
 from collections.abc import Sequence
 
@@ -6,22 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.operators.slices import Slices, after, through
-
-VALUES_PER_SLICE = 2**18
+from tapeloom.runtime import materialize
 
 
 def ranked_histogram(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1"
+    rows: DataFrame, keys: Sequence[str], value: str, *, weight: str = "1", all_history: bool = False
 ) -> DataFrame:
     """One row per key and distinct value, with three counts of the key's rows.
 
     ``occurrences`` have the value, ``rank`` have at most the value and ``total`` are all. A row
-    counts ``weight`` times.
+    counts ``weight`` times. A key that covers a minute has few distinct values; say ``all_history``
+    for one that can have any number, and its histogram is sliced.
     """
     counts = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) as occurrences"))
-    ranked = Slices.of_width(keys, value, VALUES_PER_SLICE).running(
-        counts, rank=through(F.sum, "occurrences"), above=after(F.sum, "occurrences")
-    )
+    if all_history:
+        counts = materialize(counts)
+    slices = Slices.balanced(counts, keys, [value]) if all_history else Slices.uncut(keys, [value])
+    ranked = slices.running(counts, rank=through(F.sum, "occurrences"), above=after(F.sum, "occurrences"))
     return ranked.withColumn("total", F.expr("rank + coalesce(above, 0)")).drop("above")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tapeloom.functions.json_fields import write_object
-from tapeloom.functions.times import floor_div
 
 SLICE = "_slice"
 
@@ -109,7 +108,6 @@ class Slices:
     order: Sequence[str]
     number: Column
     is_cut: Column | None
-    few_slices: bool = True
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
@@ -117,7 +115,7 @@ class Slices:
         position = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
         cuts = _sample_cuts(rows, position, F.xxhash64(*order, *keys))
         if not cuts:
-            return cls(keys, order, F.lit(0), None)
+            return cls.uncut(keys, order)
         listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
         bounds = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
         hashes = ", ".join(f"{value}L" for value in sorted({value for value, _ in cuts}))
@@ -126,10 +124,9 @@ class Slices:
         return cls(keys, order, F.when(is_cut, number).otherwise(0), is_cut)
 
     @classmethod
-    def of_width(cls, keys: Sequence[str], position: str, width: int) -> "Slices":
-        """Cut at multiples of ``width``, for rows that have each whole ``position`` only once."""
-        number = floor_div(F.col(position), width)
-        return cls(keys, [position], number, F.lit(True), few_slices=False)
+    def uncut(cls, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+        """One slice per key, for keys that are known to be small."""
+        return cls(keys, order, F.lit(0), None)
 
     @property
     def groups(self) -> list[str]:
@@ -160,11 +157,13 @@ class Slices:
         )
 
     def attach(self, labelled: DataFrame, per_slice: DataFrame, name: str) -> DataFrame:
-        """Add a struct ``name`` with the row that ``per_slice`` has for each row's slice."""
+        """Add a struct ``name`` with the row that ``per_slice`` has for each row's slice.
+
+        That is one row for each slice of a cut key, so at most twice ``MAX_CUTS`` are broadcast.
+        """
         packed = per_slice.select(F.struct("*").alias(name))
         same_slice = " and ".join(f"{column} <=> {name}.{column}" for column in self.groups)
-        other = F.broadcast(packed) if self.few_slices else packed
-        return labelled.join(other, F.expr(same_slice), "left")
+        return labelled.join(F.broadcast(packed), F.expr(same_slice), "left")
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates over each key's whole history.

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.operators import kernels
+from tapeloom.operators.kernels.rate_limit import follow_routes, keep_spaced, slice_routes
 from tapeloom.operators.slices import SLICE, Slices, before
 
 
@@ -28,7 +28,7 @@ def throttle(rows: DataFrame, slices: Slices, time: str, interval: int) -> DataF
     if slices.is_cut is not None:
         with_due = slices.attach(labelled, _due_times(labelled, slices, interval), "_start")
         labelled = with_due.where(~slices.is_cut | F.expr("_moment >= _start.due")).drop("_start")
-    thin = partial(kernels.keep_spaced, groups=slices.groups, time="_moment", interval=interval)
+    thin = partial(keep_spaced, groups=slices.groups, time="_moment", interval=interval)
     return slices.arrange(labelled).mapInArrow(thin, labelled.schema).drop(SLICE, "_moment")
 
 
@@ -44,9 +44,9 @@ def _due_times(labelled: DataFrame, slices: Slices, interval: int) -> DataFrame:
     )
     labels = ", ".join(f"{name} {kind}" for name, kind in moments.select(*groups).dtypes)
     routes = rising.groupBy(*groups).applyInArrow(
-        lambda table: kernels.slice_routes(table, groups, order, interval),
+        lambda table: slice_routes(table, groups, order, interval),
         f"{labels}, entry bigint, exit bigint",
     )
     return routes.groupBy(*slices.keys).applyInArrow(
-        lambda table: kernels.follow_routes(table, groups, interval), f"{labels}, due bigint"
+        lambda table: follow_routes(table, groups, interval), f"{labels}, due bigint"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.runtime import fresh_dir
 from tapeloom.sources.dataset import Dataset
-from tapeloom.streaming import enrichment, gap_alerts, monitors, sessions
+from tapeloom.streaming import dedup, enrichment, gap_alerts, monitors, sessions
 from tapeloom.streaming.runner import Run
 
 
@@ -44,7 +44,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bus_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the bus exactly once."""
-    return _caught_up(monitors.keep_distinct_messages, _feed(spark, data_dir).deliveries())
+    return _caught_up(dedup.keep_distinct_messages, _feed(spark, data_dir).deliveries())
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

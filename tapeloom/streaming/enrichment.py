@@ -16,8 +16,7 @@ from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import COPY_NO
 from tapeloom.runtime import no_rows, union_all
 from tapeloom.sources.table import Table, by_hour
-from tapeloom.streaming.monitors import LiveTable
-from tapeloom.streaming.runner import Batch, Run, start
+from tapeloom.streaming.runner import Batch, LiveTable, Run, start
 
 _MESSAGE = {"msg_no": "bigint", "exchange": "string", "symbol": "string", "event_ts": "timestamp"}
 _TRADE = {**_MESSAGE, "price": "double", "amount": "double"}

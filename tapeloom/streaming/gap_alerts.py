@@ -16,8 +16,7 @@ from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import previous_row
 from tapeloom.runtime import run_together
 from tapeloom.sources.table import Table, by_day
-from tapeloom.streaming.monitors import LiveTable
-from tapeloom.streaming.runner import Batch, Run, start
+from tapeloom.streaming.runner import Batch, LiveTable, Run, start
 
 _MESSAGE = {
     "exchange": "string",

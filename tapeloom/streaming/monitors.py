@@ -1,37 +1,25 @@
 """Live tables that Spark's own stateful operators keep current.
 
-They take no watermark unless they are given one: trades arrive up to a day late and a message can
-be redelivered at any time, and none of them may be dropped. With ``horizon``, an interval such as
-``"2 days"``, older state is forgotten and later rows are ignored.
+They take no watermark unless they are given one, since messages arrive up to a day late and none may
+be dropped. With ``horizon``, an interval such as ``"2 days"``, older state is forgotten and later
+rows are ignored.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.config import INSTRUMENT, STALE_AFTER
 from tapeloom.functions.market import is_quoted
 from tapeloom.functions.times import latency_ms, millis_between
 from tapeloom.operators.normalize import with_times
-from tapeloom.schemas import DELIVERY
 from tapeloom.sources.table import Partitioning, Table, by_day
-from tapeloom.streaming.runner import Run, start, wait_for
+from tapeloom.streaming.runner import LiveTable, Run, start
 
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A running query, and a way to read what it has written so far."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def result(self) -> DataFrame:
-        """Wait for the query to end, and read the table."""
-        wait_for([self.query])
-        return self.read()
+# Tables with one row per instrument have no time to be partitioned by.
+_SHARDS = 4
+_BY_SHARD = Partitioning("shard", "bigint", lambda: F.pmod(F.xxhash64(*INSTRUMENT), F.lit(_SHARDS)))
 
 
 def keep_trade_bars(trades: DataFrame, path: str, run: Run, horizon: str | None = None) -> LiveTable:
@@ -120,22 +108,6 @@ def keep_latest_quotes(tickers: DataFrame, path: str, run: Run) -> LiveTable:
     return _upserted(quotes, INSTRUMENT, path, run, _BY_SHARD)
 
 
-def keep_distinct_messages(
-    deliveries: DataFrame, path: str, run: Run, horizon: str | None = None
-) -> LiveTable:
-    """Every message of the bus once, however often and however late it is delivered."""
-    keys = ["message_id", "publish_ts"] if horizon else ["message_id"]
-    distinct = _limited(deliveries, "publish_ts", horizon).dropDuplicates(keys)
-    table = Table(deliveries.sparkSession, path, DELIVERY, by_day("publish_ts", "publish_date"))
-    query = start(distinct, lambda batch: table.append(batch.rows, batch.load), run)
-    return LiveTable(query, lambda: table.read().select(*DELIVERY))
-
-
-# Tables with one row per instrument have no time to be partitioned by.
-_SHARDS = 4
-_BY_SHARD = Partitioning("shard", "bigint", lambda: F.pmod(F.xxhash64(*INSTRUMENT), F.lit(_SHARDS)))
-
-
 def _limited(stream: DataFrame, time: str, horizon: str | None) -> DataFrame:
     return stream.withWatermark(time, horizon) if horizon else stream
 

@@ -55,6 +55,19 @@ class Batch:
         self.states.write(name, self.number, state)
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A running query, and a way to read what it has written so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the query to end, and read the table."""
+        wait_for([self.query])
+        return self.read()
+
+
 def start(
     stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -13,8 +13,7 @@ from tapeloom.operators.intervals import merge_spans
 from tapeloom.operators.normalize import with_times
 from tapeloom.runtime import materialize
 from tapeloom.sources.table import Table, by_day
-from tapeloom.streaming.monitors import LiveTable
-from tapeloom.streaming.runner import Batch, Run, start
+from tapeloom.streaming.runner import Batch, LiveTable, Run, start
 
 STREAM = ["channel", *INSTRUMENT]
 FIRST, LAST = "first_receipt_ts", "last_receipt_ts"

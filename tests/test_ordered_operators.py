@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapeloom.operators import kernels
 from tapeloom.operators.asof import with_latest
+from tapeloom.operators.kernels.rate_limit import follow_routes, slice_routes
 from tapeloom.operators.quantiles import nearest_rank, ranked_histogram
 from tapeloom.operators.slices import (
     COPY_NO,
@@ -28,12 +28,11 @@ from tests import brute_force
 from tests.rows import at, frame, tuples
 
 
-@pytest.mark.parametrize("rule", ["balanced", "of_width"])
-def test_running_aggregates_equal_plain_windows(spark, as_if_huge, rule):
+def test_running_aggregates_equal_plain_windows(spark, as_if_huge):
     rows = spark.range(-300, 300).selectExpr(
         "if(id % 3 = 0, null, string(id % 3)) as key", "id", "nullif(pmod(hash(id), 9), 0) as value"
     )
-    slices = Slices.balanced(rows, ["key"], ["id"]) if rule == "balanced" else Slices.of_width(["key"], "id", 17)
+    slices = Slices.balanced(rows, ["key"], ["id"])
     assert slices.is_cut is not None
     sliced = slices.running(
         rows,
@@ -90,9 +89,9 @@ def test_slices_agree_on_when_a_row_is_due_wherever_they_are_cut(slices, interva
         rising = [moment for moment in moments if floor is None or moment > floor]
         if rising:
             rows = [{"slice": number, "no": no, "moment": m, "floor": floor} for no, m in enumerate(rising)]
-            routes.append(kernels.slice_routes(pa.Table.from_pylist(rows), ["slice"], ["no"], interval))
+            routes.append(slice_routes(pa.Table.from_pylist(rows), ["slice"], ["no"], interval))
             floor = max(rising)
-    dues = kernels.follow_routes(pa.concat_tables(routes), ["slice"], interval).to_pydict()
+    dues = follow_routes(pa.concat_tables(routes), ["slice"], interval).to_pydict()
     due = dict(zip(dues["slice"], dues["due"]))
 
     rows = [(n, (n, place), moment) for n, moments in enumerate(slices) for place, moment in enumerate(moments)]
@@ -109,7 +108,9 @@ def test_an_as_of_join_takes_no_future_and_no_stale_row(spark):
     assert tuples(joined, "time", "state.value") == list(zip(times, [None, None, 3, 3, 3, None]))
 
 
-def test_percentiles_are_exact_over_a_wide_range_of_values(spark):
+@pytest.mark.parametrize("all_history", [False, True])
+def test_percentiles_are_exact_over_a_wide_range_of_values(spark, as_if_huge, all_history):
     rows = spark.range(1, 201).selectExpr("'all' as key", "(id div 2 - 50) * 100000 as value")
+    histogram = ranked_histogram(rows, ["key"], "value", all_history=all_history)
     ranks = [nearest_rank("value", percent) for percent in (1, 50, 99, 100)]
-    assert tuple(ranked_histogram(rows, ["key"], "value").agg(*ranks).first()) == (-4900000, 0, 4900000, 5000000)
+    assert tuple(histogram.agg(*ranks).first()) == (-4900000, 0, 4900000, 5000000)

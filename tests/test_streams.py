@@ -13,7 +13,7 @@ from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Table
 from tapeloom.sources.warehouse import Warehouse
-from tapeloom.streaming import enrichment, gap_alerts, monitors, sessions
+from tapeloom.streaming import dedup, enrichment, gap_alerts, monitors, sessions
 from tapeloom.streaming.ingest import Locations, ingest_channel, ingest_feed, load_topics
 from tapeloom.streaming.runner import Run, stopping, wait_for
 from tests.awkward_market import arrow_table
@@ -144,7 +144,7 @@ LIVE_TABLES: dict[str, tuple[Callable, Callable[[Dataset], list]]] = {
     "stream_latency_monitor": (monitors.keep_latency_windows, lambda feed: [feed.raw("book")]),
     "stream_alignment_monitor": (monitors.keep_alignment_status, lambda feed: [feed.messages(["book", "trades"])]),
     "stream_latest_quotes": (monitors.keep_latest_quotes, lambda feed: [feed.raw("ticker")]),
-    "stream_bus_dedup": (monitors.keep_distinct_messages, lambda feed: [feed.deliveries()]),
+    "stream_bus_dedup": (dedup.keep_distinct_messages, lambda feed: [feed.deliveries()]),
     "stream_gap_alerts": (gap_alerts.keep_gap_alerts, lambda feed: [feed.raw("book")]),
     "stream_feed_sessions": (sessions.keep_sessions, lambda feed: [feed.messages()]),
     "stream_trades_with_quotes": (enrichment.keep_quoted_trades, lambda feed: [feed.raw("trades"), feed.raw("ticker")]),
