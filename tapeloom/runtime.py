@@ -21,14 +21,19 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.tapeloom.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# No result depends on these settings. They let Spark drop intermediate results that are no longer
-# in use, skip Parquet pages by time, merge the small partitions of a cached batch and plan sooner.
+# No result depends on these settings.
 SESSION_DEFAULTS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Drops intermediate results that are no longer in use, of which a stream makes many.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Gives time columns the statistics by which scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Merges the small partitions of a cached micro-batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The check would refuse to restart a stream that was killed while it logged its first batch.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
+    # Recording call sites slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

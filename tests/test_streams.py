@@ -16,6 +16,7 @@ from tapeloom.sources.warehouse import Warehouse
 from tapeloom.streaming import dedup, enrichment, gap_alerts, monitors, sessions
 from tapeloom.streaming.ingest import Locations, ingest_channel, ingest_feed, load_topics
 from tapeloom.streaming.runner import Run, stopping, wait_for
+from tapeloom.streaming.state import StateTables
 from tests.awkward_market import arrow_table
 from tests.comparison import assert_same_rows, expected_rows
 from tests.rows import at, delta, snapshot, tuples
@@ -159,6 +160,26 @@ def test_a_live_table_ends_up_the_same_after_restarts(landing, awkward_dir, name
     assert_same_rows(result, expected_rows(name, awkward_dir))
 
 
+def test_a_stream_that_was_killed_while_logging_its_first_batch_starts_again(landing):
+    offsets = Path(landing.run.checkpoint) / "offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.half-written.tmp").touch()
+    landing.land_messages("ticker", {"msg_no": 1, "bid": 1, "ask": 2})
+    assert monitors.keep_latest_quotes(landing.feed.raw("ticker"), landing.output, landing.run).result().count() == 1
+
+
+def test_a_run_prunes_only_its_own_state_and_never_reads_an_unfinished_one(spark, tmp_path):
+    earlier, later = StateTables(str(tmp_path)), StateTables(str(tmp_path))
+    earlier.write("ids", 0, spark.range(0))
+    for version in (1, 2, 3):
+        later.write("ids", version, spark.range(version))
+    spark.range(9).write.parquet(str(tmp_path / "ids" / "4-unfinished"))
+    assert sorted(path.name[0] for path in (tmp_path / "ids").iterdir()) == ["0", "2", "3", "4"]
+    assert later.read(spark, "ids", 2, {"id": "bigint"}).count() == 2
+    with pytest.raises(RuntimeError, match="no ids of batch 4"):
+        later.read(spark, "ids", 4, {"id": "bigint"})
+
+
 def test_a_late_message_unites_two_sessions_across_midnight(landing):
     for seconds in ([-4, 4], [0]):
         landing.land_messages("trades", *({"receipt_timestamp": at(time).timestamp()} for time in seconds))
