@@ -113,7 +113,7 @@ def crossed_episodes(messages: DataFrame) -> DataFrame:
         )
         .where("is_crossed or was_crossed")
     )
-    if slices.is_cut is not None:
+    if slices.cuts:
         involved = materialize(involved)
     start = through(F.max, F.expr("if(was_crossed, null, msg_no)"))
     ended_by_snapshot = "max(if(is_crossed, null, is_snapshot))"

@@ -17,10 +17,12 @@ def step_counts(messages: DataFrame) -> DataFrame:
     """
     numbers = messages.select(*INSTRUMENT, "msg_no", "sequence_number", "is_snapshot")
     numbered = F.expr("if(sequence_number is null, null, struct(msg_no, sequence_number))")
+    # Two numbers can lie further apart than a bigint holds.
+    step = "cast(sequence_number as decimal(19)) - previous.sequence_number"
     return (
         message_slices(numbers)
         .running(numbers, previous=before(F.max, numbered))
-        .withColumn("step", F.expr("sequence_number - previous.sequence_number"))
+        .withColumn("step", F.expr(step))
         .groupBy(*INSTRUMENT)
         .agg(
             F.count("*").alias("messages"),
@@ -30,7 +32,7 @@ def step_counts(messages: DataFrame) -> DataFrame:
             F.expr("count_if(step = 0) as repeats"),
             F.expr("count_if(step < 0 and is_snapshot) as restarts"),
             F.expr("count_if(step < 0 and not is_snapshot) as backward"),
-            F.expr("sum(if(step > 1, step - 1, 0)) as skipped_numbers"),
+            F.expr("try_cast(sum(if(step > 1, step - 1, 0)) as bigint) as skipped_numbers"),
         )
     )
 
@@ -45,7 +47,7 @@ def gap_causes(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     keep = ["sequence_number", "is_snapshot", "timestamp"]
     books = replay(messages, shown=depth, keep=keep, only="sequence_number is not null", slices=slices)
     numbers = books.select(*INSTRUMENT, "msg_no", "sequence_number", gives_level_rows().alias("is_stored"))
-    if slices.is_cut is not None:
+    if slices.cuts:
         numbers = materialize(numbers)
     stored = F.expr("if(is_stored, struct(msg_no, sequence_number as number), null)")
     inside = "if(sequence_number > low.number and sequence_number < high.number, sequence_number, null)"

@@ -116,6 +116,9 @@ def _typed(value: str, kind: str, quoted_numbers: bool) -> str:
         return f"if({_fits_levels(value, quoted_numbers)}, try_cast({value} as {kind}), null)"
     json_type = f"schema_of_variant({value})"
     text, number = f"try_cast({value} as string)", f"try_cast({value} as double)"
+    if kind == "timestamp":
+        with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)(?=[Z+-])', '$1:00')"
+        return rf"if({with_seconds} rlike r'^{ISO_INSTANT}\z', try_cast({with_seconds} as {kind}), null)"
     is_number = f"{json_type} not in ('STRING', 'BOOLEAN')"
     is_quoted = rf"{text} rlike r'^{DECIMAL_TEXT}\z'" if quoted_numbers else "false"
     fits = {
@@ -123,7 +126,6 @@ def _typed(value: str, kind: str, quoted_numbers: bool) -> str:
         "boolean": f"{json_type} = 'BOOLEAN'",
         "double": f"({is_number} or {is_quoted}) and abs({number}) < double('inf')",
         "bigint": f"{is_number} and {number} = try_cast({value} as bigint)",
-        "timestamp": rf"{text} rlike r'^{ISO_INSTANT}\z'",
     }[kind]
     return f"if({fits}, try_cast({value} as {kind}), null)"
 

@@ -12,10 +12,11 @@ holds one book and one Arrow batch at a time.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
+from tapeloom.functions.levels import best_first
 from tapeloom.operators.book_state import OPENING_NO, as_opening_messages, books_after
 from tapeloom.operators.kernels.book import fold_books
 from tapeloom.operators.slices import SLICE, Slices
@@ -55,9 +56,8 @@ def replay(
     needed = dict.fromkeys([*passed, "is_snapshot", "bids", "asks"])
     is_wanted = F.expr(f"({only}) and msg_no != {OPENING_NO} as is_wanted")
     labelled = slices.label(messages.select(*needed, is_wanted))
-    if slices.is_cut is not None:
-        books = books_after(labelled.where(slices.is_cut), SLICE)
-        labelled = union_all([labelled, as_opening_messages(books, (F.col(SLICE) + 1).alias(SLICE))])
+    if slices.cuts:
+        labelled = union_all([labelled, _openings(labelled.where(slices.is_cut), max(top, shown))])
 
     views = [("", top), ("_before", top and before), ("_shown", shown)]
     lists = {side + view: LEVELS for view, wanted in views if wanted for side in ("bids", "asks")}
@@ -66,3 +66,15 @@ def replay(
     # The rows of an opening book tie in msg_no; in this order each is appended to its side.
     worst_level_first = F.expr("coalesce(get(bids, 0).price, -get(asks, 0).price)")
     return slices.arrange(labelled, worst_level_first).mapInArrow(fold, ddl(schema))
+
+
+def _openings(labelled: DataFrame, depth: int) -> DataFrame:
+    """For each slice, as much of the book before it as can reach the best ``depth`` levels in it.
+
+    That is the levels which the slice changes, and the best ``depth`` of those which it does not.
+    So a task's book is bounded by its own messages, however deep the whole book is.
+    """
+    books = books_after(labelled, SLICE).withColumn(SLICE, F.col(SLICE) + 1)
+    on_its_own = F.expr(f"if(next_change = {SLICE}, price, null)")
+    place = F.row_number().over(Window.partitionBy(SLICE, *INSTRUMENT, "side", on_its_own).orderBy(best_first()))
+    return as_opening_messages(books.withColumn("place", place).where(F.col("place") <= depth), SLICE)

@@ -34,7 +34,7 @@ def books_after(messages: DataFrame, segment: str) -> DataFrame:
     """Each instrument's book at the end of each of its segments.
 
     ``segment`` is an integer column that rises with msg_no in small steps, such as a day's number.
-    A segment's last entry for a level holds until the next segment that has one, or a snapshot.
+    A segment's last entry for a level holds until a snapshot, or the segment of its ``next_change``.
     """
     of_instrument = Window.partitionBy(*INSTRUMENT)
     later = of_instrument.orderBy(F.desc(segment)).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +56,7 @@ def books_after(messages: DataFrame, segment: str) -> DataFrame:
         .withColumn("next_change", F.lead(segment).over(of_level))
         .join(snapshots, [*INSTRUMENT, segment])
         .where("amount > 0 and msg_no >= base_no")
-        .selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount")
+        .selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount", "next_change")
     )
 
 

@@ -139,7 +139,7 @@ def factor_rows(messages: DataFrame, interval: int = FACTOR_INTERVAL) -> DataFra
     """
     slices = message_slices(messages)
     factors = book_factors(replay_for(messages, ["factors"], slices=slices))
-    if slices.is_cut is not None:
+    if slices.cuts:
         factors = materialize(factors)
     return throttle(factors, slices, "receipt_ts", interval)
 

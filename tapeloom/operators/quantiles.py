@@ -21,7 +21,7 @@ def ranked_histogram(
     counts = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) as occurrences"))
     if all_history:
         counts = materialize(counts)
-    slices = Slices.balanced(counts, keys, [value]) if all_history else Slices.uncut(keys, [value])
+    slices = Slices.balanced(counts, keys, [value]) if all_history else Slices(keys, [value])
     ranked = slices.running(counts, rank=through(F.sum, "occurrences"), above=after(F.sum, "occurrences"))
     return ranked.withColumn("total", F.expr("rank + coalesce(above, 0)")).drop("above")
 

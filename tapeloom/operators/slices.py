@@ -7,6 +7,7 @@ slices contribute comes from one summary row per slice, so the result is that of
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -95,38 +96,36 @@ def copy_no(rows: DataFrame) -> Column:
     return (F.col(COPY_NO) if COPY_NO in rows.columns else F.lit(0).cast("bigint")).alias(COPY_NO)
 
 
+class Cut(NamedTuple):
+    """Where a slice starts: its key's hash, and that hash with the order columns as JSON."""
+
+    key_hash: int
+    position: str
+
+
 @dataclass(frozen=True)
 class Slices:
     """A rule that cuts each key's rows, in ``order``, into consecutive slices.
 
-    ``number`` is a pure function of a row, so retried tasks and repeated scans agree on it. Any
-    rule is right for any rows with these columns; how well it fits only affects the balance.
-    ``is_cut`` picks the keys that have several slices, and is None if there are none.
+    A row's slice is a pure function of the row, so retried tasks and repeated scans agree on it. Any
+    rule is right for any rows with these columns; how well it fits only affects the balance. Without
+    ``cuts``, each key is one slice, which suits keys that are known to be small.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    number: Column
-    is_cut: Column | None
+    cuts: Sequence[Cut] = ()
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
         """Cut the keys that hold more than their share of ``rows``. This samples them at once."""
-        position = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
-        cuts = _sample_cuts(rows, position, F.xxhash64(*order, *keys))
-        if not cuts:
-            return cls.uncut(keys, order)
-        listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
-        bounds = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
-        hashes = ", ".join(f"{value}L" for value in sorted({value for value, _ in cuts}))
-        is_cut = F.expr(f"xxhash64({', '.join(keys)}) in ({hashes})")
-        number = _count_not_above(F.sort_array(bounds), len(cuts), position)
-        return cls(keys, order, F.when(is_cut, number).otherwise(0), is_cut)
+        return cls(keys, order, _sample_cuts(rows, _position(keys, order), F.xxhash64(*order, *keys)))
 
-    @classmethod
-    def uncut(cls, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """One slice per key, for keys that are known to be small."""
-        return cls(keys, order, F.lit(0), None)
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's key has several slices."""
+        hashes = ", ".join(f"{value}L" for value in sorted({cut.key_hash for cut in self.cuts}))
+        return F.expr(f"xxhash64({', '.join(self.keys)}) in ({hashes})" if hashes else "false")
 
     @property
     def groups(self) -> list[str]:
@@ -135,7 +134,13 @@ class Slices:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, counted from a hash of its key, which lets sorts skip the key."""
-        return rows.withColumn(SLICE, F.shiftright(F.xxhash64(*self.keys), 2) + self.number)
+        number = F.shiftright(F.xxhash64(*self.keys), 2)
+        if self.cuts:
+            position = _position(self.keys, self.order)
+            listed = F.lit(f"[{','.join(cut.position for cut in self.cuts)}]")
+            cuts = F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType))
+            number += F.when(self.is_cut, _count_not_above(cuts, len(self.cuts), position)).otherwise(0)
+        return rows.withColumn(SLICE, number)
 
     def arrange(self, labelled: DataFrame, *ties: Column) -> DataFrame:
         """Bring each slice together and sort it, for a function that walks over partitions."""
@@ -180,7 +185,7 @@ class Slices:
             local = labelled.withColumns(
                 {name: spec.within(self.groups, self.order) for name, spec in columns.items()}
             )
-            if self.is_cut is not None:
+            if self.cuts:
                 merged = {
                     name: spec.merge(F.col(name), F.col(f"_carried.{name}"))
                     for name, spec in columns.items()
@@ -191,8 +196,12 @@ class Slices:
         return labelled.drop(SLICE)
 
 
-def _sample_cuts(rows: DataFrame, position: Column, draw: Column) -> list[tuple[int, str]]:
-    """At most ``MAX_CUTS`` positions that start a slice, each as its key's hash and as JSON.
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
+
+
+def _sample_cuts(rows: DataFrame, position: Column, draw: Column) -> list[Cut]:
+    """At most ``MAX_CUTS`` cuts in ascending order, about equally many rows apart.
 
     Rows are sampled by their hash ``draw``, a filter that Spark pushes down to the scans, densely
     enough for the smallest slices. The sample is then dealt into one lot per wanted slice, and each
@@ -211,13 +220,16 @@ def _sample_cuts(rows: DataFrame, position: Column, draw: Column) -> list[tuple[
         .where(f"place <= {step}")
         .selectExpr("position", f"{in_key} as place")
         .where(f"pmod(place, {step}) = 0")
-        .select("position._key_hash", write_object("position"))
+        .select("position._key_hash", "place", write_object("position"))
     )
-    return [tuple(row) for row in cuts.collect()]
+    return [Cut(key_hash, text) for key_hash, _, text in sorted(cuts.collect())]
 
 
 def _count_not_above(bounds: Column, length: int, value: Column) -> Column:
-    """Binary search: how many of the sorted ``bounds`` are at most ``value``."""
+    """Binary search: how many of the sorted ``bounds`` are at most ``value``.
+
+    It is a loop in a lambda because the optimizer would inline chained steps at exponential cost.
+    """
     steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
 
     def search(target: Column) -> Column:

@@ -25,7 +25,7 @@ def throttle(rows: DataFrame, slices: Slices, time: str, interval: int) -> DataF
         raise ValueError("the interval must be positive")
     timed = rows.withColumn("_moment", F.unix_micros(time)).where("_moment is not null")
     labelled = slices.label(timed)
-    if slices.is_cut is not None:
+    if slices.cuts:
         with_due = slices.attach(labelled, _due_times(labelled, slices, interval), "_start")
         labelled = with_due.where(~slices.is_cut | F.expr("_moment >= _start.due")).drop("_start")
     thin = partial(keep_spaced, groups=slices.groups, time="_moment", interval=interval)

@@ -5,9 +5,11 @@ from itertools import zip_longest
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tapeloom.analytics.checksums import checksum_audit
 from tapeloom.functions.levels import imbalance
+from tapeloom.operators import slices
 from tapeloom.operators.book_replay import message_slices, replay
 from tapeloom.operators.book_state import final_books
 from tapeloom.operators.normalize import book_factors, factor_rows, level_rows, lower_exchange, replay_for
@@ -15,6 +17,7 @@ from tapeloom.plans.books import book_checksum_validation
 from tapeloom.schemas import RAW
 from tapeloom.sources.dataset import Dataset
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.rows import at, delta, dicts, frame, snapshot, tuples
 
 STORY = [
@@ -84,14 +87,14 @@ def test_a_one_sided_book_does_not_move_the_factor_clock(spark):
 @pytest.mark.parametrize("kept", ["true", "not is_snapshot or msg_no < 2e10"], ids=["many", "early"])
 def test_sliced_books_equal_a_plain_replay_however_rare_snapshots_are(spark, awkward_dir, as_if_huge, kept):
     messages = lower_exchange(Dataset(spark, awkward_dir).raw("book")).where(kept).repartition(5)
-    assert message_slices(messages).is_cut is not None
+    assert message_slices(messages).cuts
     expected = list(brute_force.books(dicts(messages)))
 
-    replayed = {
-        row["msg_no"]: {side: pairs(row[side]) for side in ("bids", "asks")}
-        for row in dicts(replay(messages, top=1000))
-    }
-    assert replayed == {message["msg_no"]: book for message, book in expected}
+    for top in (2, 1000):
+        replayed = {
+            row["msg_no"]: [pairs(row["bids"]), pairs(row["asks"])] for row in dicts(replay(messages, top=top))
+        }
+        assert replayed == {message["msg_no"]: [side[:top] for side in book.values()] for message, book in expected}
 
     last = {(message["exchange"], message["symbol"]): book for message, book in expected}
     levels = final_books(messages).where("side is not null")
@@ -100,6 +103,20 @@ def test_sliced_books_equal_a_plain_replay_however_rare_snapshots_are(spark, awk
     )
 
 
+def test_replay_stays_right_and_plannable_with_as_many_cuts_as_a_large_cluster_makes(
+    spark, sample_dir, configure, monkeypatch
+):
+    messages = lower_exchange(Dataset(spark, sample_dir).raw("book")).withColumns(
+        {side: F.slice(side, 1, 2) for side in ("bids", "asks")}
+    )
+    uncut = replay(messages, top=1).toArrow()
+    configure(slices.MIN_ROWS_SETTING, 2)
+    monkeypatch.setattr(slices, "SLICES_PER_PARTITION", 4000)
+    many = message_slices(messages)
+    assert len(many.cuts) > 4000
+    assert_same_rows(replay(messages, top=1, slices=many), uncut)
+
+
 def signed_crc(book: dict) -> str:
     levels = [level for pair in zip_longest(book["bids"][:25], book["asks"][:25]) for level in pair if level]
     text = ":".join(np.format_float_positional(number, trim="-") for level in levels for number in level)

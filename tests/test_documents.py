@@ -30,6 +30,8 @@ VALUES = [
     '" 5"',
     '"2025-03-06T01:02:03Z"',
     '"2025-03-06T01:02:03.123456-03:30"',
+    '"2025-03-06T01:02:03.123456789+0100"',
+    '"2025-03-06T01:02Z"',
     '"2025-03-06T01:02:03"',
     '"2025-02-30T01:02:03Z"',
     '"2025-03-06"',

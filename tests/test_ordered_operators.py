@@ -33,7 +33,7 @@ def test_running_aggregates_equal_plain_windows(spark, as_if_huge):
         "if(id % 3 = 0, null, string(id % 3)) as key", "id", "nullif(pmod(hash(id), 9), 0) as value"
     )
     slices = Slices.balanced(rows, ["key"], ["id"])
-    assert slices.is_cut is not None
+    assert slices.cuts
     sliced = slices.running(
         rows,
         a=before(F.sum, "value"),

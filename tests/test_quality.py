@@ -4,15 +4,16 @@ import statistics
 
 from tapeloom.analytics import quality
 from tapeloom.analytics.latency import clipped_baseline
+from tapeloom.analytics.sequences import step_counts
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import CHECKED_AT
 from tapeloom.plans.quality import clipped_latency_baseline, dq_latency_report
-from tapeloom.schemas import STORED
+from tapeloom.schemas import RAW, STORED
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.comparison import assert_same_rows, assert_same_values, expected_rows, query
-from tests.rows import at, dicts, frame, tuples
+from tests.rows import at, delta, dicts, frame, tuples
 
 
 def test_latencies_are_truncated_toward_zero_and_the_lookback_is_strict(spark):
@@ -30,6 +31,11 @@ def test_pauses_nulls_and_backward_steps_are_no_gaps(spark):
     assert tuples(report, "gap_events", "min_gap_size", "max_gap_size") == [(2, 2, 4)]
 
 
+def test_sequence_numbers_at_both_ends_of_their_range_are_still_classified(spark):
+    messages = frame(spark, RAW["book"], [delta(sequence_number=number) for number in (2**63 - 1, -(2**63), 5, 6)])
+    assert tuples(step_counts(messages), "backward", "gaps", "in_order") == [(1, 1, 1)]
+
+
 def test_alignment_is_signed_and_needs_both_streams(spark):
     levels = frame(spark, STORED["l2"], [{"symbol": name, "event_ts": at(5)} for name in "ABC"])
     trades = frame(spark, STORED["trades"], [{"symbol": "A", "event_ts": at(0)}, {"symbol": "B", "event_ts": at(10)}])
