@@ -1,7 +1,8 @@
 """What the plans return, stated in plain DuckDB SQL with no regard for scale.
 
 Each file is one SELECT over the input tables and over other files, which it names as if they were
-tables. The tests compare the plans with these statements.
+tables. A file named like a plan states its result; the others state steps, or the exact values that
+an estimate or a model is measured against. The tests compare the plans with them.
 """
 
 import re

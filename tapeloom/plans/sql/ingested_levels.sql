@@ -1,6 +1,6 @@
 -- The level rows that ingestion stores, with the number of their message.
 WITH shown AS (
-    SELECT msg_no, side, price, amount FROM judged_entries WHERE passes
+    SELECT msg_no, side, price, amount FROM delta_entries WHERE passes
     UNION ALL
     SELECT msg_no, side, price, amount
     FROM replayed_messages JOIN standing_levels USING (exchange, symbol, step)

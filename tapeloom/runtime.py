@@ -33,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The check would refuse to restart a stream that was killed while it logged its first batch.
     "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
+    # Lets all streams and all their micro-batches share Python workers and compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording call sites slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

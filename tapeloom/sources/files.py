@@ -8,7 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

@@ -96,6 +96,8 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong."""
+        if not self.exists():
+            return self.read()
         name = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(NULL_PARTITION))
         wanted = rows.select(self.partitioning.value().alias(self.partitioning.name)).select(name).distinct()
         return self.read().where(name.isin([row[0] for row in wanted.collect()]))

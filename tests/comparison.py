@@ -20,17 +20,16 @@ def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def query(data_dir: str, text: str, *steps: str) -> pa.Table:
-    """Run DuckDB SQL on the folder's tables and on the named statements of the library."""
-    known = ", ".join(f"{step} AS ({sql.statement(step)})" for step in steps)
-    statement = f"WITH {known} SELECT * FROM ({text})" if steps else text
-    return pa.table(_connection(data_dir).sql(statement))
-
-
 @cache
 def expected_rows(name: str, data_dir: str) -> pa.Table:
     """What the statement of that name gives for the folder."""
-    return query(data_dir, sql.statement(name))
+    return pa.table(_connection(data_dir).sql(sql.statement(name)))
+
+
+def expected_groups(name: str, data_dir: str) -> dict[tuple, object]:
+    """The last column of a statement's result by the columns before it, in their order."""
+    rows = [tuple(row.values()) for row in expected_rows(name, data_dir).to_pylist()]
+    return dict(sorted((row[:-1], row[-1]) for row in rows))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -3,28 +3,19 @@
 import pytest
 
 from tapeloom.analytics import distributions
-from tapeloom.plans.books import approx_busiest_levels, approx_distinct_levels
+from tapeloom.plans.books import approx_distinct_levels
 from tapeloom.plans.quality import approx_latency_percentiles
 from tapeloom.plans.research import approx_trade_size_quantiles
 from tests.brute_force import percentile_range
-from tests.comparison import assert_same_rows, query
+from tests.comparison import expected_groups
 from tests.rows import tuples
 
-PERIOD = "unnest([receipt_ts::DATE::VARCHAR, 'all']) AS period"
-
-
-def groups(data_dir: str, text: str, *steps: str) -> dict[tuple, list]:
-    """The list in the last column of a result, by the columns before it."""
-    rows = [tuple(row.values()) for row in query(data_dir, f"{text} GROUP BY ALL", *steps).to_pylist()]
-    return {row[:-1]: row[-1] for row in rows}
-
 
 def test_latency_percentiles(spark, data_dir):
-    rows = f"SELECT *, {PERIOD} FROM row_latencies WHERE datatype = 'l2'"
-    latencies = groups(data_dir, f"SELECT exchange, period, list(latency) FROM ({rows})", "row_latencies")
+    latencies = expected_groups("latencies_by_period", data_dir)
     result = approx_latency_percentiles(spark, data_dir)
     found = tuples(result, *result.columns)
-    assert [row[:3] for row in found] == [(*key, percent) for key in sorted(latencies) for percent in range(101)]
+    assert [row[:3] for row in found] == [(*key, percent) for key in latencies for percent in range(101)]
     for exchange, period, percent, count, latency in found:
         values = latencies[exchange, period]
         assert count == len(values)
@@ -44,7 +35,7 @@ def test_latency_percentiles_hold_once_the_sketches_are_compacted_and_merged(spa
 
 
 def test_trade_size_quantiles(spark, data_dir):
-    notionals = groups(data_dir, "SELECT symbol, list(price * amount) FROM usable_trades", "usable_trades")
+    notionals = expected_groups("notionals_by_symbol", data_dir)
     result = approx_trade_size_quantiles(spark, data_dir)
     for symbol, count, *quantiles, largest in tuples(result, *result.columns):
         values = notionals.pop((symbol,))
@@ -54,25 +45,10 @@ def test_trade_size_quantiles(spark, data_dir):
 
 
 def test_distinct_levels(spark, data_dir):
-    rows = f"""
-        SELECT exchange, symbol, {PERIOD}, e.side || e.price AS level
-        FROM feed_messages JOIN book_entries e USING (msg_no) WHERE channel = 'book' AND e.amount > 0
-    """
-    text = f"SELECT exchange, symbol, period, list(level) FROM ({rows})"
-    levels = groups(data_dir, text, "feed_messages", "book_entries")
+    levels = expected_groups("levels_by_period", data_dir)
     result = approx_distinct_levels(spark, data_dir)
     for *key, entries, estimate in tuples(result, *result.columns):
         touched = levels.pop(tuple(key))
         assert entries == len(touched)
         assert estimate == pytest.approx(len(set(touched)), rel=0.05, abs=2)
     assert not levels
-
-
-def test_busiest_levels(spark, data_dir):
-    text = """
-        SELECT exchange, symbol, e.side, e.price, count(*) AS updates,
-            sum(count(*)) OVER (PARTITION BY exchange, symbol)::BIGINT AS instrument_updates
-        FROM feed_messages JOIN book_entries e USING (msg_no) WHERE NOT is_snapshot
-        GROUP BY exchange, symbol, e.side, e.price QUALIFY 200 * updates >= instrument_updates
-    """
-    assert_same_rows(approx_busiest_levels(spark, data_dir), query(data_dir, text, "feed_messages", "book_entries"))

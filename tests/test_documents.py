@@ -18,7 +18,7 @@ from tapeloom.sources.recording import PARSED_COLUMNS, number_lines, text_lines
 from tapeloom.streaming.ingest import land_recording
 from tapeloom.streaming.runner import Run, wait_for
 from tests import brute_force
-from tests.comparison import assert_same_rows, query
+from tests.comparison import assert_same_rows, expected_rows
 from tests.rows import dicts, frame, tuples
 
 SCHEMA = {"s": "string", "d": "double", "n": "bigint", "b": "boolean", "t": "timestamp", "l": LEVELS}
@@ -108,9 +108,8 @@ def test_text_files_are_numbered_alike_in_a_batch_and_in_a_restarted_stream(spar
 
 def test_published_documents_parse_back_to_their_rows(spark, data_dir):
     own_fields = {"trades": ["side", "price", "amount"], "ticker": ["bid", "ask", "last"]}
-    text = "SELECT * REPLACE (last_price AS last) FROM screened_messages WHERE reason IS NULL AND channel <> 'book'"
     expected = {}
-    for row in query(data_dir, text, "screened_messages").to_pylist():
+    for row in expected_rows("publishable_rows", data_dir).to_pylist():
         row["ingest_ts"] = PUBLISHED_AT.replace(tzinfo=None)
         names = ["exchange", "symbol", *own_fields[row["channel"]], "event_ts", "receipt_ts", "ingest_ts"]
         document = {

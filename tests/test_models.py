@@ -12,39 +12,9 @@ from tapeloom.models.logistic import LogisticModel
 from tapeloom.plans import TRAINED_UNTIL, learning
 from tapeloom.schemas import STORED
 from tapeloom.sources.dataset import Dataset
-from tests.comparison import assert_same_rows, query
+from tests.comparison import assert_same_rows, expected_rows
 from tests.rows import at, dicts, frame, tuples
 
-MOVES = """
-    SELECT exchange, symbol, event_ts, lead(mid_price) OVER in_time > mid_price AS went_up, imbalance_5
-    FROM (
-        SELECT DISTINCT ON (exchange, symbol, event_ts) * FROM stored_rows
-        WHERE mid_price > 0 AND imbalance_5 IS NOT NULL AND event_ts >= TIMESTAMP '2025-03-06'
-        ORDER BY mid_price DESC, imbalance_5 DESC
-    )
-    WINDOW in_time AS (PARTITION BY exchange, symbol ORDER BY event_ts)
-    QUALIFY lead(event_ts) OVER in_time < event_ts + INTERVAL 5 SECOND
-        AND abs(lead(mid_price) OVER in_time - mid_price) > 1e-9 * mid_price
-"""
-
-UNTRAINED_TRADES = """
-    SELECT exchange, symbol, t.event_ts, price, amount, if(side IN ('buy', 'sell'), side, NULL) AS known_side,
-        if(price < mid, 'sell', 'buy') AS by_quote
-    FROM usable_trades t ASOF LEFT JOIN (
-        SELECT exchange, symbol, event_ts, max(mid_price) AS mid FROM stored_rows
-        WHERE mid_price IS NOT NULL GROUP BY ALL
-    ) USING (exchange, symbol, event_ts)
-    WHERE known_side IS NULL OR t.event_ts >= TIMESTAMP '2025-03-06'
-"""
-
-MINUTES = """
-    SELECT exchange, symbol, date_trunc('minute', event_ts) AS minute_start,
-        avg(10000 * spread / mid_price) AS spread_bps, avg(abs(imbalance_5)) AS abs_imbalance,
-        10000 * (max(mid_price) / min(mid_price) - 1) AS range_bps
-    FROM stored_rows WHERE event_ts IS NOT NULL AND spread + imbalance_5 IS NOT NULL AND mid_price > 0
-    GROUP BY ALL
-"""
-
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     rises = labels.sum()
@@ -53,7 +23,7 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 def test_the_direction_model_ranks_later_moves_as_well_as_the_imbalance(spark, data_dir):
     scored = learning.mid_direction_model(spark, data_dir).toArrow()
-    moves = query(data_dir, MOVES, "stored_rows")
+    moves = expected_rows("held_out_moves", data_dir)
     assert_same_rows(scored.drop("p_up"), moves.drop("imbalance_5"))
     scored, moves = scored.to_pandas(), moves.to_pandas()
     assert scored.p_up.between(0, 1).all()
@@ -85,7 +55,7 @@ def test_a_model_that_saw_one_label_has_no_opinion(spark, tmp_path):
 
 def test_the_side_model_is_as_accurate_as_the_quote_rule(spark, data_dir):
     predicted = learning.trade_side_model(spark, data_dir).toArrow()
-    expected = query(data_dir, UNTRAINED_TRADES, "usable_trades", "stored_rows")
+    expected = expected_rows("held_out_trades", data_dir)
     assert_same_rows(predicted.drop("predicted_side"), expected.drop("by_quote"))
     assert set(predicted["predicted_side"].to_pylist()) <= {"buy", "sell"}
     predicted, expected = predicted.to_pandas().dropna(), expected.to_pandas().dropna()
@@ -109,7 +79,7 @@ def test_the_side_model_learns_from_earlier_sides_and_never_sees_later_ones(spar
 
 def test_minutes_lie_nearest_to_the_mean_of_their_own_regime(spark, data_dir):
     assigned = learning.liquidity_regimes(spark, data_dir).toArrow()
-    assert_same_rows(assigned.drop("regime"), query(data_dir, MINUTES, "stored_rows"))
+    assert_same_rows(assigned.drop("regime"), expected_rows("liquidity_by_minute", data_dir))
     minutes = assigned.to_pandas()
     assert set(minutes.regime) == {0, 1, 2, 3}
     points = minutes[regimes.MEASURES]
@@ -150,5 +120,5 @@ def test_each_planted_fault_is_flagged_with_its_cause_and_nothing_else_is(spark)
 def test_every_active_minute_gets_an_anomaly_score(spark, data_dir):
     keys = ["exchange", "symbol", "minute_start"]
     scored = learning.feed_anomaly_scores(spark, data_dir).where("anomaly_score between 0 and 1e9")
-    active = query(data_dir, "SELECT * FROM alignment_timeline", "alignment_timeline")
+    active = expected_rows("alignment_timeline", data_dir)
     assert_same_rows(scored.select(*keys), active.select(keys))

@@ -12,7 +12,7 @@ from tapeloom.schemas import RAW, STORED
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.comparison import assert_same_rows, assert_same_values, expected_rows, query
+from tests.comparison import assert_same_rows, assert_same_values, expected_groups, expected_rows
 from tests.rows import at, delta, dicts, frame, tuples
 
 
@@ -53,17 +53,11 @@ def test_the_gap_report_reads_only_recent_days_and_four_columns(spark, tmp_path,
 
 
 def test_the_latency_report_is_ordered_and_its_percentile_is_close(spark, data_dir):
-    text = """
-        SELECT exchange, symbol, list(date_sub('millisecond', event_ts, receipt_ts)) AS latencies
-        FROM stored_rows WHERE datatype = 'l2' AND receipt_ts > TIMESTAMP '2025-03-05 23:45:00'
-        GROUP BY ALL ORDER BY ALL
-    """
-    groups = query(data_dir, text, "stored_rows").to_pylist()
-    for row, group in zip(dicts(dq_latency_report(spark, data_dir)), groups, strict=True):
-        known = [value for value in group["latencies"] if value is not None]
+    groups = expected_groups("recent_latencies", data_dir)
+    for row, (instrument, latencies) in zip(dicts(dq_latency_report(spark, data_dir)), groups.items(), strict=True):
+        known = [value for value in latencies if value is not None]
         mean = statistics.fmean(known) if known else None
-        exact = (group["exchange"], group["symbol"], len(group["latencies"]), mean)
-        assert_same_values(tuple(row.values())[:-1], exact, 1e-12)
+        assert_same_values(tuple(row.values())[:-1], (*instrument, len(latencies), mean), 1e-12)
         assert row["p99_latency_ms"] in (brute_force.percentile_range(known, 99) or [None])
 
 
@@ -84,11 +78,9 @@ def test_a_check_writes_three_reports_and_puts_them_side_by_side(spark, data_dir
 
 
 def assert_clipped(result, data_dir: str) -> None:
-    text = "SELECT exchange, symbol, list(latency) FROM row_latencies WHERE datatype = 'l2' GROUP BY ALL ORDER BY ALL"
-    groups = query(data_dir, text, "row_latencies").to_pylist()
-    for row, group in zip(tuples(result, *result.columns), groups, strict=True):
-        exchange, symbol, latencies = group.values()
-        assert_same_values(row, (exchange, symbol, *brute_force.clipped(latencies)), 1e-12, 1e-9)
+    groups = expected_groups("latencies_by_instrument", data_dir)
+    for row, (instrument, latencies) in zip(tuples(result, *result.columns), groups.items(), strict=True):
+        assert_same_values(row, (*instrument, *brute_force.clipped(latencies)), 1e-12, 1e-9)
 
 
 def test_clipping_goes_on_until_no_outlier_is_left(spark, data_dir):

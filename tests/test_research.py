@@ -9,7 +9,7 @@ from tapeloom.analytics.assets import implied_prices
 from tapeloom.plans.research import implied_asset_prices
 from tapeloom.schemas import STORED
 from tests import brute_force
-from tests.comparison import assert_same_values, query
+from tests.comparison import assert_same_values, expected_groups
 from tests.rows import START, at, frame, tuples
 
 
@@ -24,9 +24,8 @@ def assert_prices(result, rates_by_day: dict) -> None:
 
 
 def test_asset_prices_equal_a_plain_search(spark, data_dir):
-    text = "SELECT event_ts::DATE, symbol, sum(price * amount) / sum(amount) FROM usable_trades GROUP BY ALL"
     rates = defaultdict(dict)
-    for day, symbol, rate in (row.values() for row in query(data_dir, text, "usable_trades").to_pylist()):
+    for (day, symbol), rate in expected_groups("daily_rates", data_dir).items():
         rates[day][symbol] = rate
     assert_prices(implied_asset_prices(spark, data_dir), rates)
 

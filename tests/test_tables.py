@@ -89,6 +89,14 @@ def test_a_compaction_that_stops_between_removing_and_replacing_a_day_loses_noth
     assert_same_rows(stored(table), trades.distinct().union(late))
 
 
+def test_only_the_partitions_of_given_rows_are_opened(table, trades):
+    table.append(trades)
+    # Made-up content that no reader could take for Parquet.
+    files(table, "2024-01-02")[0].write_bytes(b"unreadable")
+    others = trades.where(~F.col("event_ts").eqNullSafe(at(days=1)))
+    assert_same_rows(table.read_partitions_of(others).drop("event_date"), others)
+
+
 def test_compacting_one_day_leaves_the_others_alone(warehouse, table, trades):
     table.append(trades)
     others = files(table, "2024-01-02")
