@@ -7,7 +7,7 @@ after ``as_of - lookback`` and has no upper bound, since exchange clocks can run
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT, LOOKBACK, STALE_AFTER
@@ -20,15 +20,20 @@ PERCENTILE_ACCURACY = 2000
 
 
 def latency_report(
-    levels: DataFrame, as_of: datetime | None = None, lookback: int = LOOKBACK
+    levels: DataFrame, as_of: datetime | None = None, lookback: int = LOOKBACK, max_latency: int | None = None
 ) -> DataFrame:
-    """Count, mean and approximate 99th percentile of latency per instrument, in that order.
+    """Count, mean and approximate 99th percentile of latency, sorted by instrument.
 
     It counts recently received level rows, so large messages weigh more. Negative latencies stay:
     they show a clock offset, which is harmless while the percentile is close to the mean.
+
+    A row can be received any time after its event, so no day's partition can be ruled out. Give
+    ``max_latency`` to skip the days that ended longer than that before the lookback.
     """
+    cutoff = shifted(instant(as_of), -lookback)
+    scanned = levels if max_latency is None else _from_day_of(levels, shifted(cutoff, -max_latency))
     return (
-        levels.where(F.col("receipt_ts") > shifted(instant(as_of), -lookback))
+        scanned.where(F.col("receipt_ts") > cutoff)
         .withColumn("latency", latency_ms())
         .groupBy(*INSTRUMENT)
         .agg(
@@ -52,9 +57,7 @@ def sequence_gap_report(
     packet loss, because a message whose levels were all too deep leaves one as well.
     """
     cutoff = shifted(instant(as_of), -lookback)
-    recent = levels.where(F.col("event_ts") > cutoff)
-    if "event_date" in levels.columns:
-        recent = recent.where(F.col("event_date") >= utc_date(cutoff))
+    recent = _from_day_of(levels, cutoff).where(F.col("event_ts") > cutoff)
     order = ["event_ts", "seq_id"]
     messages = recent.select(*INSTRUMENT, *order).distinct()
     return (
@@ -102,3 +105,8 @@ def freshness(tables: Mapping[str, DataFrame], as_of: datetime | None = None) ->
         )
         .withColumn("age_ms", millis_between("max_event_ts", instant(as_of)))
     )
+
+
+def _from_day_of(rows: DataFrame, time: Column) -> DataFrame:
+    """Skip the partitions of earlier days, which Spark does not infer from a filter on a time."""
+    return rows.where(F.col("event_date") >= utc_date(time)) if "event_date" in rows.columns else rows

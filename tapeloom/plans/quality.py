@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.analytics import bus, continuity, distributions, latency, quality
+from tapeloom.analytics import baseline, bus, continuity, distributions, latency, quality
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import CHECKED_AT, EXPORTED
 from tapeloom.runtime import fresh_dir
@@ -60,7 +60,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's normal latency, with outliers discarded until none is left."""
-    return latency.clipped_baseline(Dataset(spark, data_dir).history("l2"))
+    return baseline.clipped_baseline(Dataset(spark, data_dir).history("l2"))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,14 @@ class Warehouse:
         )
 
     def history(self, datatype: str, *, numbered: bool = False) -> DataFrame:
-        """All exchanges' rows of a provisioned datatype, as reports and models take them."""
-        return as_history({name: self.table(name, datatype).read() for name in self.exchanges}, numbered)
+        """All exchanges' rows of one datatype, as reports and models take them.
+
+        A missing table is an error, since a report on no rows would look like a quiet market.
+        """
+        tables = {exchange: self.table(exchange, datatype) for exchange in self.exchanges}
+        if missing := [table.path for table in tables.values() if not table.exists()]:
+            raise FileNotFoundError(f"no table at {', '.join(missing)}; provision the warehouse first")
+        return as_history({exchange: table.read() for exchange, table in tables.items()}, numbered)
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to SQL under their names."""

@@ -2,9 +2,12 @@
 
 import statistics
 
+import pytest
+
 from tapeloom.analytics import quality
-from tapeloom.analytics.latency import clipped_baseline
+from tapeloom.analytics.baseline import clipped_baseline
 from tapeloom.analytics.sequences import step_counts
+from tapeloom.config import DAY
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import CHECKED_AT
 from tapeloom.plans.quality import clipped_latency_baseline, dq_latency_report
@@ -52,6 +55,20 @@ def test_the_gap_report_reads_only_recent_days_and_four_columns(spark, tmp_path,
     assert "ReadSchema: struct<exchange:string,symbol:string,seq_id:bigint,event_ts:timestamp>" in plan
 
 
+def test_the_latency_report_skips_old_days_only_when_told_to(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), ["alder"])
+    rows = [{"event_ts": at(days=day), "receipt_ts": at(days=3)} for day in range(4)]
+    warehouse.write("l2", frame(spark, STORED["l2"], rows))
+    for max_latency, count in ((None, 4), (DAY, 3)):
+        report = quality.latency_report(warehouse.history("l2"), at(days=3), max_latency=max_latency)
+        assert tuples(report, "count") == [(count,)]
+
+
+def test_a_check_stops_at_a_missing_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="alder_l2_book"):
+        run_checks(Warehouse(spark, str(tmp_path / "mistyped")), str(tmp_path / "reports"))
+
+
 def test_the_latency_report_is_ordered_and_its_percentile_is_close(spark, data_dir):
     groups = expected_groups("recent_latencies", data_dir)
     for row, (instrument, latencies) in zip(dicts(dq_latency_report(spark, data_dir)), groups.items(), strict=True):
