@@ -3,7 +3,7 @@
 ``from_json`` is quick, but it turns numbers into strings, ignores text after the closing brace and
 cannot say which field was wrong. It therefore reads only the documents that a pattern shows to be
 plain: flat objects whose known fields have the right JSON type. All others are parsed as variants,
-which keep each value's type and take about four times as long.
+which keep each value's type and take about twice as long.
 """
 
 from pyspark.sql import Column
@@ -14,6 +14,9 @@ from tapeloom.schemas import LEVELS, Schema, ddl
 DECIMAL_TEXT = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FINITE_NUMBER = r"-?\d{1,99}+(?:\.\d++)?(?:[eE][+-]?\d\d?)?"
+
 _ENTRY = {"price": "double", "amount": "double"}
 
 _LOSSLESS = {
@@ -50,47 +53,53 @@ def _let(name: str, value: str, result: str) -> str:
 
 
 def _read_plain(text: str, schema: Schema, quoted_numbers: bool) -> str:
+    """SQL for the quick way. It is null for a document that is not plain or that fails to parse."""
     is_plain = rf"{text} rlike r'^\s*+{_object_pattern(schema, quoted_numbers)}[ \t\r\n]*+\z'"
     columns = ddl(schema).replace("double", "string") if quoted_numbers else ddl(schema)
-    parsed = f"from_json({text}, '{columns}, _error string', map('columnNameOfCorruptRecord', '_error'))"
+    options = "map('columnNameOfCorruptRecord', '_error', 'allowSingleQuotes', 'false')"
+    parsed = f"from_json({text}, '{columns}, _error string', {options})"
     fields = ", ".join(f"cast(plain.{name} as {kind}) as {name}" for name, kind in schema.items())
     result = f"if(plain._error is null, struct({fields}, cast(array() as array<string>) as misfits), null)"
     return f"if({is_plain}, {_let('plain', parsed, result)}, null)"
 
 
 def _object_pattern(schema: Schema, quoted_numbers: bool) -> str:
-    """Only shape and types are checked here; the parser finds what else is wrong."""
-    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-    finite = r"-?\d{1,99}+(?:\.\d++)?(?:[eE][+-]?\d\d?)?"
-    values = {
-        "string": string,
-        "double": f'{finite}|"{finite}"' if quoted_numbers else finite,
+    """A pattern for an object whose members are known and of their type, or unknown and not nested.
+
+    Only shape and types are checked here; the parser finds what else is wrong. Every repetition is
+    possessive, so a match takes linear time and no stack, however long the text is.
+    """
+    members = []
+    for kind in dict.fromkeys(schema.values()):
+        names = "|".join(name for name in schema if schema[name] == kind)
+        members.append(f'(?:{names})": ?(?:{_value_pattern(kind, quoted_numbers)}|null)')
+    unknown_name = rf'(?!(?:{"|".join(schema)})")[^"\\]*+'
+    members.append(f'{unknown_name}": ?(?:{_STRING}|{_FINITE_NUMBER}|true|false|null)')
+    return rf'\{{(?:[\s,]*+"(?:{"|".join(members)}))*+\s*+\}}'
+
+
+def _value_pattern(kind: str, quoted_numbers: bool) -> str:
+    if kind == LEVELS:
+        return rf"\[(?:[\s,]*+(?:{_object_pattern(_ENTRY, quoted_numbers)}|null))*+\s*+\]"
+    return {
+        "string": _STRING,
+        "double": f'{_FINITE_NUMBER}|"{_FINITE_NUMBER}"' if quoted_numbers else _FINITE_NUMBER,
         "timestamp": f'"{ISO_INSTANT}"',
         "bigint": r"-?\d++",
         "boolean": "true|false",
-    }
-    if LEVELS in schema.values():
-        values[LEVELS] = rf"\[(?:[\s,]*+(?:{_object_pattern(_ENTRY, quoted_numbers)}|null))*+\s*+\]"
-    members = [
-        rf'(?:{"|".join(name for name in schema if schema[name] == kind)})": ?(?:{values[kind]}|null)'
-        for kind in dict.fromkeys(schema.values())
-    ]
-    unknown = rf'(?!(?:{"|".join(schema)})")[^"\\]*+": ?(?:{string}|{finite}|true|false|null)'
-    return rf'\{{(?:[\s,]*+"(?:{"|".join(members)}|{unknown}))*+\s*+\}}'
+    }[kind]
 
 
 def _read_any(text: str, schema: Schema, quoted_numbers: bool) -> str:
-    variants = f"cast(document as struct<{ddl(dict.fromkeys(schema, 'variant'))}>)"
-    values = ", ".join(
-        f"{_typed(f'given.{name}', kind, quoted_numbers)} as {name}" for name, kind in schema.items()
-    )
+    """SQL for the thorough way: the ``given`` fields as variants, those ``typed``, and the misfits."""
+    given = f"cast(document as struct<{ddl(dict.fromkeys(schema, 'variant'))}>)"
+    typed = ", ".join(f"{_typed('given.' + name, kind, quoted_numbers)} as {name}" for name, kind in schema.items())
     misfits = ", ".join(
-        f"if(typed.{name} is null and {_is_filled(f'given.{name}')}, '{name}', null)"
-        for name in schema
+        f"if(typed.{name} is null and {_is_filled('given.' + name)}, '{name}', null)" for name in schema
     )
     fields = ", ".join(f"typed.{name} as {name}" for name in schema)
     result = f"struct({fields}, array_compact(array({misfits})) as misfits)"
-    return _if_object(text, _let("given", variants, _let("typed", f"struct({values})", result)))
+    return _if_object(text, _let("given", given, _let("typed", f"struct({typed})", result)))
 
 
 def _if_object(text: str, result: str) -> str:

@@ -2,6 +2,7 @@
 
 Time is cut into blocks, and the rows near a block's edge are also sent to the block next to it.
 Each block then holds everything its own rows can see: one shuffle, and no task gets a whole key.
+Callers first reduce their rows to one per moment, so the length of a block bounds its size.
 """
 
 from collections.abc import Sequence
@@ -57,10 +58,7 @@ def with_neighbours(
     blocks, block = overlapping_blocks(rows, keys, time, **reach)
     window = block.orderBy(*order)
     row = F.struct(*[name for name in rows.columns if name not in keys])
-    wanted = [("previous", F.lag)] * previous + [("following", F.lead)] * following
-    adjacent = blocks.withColumns({name: shift(row).over(window) for name, shift in wanted})
-    near = {
-        name: F.when(F.abs(micros_between(time, f"{name}.{time}")) < within, F.col(name))
-        for name, _ in wanted
-    }
-    return adjacent.where(IS_OWN).withColumns(near).drop(BLOCK, IS_OWN)
+    shifts = {"previous": F.lag if previous else None, "following": F.lead if following else None}
+    neighbours = {name: shift(row).over(window) for name, shift in shifts.items() if shift}
+    near = {name: F.when(F.abs(micros_between(time, f"{name}.{time}")) < within, F.col(name)) for name in neighbours}
+    return blocks.withColumns(neighbours).where(IS_OWN).withColumns(near).drop(BLOCK, IS_OWN)

@@ -178,12 +178,9 @@ class Table:
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The table's columns, taken by name: others are dropped and absent ones are null."""
-        given = set(rows.columns)
+        given = {name: f"`{name}`" for name in rows.columns}
         fitted = rows.selectExpr(
-            *[
-                f"cast({f'`{name}`' if name in given else 'null'} as {kind}) as `{name}`"
-                for name, kind in self.schema.items()
-            ]
+            *[f"cast({given.get(name, 'null')} as {kind}) as `{name}`" for name, kind in self.schema.items()]
         )
         if self.partitioning:
             return fitted.withColumn(self.partitioning.name, self.partitioning.value())

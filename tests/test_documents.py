@@ -10,11 +10,11 @@ from tapeloom.jobs.landing import RawTables, store_lines
 from tapeloom.operators.routing import decode, stamp, to_envelopes
 from tapeloom.plans import PUBLISHED_AT
 from tapeloom.plans.ingestion import recorded_feed_read, topic_publish
-from tapeloom.schemas import LEVELS, RAW, STORED
+from tapeloom.schemas import LEVELS, RAW, RECORDED_LINE, STORED
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
-from tapeloom.sources.recording import PARSED_COLUMNS, number_lines, text_lines
+from tapeloom.sources.recording import PARSED_COLUMNS, number_lines, parse_lines, text_lines
 from tapeloom.streaming.ingest import land_recording
 from tapeloom.streaming.runner import Run, wait_for
 from tests import brute_force
@@ -82,6 +82,26 @@ def test_recorded_lines_are_read_as_a_json_parser_reads_them(spark, data_dir):
     assert dicts(recorded_feed_read(spark, data_dir).orderBy("line_no")) == expected
 
 
+def test_lines_with_one_damaged_character_are_read_as_a_json_parser_reads_them(spark):
+    # Made-up messages, corrupted on purpose at every position.
+    common = '"exchange":"A","symbol":"é\\n","timestamp":null,"receipt_timestamp":1.5e1,"x":-1'
+    sound = [
+        '{"channel":"trades",%s,"price":"2.5","amount":10}' % common,
+        '{"channel":"book",%s,"is_snapshot":true,"bids":[{"price":"1","amount":2},null],"asks":[]}' % common,
+    ]
+    damaged = [
+        line[:place] + character + line[place + replaced :]
+        for line in sound
+        for place in range(len(line) + 1)
+        for character in ["", *'{}[]",:\\\'0-e \t']
+        for replaced in (0, 1)
+    ]
+    lines = frame(spark, RECORDED_LINE, [{"line_no": number, "line": line} for number, line in enumerate(damaged)])
+    for row in dicts(parse_lines(lines.repartition(4))):
+        given = {name: row[name] for name in RECORDED_LINE}
+        assert row == dict.fromkeys(PARSED_COLUMNS) | given | brute_force.recorded_line(row["line"]), row["line"]
+
+
 def test_text_files_are_numbered_alike_in_a_batch_and_in_a_restarted_stream(spark, awkward_dir, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 20_000)
     lines = [line for _, line in tuples(Dataset(spark, awkward_dir).recorded_lines(), "line_no", "line")]
