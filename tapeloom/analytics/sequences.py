@@ -62,5 +62,5 @@ def gap_causes(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
         F.count("*").alias("gaps"),
         F.expr("count_if(filtered = step - 1) as filter_only_gaps"),
         F.sum("filtered").alias("filtered_numbers"),
-        F.expr("sum(step - 1 - filtered) as lost_numbers"),
+        F.expr("try_sum(step - 1 - filtered) as lost_numbers"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.config import BOOK_DEPTH, CHANNELS, DATATYPES, EXCHANGES, INSTRUMENT, Subscription
 from tapeloom.jobs.backfill import backfill_factors, backfill_levels
+from tapeloom.jobs.closing_books import ClosingBooks
 from tapeloom.jobs.maintenance import compact, import_history, merge_missing
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import EXPORTED, books, ingestion, learning, live, quality, research, tables
@@ -20,6 +21,7 @@ from tapeloom.runtime import build_session, fresh_dir
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.warehouse import Warehouse
+from tapeloom.streaming.catalog import LIVE_TABLES, keep_live
 from tapeloom.streaming.ingest import Locations, ingest_feed
 
 SHOWN_ROWS = 200
@@ -50,9 +52,13 @@ class Commands:
     def ingest(self) -> None:
         """Stream the landed feed through topics into the tables, resuming where it stopped."""
         args = self.args
-        limits = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
         subscription = Subscription(args.exchanges, args.symbols, args.channels)
-        ingest_feed(self._input.streaming(**limits), self._store, subscription, args.depth, args.every)
+        ingest_feed(self._feed, self._store, subscription, args.depth, args.every)
+
+    def watch(self) -> None:
+        """Keep a live table current, resuming where it stopped."""
+        args = self.args
+        _show(keep_live(args.table, self._feed, args.store, args.every).result())
 
     def check(self) -> None:
         """Report latency, sequence gaps and stream alignment."""
@@ -64,6 +70,10 @@ class Commands:
         backfill_levels(self._input, self._warehouse, self._quarantine, self.args.depth)
         backfill_factors(self._input, self._warehouse)
 
+    def close(self) -> None:
+        """Bring the table of daily closing books up to date with recorded book messages."""
+        ClosingBooks(self._spark, f"{self.args.store}/closing_books").update(self._input.raw("book"))
+
     def merge(self) -> None:
         """Add the trades among replayed bus deliveries that the tables lack."""
         merge_missing(self._input.deliveries(), self._warehouse, self._quarantine)
@@ -110,6 +120,11 @@ class Commands:
     def _input(self) -> Dataset:
         return Dataset(self._spark, self.args.input, self.args.exchanges)
 
+    @property
+    def _feed(self) -> Dataset:
+        limits = {"maxBytesPerTrigger": self.args.batch_bytes} if self.args.batch_bytes else {}
+        return self._input.streaming(**limits)
+
     def _deliver(self, result: DataFrame) -> None:
         if self.args.output:
             result.write.parquet(self.args.output)
@@ -121,9 +136,10 @@ _OPTIONS = {
     "store": {"help": "folder of the tables, topics, quarantine and checkpoints"},
     "input": {"help": "folder of Parquet input"},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "see the command plans"},
+    "table": {"choices": list(LIVE_TABLES)},
     "statement": {"help": "tables are named like alder_trades"},
     "--input": {"help": "folder of exported tables"},
-    "--exchanges": {"nargs": "+", "default": EXCHANGES},
+    "--exchanges": {"nargs": "+", "help": f"default: {' '.join(EXCHANGES)}"},
     "--symbols": {"nargs": "+", "help": "default: all"},
     "--channels": {"nargs": "+", "choices": CHANNELS, "default": CHANNELS},
     "--depth": {"type": int, "default": BOOK_DEPTH, "help": "levels per side that are stored"},
@@ -138,8 +154,10 @@ _OPTIONS = {
 _COMMANDS = {
     Commands.provision: "store --input --exchanges",
     Commands.ingest: "store input --exchanges --symbols --channels --depth --every --batch-bytes",
+    Commands.watch: "store input table --every --batch-bytes",
     Commands.check: "store --exchanges --as-of --output",
     Commands.backfill: "store input --exchanges --depth",
+    Commands.close: "store input",
     Commands.merge: "store input --exchanges",
     Commands.compact: "store --exchanges --days",
     Commands.clear: "store --exchanges --yes",
@@ -155,7 +173,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, exchanges=EXCHANGES)
         for option in options.split():
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)

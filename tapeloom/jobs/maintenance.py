@@ -55,14 +55,18 @@ def merge_missing(
 
 
 def compact(
-    warehouse: Warehouse, datatypes: Sequence[str], days: Sequence[date] | None = None
+    warehouse: Warehouse, datatypes: Sequence[str], days: Sequence[date] | None = None, days_per_step: int = 7
 ) -> None:
-    """Rewrite the given days, or all, as their distinct rows in few, clustered files."""
+    """Rewrite the given days, or all, as their distinct rows in few, clustered files.
+
+    Each step finishes a few days, which bounds both the staged copy and the work that a stop wastes.
+    """
 
     def rewrite(table: Table) -> None:
         table.recover()
-        rows = table.read() if days is None else table.read().where(F.col("event_date").isin(*days))
-        table.rewrite_partitions(rows.distinct())
+        partitions = table.partitions() if days is None else [day.isoformat() for day in days]
+        for first in range(0, len(partitions), days_per_step):
+            table.rewrite_partitions(table.read_partitions(partitions[first : first + days_per_step]).distinct())
 
     tables = warehouse.tables(datatypes).values()
     run_together(warehouse.spark, [partial(rewrite, table) for table in tables])

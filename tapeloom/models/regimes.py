@@ -44,15 +44,17 @@ class Regimes:
     def fit(cls, minutes: DataFrame, count: int = 4) -> "Regimes":
         """Learn ``count`` regimes, or one per distinct point, numbered from the tightest spread."""
         means, deviations = minutes.agg(
-            F.array(*[F.avg(name) for name in MEASURES]),
-            F.array(*[F.stddev_pop(name) for name in MEASURES]),
+            F.array(*[F.avg(_bounded(name)) for name in MEASURES]),
+            F.array(*[F.stddev_pop(_bounded(name)) for name in MEASURES]),
         ).first()
         model = cls(means, deviations)
         if not any(deviations):
             return model
         points = minutes.select(array_to_vector(F.array(*model._standardised())).alias("features"))
+        # The block solver fails where there are fewer distinct points than clusters.
+        k_means = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-3, solver="row")
         for seed in range(MAX_STARTS):
-            fitted = KMeans(k=count, seed=seed, initSteps=count, maxIter=200, tol=1e-3).fit(points)
+            fitted = k_means.setSeed(seed).fit(points)
             found = sum(size > 0 for size in fitted.summary.clusterSizes)
             if found == count or found == points.distinct().count():
                 break
@@ -87,6 +89,11 @@ class Regimes:
 
     def _standardised(self) -> list[Column]:
         return [
-            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            (_bounded(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, mean, deviation in zip(MEASURES, self.means, self.deviations)
         ]
+
+
+def _bounded(measure: str) -> Column:
+    """A measure whose square is finite, so that one absurd price cannot stop the fit."""
+    return F.expr(f"greatest(-1e140, least(1e140, {measure}))")

@@ -1,61 +1,51 @@
 """The live tables, run over all input that has landed and read back."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.runtime import fresh_dir
 from tapeloom.sources.dataset import Dataset
-from tapeloom.streaming import dedup, enrichment, gap_alerts, monitors, sessions
-from tapeloom.streaming.runner import Run
+from tapeloom.streaming.catalog import keep_live
 
 
 def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute trade bars, revised when late trades arrive."""
-    return _caught_up(monitors.keep_trade_bars, _feed(spark, data_dir).raw("trades"))
+    return _caught_up(spark, data_dir, "trade_bars")
 
 
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's book latency over an hour that slides by ten minutes."""
-    return _caught_up(monitors.keep_latency_windows, _feed(spark, data_dir).raw("book"))
+    return _caught_up(spark, data_dir, "latency_windows")
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each book message that skips sequence numbers."""
-    return _caught_up(gap_alerts.keep_gap_alerts, _feed(spark, data_dir).raw("book"))
+    return _caught_up(spark, data_dir, "gap_alerts")
 
 
 def stream_alignment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument, whether its trade or book stream is behind or missing."""
-    messages = _feed(spark, data_dir).messages(["book", "trades"])
-    return _caught_up(monitors.keep_alignment_status, messages)
+    return _caught_up(spark, data_dir, "alignment_status")
 
 
 def stream_trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the ticker quote in force at its time."""
-    feed = _feed(spark, data_dir)
-    return _caught_up(enrichment.keep_quoted_trades, feed.raw("trades"), feed.raw("ticker"))
+    return _caught_up(spark, data_dir, "quoted_trades")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of activity of every channel and instrument."""
-    return _caught_up(sessions.keep_sessions, _feed(spark, data_dir).messages())
+    return _caught_up(spark, data_dir, "sessions")
 
 
 def stream_bus_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the bus exactly once."""
-    return _caught_up(dedup.keep_distinct_messages, _feed(spark, data_dir).deliveries())
+    return _caught_up(spark, data_dir, "distinct_messages")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's current quote."""
-    return _caught_up(monitors.keep_latest_quotes, _feed(spark, data_dir).raw("ticker"))
-
-
-def _feed(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset(spark, data_dir).streaming()
+    return _caught_up(spark, data_dir, "latest_quotes")
 
 
-def _caught_up(keep: Callable[..., monitors.LiveTable], *streams: DataFrame) -> DataFrame:
-    root = fresh_dir(streams[0].sparkSession, "live")
-    return keep(*streams, f"{root}/table", Run(f"{root}/checkpoint")).result()
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return keep_live(name, Dataset(spark, data_dir).streaming(), fresh_dir(spark, "store")).result()

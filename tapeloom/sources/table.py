@@ -94,13 +94,20 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(self.path).select(*schema)
 
+    def partitions(self) -> list[str]:
+        """The partitions that the table has, each as its value in text or as ``NULL_PARTITION``."""
+        return [path.rpartition("=")[2] for path in self._folder().find(f"{self.partitioning.name}=*")]
+
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The stored rows of just these partitions."""
+        return self.read().where(_as_text(F.col(self.partitioning.name)).isin(list(partitions)))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong."""
         if not self.exists():
             return self.read()
-        name = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(NULL_PARTITION))
-        wanted = rows.select(self.partitioning.value().alias(self.partitioning.name)).select(name).distinct()
-        return self.read().where(name.isin([row[0] for row in wanted.collect()]))
+        wanted = rows.select(_as_text(self.partitioning.value())).distinct()
+        return self.read_partitions([row[0] for row in wanted.collect()])
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's files have, without the partition column."""
@@ -206,6 +213,10 @@ class Table:
         self._replace(self.spark.read.schema(ddl(self.schema)).parquet(staged))
 
 
+def _as_text(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """A writer with a work folder of its own, so it never commits a crashed job's task files."""
     attempt = random.SystemRandom().randrange(1, 2**31)

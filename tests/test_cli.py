@@ -31,6 +31,15 @@ def test_a_store_is_provisioned_filled_checked_and_cleared(spark, awkward_dir, t
     assert trade_count() == 0
 
 
+def test_live_tables_and_closing_books_are_kept_in_the_store(spark, awkward_dir, tmp_path):
+    main(["watch", str(tmp_path), awkward_dir, "latest_quotes"])
+    main(["close", str(tmp_path), awkward_dir])
+    quotes = spark.read.parquet(str(tmp_path / "live" / "latest_quotes"))
+    levels = spark.read.parquet(str(tmp_path / "closing_books")).where("side is not null")
+    assert quotes.count() == expected_rows("stream_latest_quotes", awkward_dir).num_rows
+    assert levels.count() == expected_rows("daily_closing_books", awkward_dir).num_rows
+
+
 def test_a_plan_is_listed_and_run_by_its_name(spark, awkward_dir, tmp_path, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())

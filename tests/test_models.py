@@ -101,6 +101,12 @@ def test_there_are_as_many_regimes_as_distinct_points_allow(spark, spreads):
     assert [spread for (spread,) in tuples(unscaled, "spread")] == pytest.approx(spreads)
 
 
+def test_an_infinite_measure_gets_a_regime_of_its_own(spark):
+    schema, spreads = dict.fromkeys(regimes.MEASURES, "double"), [1.0, float("inf")]
+    minutes = frame(spark, schema, [dict(zip(schema, (spread, 0, 0))) for spread in spreads])
+    assert tuples(regimes.Regimes.fit(minutes).assign(minutes), "regime", "spread_bps") == list(enumerate(spreads))
+
+
 def test_each_planted_fault_is_flagged_with_its_cause_and_nothing_else_is(spark):
     faults = {5: "latency", 11: "message_rate", 17: "gap_rate", 23: "trade_lag"}
     draw, levels, fills, seq_id = random.Random(5), [], [], 0

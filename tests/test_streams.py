@@ -1,6 +1,6 @@
 """Streams reach the same result however their input is cut, and across stops and repeated batches."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +13,8 @@ from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Table
 from tapeloom.sources.warehouse import Warehouse
-from tapeloom.streaming import dedup, enrichment, gap_alerts, monitors, sessions
+from tapeloom.streaming import monitors, sessions
+from tapeloom.streaming.catalog import LIVE_TABLES, keep_live
 from tapeloom.streaming.ingest import Locations, ingest_channel, ingest_feed, load_topics
 from tapeloom.streaming.runner import Run, stopping, wait_for
 from tapeloom.streaming.state import StateTables
@@ -140,24 +141,23 @@ def test_every_delivery_is_loaded_or_a_dead_letter(spark, landing, awkward_dir):
     assert set(tuples(dead_letters, "reason")) == {("unknown_topic",), ("malformed",), ("bad_value",)}
 
 
-LIVE_TABLES: dict[str, tuple[Callable, Callable[[Dataset], list]]] = {
-    "stream_trade_bars": (monitors.keep_trade_bars, lambda feed: [feed.raw("trades")]),
-    "stream_latency_monitor": (monitors.keep_latency_windows, lambda feed: [feed.raw("book")]),
-    "stream_alignment_monitor": (monitors.keep_alignment_status, lambda feed: [feed.messages(["book", "trades"])]),
-    "stream_latest_quotes": (monitors.keep_latest_quotes, lambda feed: [feed.raw("ticker")]),
-    "stream_bus_dedup": (dedup.keep_distinct_messages, lambda feed: [feed.deliveries()]),
-    "stream_gap_alerts": (gap_alerts.keep_gap_alerts, lambda feed: [feed.raw("book")]),
-    "stream_feed_sessions": (sessions.keep_sessions, lambda feed: [feed.messages()]),
-    "stream_trades_with_quotes": (enrichment.keep_quoted_trades, lambda feed: [feed.raw("trades"), feed.raw("ticker")]),
+STATEMENTS = {
+    "trade_bars": "stream_trade_bars",
+    "latency_windows": "stream_latency_monitor",
+    "alignment_status": "stream_alignment_monitor",
+    "latest_quotes": "stream_latest_quotes",
+    "gap_alerts": "stream_gap_alerts",
+    "sessions": "stream_feed_sessions",
+    "quoted_trades": "stream_trades_with_quotes",
+    "distinct_messages": "stream_bus_dedup",
 }
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_live_table_ends_up_the_same_after_restarts(landing, awkward_dir, name):
-    keep, streams = LIVE_TABLES[name]
-    for _ in landing.in_parts(awkward_dir, ordered=name == "stream_gap_alerts"):
-        result = keep(*streams(landing.feed), landing.output, landing.run).result()
-    assert_same_rows(result, expected_rows(name, awkward_dir))
+    for _ in landing.in_parts(awkward_dir, ordered=name == "gap_alerts"):
+        result = keep_live(name, landing.feed, str(landing.root)).result()
+    assert_same_rows(result, expected_rows(STATEMENTS[name], awkward_dir))
 
 
 def test_a_stream_that_was_killed_while_logging_its_first_batch_starts_again(landing):

@@ -85,7 +85,7 @@ def test_a_compaction_that_stops_between_removing_and_replacing_a_day_loses_noth
 
     late = frame(spark, STORED["trades"], [{"event_ts": at(3)}])
     table.append(late)
-    compact(warehouse, ["trades"])
+    compact(warehouse, ["trades"], days_per_step=2)
     assert_same_rows(stored(table), trades.distinct().union(late))
 
 
