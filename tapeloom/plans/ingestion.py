@@ -8,7 +8,7 @@ from tapeloom.jobs.delivery import publish_feed
 from tapeloom.jobs.landing import RawTables, dispatch, quarantine_rejects, store_lines
 from tapeloom.operators.normalize import BOOK_DATATYPES, with_times
 from tapeloom.plans import PUBLISHED_AT
-from tapeloom.runtime import fresh_dir, union_all
+from tapeloom.runtime import fresh_dir, on_all_cores, union_all
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
@@ -58,7 +58,7 @@ def recorded_feed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a recording of JSON lines into typed raw tables; give every line with its status."""
     root = fresh_dir(spark, "recording")
     raw_tables, quarantine = RawTables(spark, root), Quarantine(spark, f"{root}/quarantine")
-    store_lines(Dataset(spark, data_dir).recorded_lines(), raw_tables, quarantine)
+    store_lines(on_all_cores(Dataset(spark, data_dir).recorded_lines()), raw_tables, quarantine)
     readable = [
         raw_tables.table(channel)
         .read()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeloom.analytics import baseline, bus, continuity, distributions, latency, quality
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import CHECKED_AT, EXPORTED
-from tapeloom.runtime import fresh_dir
+from tapeloom.runtime import fresh_dir, on_all_cores
 from tapeloom.sources.dataset import Dataset
 
 
@@ -94,12 +94,12 @@ def factor_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 def bus_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row on the bus reached its stored table exactly once."""
     data = Dataset(spark, data_dir)
-    return bus.reconciliation(data.deliveries(), data.stored, EXPORTED)
+    return bus.reconciliation(on_all_cores(data.deliveries()), data.stored, EXPORTED)
 
 
 def bus_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the table load drops, and the columns that publishers leave out."""
-    return bus.schema_drift(Dataset(spark, data_dir).deliveries())
+    return bus.schema_drift(on_all_cores(Dataset(spark, data_dir).deliveries()))
 
 
 def topic_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,11 @@ from tapeloom.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition's rows go to this many groups of instruments. Spark then merges the small groups and
-# splits the large ones, so files come out at its advisory size however skewed the data is.
-CLUSTER_GROUPS = 32
+# A partition's instruments are hashed into groups, and each group's rows into lanes, so a busy
+# instrument is written by several tasks and is still found in few files. Spark then merges small
+# lanes and splits large ones, so that files come out at its advisory size.
+CLUSTER_GROUPS = 16
+CLUSTER_LANES = 4
 
 # Readers skip names that start with an underscore or a dot.
 VISIBLE = "[^_.]*"
@@ -194,16 +196,21 @@ class Table:
         return fitted
 
     def _arranged(self, fitted: DataFrame) -> DataFrameWriter:
-        partition = self._partition_columns()
-        if self.cluster_by:
-            grouped = fitted.withColumn("_group", F.pmod(F.xxhash64(*self.cluster_by), F.lit(CLUSTER_GROUPS)))
-            # Stateful streams run without adaptive execution, and the hint would then do nothing.
-            if fitted.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-                spread = grouped.hint("rebalance", *partition, "_group")
-            else:
-                spread = grouped.repartition(*partition, "_group")
-            fitted = spread.sortWithinPartitions(*partition, *self.cluster_by, *self.sort_by).drop("_group")
-        return _writer(fitted).partitionBy(*partition)
+        rows = self._clustered(fitted) if self.cluster_by else fitted
+        return _writer(rows).partitionBy(*self._partition_columns())
+
+    def _clustered(self, fitted: DataFrame) -> DataFrame:
+        places = {
+            "_group": F.pmod(F.xxhash64(*self.cluster_by), F.lit(CLUSTER_GROUPS)),
+            "_lane": F.pmod(F.xxhash64(*self.cluster_by, *self.sort_by), F.lit(CLUSTER_LANES)),
+        }
+        placed, partition = fitted.withColumns(places), self._partition_columns()
+        # Stateful streams run without adaptive execution, and the hint would then do nothing.
+        if fitted.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            spread = placed.hint("rebalance", *partition, *places)
+        else:
+            spread = placed.repartition(*partition, *places)
+        return spread.sortWithinPartitions(*partition, *self.cluster_by, *self.sort_by).drop(*places)
 
     def _replace(self, rows: DataFrame) -> None:
         writer = self._arranged(self._fitted(rows))

@@ -42,7 +42,7 @@ def keep_gap_alerts(books: DataFrame, path: str, run: Run, max_pause: int = STAL
 
     Each instrument's last message is carried to the next batch, so no gap falls between two.
     """
-    table = Table(books.sparkSession, path, ALERT, by_day("receipt_ts", "receipt_date"), INSTRUMENT)
+    table = Table(books.sparkSession, path, ALERT, by_day("receipt_ts", "receipt_date"), INSTRUMENT, ["msg_no"])
     message = ["msg_no", "seq_id", "receipt_ts"]
 
     def alerts(messages: DataFrame) -> DataFrame:
