@@ -16,10 +16,10 @@ from tapeloom.llm.frames import attach, computed_once, constant, document_key, u
 from tapeloom.llm.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Lower-case and caseless letters. With white space, these classes and all the rest, they make the histogram.
+# The classes: lower-case and caseless letters, white space, these, numbers, and all other characters.
 _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}", "stops": r".,;:'\"()\-", "exclamations": "!?"}
-_N_CLASSES = len(_RARER_CLASSES) + 3
+_RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "stops": r".,;:'\"()\-", "exclamations": "!?"}
+_N_CLASSES = len(_RARER_CLASSES) + 4
 
 # A language needs this share of the documents to get a reference, so there are at most 1,000 references.
 _MIN_LANGUAGE_SHARE = 0.001
@@ -142,6 +142,9 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
 
     breaks, rarer = count_of(r"\x09-\x0D"), [count_of(characters) for characters in _RARER_CLASSES.values()]
     letters = F.col("n_chars") - F.col("n_spaces") - F.length("rest")
+    others = F.length("rest") - breaks - sum(rarer) - count_of(r"\p{N}")
+    # A number counts once however many digits it has, so that one long identifier cannot sink a text.
+    numbers = F.when(count_of(r"\p{N}") > 0, F.regexp_count("text", F.lit(r"\p{N}[\p{N}a-f]*"))).otherwise(0)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return _with_repeat_words(rows).select(
         "key",
@@ -151,7 +154,7 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         ((F.col("n_words") < rules.min_words) | too_repetitive).alias("base_failed"),
-        F.array(letters, F.col("n_spaces") + breaks, *rarer, F.length("rest") - breaks - sum(rarer)).alias("classes"),
+        F.array(letters, F.col("n_spaces") + breaks, *rarer, numbers, others).alias("classes"),
         F.map_from_entries(F.transform(F.array_distinct("listed"), uses_of)).alias("common"),
     )
 
