@@ -1,8 +1,8 @@
 """A quality classifier that asks which of two compression dictionaries suits a text better.
 
 One zstandard dictionary is trained on good texts and one on bad texts. A text's *margin* is its size
-under the bad dictionary less its size under the good one, divided by its own size. A logistic curve,
-fitted on texts that the dictionaries have not seen (Platt, 1999), turns the margin into a probability.
+under the bad dictionary less its size under the good one, divided by its own size. Isotonic regression
+on texts that the dictionaries have not seen (Zadrozny and Elkan, 2002) turns the margin into a probability.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import bounded_sample, computed_once, document_key, keyed_texts, whole_text
+from tapeloom.llm.frames import bounded_sample, computed_once, document_key, keyed_texts, whole_text, with_fields
 from tapeloom.llm.kernels.compression import LEVEL, blocks, margin_function
 from tapeloom.runtime import materialize, union_all
 
@@ -24,28 +24,28 @@ _CALIBRATION_EVERY = 3
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The two dictionaries, and the line that maps a margin to the log-odds of good quality."""
+    """The two dictionaries, and the rising curve through ``margins`` and ``chances`` that gives the score."""
 
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    margins: Sequence[float]
+    chances: Sequence[float]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``margin`` of each whole text and its ``score``, the probability that it is good.
 
         Only the text is an input, so equal texts tie. A null or empty text has a margin of 0.
         """
-        good, bad = self.good, self.bad
+        dictionaries, curve = (self.good, self.bad), (self.margins, self.chances)
 
-        @F.arrow_udf("double")
-        def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            margin = margin_function(good, bad)
+        @F.arrow_udf("struct<margin: double, score: double>")
+        def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            margin = margin_function(*dictionaries)
             for texts in batches:
-                yield pa.array([margin(text.as_py()) for text in texts], pa.float64())
+                margins = np.array([margin(text.as_py()) for text in texts], np.float64)
+                yield pa.StructArray.from_arrays([margins, np.interp(margins, *curve)], ["margin", "score"])
 
-        measured = docs.withColumn("margin", margins(whole_text().cast("binary")))
-        return measured.withColumn("score", 1 / (1 + F.exp(-(self.slope * F.col("margin") + self.intercept))))
+        return with_fields(docs, scored(whole_text().cast("binary")))
 
 
 def fit(
@@ -80,18 +80,23 @@ def fit(
 def _fit_examples(
     good: list[bytes], bad: list[bytes], dictionary_bytes: int, n_good: int, n_bad: int
 ) -> CompressionModel:
-    prior = float(np.log((n_good + 1) / (n_bad + 1)))
     if min(len(good), len(bad)) < 2:
-        return CompressionModel(b"", b"", 0.0, prior)
+        return CompressionModel(b"", b"", [0.0], [(n_good + 1) / (n_good + n_bad + 2)])
     dictionaries = [
         _dictionary([text for at, text in enumerate(texts) if at % _CALIBRATION_EVERY], dictionary_bytes)
         for texts in (good, bad)
     ]
     margin = margin_function(*dictionaries)
-    unseen_good, unseen_bad = ([margin(text) for text in texts[::_CALIBRATION_EVERY]] for texts in (good, bad))
-    slope, intercept = _logistic_line(unseen_good, unseen_bad)
-    # The classes were sampled apart, so their odds in the sample give way to those among all labels.
-    return CompressionModel(*dictionaries, slope, intercept + prior - float(np.log(len(unseen_good) / len(unseen_bad))))
+    points = []
+    for texts, label, population in [(good, 1, n_good), (bad, 0, n_bad)]:
+        unseen = texts[::_CALIBRATION_EVERY]
+        # The classes were sampled apart, so an example stands for its share of all labels of its class.
+        points += [(margin(text), label, population / len(unseen)) for text in unseen]
+    margins, shares = _rising_curve(points)
+    # No finite sample proves certainty. The doubt is spread so that the curve rises strictly.
+    doubt = 2 / (len(points) + 2)
+    chances = (1 - doubt) * shares + doubt * np.linspace(0.25, 0.75, len(shares))
+    return CompressionModel(*dictionaries, margins.tolist(), chances.tolist())
 
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
@@ -103,13 +108,14 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def _logistic_line(good: Sequence[float], bad: Sequence[float]) -> tuple[float, float]:
-    """Slope and intercept by damped Newton steps. Softened targets keep them finite if the classes separate."""
-    inputs = np.column_stack([[*good, *bad], np.ones(len(good) + len(bad))])
-    targets = np.repeat([(len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2)], [len(good), len(bad)])
-    line = np.zeros(2)
-    for _ in range(200):
-        chance = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = (inputs.T * chance * (1 - chance)) @ inputs + 1e-9 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (targets - chance)) / 2
-    return float(line[0]), float(line[1])
+def _rising_curve(points: Sequence[tuple[float, int, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pool neighbours among (margin, label, weight) until mean labels no longer fall; give each pool's means."""
+    pools = []
+    for margin, label, weight in sorted(points, key=lambda point: (point[0], -point[1])):
+        means = np.array([margin, label])
+        while pools and (pools[-1][0][1] > means[1] or pools[-1][0][0] >= means[0]):
+            earlier, earlier_weight = pools.pop()
+            means, weight = np.average([earlier, means], 0, [earlier_weight, weight]), earlier_weight + weight
+        pools.append((means, weight))
+    margins, shares = np.transpose([means for means, _ in pools])
+    return margins, shares
