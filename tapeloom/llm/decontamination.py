@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import attach, computed_once, keyed_texts, plain_words, unused_name, whole_text
+from tapeloom.llm.frames import attach, computed_once, keyed_texts, lookup, plain_words, unused_name, whole_text
 from tapeloom.runtime import join_side
 
 MASKS = ("1011111", "1110001101")
@@ -84,7 +84,7 @@ def _overlaps(
     alignments = text_seeds.join(join_side(item_seeds), "seed").select("key", "item", shift.alias("shift")).distinct()
 
     # Only documents with a hit are split again, once each however many alignments they have.
-    suspects = texts.join(alignments.select("key").distinct(), "key").distinct()
+    suspects = texts.join(lookup(alignments.select("key").distinct()), "key").distinct()
     suspects = computed_once(suspects, words=plain_words(F.col("text"))).drop("text")
     aligned = suspects.join(alignments.join(items.withColumnRenamed("words", "item_words"), "item"), "key")
 

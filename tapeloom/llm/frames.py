@@ -42,6 +42,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def lookup(per_key: DataFrame) -> DataFrame:
+    """An aggregate, made ready to be joined back to rows among which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Passing the aggregate
+    through a generator hides its partitioning, at the price of shuffling one row per key again.
+    """
+    return per_key.select(F.inline(F.array(F.struct("*"))))
+
+
 def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """``rows`` with the columns of the row of ``results`` that has their ``key``, or with nulls.
 
@@ -49,7 +58,7 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     """
     on, found = unused_name(rows, "key"), unused_name(rows, "found")
     packed = results.select(F.col("key").alias(on), F.struct(*results.drop("key").columns).alias(found))
-    joined = rows.withColumn(on, document_key() if key is None else key).join(packed, on, "left")
+    joined = rows.withColumn(on, document_key() if key is None else key).join(lookup(packed), on, "left")
     return with_fields(joined, F.col(found)).drop(on, found)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeloom.runtime import fresh_dir
 from tapeloom.sources.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, shuffle files go as soon as it is complete, and hot keys of joins are always split.
+_SWITCHES = ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"]
 
 
 class Scratch:
@@ -20,14 +21,16 @@ class Scratch:
         self._tables: list[DataFrame] = []
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back. The shuffle files behind them are released at once."""
+        """Compute ``rows`` once and read them back."""
         path = f"{self._folder.path}/{len(self._tables)}"
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {switch: self._spark.conf.get(switch) for switch in _SWITCHES}
         try:
+            for switch in _SWITCHES:
+                self._spark.conf.set(switch, "true")
             rows.write.parquet(path, compression="zstd")
         finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
+            for switch, value in before.items():
+                self._spark.conf.set(switch, value)
         self._tables.append(self._spark.read.schema(rows.schema).parquet(path))
         return self._tables[-1]
 

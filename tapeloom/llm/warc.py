@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapeloom.llm.frames import computed_once
+from tapeloom.llm.frames import computed_once, lookup
 from tapeloom.llm.kernels.warc_files import CHUNK_SCHEMA, read_files, write_files
 from tapeloom.runtime import join_side, materialize
 from tapeloom.sources.files import Folder
@@ -104,7 +104,7 @@ def record_index(chunks: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type") == "revisit"
     payload = F.when(is_revisit, F.col("source.payload")).otherwise(F.col("payload"))
-    return records.join(responses, "source_id", "left").select(
+    return records.join(lookup(responses), "source_id", "left").select(
         "page_id",
         payload["bytes"].alias("payload_bytes"),
         payload["digest"].alias("payload_digest"),
