@@ -25,7 +25,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     # First stage: in each bucket of a first byte, sort the suffixes that are smaller than their successors.
     sorted_small = {}
     for byte, starts in _by_first_byte(text, np.flatnonzero(is_small)):
-        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(prefixes[starts])])
+        keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(prefixes[starts])])
         sorted_small[byte] = starts[pc.array_sort_indices(keys).to_numpy()]
 
     # Second stage: scan the buckets upward. Each suffix met sends its predecessor, if that is larger, to

@@ -89,10 +89,10 @@ class LicenseModel:
             constant(self.intercepts, "array<double>"),
             lambda sums, feature: F.zip_with(sums, weights[feature], lambda total, weight: total + weight),
         )
-        rows = computed_once(rows, scores=scores)
-        rows = computed_once(rows, odds=F.transform("scores", lambda x: F.exp((x - F.array_max("scores")) / temperature)))
-        rows = computed_once(rows, all_odds=F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-        return computed_once(rows, chances=F.transform("odds", lambda odds: odds / F.col("all_odds")))
+        odds = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) / temperature))
+        rows = computed_once(computed_once(rows, scores=scores), odds=odds)
+        rows = computed_once(rows, all_odds=F.aggregate("odds", F.lit(0.0), lambda total, own: total + own))
+        return computed_once(rows, chances=F.transform("odds", lambda own: own / F.col("all_odds")))
 
 
 def fit(
@@ -110,7 +110,9 @@ def fit(
     grams = sorted(row.gram for row in of_licences.where(telling).distinct().collect())
 
     examples = _worn_copies(statements).unionByName(_prose(docs, prose_paragraphs))
-    examples = materialize(_with_features(examples, ["example", "label"], grams).coalesce(1).sortWithinPartitions("example"))
+    # In one sorted partition, the few thousand examples give the same weights in every run.
+    examples = _with_features(examples, ["example", "label"], grams)
+    examples = materialize(examples.repartition(1).sortWithinPartitions("example"))
     held_out = F.pmod("example", F.lit(4)) == 0
     model = LicenseModel(grams, _templates(spark, grams), *_regression(examples.where(~held_out), len(grams)))
     return _calibrated(model, examples.where(held_out), false_accepts)
@@ -130,7 +132,8 @@ def _grams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _with_features(rows: DataFrame, keys: Sequence[str], grams: Sequence[str]) -> DataFrame:
     """The sparse ``features`` of each row that has any. A row without features is prose."""
     listed = [{"gram": gram, "feature": feature} for feature, gram in enumerate(grams)]
-    known = _grams(rows, keys).join(F.broadcast(constant_rows(rows.sparkSession, listed, "gram: string, feature: int")), "gram")
+    vocabulary = constant_rows(rows.sparkSession, listed, "gram: string, feature: int")
+    known = _grams(rows, keys).join(F.broadcast(vocabulary), "gram")
     return known.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
@@ -171,7 +174,7 @@ def _prose(docs: DataFrame, size: int) -> DataFrame:
 
 def _templates(spark: SparkSession, grams: Sequence[str]) -> dict[str, list[list[int]]]:
     """The features of each name and notice, by family."""
-    listed = [{"family": family, "text": text} for texts in (NAMES, NOTICES) for family in texts for text in texts[family]]
+    listed = [{"family": name, "text": text} for kind in (NAMES, NOTICES) for name in kind for text in kind[name]]
     rows = constant_rows(spark, listed, "family: string, text: string").withColumn("words", plain_words(F.col("text")))
     templates = _with_features(rows, ["family", "text"], grams)
     return dict(templates.groupBy("family").agg(F.collect_list("features")).collect())
@@ -179,7 +182,7 @@ def _templates(spark: SparkSession, grams: Sequence[str]) -> dict[str, list[list
 
 def _regression(examples: DataFrame, n_features: int) -> tuple[list[list[float]], list[float]]:
     """The weights by feature and class, and the intercepts by class."""
-    vectorizer = CountVectorizerModel.from_vocabulary([str(n) for n in range(n_features)], "terms", "vector", binary=True)
+    vectorizer = CountVectorizerModel.from_vocabulary([str(n) for n in range(n_features)], "terms", "vector")
     vectors = vectorizer.transform(examples.withColumn("terms", F.col("features").cast("array<string>")))
     regression = LogisticRegression(featuresCol="vector", regParam=1e-4, standardization=False, maxIter=60)
     fitted = regression.fit(vectors)

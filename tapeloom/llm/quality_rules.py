@@ -73,8 +73,8 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
 
     def distance(total: Column) -> Column:
         def term(count: Column, share: Column) -> Column:
-            own = F.try_divide(count, total)
-            return sum(F.when(part > 0, part * F.log2(2 * part / (own + share))).otherwise(0.0) for part in (own, share))
+            parts = (F.try_divide(count, total), share)
+            return sum(F.when(part > 0, part * F.log2(2 * part / sum(parts))).otherwise(0.0) for part in parts)
 
         return F.sqrt(F.greatest(_sum(F.zip_with(counts, shares, term)) / 2, F.lit(0.0)))
 
@@ -109,7 +109,7 @@ def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
     """For each language that is common enough, the words that the most of its documents contain."""
     enough = max(rules.min_language_documents, _MIN_LANGUAGE_SHARE * texts.count())
     languages = [row.lang for row in texts.groupBy("lang").count().where(F.col("count") >= enough).collect()]
-    uses = texts.where(F.col("lang").isin(languages)).select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+    uses = texts.where(F.col("lang").isin(languages)).withColumn("word", F.explode(F.array_distinct(_words())))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = uses.groupBy("lang", "word").count().withColumn("place", place)
     vocabularies = defaultdict(list)
