@@ -20,7 +20,7 @@ _PATTERN = re.compile(
       | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})
       | (?P<ipv4>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
       | (?P<phone>(?:\+?1[ .-])?(?:\([0-9]{3}\)\ ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}
-                 | \+[0-9](?:[ .()-]{0,2}[0-9]){7,14})
+                 | \+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?!/[0-9]))
       )(?![.-]?[0-9])(?:(?!\w)|(?=T[0-9]))
     """,
     re.VERBOSE,
