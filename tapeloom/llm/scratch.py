@@ -34,6 +34,12 @@ class Scratch:
         self._tables.append(self._spark.read.schema(rows.schema).parquet(path))
         return self._tables[-1]
 
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Write the last table, and remove all that led up to it."""
+        last = self.table(rows)
+        self.drop(*self._tables[:-1])
+        return last
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables made by ``table`` that nothing will read again."""
         for number, made in enumerate(self._tables):
