@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeloom.config import BOOK_DEPTH, CHANNELS, DATATYPES, EXCHANGES, INSTRUMENT, Subscription
 from tapeloom.jobs.backfill import backfill_factors, backfill_levels
 from tapeloom.jobs.closing_books import ClosingBooks
-from tapeloom.jobs.maintenance import compact, import_history, merge_missing
+from tapeloom.jobs.maintenance import archive_days, compact, import_history, merge_missing
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import EXPORTED, books, ingestion, learning, live, quality, research, tables
 from tapeloom.runtime import build_session, fresh_dir
@@ -64,6 +64,7 @@ class Commands:
         """Report latency, sequence gaps and stream alignment."""
         output = self.args.output or fresh_dir(self._spark, "checks")
         _show(run_checks(self._warehouse, output, self.args.as_of).orderBy(*INSTRUMENT))
+        print(f"The full reports are in {output}")
 
     def backfill(self) -> None:
         """Replace the days of level and factor rows that recorded book messages reach."""
@@ -82,13 +83,18 @@ class Commands:
         """Rewrite days without repeated deliveries, in few and clustered files."""
         compact(self._warehouse, DATATYPES, self.args.days)
 
+    def archive(self) -> None:
+        """Move the days before a date from the tables to the store's archive."""
+        archive = Warehouse(self._spark, f"{self.args.store}/archive", self.args.exchanges)
+        archive_days(self._warehouse, archive, self.args.keep_from)
+
     def clear(self) -> None:
         """Remove all rows from all tables."""
         self._warehouse.clear()
 
     def sql(self) -> None:
         """Run a Spark SQL statement on the tables."""
-        self._warehouse.create_views()
+        self._warehouse.register()
         self._deliver(self._spark.sql(self.args.statement))
 
     def run(self) -> None:
@@ -138,13 +144,14 @@ _OPTIONS = {
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "see the command plans"},
     "table": {"choices": list(LIVE_TABLES)},
     "statement": {"help": "tables are named like alder_trades"},
+    "keep_from": {"type": date.fromisoformat, "help": "the first day that stays"},
     "--input": {"help": "folder of exported tables"},
     "--exchanges": {"nargs": "+", "help": f"default: {' '.join(EXCHANGES)}"},
     "--symbols": {"nargs": "+", "help": "default: all"},
     "--channels": {"nargs": "+", "choices": CHANNELS, "default": CHANNELS},
     "--depth": {"type": int, "default": BOOK_DEPTH, "help": "levels per side that are stored"},
     "--every": {"help": "keep running, at an interval such as '10 seconds'"},
-    "--batch-bytes": {"help": "most input per micro-batch"},
+    "--batch-bytes": {"help": "most input to take at once"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it says; default: now"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "default: all"},
     "--output": {"help": "new folder to write Parquet to"},
@@ -160,6 +167,7 @@ _COMMANDS = {
     Commands.close: "store input",
     Commands.merge: "store input --exchanges",
     Commands.compact: "store --exchanges --days",
+    Commands.archive: "store keep_from --exchanges",
     Commands.clear: "store --exchanges --yes",
     Commands.sql: "store statement --exchanges --output",
     Commands.run: "plan input --output",

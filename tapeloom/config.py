@@ -30,8 +30,12 @@ LOOKBACK = HOUR
 # A silence this long is a pause in the feed, and a value this old is stale.
 STALE_AFTER = 5 * SECOND
 
-# The most input that a micro-batch takes, so that a stream catches up in steps that it can commit.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+# The most input that a stream takes at once, so that it catches up in steps that it can commit.
+BATCH_BYTES = 64 * 2**30
+
+# Options of every stream of files. Spark would skip a file that is dated a week before the newest one,
+# as a restored recording is.
+STREAM_DEFAULTS = {"maxFileAge": "1000000d", "maxBytesPerTrigger": str(BATCH_BYTES)}
 
 
 @dataclass(frozen=True)

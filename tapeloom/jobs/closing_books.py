@@ -38,7 +38,7 @@ class ClosingBooks:
     def table(self) -> Table:
         """The stored rows. Each close has one with a null side, which stands for an empty book."""
         by_close = by_column("close_date", "date")
-        return Table(self.spark, self.path, SCHEMA, by_close, INSTRUMENT, ["side", "level"])
+        return Table(self.spark, self.path, SCHEMA, by_close, [*INSTRUMENT, "side", "level"])
 
     def levels(self) -> DataFrame:
         """Every level of every closing book; level 1 is the best of its side."""

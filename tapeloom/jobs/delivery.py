@@ -27,13 +27,15 @@ def deliver_messages(
     quarantine: Quarantine,
     load: Load | None = None,
 ) -> None:
-    """Write each stamped and screened trade or ticker: as a row, or whole to the quarantine."""
-    with cached(_without_parsed_text(screened)) as messages:
-        writes = [
-            partial(destination.write, channel, _ROWS[channel](accepted(messages)), load),
-            partial(quarantine.messages(channel).append, rejected(messages), load),
-        ]
-        run_together(screened.sparkSession, writes)
+    """Write each stamped and screened trade or ticker: as a row, or whole to the quarantine.
+
+    The two writes scan the messages on their own, each with its filter, so nothing has to be held.
+    """
+    writes = [
+        partial(destination.write, channel, _ROWS[channel](accepted(screened)), load),
+        partial(quarantine.messages(channel).append, rejected(screened), load),
+    ]
+    run_together(screened.sparkSession, writes)
 
 
 def publish_feed(feed: Dataset, bus: Bus, ingest_ts: datetime | None = None) -> None:
@@ -54,8 +56,8 @@ def publish_feed(feed: Dataset, bus: Bus, ingest_ts: datetime | None = None) ->
 def store_documents(
     decoded: DataFrame, tables: Mapping[str, Table], dead_letters: Table, load: Load | None = None
 ) -> None:
-    """Append each decoded delivery to the table that it names, or to the dead letters."""
-    with cached(_without_parsed_text(decoded)) as rows:
+    """Append each decoded delivery of a micro-batch to the table that it names, or to the dead letters."""
+    with cached(without_parsed_text(decoded)) as rows:
         writes = [
             partial(table.append, accepted(rows).where(F.col("table_name") == name), load)
             for name, table in tables.items()
@@ -64,7 +66,7 @@ def store_documents(
         run_together(decoded.sparkSession, writes)
 
 
-def _without_parsed_text(screened: DataFrame) -> DataFrame:
+def without_parsed_text(screened: DataFrame) -> DataFrame:
     """JSON text is the bulk of a row, and once it is parsed only the quarantine needs it."""
     texts = [name for name in ("raw", "value") if name in screened.columns]
     return screened.withColumns({name: F.expr(f"if(reason is null, null, {name})") for name in texts})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeloom.config import CHANNELS, Subscription
 from tapeloom.operators.normalize import subscribed
 from tapeloom.operators.screening import refuse_any, rejected, screen
-from tapeloom.runtime import cached, run_together
+from tapeloom.runtime import run_together
 from tapeloom.schemas import RAW
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
@@ -30,29 +30,29 @@ class RawTables:
         return Table(self.spark, f"{self.root}/raw_{channel}.parquet", RAW[channel])
 
 
-def store_lines(
-    lines: DataFrame,
-    raw_tables: RawTables,
-    quarantine: Quarantine,
-    load: Load = Load("recording"),
-) -> None:
-    """Write each readable line to its channel's table, its number as msg_no; set the rest aside."""
-    parsed = parse_lines(lines).withColumn("line", F.expr("if(status = 'ok', null, line)"))
-    with cached(parsed):
-        messages = parsed.withColumnRenamed("line_no", "msg_no")
-        writes = [
-            partial(raw_tables.table(name).append, messages.where(F.col("channel") == name), load)
-            for name in CHANNELS
-        ]
-        writes.append(partial(quarantine.lines().append, parsed.where("status != 'ok'"), load))
-        run_together(lines.sparkSession, writes)
+def store_lines(lines: DataFrame, raw_tables: RawTables, quarantine: Quarantine, load: Load | None = None) -> None:
+    """Write each readable line to its channel's table, its number as msg_no; set the rest aside.
+
+    Each table has a scan of its own, so nothing is held between the writes. A channel's scan parses only
+    the lines that could name it, in plain letters or in escapes.
+    """
+    load = load or Load.of_input("recording", lines)
+
+    def store(channel: str) -> None:
+        parsed = parse_lines(lines.where(F.col("line").contains(f'"{channel}"') | F.col("line").contains("\\u00")))
+        messages = parsed.where(F.col("channel") == channel).withColumnRenamed("line_no", "msg_no")
+        raw_tables.table(channel).append(messages, load)
+
+    set_aside = partial(quarantine.lines().append, parse_lines(lines).where("status != 'ok'"), load)
+    run_together(lines.sparkSession, [set_aside, *(partial(store, channel) for channel in CHANNELS)])
 
 
 def dispatch(feed: Dataset, subscription: Subscription, outputs: RawTables) -> None:
     """Copy the subscribed messages, unchanged and unchecked, to one table per channel."""
 
     def copy(channel: str) -> None:
-        outputs.table(channel).append(subscribed(feed.raw(channel), subscription), Load("dispatch"))
+        messages = feed.raw(channel)
+        outputs.table(channel).append(subscribed(messages, subscription), Load.of_input("dispatch", messages))
 
     run_together(feed.spark, [partial(copy, channel) for channel in subscription.channels])
 
@@ -70,10 +70,11 @@ def quarantine_rejects(
     """
 
     def set_aside(channel: str) -> None:
-        rejects = rejected(screen(feed.raw(channel), channel, feed.exchanges))
+        messages = feed.raw(channel)
+        rejects = rejected(screen(messages, channel, feed.exchanges))
         if strict:
             refuse_any(rejects, channel)
         else:
-            quarantine.messages(channel).append(rejects, Load("screening"))
+            quarantine.messages(channel).append(rejects, Load.of_input("screening", messages))
 
     run_together(feed.spark, [partial(set_aside, channel) for channel in channels])

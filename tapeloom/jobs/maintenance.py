@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables: importing history, merging late rows and removing repeats."""
+"""Upkeep of the stored tables: importing history, merging late rows, removing repeats and archiving."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -13,17 +13,19 @@ from tapeloom.operators.screening import accepted, rejected
 from tapeloom.runtime import materialize, run_together, union_all
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
-from tapeloom.sources.table import Load, Table
+from tapeloom.sources.table import NULL_PARTITION, Load, Table
 from tapeloom.sources.warehouse import Warehouse
 
 
-def import_history(
-    export: Dataset, warehouse: Warehouse, datatypes: Sequence[str], load: Load = Load("history")
-) -> None:
-    """Append exported tables to their namesakes, unchanged and with their repeated rows."""
+def import_history(export: Dataset, warehouse: Warehouse, datatypes: Sequence[str]) -> None:
+    """Append exported tables to their namesakes, unchanged and with their repeated rows.
+
+    Importing the same folder again adds only what is missing of it.
+    """
 
     def copy(exchange: str, datatype: str) -> None:
-        warehouse.table(exchange, datatype).append(export.stored(exchange, datatype), load)
+        rows = export.stored(exchange, datatype)
+        warehouse.table(exchange, datatype).append(rows, Load.of_input("history", rows))
 
     pairs = routes(warehouse.exchanges, datatypes).values()
     run_together(warehouse.spark, [partial(copy, *pair) for pair in pairs])
@@ -49,7 +51,8 @@ def merge_missing(
         table.append(missing)
         return missing.withColumn("table_name", F.lit(name))
 
-    set_aside = partial(quarantine.dead_letters([datatype]).append, rejected(decoded), Load("merge"))
+    load = Load.of_input("merge", deliveries)
+    set_aside = partial(quarantine.dead_letters([datatype]).append, rejected(decoded), load)
     _, *inserted = run_together(warehouse.spark, [set_aside, *(partial(insert, *pair) for pair in tables.items())])
     return union_all(inserted)
 
@@ -66,7 +69,26 @@ def compact(
         table.recover()
         partitions = table.partitions() if days is None else [day.isoformat() for day in days]
         for first in range(0, len(partitions), days_per_step):
-            table.rewrite_partitions(table.read_partitions(partitions[first : first + days_per_step]).distinct())
+            table.deduplicate(partitions[first : first + days_per_step])
 
     tables = warehouse.tables(datatypes).values()
     run_together(warehouse.spark, [partial(rewrite, table) for table in tables])
+
+
+def archive_days(warehouse: Warehouse, archive: Warehouse, keep_from: date) -> None:
+    """Move every day before ``keep_from`` to the archive, which must be on the same file system.
+
+    Days are partitions, so their files change tables and no row is read or rewritten. Rows without a
+    day stay. A later run adds late rows to a day that is archived already, and finishes a stopped run.
+    """
+
+    def move(live: Table, archived: Table) -> None:
+        live.recover()
+        archived.recover()
+        for day in live.partitions():
+            if day != NULL_PARTITION and date.fromisoformat(day) < keep_from:
+                live.move_partition(day, archived)
+
+    archive.provision()
+    pairs = [(table, archive.tables()[name]) for name, table in warehouse.tables().items()]
+    run_together(warehouse.spark, [partial(move, *pair) for pair in pairs])

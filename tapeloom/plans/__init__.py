@@ -5,11 +5,12 @@ folder under ``spark.checkpoint.dir`` and returns what it reads back from there.
 parameters or locations, call the function that the plan calls.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 # Plans fix the moments that would otherwise be the current time, so that their results repeat.
 BOOKS_AT = datetime(2025, 3, 10, 0, 30, tzinfo=timezone.utc)
 CHECKED_AT = datetime(2025, 3, 6, 0, 45, tzinfo=timezone.utc)
+KEPT_FROM = date(2025, 3, 5)
 PUBLISHED_AT = datetime(2025, 3, 10, 1, tzinfo=timezone.utc)
 TRAINED_UNTIL = datetime(2025, 3, 6, tzinfo=timezone.utc)
 

@@ -1,20 +1,23 @@
 """Creating, filling, repairing and emptying the stored tables."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.config import DATATYPES
+from tapeloom.config import DATATYPES, INSTRUMENT
 from tapeloom.functions.times import utc_date
 from tapeloom.jobs.backfill import backfill_factors, backfill_levels
 from tapeloom.jobs.closing_books import ClosingBooks
-from tapeloom.jobs.maintenance import compact, import_history, merge_missing
-from tapeloom.plans import EXPORTED
+from tapeloom.jobs.maintenance import archive_days, compact, import_history, merge_missing
+from tapeloom.plans import CHECKED_AT, EXPORTED, KEPT_FROM
 from tapeloom.runtime import fresh_dir, materialize, run_together, union_all
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.warehouse import Warehouse
+from tapeloom.streaming.ingest import load_topics
+from tapeloom.streaming.runner import Run, wait_for
 
 _DAY = ["table_name", "event_date"]
 
@@ -54,6 +57,42 @@ def tables_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _side_by_side(_DAY, before, _day_counts(warehouse, EXPORTED, "rows_after"))
 
 
+def tables_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a copy of the stored tables for SQL; count each day's rows before and after a load from the bus."""
+    warehouse = _with_history(spark, data_dir, EXPORTED)
+    warehouse.register()
+
+    def days(count: str) -> DataFrame:
+        named = union_all(spark.table(name).withColumn("table_name", F.lit(name)) for name in warehouse.tables())
+        return named.groupBy(*_DAY).agg(F.count("*").alias(count), F.max("ingest_ts").alias("max_ingest_ts"))
+
+    before = materialize(days("rows_before").drop("max_ingest_ts"))
+    deliveries = Dataset(spark, data_dir).streaming().deliveries()
+    wait_for([load_topics(deliveries, warehouse, _quarantine(spark), Run(fresh_dir(spark, "checkpoint")))])
+    figures = [F.max(name).alias(name) for name in ("rows_before", "rows_after", "max_ingest_ts")]
+    return union_all([before, days("rows_after")]).groupBy(*_DAY).agg(*figures).fillna(0)
+
+
+def history_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the last hour of event time from a copy of the stored tables, opening only its days."""
+    warehouse = _with_history(spark, data_dir, EXPORTED)
+    rows = warehouse.read("trades", "l2", "factors", since=CHECKED_AT - timedelta(hours=1), until=CHECKED_AT)
+    leading, times = ["table_name", *INSTRUMENT, "side", "price", "amount"], ["event_ts", "receipt_ts", "ingest_ts"]
+    return rows.select(*leading, *rows.drop(*leading, *times, "event_date").columns, *times)
+
+
+def history_archival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the old days of a copy of the stored tables to an archive; summarise both by day and symbol."""
+    tiers = {"live": _with_history(spark, data_dir, EXPORTED), "archive": Warehouse(spark, fresh_dir(spark, "archive"))}
+    archive_days(tiers["live"], tiers["archive"], KEPT_FROM)
+    rows = union_all(tables.read(*EXPORTED).withColumn("tier", F.lit(tier)) for tier, tables in tiers.items())
+    return rows.groupBy("table_name", "tier", "event_date", "symbol").agg(
+        F.count("*").alias("row_count"),
+        F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+
+
 def late_trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to a copy of the trade tables the bus's trades that they lack; count each day's rows."""
     warehouse = _with_history(spark, data_dir, ["trades"])

@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.config import BATCH_LIMIT, DATATYPES, EXCHANGES
+from tapeloom.config import DATATYPES, EXCHANGES
 from tapeloom.operators.routing import to_envelopes
 from tapeloom.operators.screening import accepted, rejected
-from tapeloom.runtime import run_together, union_all
+from tapeloom.runtime import union_all
 from tapeloom.schemas import ENVELOPE, ddl
-from tapeloom.sources.files import Folder
+from tapeloom.sources.files import Folder, stream_options
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Load, Partitioning, Table
 
@@ -29,13 +28,15 @@ class Bus:
     quarantine: Quarantine
     exchanges: Sequence[str] = EXCHANGES
 
-    def write(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
+    def publish(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
         """Publish stamped rows, each to its topic. Those without a topic go to the quarantine."""
-        envelopes = to_envelopes(rows, datatype, self.exchanges)
-        writes = [partial(self.quarantine.unrouted(datatype).append, rejected(envelopes), load)]
+        self.quarantine.unrouted(datatype).append(rejected(to_envelopes(rows, datatype, self.exchanges)), load)
         if datatype in DATATYPES:
-            writes.append(partial(self._topics(datatype).append, accepted(envelopes), load))
-        run_together(self.spark, writes)
+            self.write(datatype, rows, load)
+
+    def write(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
+        """Publish stamped rows of a known datatype whose exchanges screening has already checked."""
+        self._topics(datatype).append(accepted(to_envelopes(rows, datatype, self.exchanges)), load)
 
     def read(self) -> DataFrame:
         """Every document published so far."""
@@ -45,7 +46,7 @@ class Bus:
         """The documents of one datatype's topics as they are published."""
         path = self._topics(datatype).path
         Folder(self.spark, path).create()
-        reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**(options or BATCH_LIMIT))
+        reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**stream_options(options))
         return reader.option("recursiveFileLookup", "true").parquet(path)
 
     def _topics(self, datatype: str) -> Table:

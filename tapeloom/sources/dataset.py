@@ -6,9 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.config import BATCH_LIMIT, CHANNELS, EXCHANGES, table_name
+from tapeloom.config import BATCH_BYTES, CHANNELS, EXCHANGES, table_name
 from tapeloom.runtime import union_all
 from tapeloom.schemas import DELIVERY, RAW, RECORDED_LINE, STORED, Schema, ddl
+from tapeloom.sources.files import literal_path, stream_options
 from tapeloom.sources.warehouse import as_history
 
 
@@ -30,8 +31,8 @@ class Dataset:
     def streaming(self, **options: str) -> "Dataset":
         """The same inputs as streams, with file-source options such as ``maxBytesPerTrigger``.
 
-        Files are taken in the order in which they were written. Without options, a batch takes
-        ``BATCH_LIMIT`` of them, but all landed book messages, whose files may not be in order.
+        Files are taken in the order of their dates, however old they are, ``BATCH_BYTES`` at a time unless
+        an option says otherwise. Jobs that need messages in the order of arrival use ``landed_files``.
         """
         return replace(self, stream_options=options)
 
@@ -64,11 +65,30 @@ class Dataset:
         scans = {name: self.stored(name, datatype) for name in self.exchanges}
         return as_history(scans, numbered and self.file_format == "parquet")
 
+    @property
+    def batch_bytes(self) -> int:
+        """The most input that a stream on these inputs should take at once."""
+        return int((self.stream_options or {}).get("maxBytesPerTrigger", BATCH_BYTES))
+
+    def landed_files(self, channel: str) -> DataFrame:
+        """A stream of the ``path`` and ``length`` of a channel's files. A batch has all that are new."""
+        listing = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.spark.readStream.option("maxFileAge", stream_options(self.stream_options)["maxFileAge"])
+        return reader.load(self._pattern(f"raw_{channel}"), "binaryFile", listing).select("path", "length")
+
+    def raw_files(self, channel: str, paths: Sequence[str]) -> DataFrame:
+        """The messages in some of a channel's files, as a batch."""
+        return self.spark.read.load([literal_path(path) for path in paths], **self._reading(RAW[channel]))
+
+    def _reading(self, schema: Schema) -> dict[str, str]:
+        return {"format": self.file_format, "schema": ddl(schema), "mode": "FAILFAST"}
+
+    def _pattern(self, name: str) -> str:
+        """A stream refuses the path of a single file, but takes a pattern that matches it."""
+        return f"{self.root}/{{{name}.{self.file_format}}}"
+
     def _read(self, name: str, schema: Schema) -> DataFrame:
-        name = f"{name}.{self.file_format}"
-        reading = {"format": self.file_format, "schema": ddl(schema), "mode": "FAILFAST"}
         if self.stream_options is None:
-            return self.spark.read.load(f"{self.root}/{name}", **reading)
-        options = self.stream_options or ({} if schema is RAW["book"] else BATCH_LIMIT)
-        # A stream refuses the path of a single file, but takes a pattern that matches it.
-        return self.spark.readStream.load(f"{self.root}/{{{name}}}", **reading, **options)
+            return self.spark.read.load(f"{self.root}/{name}.{self.file_format}", **self._reading(schema))
+        options = stream_options(self.stream_options)
+        return self.spark.readStream.load(self._pattern(name), **self._reading(schema), **options)

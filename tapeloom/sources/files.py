@@ -1,7 +1,25 @@
 """The few file-system calls that tables need, on whatever storage Spark is configured for."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+from tapeloom.config import STREAM_DEFAULTS
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def stream_options(chosen: Mapping[str, str] | None = None) -> dict[str, str]:
+    """``STREAM_DEFAULTS``, overridden by the caller's options. A limit on files replaces that on bytes."""
+    options = {**STREAM_DEFAULTS, **(chosen or {})}
+    if "maxFilesPerTrigger" in options:
+        del options["maxBytesPerTrigger"]
+    return options
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -28,6 +46,14 @@ class Folder:
         """Put an empty file in the folder. Having no content, it cannot be half written."""
         self._files.create(self._child(name), True).close()
 
+    def take(self, path: str) -> None:
+        """Move a file or folder of the same file system into the folder, under its own name."""
+        source = self._to_path(path)
+        self.create()
+        target = self._child(source.getName())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {path} into {self.path}")
+
     def remove(self, name: str) -> None:
         """Remove something from the folder that the caller has just made."""
         self._files.delete(self._child(name), True)

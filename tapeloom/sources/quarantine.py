@@ -35,6 +35,5 @@ class Quarantine:
         return self._table(f"dead_letters/{'-'.join(datatypes)}", schema, "reason")
 
     def _table(self, name: str, schema: Schema, reason: str) -> Table:
-        """Rows are spread by their first column, a number, since one reason can hit most of a feed."""
-        number = next(iter(schema))
-        return Table(self.spark, f"{self.root}/{name}", schema, by_column(reason, "string"), cluster_by=[number])
+        """Rejects are few as a rule, but one reason can hit most of a feed."""
+        return Table(self.spark, f"{self.root}/{name}", schema, by_column(reason, "string"), rebalance=True)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tapeloom.functions.json_fields import read_object
 from tapeloom.operators.documents import all_fields, with_declared_fields, with_parsed
 from tapeloom.schemas import RAW
+from tapeloom.sources.files import stream_options
 
 FIELDS = {
     channel: {name: kind for name, kind in schema.items() if name != "msg_no"}
@@ -40,9 +41,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return filled.withColumn("status", F.expr(_STATUS)).selectExpr("line_no", "status", *if_ok, "line")
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder of text files, with the part of the file that each was read from."""
-    return reader.text(folder).selectExpr(
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str, **options: str) -> DataFrame:
+    """The lines of a folder of text files, with the part of the file that each was read from.
+
+    ``options`` are those of a stream of files; a batch ignores them.
+    """
+    return reader.options(**stream_options(options)).text(folder).selectExpr(
         "value as line", "_metadata.file_path as file", "_metadata.file_block_start as part"
     )
 

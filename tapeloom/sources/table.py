@@ -4,6 +4,8 @@ The files are plain Hive-style partitions that any engine can read. A table has
 time.
 """
 
+import hashlib
+import posixpath
 import random
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,16 +18,10 @@ from tapeloom.config import HOUR
 from tapeloom.functions.times import interval_no, utc_date
 from tapeloom.runtime import cached, no_rows
 from tapeloom.schemas import Schema, ddl
-from tapeloom.sources.files import Folder
+from tapeloom.sources.files import Folder, literal_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition's instruments are hashed into groups, and each group's rows into lanes, so a busy
-# instrument is written by several tasks and is still found in few files. Spark then merges small
-# lanes and splits large ones, so that files come out at its advisory size.
-CLUSTER_GROUPS = 16
-CLUSTER_LANES = 4
-
 # Readers skip names that start with an underscore or a dot.
 VISIBLE = "[^_.]*"
 STAGING = "_staging"
@@ -64,17 +60,33 @@ class Load:
     name: str
     is_retry: bool = True
 
+    @classmethod
+    def of_input(cls, job: str, rows: DataFrame) -> "Load":
+        """A job's load from the folder that ``rows`` are read from, or of their content if there is none.
+
+        Running the job on that folder again adds only what is missing. Another folder is another load.
+        """
+        folders = [posixpath.dirname(path) for path in rows.inputFiles()]
+        content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))
+        source = posixpath.commonpath(folders) if folders else str(rows.agg(content).first()[0])
+        return cls(f"{job}_{hashlib.sha256(source.encode()).hexdigest()[:16]}")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Files are grouped by ``cluster_by`` and sorted by it and ``sort_by``."""
+    """A table at ``path``.
+
+    A write is range-partitioned and sorted by ``cluster_by``, so the ranges of its files meet only at their
+    edges and scans can skip by them. The last of these columns should be fine enough to split a busy
+    instrument. Without any, rows are written where they are or, with ``rebalance``, in files of even size.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partitioning: Partitioning | None = None
     cluster_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
+    rebalance: bool = False
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -89,44 +101,41 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the partition column; none if the table does not exist."""
-        schema = dict(self.schema)
-        if self.partitioning:
-            schema[self.partitioning.name] = self.partitioning.kind
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path).select(*schema)
+        return self._scan([self.path] if self.exists() else [])
 
     def partitions(self) -> list[str]:
         """The partitions that the table has, each as its value in text or as ``NULL_PARTITION``."""
         return [path.rpartition("=")[2] for path in self._folder().find(f"{self.partitioning.name}=*")]
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The stored rows of just these partitions."""
-        return self.read().where(_as_text(F.col(self.partitioning.name)).isin(list(partitions)))
+        """The stored rows of just these partitions. No other is listed."""
+        folders = [self._folder(f"{self.partitioning.name}={partition}") for partition in set(partitions)]
+        return self._scan([folder.path for folder in folders if folder.exists()])
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` belong."""
+        return [row[0] for row in rows.select(_as_text(self.partitioning.value())).distinct().collect()]
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` belong."""
-        if not self.exists():
-            return self.read()
-        wanted = rows.select(_as_text(self.partitioning.value())).distinct()
-        return self.read_partitions([row[0] for row in wanted.collect()])
+        return self.read_partitions(self.partitions_of(rows) if self.exists() else [])
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's files have, without the partition column."""
         return self.spark.read.parquet(self.path).drop(*self._partition_columns()).columns
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, keys: Sequence[str] = ()) -> None:
         """Add rows. With a ``load``, repeating the call adds each of them exactly once.
 
-        The files of a load carry its name, so a retry reads those alone and adds what they lack.
+        The files of a load carry its name, so a retry reads those alone and adds what they lack. Rows
+        are compared whole, or by ``keys`` if these are unique among the rows.
         """
         self.recover()
         fitted = self._fitted(rows)
         prefix = load.name if load else "part"
-        pattern = f"*/{prefix}-*" if self.partitioning else f"{prefix}-*"
-        if load and load.is_retry and self._folder().find(pattern):
-            earlier = self.read().where(F.col("_metadata.file_name").startswith(f"{prefix}-"))
-            fitted = fitted.exceptAll(earlier)
+        pattern = f"{self.partitioning.name}=*/{prefix}-*" if self.partitioning else f"{prefix}-*"
+        if load and load.is_retry and (written := self._folder().find(pattern)):
+            fitted = _lacking(fitted, self._scan(written), keys)
         writer = self._arranged(fitted).option("mapreduce.output.basename", prefix)
         writer.mode("append").parquet(self.path)
 
@@ -141,12 +150,24 @@ class Table:
         Spark removes a partition before it moves the new one in. A stop between the two would
         lose rows, so they are staged first, and the next writer finishes from that copy.
         """
-        staging, name = self._folder(STAGING), uuid.uuid4().hex
-        _writer(self._fitted(rows)).parquet(f"{staging.path}/{name}")
-        staging.mark(f"{name}/{READY}")
-        self._replace_from(f"{staging.path}/{name}")
-        staging.remove(f"{name}/{READY}")
-        staging.remove(name)
+        self._rewrite(rows, distinct=False)
+
+    def deduplicate(self, partitions: Sequence[str]) -> None:
+        """Rewrite partitions as their distinct rows. The shuffle that clusters them also finds the repeats."""
+        self.recover()
+        self._rewrite(self.read_partitions(partitions), distinct=True)
+
+    def move_partition(self, partition: str, target: "Table") -> None:
+        """Hand a partition's files to a table of the same layout on the same file system.
+
+        Each move is a rename, so a row is in exactly one of the two tables wherever this stops.
+        """
+        name = f"{self.partitioning.name}={partition}"
+        if target._folder(name).exists():
+            for path in self._folder(name).find(VISIBLE):
+                target._folder(name).take(path)
+        else:
+            target._folder().take(self._folder(name).path)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after it had staged its rows."""
@@ -156,14 +177,13 @@ class Table:
                 self._replace_from(staged.path)
                 staged.mark(FINISHED)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, repeatable: bool = False) -> None:
-        """Replace the stored rows of each key in ``rows``. A key must stay in one partition.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the stored rows of each key in ``rows`` by rewriting their partitions.
 
-        ``repeatable`` promises that a retry brings the same rows, whatever the table holds by
-        then. The first write of the table then needs no staging.
+        A key must stay in one partition. For frequent, small changes use a ``ChangeLog``.
         """
         if not self.exists():
-            (self._replace if repeatable else self.rewrite_partitions)(rows)
+            self.rewrite_partitions(rows)
             return
         self.recover()
         with cached(self._fitted(rows)) as changes:
@@ -195,29 +215,46 @@ class Table:
             return fitted.withColumn(self.partitioning.name, self.partitioning.value())
         return fitted
 
-    def _arranged(self, fitted: DataFrame) -> DataFrameWriter:
-        rows = self._clustered(fitted) if self.cluster_by else fitted
-        return _writer(rows).partitionBy(*self._partition_columns())
-
-    def _clustered(self, fitted: DataFrame) -> DataFrame:
-        places = {
-            "_group": F.pmod(F.xxhash64(*self.cluster_by), F.lit(CLUSTER_GROUPS)),
-            "_lane": F.pmod(F.xxhash64(*self.cluster_by, *self.sort_by), F.lit(CLUSTER_LANES)),
-        }
-        placed, partition = fitted.withColumns(places), self._partition_columns()
-        # Stateful streams run without adaptive execution, and the hint would then do nothing.
-        if fitted.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            spread = placed.hint("rebalance", *partition, *places)
-        else:
-            spread = placed.repartition(*partition, *places)
-        return spread.sortWithinPartitions(*partition, *self.cluster_by, *self.sort_by).drop(*places)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        schema = dict(self.schema)
+        if self.partitioning:
+            schema[self.partitioning.name] = self.partitioning.kind
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, paths)).select(*schema)
+
+    def _arranged(self, fitted: DataFrame, distinct: bool = False) -> DataFrameWriter:
+        partition = self._partition_columns()
+        order = [*partition, *self.cluster_by]
+        rows = fitted.repartitionByRange(*order) if self.cluster_by else fitted
+        rows = rows.distinct() if distinct else rows
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*order)
+        elif self.rebalance:
+            rows = rows.hint("rebalance", *partition)
+        return _writer(rows).partitionBy(*partition)
+
+    def _rewrite(self, rows: DataFrame, distinct: bool) -> None:
+        staging, name = self._folder(STAGING), uuid.uuid4().hex
+        _writer(self._fitted(rows)).parquet(f"{staging.path}/{name}")
+        staging.mark(f"{name}/{READY}")
+        self._replace_from(f"{staging.path}/{name}", distinct)
+        staging.remove(f"{name}/{READY}")
+        staging.remove(name)
 
-    def _replace(self, rows: DataFrame) -> None:
-        writer = self._arranged(self._fitted(rows))
+    def _replace(self, rows: DataFrame, distinct: bool = False) -> None:
+        writer = self._arranged(self._fitted(rows), distinct)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _replace_from(self, staged: str) -> None:
-        self._replace(self.spark.read.schema(ddl(self.schema)).parquet(staged))
+    def _replace_from(self, staged: str, distinct: bool = False) -> None:
+        self._replace(self.spark.read.schema(ddl(self.schema)).parquet(staged), distinct)
+
+
+def _lacking(rows: DataFrame, written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return rows.exceptAll(written)
+    return rows.join(written.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key"), "left_anti")
 
 
 def _as_text(partition: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.config import DATATYPES, EXCHANGES, INSTRUMENT, table_name
+from tapeloom.functions.times import instant, shifted, utc_date
 from tapeloom.operators.slices import COPY_NO
 from tapeloom.runtime import run_together, union_all
 from tapeloom.schemas import STORED
@@ -23,6 +25,19 @@ def as_history(scans: Mapping[str, DataFrame], numbered: bool) -> DataFrame:
     return union_all(rows.withColumns({"venue": F.lit(venue), **places}) for venue, rows in scans.items())
 
 
+def in_span(rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The stored rows with an ``event_ts`` after ``since`` and up to ``until``; None sets no bound.
+
+    The days of the span are named too, since Spark does not infer partitions from a filter on a time.
+    """
+    if since is not None:
+        first = shifted(instant(since), 1)
+        rows = rows.where((F.col("event_ts") >= first) & (F.col("event_date") >= utc_date(first)))
+    if until is not None:
+        rows = rows.where((F.col("event_ts") <= instant(until)) & (F.col("event_date") <= utc_date(instant(until))))
+    return rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of ``exchanges`` in the folder ``root``."""
@@ -38,8 +53,7 @@ class Warehouse:
             f"{self.root}/{table_name(exchange, datatype)}",
             STORED[datatype],
             by_day("event_ts", "event_date"),
-            cluster_by=INSTRUMENT,
-            sort_by=["event_ts"],
+            cluster_by=[*INSTRUMENT, "event_ts", "receipt_ts"],
         )
 
     def tables(self, datatypes: Sequence[str] = DATATYPES) -> dict[str, Table]:
@@ -58,27 +72,38 @@ class Warehouse:
         """Empty all tables. Nothing else in the folder is touched."""
         run_together(self.spark, [table.clear for table in self.tables().values()])
 
-    def read(self, *datatypes: str) -> DataFrame:
-        """The rows of all tables of these datatypes, with ``event_date`` and ``table_name``."""
+    def read(self, *datatypes: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows ``in_span`` of all tables of these datatypes, with ``event_date`` and ``table_name``."""
         return union_all(
-            table.read().withColumn("table_name", F.lit(name))
+            in_span(table.read(), since, until).withColumn("table_name", F.lit(name))
             for name, table in self.tables(datatypes).items()
         )
 
-    def history(self, datatype: str, *, numbered: bool = False) -> DataFrame:
-        """All exchanges' rows of one datatype, as reports and models take them.
+    def history(
+        self, datatype: str, *, numbered: bool = False, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """All exchanges' rows ``in_span`` of one datatype, as reports and models take them.
 
         A missing table is an error, since a report on no rows would look like a quiet market.
         """
         tables = {exchange: self.table(exchange, datatype) for exchange in self.exchanges}
         if missing := [table.path for table in tables.values() if not table.exists()]:
             raise FileNotFoundError(f"no table at {', '.join(missing)}; provision the warehouse first")
-        return as_history({exchange: table.read() for exchange, table in tables.items()}, numbered)
+        return as_history({name: in_span(table.read(), since, until) for name, table in tables.items()}, numbered)
+
+    def register(self) -> None:
+        """Make the tables available to the session's SQL under their names, creating those that are missing.
 
-    def create_views(self) -> None:
-        """Make the tables, as they are now, available to SQL under their names."""
+        The views are defined by their text, which Spark resolves anew in every query, so they always
+        show the current rows.
+        """
+        self.provision()
         for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+            columns = ", ".join(f"`{column}`" for column in table.schema)
+            self.spark.sql(
+                f"create or replace temporary view `{name}` as select {columns}, date(event_date) as event_date"
+                f" from parquet.`{table.path.replace('`', '``')}`"
+            )
 
     def write(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
         """Append each row to the table of its exchange."""

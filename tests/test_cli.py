@@ -20,9 +20,13 @@ def test_a_store_is_provisioned_filled_checked_and_cleared(spark, awkward_dir, t
     assert trade_count() == expected_rows("trades_ingest", awkward_dir).num_rows
     main(["backfill", store, awkward_dir, "--exchanges", "birch"])
     main(["check", store, "--as-of", "2025-03-06T00:45"])
-    assert "|birch   |BTC-USDT|" in capsys.readouterr().out
+    shown, folder = capsys.readouterr().out.split("The full reports are in ")
+    assert "|birch   |BTC-USDT|" in shown and not spark.read.parquet(f"{folder.strip()}/latency").isEmpty()
     main(["merge", store, awkward_dir])
     main(["compact", store, "--days", "2025-03-05"])
+    stored = trade_count()
+    main(["archive", store, "2025-03-07"])
+    assert trade_count() < stored
 
     with pytest.raises(SystemExit):
         main(["clear", store])

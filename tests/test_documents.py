@@ -153,8 +153,8 @@ def test_decoding_undoes_encoding(spark, sample_dir, datatype):
 def test_rows_without_a_topic_are_quarantined(spark, tmp_path):
     bus = Bus(spark, str(tmp_path / "topics"), Quarantine(spark, str(tmp_path)))
     rows = stamp(frame(spark, RAW["trades"], [{"exchange": name} for name in ("birch", "BIRCH", "cedar")]))
-    bus.write("trades", rows)
-    bus.write("candles", rows)
+    bus.publish("trades", rows)
+    bus.publish("candles", rows)
     assert tuples(bus.read(), "msg_no", "topic") == [(1, "crypto.birch.trades")]
     assert [path.name for path in tmp_path.glob("topics/*/*")] == ["topic_name=crypto.birch.trades"]
     unknown = [(2, "unknown_exchange"), (3, "unknown_exchange")]

@@ -1,5 +1,6 @@
 """Stored tables keep their rows through repeats and failures of the jobs that write them."""
 
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tapeloom.jobs.backfill import backfill_factors, backfill_levels
 from tapeloom.jobs.closing_books import ClosingBooks
-from tapeloom.jobs.maintenance import compact, import_history, merge_missing
+from tapeloom.jobs.maintenance import archive_days, compact, import_history, merge_missing
 from tapeloom.runtime import shared_dir
 from tapeloom.schemas import RAW, STORED
 from tapeloom.sources.dataset import Dataset
+from tapeloom.sources.files import Folder
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Load, Table
 from tapeloom.sources.warehouse import Warehouse
@@ -54,6 +56,62 @@ def test_files_hold_one_utc_day_in_order_of_instrument(spark, warehouse, table,
         assert rows == sorted(rows, key=lambda row: (row["symbol"], row["event_ts"]))
 
 
+def test_the_files_of_a_day_meet_only_at_their_edges_and_split_a_busy_symbol(spark, table, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    symbol = "if(id % 3 = 0, 'M', chr(65 + id % 26)) as symbol"
+    table.append(spark.range(9000).selectExpr("'alder' as exchange", symbol, "timestamp_seconds(id) as event_ts"))
+    symbols = sorted(pq.ParquetFile(path).read()["symbol"].to_pylist() for path in files(table))
+    assert len(symbols) == 8 and max(map(len, symbols)) < 1500
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(sorted((own[0], own[-1]) for own in symbols)))
+
+
+def test_equal_rows_from_another_export_are_no_retry(spark, warehouse, table, trades, tmp_path):
+    for folder in ("first", "second", "first"):
+        trades.write.mode("ignore").parquet(str(tmp_path / folder / "alder_trades.parquet"))
+        import_history(Dataset(spark, str(tmp_path / folder)), Warehouse(spark, warehouse.root, ["alder"]), ["trades"])
+    assert_same_rows(stored(table), trades.union(trades))
+
+
+def test_a_span_excludes_its_start_includes_its_end_and_opens_only_its_days(warehouse, table, trades, capsys):
+    warehouse.provision(["trades"])
+    table.append(trades)
+    assert tuples(warehouse.history("trades", since=at(2)), "event_ts") == [(at(days=1),)] * 2
+    span = warehouse.history("trades", since=at(1), until=at(2))
+    assert tuples(span, "event_ts") == [(at(2),)] * 2
+    span.explain("formatted")
+    days = capsys.readouterr().out.split("PartitionFilters:")[1].splitlines()[0]
+    assert ">= 2024-01-01" in days and "<= 2024-01-01" in days
+
+
+def test_registered_names_show_rows_that_are_appended_later(spark, warehouse, table, trades):
+    warehouse.register()
+    statement = "select count(*), count_if(event_date = date '2024-01-02') from alder_trades"
+    assert tuple(spark.sql(statement).first()) == (0, 0)
+    table.append(trades)
+    assert tuple(spark.sql(statement).first()) == (8, 2)
+
+
+def test_archiving_survives_a_stop_and_adds_late_rows(spark, warehouse, table, trades, tmp_path, monkeypatch):
+    archive, take, keep_from = Warehouse(spark, str(tmp_path / "archive")), Folder.take, at(days=1).date()
+
+    def stop_after_one_move(folder: Folder, path: str) -> None:
+        take(folder, path)
+        raise OSError("stopped")
+
+    table.append(trades)
+    archive_days(warehouse, archive, keep_from)
+    table.append(trades)
+    table.append(trades)
+    kept = files(table, "2024-01-02")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "take", stop_after_one_move)
+        archive_days(warehouse, archive, keep_from)
+    archive_days(warehouse, archive, keep_from)
+    assert tuples(archive.read("trades"), "event_date") == [(at(0).date(),)] * 12
+    assert tuples(table.read(), "event_date") == [(None,)] * 6 + [(keep_from,)] * 6
+    assert files(table, "2024-01-02") == kept
+
+
 def test_a_repeated_load_adds_only_what_its_first_attempt_left_out(table, trades):
     table.append(trades, Load("first"))
     table.append(trades, Load("first_too"))
@@ -73,7 +131,7 @@ def test_task_files_that_a_crashed_job_left_are_never_committed(table, trades):
 def test_a_compaction_that_stops_between_removing_and_replacing_a_day_loses_nothing(
     spark, warehouse, table, trades, monkeypatch
 ):
-    def stop_midway(self: Table, staged: str) -> None:
+    def stop_midway(self: Table, staged: str, distinct: bool) -> None:
         for path in files(self, "2024-01-01"):
             path.unlink()
         raise OSError("stopped")
