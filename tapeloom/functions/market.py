@@ -22,3 +22,8 @@ def taker_direction() -> Column:
 def amount_on(side: str) -> Column:
     """A trade's amount if it is on ``side``, else 0."""
     return F.expr(f"if(lower(side) = '{side}', amount, 0d)")
+
+
+def sequence_step(earlier: str, later: str) -> Column:
+    """The step between two sequence numbers, as a decimal: they can lie further apart than a bigint holds."""
+    return F.col(later).cast("decimal(19)") - F.col(earlier)

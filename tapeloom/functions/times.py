@@ -28,7 +28,7 @@ def instant(moment: datetime | None) -> Column:
     return F.timestamp_micros(F.lit((aware - EPOCH) // timedelta(microseconds=1)))
 
 
-def shifted(time: Column | str, by: int) -> Column:
+def shifted(time: Column | str, by: int | Column) -> Column:
     """The time ``by`` microseconds later."""
     return F.timestamp_micros(F.unix_micros(time) + by)
 

@@ -1,6 +1,7 @@
 """The chain of decisions of a rate limit, within one slice and from slice to slice."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +21,70 @@ def keep_spaced(batches: Batches, *, groups: Sequence[str], time: str, interval:
         yield batch.take(pa.array(kept, pa.int64()))
 
 
-def slice_routes(rows: pa.Table, groups: Sequence[str], order: Sequence[str], interval: int) -> pa.Table:
+def slice_routes(batches: Batches, *, groups: Sequence[str], interval: int) -> Batches:
     """For each ``entry``, a time that could be the first one kept in a slice, the ``exit``: the last one.
 
-    The rows have a ``moment`` above ``floor``, the latest time of the key's earlier slices. Only a
-    row later than all before it can be kept, and the first kept one is due at most ``interval``
-    after the floor. Neighbouring entries with the same exit are merged into the last of them.
+    Rows come slice by slice and in order, with a ``moment`` above ``floor``, the latest time of the key's
+    earlier slices. Only a *record*, a row later than all before it, can be kept, and the first kept one is
+    due at most ``interval`` after the floor. So the entries are few, and nothing else outlasts a batch.
+    Neighbouring entries with the same exit are merged into the last of them.
     """
-    ordered = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-    records = np.unique(np.maximum.accumulate(ordered["moment"].to_numpy()))
-    floor = rows["floor"][0].as_py()
-    entries = records[: 1 if floor is None else np.searchsorted(records, floor + interval) + 1]
+    for parts in _by_group(batches, groups):
+        first = next(parts)
+        floor = first["floor"][0].as_py()
+        latest_due = first["moment"][0].as_py() if floor is None else floor + interval
+        reached, entries, exits = np.iinfo(np.int64).min, np.empty(0, np.int64), np.empty(0, np.int64)
+        for part in chain([first], parts):
+            records = np.unique(np.maximum.accumulate(part["moment"].to_numpy()))
+            records = records[records > reached]
+            if len(records):
+                fresh = records[: np.searchsorted(records, latest_due) + 1 if reached < latest_due else 0]
+                entries, exits = np.append(entries, fresh), _last_kept(np.append(exits, fresh), records, interval)
+                reached = records[-1]
+        ends_run = np.append(exits[1:] != exits[:-1], True)
+        labels = first.select(groups).take(np.zeros(ends_run.sum(), np.int64))
+        yield pa.record_batch([*labels.columns, entries[ends_run], exits[ends_run]], [*groups, "entry", "exit"])
 
+
+def follow_routes(batches: Batches, *, groups: Sequence[str], interval: int) -> Batches:
+    """Walk over routes in order of key, slice (the first of ``groups``) and entry: from when is a row ``due``?
+
+    A slice in which none is has no row in the result.
+    """
+    due = left = None
+    for batch, starts in with_group_starts(batches, groups[1:]):
+        taken, dues = [], []
+        columns = (batch[name].to_pylist() for name in (groups[0], "entry", "exit"))
+        for place, (is_first, number, entry, last_kept) in enumerate(zip(starts.tolist(), *columns)):
+            if is_first:
+                due, left = np.iinfo(np.int64).min, None
+            if number != left and entry >= due:
+                taken.append(place)
+                dues.append(due)
+                due, left = last_kept + interval, number
+        yield batch.select(groups).take(pa.array(taken, pa.int64())).append_column("due", pa.array(dues, pa.int64()))
+
+
+def _last_kept(kept: np.ndarray, records: np.ndarray, interval: int) -> np.ndarray:
+    """Where chains that last kept the times ``kept`` stand once they have passed ``records``."""
     # Each record points to the one kept after it, or to itself. Doubling the jumps finds the ends.
     jumps = np.searchsorted(records, records + interval)
     jumps = np.where(jumps < len(records), jumps, np.arange(len(records)))
     while not np.array_equal(doubled := jumps[jumps], jumps):
         jumps = doubled
-    exits = records[jumps[: len(entries)]]
+    following = np.searchsorted(records, kept + interval)
+    return np.where(following < len(records), records[jumps.take(following, mode="clip")], kept)
 
-    ends_run = np.append(exits[1:] != exits[:-1], True)
-    labels = rows.select(groups).slice(0, int(ends_run.sum()))
-    return labels.append_column("entry", [entries[ends_run]]).append_column("exit", [exits[ends_run]])
 
+def _by_group(batches: Batches, groups: Sequence[str]) -> Iterator[Batches]:
+    """Each group's rows, as the parts of the batches that hold them."""
 
-def follow_routes(routes: pa.Table, groups: Sequence[str], interval: int) -> pa.Table:
-    """Walk over one key's slices, numbered by the first of ``groups``: from when is a row ``due``?
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        number = 0
+        for batch, starts in with_group_starts(batches, groups):
+            for low, high in pairwise(sorted({0, *np.flatnonzero(starts).tolist(), len(batch)})):
+                number += int(starts[low])
+                yield number, batch.slice(low, high - low)
 
-    A slice in which none is has no row in the result.
-    """
-    routes = routes.sort_by([(groups[0], "ascending"), ("entry", "ascending")])
-    numbers, entries, exits = (routes[name].to_numpy() for name in (groups[0], "entry", "exit"))
-    bounds = np.append(np.unique(numbers, return_index=True)[1], len(numbers))
-    due, taken, dues = np.iinfo(np.int64).min, [], []
-    for start, end in zip(bounds, bounds[1:]):
-        route = start + np.searchsorted(entries[start:end], due)
-        if route < end:
-            taken.append(route)
-            dues.append(due)
-            due = int(exits[route]) + interval
-    return routes.select(groups).take(taken).append_column("due", pa.array(dues, pa.int64()))
+    for _, parts in groupby(numbered_parts(), key=lambda numbered: numbered[0]):
+        yield (part for _, part in parts)

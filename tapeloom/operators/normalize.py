@@ -125,7 +125,7 @@ def book_factors(books: DataFrame) -> DataFrame:
     )
     return tops.withColumns(
         {
-            "mid_price": F.expr("(best_bid + best_ask) / 2"),
+            "mid_price": F.expr("best_bid / 2 + best_ask / 2"),
             "spread": F.expr("best_ask - best_bid"),
             "imbalance_5": imbalance("bid_volume_5", "ask_volume_5"),
         }
@@ -141,12 +141,12 @@ def factor_rows(messages: DataFrame, interval: int = FACTOR_INTERVAL) -> DataFra
     factors = book_factors(replay_for(messages, ["factors"], slices=slices))
     if slices.cuts:
         factors = materialize(factors)
-    return throttle(factors, slices, "receipt_ts", interval)
+    return throttle(factors, slices, "receipt_ts", interval, arranged=True)
 
 
 def _tags(messages: DataFrame) -> list[str]:
-    """What every row takes over from its message: the number, and the ingest time if it is set."""
-    return [name for name in ("msg_no", "ingest_ts") if name in messages.columns]
+    """What every row takes over from its message: the number, and the times that a stream adds."""
+    return [name for name in ("msg_no", "ingest_ts", "last_factor_ts") if name in messages.columns]
 
 
 def _exchange_or_receipt_time() -> Column:

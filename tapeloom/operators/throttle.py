@@ -13,29 +13,33 @@ from pyspark.sql import functions as F
 
 from tapeloom.operators.kernels.rate_limit import follow_routes, keep_spaced, slice_routes
 from tapeloom.operators.slices import SLICE, Slices, before
+from tapeloom.runtime import materialize
 
 
-def throttle(rows: DataFrame, slices: Slices, time: str, interval: int) -> DataFrame:
+def throttle(rows: DataFrame, slices: Slices, time: str, interval: int, *, arranged: bool = False) -> DataFrame:
     """Keep each key's first row, and each whose ``time`` is ``interval`` past the last kept one.
 
-    Rows are taken in the order of ``slices``, in which the time may step back. If keys are cut,
-    ``rows`` is read three times, so materialize it first if it is costly.
+    Rows are taken in the order of ``slices``, in which the time may step back. ``arranged`` says that they
+    already lie as ``slices.arrange`` leaves them, as a replay's do; then they are not shuffled at all.
+    If keys are cut, ``rows`` is read three times, so materialize it first if it is costly.
     """
     if interval <= 0:
         raise ValueError("the interval must be positive")
     timed = rows.withColumn("_moment", F.unix_micros(time)).where("_moment is not null")
-    labelled = slices.label(timed)
+    labelled = slices.label(timed) if arranged else slices.arrange(slices.label(timed))
     if slices.cuts:
+        # The optimizer drops a sort that only feeds a join, so the order is fixed first.
+        labelled = labelled if arranged else materialize(labelled)
         with_due = slices.attach(labelled, _due_times(labelled, slices, interval), "_start")
         labelled = with_due.where(~slices.is_cut | F.expr("_moment >= _start.due")).drop("_start")
     thin = partial(keep_spaced, groups=slices.groups, time="_moment", interval=interval)
-    return slices.arrange(labelled).mapInArrow(thin, labelled.schema).drop(SLICE, "_moment")
+    return labelled.mapInArrow(thin, labelled.schema).drop(SLICE, "_moment")
 
 
-def _due_times(labelled: DataFrame, slices: Slices, interval: int) -> DataFrame:
+def _due_times(arranged: DataFrame, slices: Slices, interval: int) -> DataFrame:
     """One row per slice of a cut key that keeps any row, with the time from which one is due."""
-    groups, order = slices.groups, list(slices.order)
-    moments = labelled.where(slices.is_cut).select(*groups, *order, F.col("_moment").alias("moment"))
+    groups = slices.groups
+    moments = arranged.where(slices.is_cut).select(*groups, F.col("_moment").alias("moment"))
     floors = slices.carries(moments, floor=before(F.max, "moment"))
     rising = (
         slices.attach(moments, floors, "earlier")
@@ -43,10 +47,7 @@ def _due_times(labelled: DataFrame, slices: Slices, interval: int) -> DataFrame:
         .where("floor is null or moment > floor")
     )
     labels = ", ".join(f"{name} {kind}" for name, kind in moments.select(*groups).dtypes)
-    routes = rising.groupBy(*groups).applyInArrow(
-        lambda table: slice_routes(table, groups, order, interval),
-        f"{labels}, entry bigint, exit bigint",
-    )
-    return routes.groupBy(*slices.keys).applyInArrow(
-        lambda table: follow_routes(table, groups, interval), f"{labels}, due bigint"
-    )
+    chains = {"groups": groups, "interval": interval}
+    routes = rising.mapInArrow(partial(slice_routes, **chains), f"{labels}, entry bigint, exit bigint")
+    in_order = routes.repartition(*slices.keys).sortWithinPartitions(*slices.keys, SLICE, "entry")
+    return in_order.mapInArrow(partial(follow_routes, **chains), f"{labels}, due bigint")

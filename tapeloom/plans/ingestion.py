@@ -118,7 +118,7 @@ def _ingested(spark: SparkSession, data_dir: str, datatype: str) -> DataFrame:
     warehouse = Warehouse(spark, locations.tables)
     channel = "book" if datatype in BOOK_DATATYPES else datatype
     query = ingest_channel(
-        Dataset(spark, data_dir).streaming().raw(channel),
+        Dataset(spark, data_dir).streaming(),
         channel,
         warehouse,
         Quarantine(spark, locations.quarantine),

@@ -1,8 +1,8 @@
-"""The book channel's step of ingestion: one micro-batch of messages into level and factor rows.
+"""The book channel's step of ingestion: one range of messages into level and factor rows.
 
-Three things carry over between batches: each instrument's full book, the time of its last factor
-row, and the last message number seen. Books and clocks enter the next batch as rows that sort ahead
-of its messages, so the stream runs the very operators of the batch backfill.
+Three things carry over between steps: each instrument's full book, the time of its last factor row,
+and the last message number seen. Books enter the next step as rows that sort ahead of its messages,
+so the stream runs the very operators of the batch backfill.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import BOOK_DEPTH, FACTOR_INTERVAL, INSTRUMENT
+from tapeloom.functions.times import micros_between
 from tapeloom.operators.book_replay import message_slices
 from tapeloom.operators.book_state import BOOK_ROWS, OPENING_NO, as_opening_messages, final_books
 from tapeloom.operators.normalize import (
@@ -20,19 +21,22 @@ from tapeloom.operators.normalize import (
     book_factors,
     level_rows,
     lower_exchange,
+    of_symbols,
     replay_for,
 )
 from tapeloom.operators.screening import rejected, screen
 from tapeloom.operators.slices import Slices
 from tapeloom.operators.throttle import throttle
-from tapeloom.runtime import cached, run_together, union_all
+from tapeloom.runtime import cached, fits_broadcast, materialize, run_together, union_all
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.warehouse import Warehouse
 from tapeloom.streaming.runner import Batch
 
-_CLOCKS = {"exchange": "string", "symbol": "string", "receipt_ts": "timestamp"}
-_POSITIONS = {"seen_exchange": "string", "seen_symbol": "string", "seen_no": "bigint"}
+_POSITIONS = {"seen_exchange": "string", "seen_symbol": "string", "seen_no": "bigint", "last_factor_ts": "timestamp"}
+
+# The state that a step saves last.
+POSITIONS = "positions"
 
 
 @dataclass(frozen=True)
@@ -41,18 +45,16 @@ class BookStep:
 
     destination: Warehouse | Bus
     quarantine: Quarantine
+    symbols: Sequence[str] | None = None
     datatypes: Sequence[str] = BOOK_DATATYPES
     depth: int = BOOK_DEPTH
     interval: int = FACTOR_INTERVAL
 
     def __call__(self, batch: Batch) -> None:
-        with cached(batch.rows):
-            self._process(batch)
-
-    def _process(self, batch: Batch) -> None:
-        positions = batch.previous_state("positions", _POSITIONS)
+        positions = batch.previous_state(POSITIONS, _POSITIONS)
         same_instrument = F.expr("lower(exchange) = seen_exchange and symbol = seen_symbol")
-        placed = batch.rows.join(positions, same_instrument, "left")
+        lookup = F.broadcast(positions) if batch.number and fits_broadcast(positions) else positions
+        placed = of_symbols(batch.rows, self.symbols).join(lookup, same_instrument, "left")
         opening = as_opening_messages(batch.previous_state("books", BOOK_ROWS))
         in_order = union_all([placed.where("seen_no is null or msg_no > seen_no"), opening])
         messages = lower_exchange(in_order).where(F.col("exchange").isin(*self.destination.exchanges))
@@ -60,30 +62,27 @@ class BookStep:
             partial(self._write_rows, batch, messages),
             partial(self._set_aside, batch, in_order, placed.where("msg_no <= seen_no")),
             lambda: batch.save_state("books", final_books(messages)),
-            lambda: batch.save_state("positions", _advanced(positions, messages)),
         ]
-        run_together(batch.spark, steps)
+        factors, *_ = run_together(batch.spark, steps)
+        batch.save_state(POSITIONS, _advanced(positions, messages, factors))
 
-    def _write_rows(self, batch: Batch, messages: DataFrame) -> None:
+    def _write_rows(self, batch: Batch, messages: DataFrame) -> DataFrame | None:
+        """Write the rows of all datatypes, and return the factor rows if they are among them."""
         slices = message_slices(messages)
         with cached(replay_for(messages, self.datatypes, self.depth, slices)) as books:
             writes = {
                 "l2": lambda: self.destination.write("l2", level_rows(books), batch.load),
                 "factors": lambda: self._write_factors(batch, books, slices),
             }
-            run_together(batch.spark, [writes[datatype] for datatype in self.datatypes])
+            results = run_together(batch.spark, [writes[datatype] for datatype in self.datatypes])
+        return dict(zip(self.datatypes, results)).get("factors")
 
-    def _write_factors(self, batch: Batch, books: DataFrame, slices: Slices) -> None:
-        clocks = batch.previous_state("clocks", _CLOCKS).withColumn("msg_no", F.lit(OPENING_NO))
-        candidates = union_all([book_factors(books), clocks])
-        with cached(throttle(candidates, slices, "receipt_ts", self.interval)) as due:
-            rows = due.where(F.col("msg_no") != OPENING_NO)
-            latest = due.groupBy(*INSTRUMENT).agg(F.max("receipt_ts").alias("receipt_ts"))
-            writes = [
-                partial(self.destination.write, "factors", rows, batch.load),
-                partial(batch.save_state, "clocks", latest),
-            ]
-            run_together(batch.spark, writes)
+    def _write_factors(self, batch: Batch, books: DataFrame, slices: Slices) -> DataFrame:
+        waited = micros_between("last_factor_ts", "receipt_ts")
+        candidates = book_factors(books).where(F.coalesce(waited >= self.interval, F.lit(True)))
+        due = materialize(throttle(candidates, slices, "receipt_ts", self.interval, arranged=True))
+        self.destination.write("factors", due, batch.load)
+        return due
 
     def _set_aside(self, batch: Batch, in_order: DataFrame, overtaken: DataFrame) -> None:
         """A message that lands after a later one of its instrument can no longer be applied."""
@@ -95,6 +94,9 @@ class BookStep:
         self.quarantine.messages("book").append(union_all([rejects, late]), batch.load)
 
 
-def _advanced(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    seen = positions.union(messages.select(*INSTRUMENT, "msg_no"))
-    return seen.groupBy("seen_exchange", "seen_symbol").agg(F.max("seen_no").alias("seen_no"))
+def _advanced(positions: DataFrame, messages: DataFrame, factors: DataFrame | None) -> DataFrame:
+    seen = positions.union(messages.selectExpr(*INSTRUMENT, "msg_no", "null"))
+    if factors is not None:
+        seen = seen.union(factors.select(*INSTRUMENT, "msg_no", "receipt_ts"))
+    latest = [F.max(name).alias(name) for name in ("seen_no", "last_factor_ts")]
+    return seen.groupBy("seen_exchange", "seen_symbol").agg(*latest)

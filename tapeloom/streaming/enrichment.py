@@ -2,7 +2,7 @@
 
 A stream-stream join would hold a trade back until a watermark passed it, drop late quotes and pair
 each trade with every quote nearby. Here a trade is written at once with the best quote so far, and
-is revised if a better one arrives later.
+is written again if a better one arrives later. Readers take the version with the best quote.
 """
 
 from pyspark.sql import DataFrame
@@ -16,29 +16,31 @@ from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import COPY_NO
 from tapeloom.runtime import union_all
 from tapeloom.sources.table import Table, by_hour
+from tapeloom.streaming.change_log import ChangeLog, merging
 from tapeloom.streaming.runner import Batch, LiveTable, Run, start
 
 _MESSAGE = {"msg_no": "bigint", "exchange": "string", "symbol": "string", "event_ts": "timestamp"}
 _TRADE = {**_MESSAGE, "price": "double", "amount": "double"}
 _QUOTE = {**_MESSAGE, "bid": "double", "ask": "double"}
 
-QUOTED_TRADE = {**_TRADE, "quote_ts": "timestamp", "bid": "double", "ask": "double"}
+_QUOTED = {**_TRADE, "quote": "struct<event_ts:timestamp,msg_no:bigint,bid:double,ask:double>"}
 
 
 def keep_quoted_trades(trades: DataFrame, tickers: DataFrame, path: str, run: Run) -> LiveTable:
     """Give each trade the latest quote at or before it that is not stale, or nulls."""
-    layout = (by_hour("event_ts", "event_hour"), INSTRUMENT, ["event_ts"])
-    table = Table(trades.sparkSession, path, QUOTED_TRADE, *layout)
+    layout = (by_hour("event_ts", "event_hour"), [*INSTRUMENT, "event_ts"])
+    merge = merging(list(_MESSAGE), price=F.max, amount=F.max, quote=F.max)
+    log = ChangeLog(Table(trades.sparkSession, path, _QUOTED, *layout), ["msg_no"], merge)
     past_quotes = Table(trades.sparkSession, f"{run.checkpoint}/tables/quotes", _QUOTE, *layout)
 
     def enrich(batch: Batch) -> None:
-        table.recover()
+        log.table.recover()
         new_trades = batch.rows.where("bid is null").select(*_TRADE)
         new_quotes = batch.rows.where("bid is not null").select(*_QUOTE)
-        revised = _stored_near(table, new_quotes, STALE_AFTER).join(new_trades, "msg_no", "left_anti")
+        revised = _stored_near(log.table, new_quotes, STALE_AFTER)
         open_trades = new_trades.unionByName(revised.select(*_TRADE))
         quotes = new_quotes.unionByName(_stored_near(past_quotes, open_trades, -STALE_AFTER))
-        table.upsert(_with_quotes(open_trades, quotes), ["msg_no"], repeatable=True)
+        log.add(batch, _with_quotes(open_trades, quotes))
         past_quotes.append(new_quotes, batch.load)
 
     stream = union_all(
@@ -47,7 +49,8 @@ def keep_quoted_trades(trades: DataFrame, tickers: DataFrame, path: str, run: Ru
             with_times(tickers.where("timestamp > 0").where(is_quoted())).select(*_QUOTE),
         ]
     )
-    return LiveTable(start(stream, enrich, run), lambda: table.read().select(*QUOTED_TRADE))
+    shown = [*_TRADE, "quote.event_ts as quote_ts", "quote.bid", "quote.ask"]
+    return LiveTable(start(stream, enrich, run), lambda: log.read().selectExpr(*shown))
 
 
 def _stored_near(table: Table, rows: DataFrame, reach: int) -> DataFrame:
@@ -62,5 +65,4 @@ def _stored_near(table: Table, rows: DataFrame, reach: int) -> DataFrame:
 
 def _with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     trades, quotes = (rows.withColumn(COPY_NO, F.col("msg_no")) for rows in (trades, quotes))
-    joined = with_latest(trades, INSTRUMENT, "event_ts", within=STALE_AFTER, quote=quotes)
-    return joined.selectExpr(*_TRADE, "quote.event_ts as quote_ts", "quote.bid", "quote.ask")
+    return with_latest(trades, INSTRUMENT, "event_ts", within=STALE_AFTER, quote=quotes)

@@ -4,19 +4,19 @@ The stored level rows skip numbers all the time, because deep updates are filter
 raw stream shows which messages really went missing.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT, STALE_AFTER
+from tapeloom.functions.market import sequence_step
 from tapeloom.functions.times import micros_between
 from tapeloom.operators.book_replay import message_slices
 from tapeloom.operators.normalize import with_times
 from tapeloom.operators.slices import previous_row
-from tapeloom.runtime import run_together
+from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.table import Table, by_day
-from tapeloom.streaming.runner import Batch, LiveTable, Run, start
+from tapeloom.streaming.ordered import start_in_order
+from tapeloom.streaming.runner import Batch, LiveTable, Run
 
 _MESSAGE = {
     "exchange": "string",
@@ -37,12 +37,13 @@ ALERT = {
 }
 
 
-def keep_gap_alerts(books: DataFrame, path: str, run: Run, max_pause: int = STALE_AFTER) -> LiveTable:
+def keep_gap_alerts(feed: Dataset, path: str, run: Run, max_pause: int = STALE_AFTER) -> LiveTable:
     """Append an alert for each jump in an instrument's numbers, unless a pause explains it.
 
-    Each instrument's last message is carried to the next batch, so no gap falls between two.
+    Each instrument's last message is carried to the next batch, so no gap falls between two. A gap too
+    large for a bigint has a null size.
     """
-    table = Table(books.sparkSession, path, ALERT, by_day("receipt_ts", "receipt_date"), INSTRUMENT, ["msg_no"])
+    table = Table(feed.spark, path, ALERT, by_day("receipt_ts", "receipt_date"), [*INSTRUMENT, "msg_no"])
     message = ["msg_no", "seq_id", "receipt_ts"]
 
     def alerts(messages: DataFrame) -> DataFrame:
@@ -51,19 +52,17 @@ def keep_gap_alerts(books: DataFrame, path: str, run: Run, max_pause: int = STAL
             .running(messages, previous=previous_row(*message))
             .withColumn("prev_seq_id", F.col("previous.seq_id"))
             .withColumn("gap_size", F.try_subtract("seq_id", "prev_seq_id"))
-            .where("is_new and gap_size > 1")
+            .where(F.col("is_new") & (sequence_step("prev_seq_id", "seq_id") > 1))
             .where(micros_between("previous.receipt_ts", "receipt_ts") < max_pause)
         )
 
     def check(batch: Batch) -> None:
         carried = batch.previous_state("last_messages", _MESSAGE).withColumn("is_new", F.lit(False))
-        messages = batch.rows.withColumn("is_new", F.lit(True)).unionByName(carried)
+        arrived = with_times(batch.rows).withColumnRenamed("sequence_number", "seq_id").select(*_MESSAGE)
+        messages = arrived.withColumn("is_new", F.lit(True)).unionByName(carried)
         last = messages.groupBy(*INSTRUMENT).agg(F.max(F.struct(*message)).alias("last"))
-        writes = [
-            lambda: table.append(alerts(messages), batch.load),
-            partial(batch.save_state, "last_messages", last.select(*INSTRUMENT, "last.*")),
-        ]
-        run_together(batch.spark, writes)
+        table.append(alerts(messages), batch.load)
+        batch.save_state("last_messages", last.select(*INSTRUMENT, "last.*"))
 
-    stream = with_times(books).withColumnRenamed("sequence_number", "seq_id").select(*_MESSAGE)
-    return LiveTable(start(stream, check, run), lambda: table.read().select(*ALERT))
+    query = start_in_order(feed, "book", check, run, "last_messages")
+    return LiveTable(query, lambda: table.read().select(*ALERT))

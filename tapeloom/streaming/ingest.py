@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.config import BOOK_DEPTH, DATATYPES, Subscription
-from tapeloom.jobs.delivery import deliver_messages, store_documents
+from tapeloom.jobs.delivery import deliver_messages, store_documents, without_parsed_text
 from tapeloom.jobs.landing import RawTables, store_lines
 from tapeloom.operators.normalize import BOOK_DATATYPES, of_symbols
 from tapeloom.operators.routing import decode, stamp
 from tapeloom.operators.screening import screen
-from tapeloom.runtime import run_together
+from tapeloom.runtime import cached, run_together
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.recording import number_lines
 from tapeloom.sources.warehouse import Warehouse
-from tapeloom.streaming.books import BookStep
+from tapeloom.streaming.books import POSITIONS, BookStep
+from tapeloom.streaming.ordered import start_in_order
 from tapeloom.streaming.runner import Batch, Run, start, stopping, wait_for
 
 
@@ -59,8 +60,9 @@ def ingest_feed(
     warehouse.provision()
 
     def start_channel(channel: str) -> None:
-        messages = of_symbols(feed.raw(channel), subscription.symbols)
-        publisher = ingest_channel(messages, channel, bus, quarantine, run.part(channel), depth=depth)
+        publisher = ingest_channel(
+            feed, channel, bus, quarantine, run.part(channel), symbols=subscription.symbols, depth=depth
+        )
         queries.append(publisher)
         if not every:
             wait_for([publisher])
@@ -76,26 +78,30 @@ def ingest_feed(
 
 
 def ingest_channel(
-    messages: DataFrame,
+    feed: Dataset,
     channel: str,
     destination: Warehouse | Bus,
     quarantine: Quarantine,
     run: Run,
     *,
+    symbols: Sequence[str] | None = None,
     book_datatypes: Sequence[str] = BOOK_DATATYPES,
     depth: int = BOOK_DEPTH,
 ) -> StreamingQuery:
-    """Start turning one channel's stream into rows, for topics or straight for tables.
+    """Start turning one channel of a streaming ``feed`` into rows, for topics or straight for tables.
 
-    Book messages must land in msg_no order from file to file; within a batch any order will do.
+    Book messages are applied in the order of msg_no, however the landed files are dated or batched.
     """
     if channel == "book":
-        return start(stamp(messages), BookStep(destination, quarantine, book_datatypes, depth), run)
+        step = BookStep(destination, quarantine, symbols, book_datatypes, depth)
+        return start_in_order(feed, channel, step, run, POSITIONS)
 
     def deliver(batch: Batch) -> None:
-        deliver_messages(batch.rows, channel, destination, quarantine, batch.load)
+        with cached(without_parsed_text(batch.rows)) as screened:
+            deliver_messages(screened, channel, destination, quarantine, batch.load)
 
-    return start(screen(stamp(messages), channel, destination.exchanges), deliver, run)
+    messages = stamp(of_symbols(feed.raw(channel), symbols))
+    return start(screen(messages, channel, destination.exchanges), deliver, run)
 
 
 def load_topics(

@@ -1,76 +1,65 @@
-"""Live tables that Spark's own stateful operators keep current.
+"""Live aggregates of the feed. They take no watermark: messages arrive up to a day late and none may be dropped."""
 
-They take no watermark unless they are given one, since messages arrive up to a day late and none may
-be dropped. With ``horizon``, an interval such as ``"2 days"``, older state is forgotten and later
-rows are ignored.
-"""
+from collections.abc import Callable, Sequence
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.config import INSTRUMENT, STALE_AFTER
+from tapeloom.config import INSTRUMENT, MINUTE, STALE_AFTER
 from tapeloom.functions.market import is_quoted
-from tapeloom.functions.times import latency_ms, millis_between
+from tapeloom.functions.times import floor_to, latency_ms, millis_between
 from tapeloom.operators.normalize import with_times
 from tapeloom.sources.table import Partitioning, Table, by_day
+from tapeloom.streaming.change_log import ChangeLog, merging
 from tapeloom.streaming.runner import LiveTable, Run, start
 
 # Tables with one row per instrument have no time to be partitioned by.
 _SHARDS = 4
 _BY_SHARD = Partitioning("shard", "bigint", lambda: F.pmod(F.xxhash64(*INSTRUMENT), F.lit(_SHARDS)))
 
+# How a figure is merged, and what one message adds to it.
+Figure = tuple[Callable[[str], Column], Column]
+
 
-def keep_trade_bars(trades: DataFrame, path: str, run: Run, horizon: str | None = None) -> LiveTable:
+def keep_trade_bars(trades: DataFrame, path: str, run: Run) -> LiveTable:
     """One-minute bars per instrument. A late trade revises the bar of its own minute."""
     used = with_times(trades.where("timestamp > 0 and price > 0 and amount > 0"))
-    in_order = F.struct("event_ts", "msg_no", "price")
-    bars = (
-        _limited(used, "event_ts", horizon)
-        .groupBy(*INSTRUMENT, F.window("event_ts", "1 minute").alias("bar_start"))
-        .agg(
-            F.min(in_order)["price"].alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max(in_order)["price"].alias("close"),
-            F.count("*").alias("trades"),
-            F.sum("amount").alias("volume"),
-            F.expr("sum(price * amount) / sum(amount) as vwap"),
-        )
-        .withColumn("bar_start", F.col("bar_start.start"))
+    keys, price, in_order = [*INSTRUMENT, "bar_start"], F.col("price"), F.struct("event_ts", "msg_no", "price")
+    figures = {
+        "first": (F.min, in_order),
+        "high": (F.max, price),
+        "low": (F.min, price),
+        "last": (F.max, in_order),
+        "trades": (F.sum, F.lit(1)),
+        "volume": (F.sum, F.col("amount")),
+        "turnover": (F.sum, price * F.col("amount")),
+    }
+    timed = used.withColumn("bar_start", floor_to("event_ts", MINUTE))
+    prices = ["first.price as open", "high", "low", "last.price as close"]
+    return _aggregated(timed, keys, figures, path, run, by_day("bar_start", "bar_date")).shown_as(
+        lambda bars: bars.selectExpr(*keys, *prices, "trades", "volume", "turnover / volume as vwap")
     )
-    return _upserted(bars, [*INSTRUMENT, "bar_start"], path, run, by_day("bar_start", "bar_date"))
 
 
 def keep_latency_windows(
-    books: DataFrame,
-    path: str,
-    run: Run,
-    horizon: str | None = None,
-    length: str = "1 hour",
-    slide: str = "10 minutes",
+    books: DataFrame, path: str, run: Run, length: str = "1 hour", slide: str = "10 minutes"
 ) -> LiveTable:
     """Latency of book messages per instrument, over sliding windows of receipt time."""
-    used = with_times(books.where("timestamp > 0")).withColumn("latency", latency_ms())
-    windows = (
-        _limited(used, "receipt_ts", horizon)
-        .groupBy(*INSTRUMENT, F.window("receipt_ts", length, slide).alias("window_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.expr("count_if(latency < 0) as negative_messages"),
-            F.avg("latency").alias("avg_latency_ms"),
-            F.max("latency").alias("max_latency_ms"),
-        )
-        .withColumn("window_start", F.col("window_start.start"))
-    )
     keys = [*INSTRUMENT, "window_start"]
-    return _upserted(windows, keys, path, run, by_day("window_start", "window_date"))
-
-
-def keep_alignment_status(
-    messages: DataFrame, path: str, run: Run, tolerance: int = STALE_AFTER
-) -> LiveTable:
+    figures = {
+        "messages": (F.sum, F.lit(1)),
+        "negative_messages": (F.sum, (latency_ms() < 0).cast("int")),
+        "total_ms": (F.sum, latency_ms().cast("double")),
+        "max_latency_ms": (F.max, latency_ms()),
+    }
+    windowed = with_times(books.where("timestamp > 0")).withColumn("window", F.window("receipt_ts", length, slide))
+    timed = windowed.withColumn("window_start", F.col("window.start"))
+    shown = [*keys, "messages", "negative_messages", "total_ms / messages as avg_latency_ms", "max_latency_ms"]
+    live = _aggregated(timed, keys, figures, path, run, by_day("window_start", "window_date"))
+    return live.shown_as(lambda windows: windows.selectExpr(*shown))
+
+
+def keep_alignment_status(messages: DataFrame, path: str, run: Run, tolerance: int = STALE_AFTER) -> LiveTable:
     """Per instrument, whether the ``book`` or the ``trades`` channel is behind or missing."""
     status = f"""
         case
@@ -81,43 +70,28 @@ def keep_alignment_status(
             else 'aligned'
         end
     """
-    statuses = (
-        with_times(messages.where("timestamp > 0"))
-        .groupBy(*INSTRUMENT)
-        .agg(
-            F.expr("max(if(channel = 'book', event_ts, null)) as max_l2_ts"),
-            F.expr("max(if(channel = 'trades', event_ts, null)) as max_trade_ts"),
-        )
-        .withColumn("lag_ms", millis_between("max_trade_ts", "max_l2_ts"))
-        .withColumn("status", F.expr(status))
-    )
-    return _upserted(statuses, INSTRUMENT, path, run, _BY_SHARD)
+    figures = {
+        "max_l2_ts": (F.max, F.expr("if(channel = 'book', event_ts, null)")),
+        "max_trade_ts": (F.max, F.expr("if(channel = 'trades', event_ts, null)")),
+    }
+    lag = millis_between("max_trade_ts", "max_l2_ts")
+    live = _aggregated(with_times(messages.where("timestamp > 0")), INSTRUMENT, figures, path, run, _BY_SHARD)
+    return live.shown_as(lambda newest: newest.withColumn("lag_ms", lag).withColumn("status", F.expr(status)))
 
 
 def keep_latest_quotes(tickers: DataFrame, path: str, run: Run) -> LiveTable:
     """Each instrument's newest quote by exchange time. An older one is counted and never wins."""
-    quotes = (
-        with_times(tickers.where("timestamp > 0").where(is_quoted()))
-        .groupBy(*INSTRUMENT)
-        .agg(
-            F.max(F.struct("event_ts", "msg_no", "bid", "ask")).alias("newest"),
-            F.count("*").alias("quotes"),
-        )
-        .select(*INSTRUMENT, "newest.msg_no", "newest.event_ts", "newest.bid", "newest.ask", "quotes")
-    )
-    return _upserted(quotes, INSTRUMENT, path, run, _BY_SHARD)
-
+    quotes = with_times(tickers.where("timestamp > 0").where(is_quoted()))
+    figures = {"newest": (F.max, F.struct("event_ts", "msg_no", "bid", "ask")), "quotes": (F.sum, F.lit(1))}
+    shown = [*INSTRUMENT, "newest.msg_no", "newest.event_ts", "newest.bid", "newest.ask", "quotes"]
+    return _aggregated(quotes, INSTRUMENT, figures, path, run, _BY_SHARD).shown_as(lambda rows: rows.select(*shown))
 
-def _limited(stream: DataFrame, time: str, horizon: str | None) -> DataFrame:
-    return stream.withWatermark(time, horizon) if horizon else stream
 
-
-def _upserted(
-    results: DataFrame, keys: Sequence[str], path: str, run: Run, partitioning: Partitioning
+def _aggregated(
+    stream: DataFrame, keys: Sequence[str], figures: dict[str, Figure], path: str, run: Run, partitioning: Partitioning
 ) -> LiveTable:
-    """Write the rows that each batch changed over their earlier versions."""
-    table = Table(results.sparkSession, path, dict(results.dtypes), partitioning, INSTRUMENT)
-    query = start(
-        results, lambda batch: table.upsert(batch.rows, keys, repeatable=True), run, "update"
-    )
-    return LiveTable(query, lambda: table.read().select(*table.schema))
+    """Keep ``figures`` per key, by appending each batch's partial aggregates."""
+    parts = stream.select(*keys, *(value.alias(name) for name, (_, value) in figures.items()))
+    merge = merging(keys, **{name: aggregate for name, (aggregate, _) in figures.items()})
+    log = ChangeLog(Table(stream.sparkSession, path, dict(merge(parts).dtypes), partitioning, keys), keys, merge)
+    return LiveTable(start(parts, lambda batch: log.add(batch, batch.rows), run), log.read)

@@ -62,6 +62,10 @@ class LiveTable:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def shown_as(self, view: Callable[[DataFrame], DataFrame]) -> "LiveTable":
+        """The same table, read through ``view``."""
+        return LiveTable(self.query, lambda: view(self.read()))
+
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
         wait_for([self.query])

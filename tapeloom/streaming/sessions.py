@@ -1,19 +1,19 @@
 """A live table of the unbroken stretches of activity of each channel and instrument.
 
 Spark's session windows show a session only once a watermark has closed it, or else rewrite every
-session in each batch. Here a batch is merged with just the stored sessions that it can reach.
+session in each batch. Here a batch appends its own stretches, and those that touch are united on reading.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT, STALE_AFTER
-from tapeloom.functions.times import interval_no, micros_between
+from tapeloom.functions.times import interval_no
 from tapeloom.operators.intervals import merge_spans
 from tapeloom.operators.normalize import with_times
-from tapeloom.runtime import materialize
 from tapeloom.sources.table import Table, by_day
-from tapeloom.streaming.runner import Batch, LiveTable, Run, start
+from tapeloom.streaming.change_log import ChangeLog
+from tapeloom.streaming.runner import LiveTable, Run, start
 
 STREAM = ["channel", *INSTRUMENT]
 FIRST, LAST = "first_receipt_ts", "last_receipt_ts"
@@ -25,34 +25,14 @@ SESSION = {
     "messages": "bigint",
 }
 
-# A session that a late message joins to an earlier start stays behind as absorbed.
-_STORED = {**SESSION, "is_absorbed": "boolean", "written_by": "string"}
-
 
 def keep_sessions(messages: DataFrame, path: str, run: Run, gap: int = STALE_AFTER) -> LiveTable:
     """Keep the sessions, open ones included, that silences of ``gap`` or more separate."""
-    table = Table(messages.sparkSession, path, _STORED, by_day(FIRST, "start_date"), INSTRUMENT)
-
-    def current() -> DataFrame:
-        return table.read().where("not is_absorbed")
-
-    def merge(batch: Batch) -> None:
-        table.recover()
-        spans = materialize(_spans(batch.rows, gap))
-        reached = _within_reach(current(), spans, gap) if table.exists() else current()
-        # Counts add up, so a batch that was merged before a stop must not be merged again.
-        if batch.load.is_retry and reached.where(F.col("written_by") == batch.load.name).first():
-            return
-        earlier = reached.select(*SESSION)
-        sessions = merge_spans(spans.unionByName(earlier), STREAM, FIRST, LAST, "messages", gap)
-        absorbed = earlier.join(sessions, [*STREAM, FIRST], "left_anti")
-        changes = sessions.withColumn("is_absorbed", F.lit(False)).unionByName(
-            absorbed.withColumn("is_absorbed", F.lit(True))
-        )
-        table.upsert(changes.withColumn("written_by", F.lit(batch.load.name)), [*STREAM, FIRST])
-
+    keys = [*STREAM, FIRST]
+    table = Table(messages.sparkSession, path, SESSION, by_day(FIRST, "start_date"), keys)
+    log = ChangeLog(table, keys, lambda spans: merge_spans(spans, STREAM, FIRST, LAST, "messages", gap))
     stream = with_times(messages).select(*STREAM, "receipt_ts")
-    return LiveTable(start(stream, merge, run), lambda: current().select(*SESSION))
+    return LiveTable(start(stream, lambda batch: log.add(batch, _spans(batch.rows, gap)), run), log.read)
 
 
 def _spans(messages: DataFrame, gap: int) -> DataFrame:
@@ -63,12 +43,3 @@ def _spans(messages: DataFrame, gap: int) -> DataFrame:
         F.max("receipt_ts").alias(LAST),
         F.count("*").alias("messages"),
     ).select(*SESSION)
-
-
-def _within_reach(sessions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The sessions that a stream's spans could touch. The first filter lets the scan skip old files."""
-    extents = spans.groupBy(*STREAM).agg(F.min(FIRST).alias("earliest"), F.max(LAST).alias("latest"))
-    earliest = spans.agg(F.unix_micros(F.min(FIRST))).first()[0] or 0
-    recent = sessions.where(F.col(LAST) > F.timestamp_micros(F.lit(earliest - gap)))
-    near = (micros_between(LAST, "earliest") < gap) & (micros_between("latest", FIRST) < gap)
-    return recent.join(extents, STREAM).where(near)

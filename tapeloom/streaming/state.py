@@ -4,8 +4,7 @@ Spark's keyed state would bring all of a key's rows to one task. State that is a
 use the sliced operators instead, which matters when a stream catches up on a busy instrument.
 """
 
-import uuid
-from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,31 +13,33 @@ from tapeloom.schemas import Schema, ddl
 from tapeloom.sources.files import Folder
 from tapeloom.sources.table import READY
 
-# A batch that is repeated needs the version before its own, and none needs an older one.
-KEPT_VERSIONS = 2
+# Work that is repeated needs the version before its own, which the next two must therefore leave alone.
+SLOTS = 3
 
 
+@dataclass(frozen=True)
 class StateTables:
-    """The state of one running stream. Nothing is overwritten: each attempt has its own folder."""
+    """The state of one stream. Versions take turns in a few slots, so none piles up across runs."""
 
-    def __init__(self, root: str) -> None:
-        self._root = root
-        self._written: dict[str, list[str]] = defaultdict(list)
+    root: str
+
+    def has(self, spark: SparkSession, name: str, version: int) -> bool:
+        """Whether the version was written completely and is still there."""
+        return bool(self._slot(spark, name, version).find(f"{READY}-{version}"))
 
     def read(self, spark: SparkSession, name: str, version: int, schema: Schema) -> DataFrame:
         """A version that was written completely. Before version 0 there are no rows."""
         if version < 0:
             return no_rows(spark, schema)
-        complete = Folder(spark, f"{self._root}/{name}").find(f"{version}-*/{READY}")
-        if not complete:
-            raise RuntimeError(f"{self._root} has no {name} of batch {version}; is it another job's checkpoint?")
-        return spark.read.schema(ddl(schema)).parquet(complete[0].removesuffix(f"/{READY}"))
+        if not self.has(spark, name, version):
+            raise RuntimeError(f"{self.root} has no {name} of batch {version}; is it another job's checkpoint?")
+        return spark.read.schema(ddl(schema)).parquet(self._slot(spark, name, version).path)
 
     def write(self, name: str, version: int, rows: DataFrame) -> None:
-        """Add a version, and remove the ones written by this run that can no longer be needed."""
-        folder, attempt = Folder(rows.sparkSession, f"{self._root}/{name}"), f"{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{folder.path}/{attempt}")
-        folder.mark(f"{attempt}/{READY}")
-        self._written[name].append(attempt)
-        if len(self._written[name]) > KEPT_VERSIONS:
-            folder.remove(self._written[name].pop(0))
+        """Write a version over the oldest one."""
+        slot = self._slot(rows.sparkSession, name, version)
+        rows.write.mode("overwrite").parquet(slot.path)
+        slot.mark(f"{READY}-{version}")
+
+    def _slot(self, spark: SparkSession, name: str, version: int) -> Folder:
+        return Folder(spark, f"{self.root}/{name}/slot-{version % SLOTS}")

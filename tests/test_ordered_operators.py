@@ -84,14 +84,16 @@ def test_the_throttle_follows_one_chain_across_slices(spark, as_if_huge, interva
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 60), min_size=1), min_size=1), st.integers(1, 25))
 def test_slices_agree_on_when_a_row_is_due_wherever_they_are_cut(slices, interval):
-    floor, routes = None, []
+    floor, arranged = None, []
     for number, moments in enumerate(slices):
         rising = [moment for moment in moments if floor is None or moment > floor]
         if rising:
-            rows = [{"slice": number, "no": no, "moment": m, "floor": floor} for no, m in enumerate(rising)]
-            routes.append(slice_routes(pa.Table.from_pylist(rows), ["slice"], ["no"], interval))
+            arranged += [{"slice": number, "key": 0, "moment": moment, "floor": floor} for moment in rising]
             floor = max(rising)
-    dues = follow_routes(pa.concat_tables(routes), ["slice"], interval).to_pydict()
+    table = pa.Table.from_pylist(arranged)
+    for kernel in (slice_routes, follow_routes):
+        table = pa.Table.from_batches(kernel(table.to_batches(3), groups=["slice", "key"], interval=interval))
+    dues = table.to_pydict()
     due = dict(zip(dues["slice"], dues["due"]))
 
     rows = [(n, (n, place), moment) for n, moments in enumerate(slices) for place, moment in enumerate(moments)]

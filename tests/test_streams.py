@@ -1,5 +1,7 @@
 """Streams reach the same result however their input is cut, and across stops and repeated batches."""
 
+import os
+import time
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,7 +16,9 @@ from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Table
 from tapeloom.sources.warehouse import Warehouse
 from tapeloom.streaming import monitors, sessions
+from tapeloom.streaming.books import BookStep
 from tapeloom.streaming.catalog import LIVE_TABLES, keep_live
+from tapeloom.streaming.change_log import COMPACT_EVERY_SETTING
 from tapeloom.streaming.ingest import Locations, ingest_channel, ingest_feed, load_topics
 from tapeloom.streaming.runner import Run, stopping, wait_for
 from tapeloom.streaming.state import StateTables
@@ -37,14 +41,17 @@ class Landing:
         self.run = Run(self.locations.checkpoints)
         self.output = str(root / "output")
 
-    def land(self, name: str, table) -> None:
+    def land(self, name: str, table, days_old: float = 0) -> None:
         folder = self.root / "landed" / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+        path = folder / f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(table, folder / ".draft")
+        os.utime(folder / ".draft", (time.time() - days_old * 86_400,) * 2)
+        (folder / ".draft").rename(path)
 
-    def land_messages(self, channel: str, *messages: dict) -> None:
+    def land_messages(self, channel: str, *messages: dict, days_old: float = 0) -> None:
         usual = {"exchange": "ALDER", "symbol": "BTC-USDT", "timestamp": 1.0, "receipt_timestamp": 1.0}
-        self.land(f"raw_{channel}", arrow_table(RAW[channel], [usual | message for message in messages]))
+        self.land(f"raw_{channel}", arrow_table(RAW[channel], [usual | message for message in messages]), days_old)
 
     def in_parts(self, data_dir: str, ordered: bool) -> Iterator[int]:
         """Land a folder's inputs in parts. The job's last batch on the second is left unfinished."""
@@ -97,6 +104,50 @@ def test_ingestion_survives_restarts_and_a_failed_write(landing, awkward_dir, as
         assert kept == sorted(tuple(row.values())[1:] for row in rejects if row["channel"] == channel)
 
 
+def test_a_file_dated_a_month_back_is_not_skipped(landing):
+    for number, days_old in enumerate([0, 30]):
+        landing.land_messages("trades", {"msg_no": number, "price": number, "amount": 1}, days_old=days_old)
+        landing.land_messages("book", snapshot([(number, 1)], msg_no=number), days_old=days_old)
+        ingest_feed(landing.feed, landing.locations, Subscription(channels=["trades", "book"]))
+    assert tuples(landing.warehouse.read("trades", "l2"), "price") == [(0,), (0,), (1,), (1,)]
+
+
+def test_book_files_dated_out_of_order_are_taken_in_steps_of_msg_no(landing, awkward_dir, monkeypatch):
+    messages = pq.read_table(f"{awkward_dir}/raw_book.parquet").sort_by("msg_no")
+    for part in range(3):
+        landing.land("raw_book", messages.take(list(range(part, len(messages), 3))), days_old=part)
+    landed_bytes = sum(path.stat().st_size for path in landing.root.glob("landed/*/*"))
+    process, steps = BookStep.__call__, []
+
+    def stop_in_the_second_step(step: BookStep, batch) -> None:
+        steps.append((batch.number, batch.rows.count()))
+        with monkeypatch.context() as patch:
+            if len(steps) == 2:
+                patch.setattr("tapeloom.streaming.books._advanced", None)
+            process(step, batch)
+
+    monkeypatch.setattr(BookStep, "__call__", stop_in_the_second_step)
+    in_thirds = landing.feed.streaming(maxBytesPerTrigger=str(landed_bytes // 3 + 1))
+    books = Subscription(channels=["book"])
+    with pytest.raises(StreamingQueryException):
+        ingest_feed(in_thirds, landing.locations, books)
+    ingest_feed(landing.feed, landing.locations, books)
+
+    assert [number for number, _ in steps] == [0, 1, 1, 2]
+    assert max(rows for _, rows in steps) < 0.4 * len(messages)
+    for datatype in ("l2", "factors"):
+        expected = expected_rows(f"{datatype}_ingest", awkward_dir)
+        assert_same_rows(landing.warehouse.read(datatype).select(*expected.column_names), expected)
+    alerts = keep_live("gap_alerts", in_thirds, str(landing.root)).result()
+    assert_same_rows(alerts, expected_rows("stream_gap_alerts", awkward_dir))
+
+
+def test_a_mid_of_huge_prices_stays_finite_and_passes_the_bus(landing):
+    landing.land_messages("book", snapshot([(1e308, 1)], [(1.5e308, 1)], msg_no=1))
+    warehouse = ingest_feed(landing.feed, landing.locations, Subscription(channels=["book"]))
+    assert tuples(warehouse.read("factors"), "mid_price") == [(1.25e308,)]
+
+
 def test_ingestion_takes_only_its_subscription_at_its_depth(landing):
     book = {"bids": [(2, 1), (1, 1)], "asks": [(3, 1), (4, 1)]}
     landing.land_messages(
@@ -117,9 +168,7 @@ def test_ingestion_takes_only_its_subscription_at_its_depth(landing):
 def test_a_running_stream_keeps_idle_books_and_sets_overtaken_messages_aside(landing):
     landing.land_messages("book", snapshot(msg_no=10))
     live = Run(landing.run.checkpoint, every="100 milliseconds")
-    query = ingest_channel(
-        landing.feed.raw("book"), "book", landing.warehouse, landing.quarantine, live, book_datatypes=["l2"]
-    )
+    query = ingest_channel(landing.feed, "book", landing.warehouse, landing.quarantine, live, book_datatypes=["l2"])
     with stopping([query]):
         for messages in ([], [delta([(1, 1)], msg_no=9), delta([(2, 1)], msg_no=11)]):
             query.processAllAvailable()
@@ -154,7 +203,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_live_table_ends_up_the_same_after_restarts(landing, awkward_dir, name):
+def test_a_live_table_ends_up_the_same_after_restarts(landing, awkward_dir, configure, name):
+    configure(COMPACT_EVERY_SETTING, 1)
     for _ in landing.in_parts(awkward_dir, ordered=name == "gap_alerts"):
         result = keep_live(name, landing.feed, str(landing.root)).result()
     assert_same_rows(result, expected_rows(STATEMENTS[name], awkward_dir))
@@ -168,28 +218,50 @@ def test_a_stream_that_was_killed_while_logging_its_first_batch_starts_again(lan
     assert monitors.keep_latest_quotes(landing.feed.raw("ticker"), landing.output, landing.run).result().count() == 1
 
 
-def test_a_run_prunes_only_its_own_state_and_never_reads_an_unfinished_one(spark, tmp_path):
-    earlier, later = StateTables(str(tmp_path)), StateTables(str(tmp_path))
-    earlier.write("ids", 0, spark.range(0))
-    for version in (1, 2, 3):
-        later.write("ids", version, spark.range(version))
-    spark.range(9).write.parquet(str(tmp_path / "ids" / "4-unfinished"))
-    assert sorted(path.name[0] for path in (tmp_path / "ids").iterdir()) == ["0", "2", "3", "4"]
-    assert later.read(spark, "ids", 2, {"id": "bigint"}).count() == 2
-    with pytest.raises(RuntimeError, match="no ids of batch 4"):
-        later.read(spark, "ids", 4, {"id": "bigint"})
+def test_state_does_not_pile_up_across_runs_and_an_unfinished_one_is_never_read(spark, tmp_path):
+    for version in range(5):
+        states = StateTables(str(tmp_path))
+        states.write("ids", version, spark.range(version))
+    spark.range(9).write.mode("overwrite").parquet(str(tmp_path / "ids" / "slot-2"))
+    assert len(list((tmp_path / "ids").iterdir())) == 3
+    assert states.read(spark, "ids", 4, {"id": "bigint"}).count() == 4
+    with pytest.raises(RuntimeError, match="no ids of batch 5"):
+        states.read(spark, "ids", 5, {"id": "bigint"})
 
 
 def test_a_late_message_unites_two_sessions_across_midnight(landing):
     for seconds in ([-4, 4], [0]):
-        landing.land_messages("trades", *({"receipt_timestamp": at(time).timestamp()} for time in seconds))
+        landing.land_messages("trades", *({"receipt_timestamp": at(second).timestamp()} for second in seconds))
         result = sessions.keep_sessions(landing.feed.messages(["trades"]), landing.output, landing.run).result()
     assert tuples(result, "first_receipt_ts", "last_receipt_ts", "messages") == [(at(-4), at(4), 3)]
 
 
-def test_with_a_horizon_old_bars_are_final(landing):
-    for hours in ([0, 5], [0, 5]):
-        trades = [{"timestamp": at(hours=hour).timestamp(), "price": 1, "amount": 1} for hour in hours]
-        landing.land_messages("trades", *trades)
-        bars = monitors.keep_trade_bars(landing.feed.raw("trades"), landing.output, landing.run, "1 hour").result()
-    assert tuples(bars, "bar_start", "trades") == [(at(0), 1), (at(hours=5), 2)]
+@pytest.mark.parametrize("name", ["trade_bars", "sessions", "quoted_trades"])
+def test_one_new_trade_appends_one_row_and_lists_no_other_partition(landing, monkeypatch, name):
+    def trade(number: int, seconds: float) -> dict:
+        times = dict.fromkeys(["timestamp", "receipt_timestamp"], at(seconds).timestamp())
+        return {"msg_no": number, "price": 1, "amount": 1, **times}
+
+    landing.land_messages("trades", *(trade(number, 600 * number) for number in range(30)))
+    landing.land_messages("ticker")
+    landing.land_messages("book")
+    keep_live(name, landing.feed, str(landing.root)).result()
+    before = set(landing.root.glob("live/*/*/*.parquet"))
+
+    scan, scanned = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda table, paths: scanned.extend(paths) or scan(table, paths))
+    landing.land_messages("trades", trade(99, 10))
+    wait_for([keep_live(name, landing.feed, str(landing.root)).query])
+    after = set(landing.root.glob("live/*/*/*.parquet"))
+    assert before < after and sum(pq.ParquetFile(path).metadata.num_rows for path in after - before) == 1
+    assert all("=" in path for path in scanned)
+
+
+def test_a_running_live_table_merges_its_parts_now_and_then(landing, configure):
+    configure(COMPACT_EVERY_SETTING, 3)
+    for number in range(3):
+        landing.land_messages("trades", {"msg_no": number, "price": 1 + number, "amount": 1})
+    trades = landing.feed.streaming(maxFilesPerTrigger="1").raw("trades")
+    bars = monitors.keep_trade_bars(trades, landing.output, landing.run).result()
+    assert tuples(bars, "open", "close", "trades", "vwap") == [(1, 3, 3, 2)]
+    assert landing.feed.spark.read.parquet(landing.output).count() == 2
