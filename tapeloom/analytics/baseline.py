@@ -1,87 +1,58 @@
 """Each instrument's normal latency, which slow spells and zero timestamps hide from a plain mean."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.analytics.latency import with_latency
 from tapeloom.config import INSTRUMENT
-from tapeloom.runtime import materialize, union_all
-from tapeloom.schemas import ddl
+from tapeloom.runtime import fits_broadcast, materialize, union_all
 
-# The most distinct latencies that one task takes into memory.
-MAX_HISTOGRAM_ROWS = 1_000_000
+_BASELINE = [*INSTRUMENT, "row_count", "kept_rows", "rounds", "origin + shift as mean_ms", "stddev_ms"]
+_COMMONEST = "max(struct(count, latency)).latency"
 
-BASELINE = {
-    "exchange": "string",
-    "symbol": "string",
-    "row_count": "bigint",
-    "kept_rows": "bigint",
-    "rounds": "int",
-    "mean_ms": "double",
-    "stddev_ms": "double",
-}
 
-
-def clipped_baseline(
-    levels: DataFrame, deviations: float = 3.0, margin_ms: float = 1.0, max_histogram_rows: int = MAX_HISTOGRAM_ROWS
-) -> DataFrame:
+def clipped_baseline(levels: DataFrame, deviations: float = 3.0, margin_ms: float = 1.0) -> DataFrame:
     """The mean and deviation of each instrument's latency once all outliers are discarded.
 
-    A pass discards what lies over ``deviations`` standard deviations plus ``margin_ms`` from the
-    mean, and passes repeat until nothing goes. They work on a histogram, so the table is read
-    once. A histogram that fits a task is finished there; larger ones are clipped by joins.
+    A round discards what lies over ``deviations`` standard deviations plus ``margin_ms`` from the mean,
+    and rounds repeat until nothing goes. What is kept is always a range, so a round is one aggregation
+    of a histogram, and the table is read once. An instrument leaves once it has no outlier.
+
+    Latencies are measured from the commonest kept one, which saves the digits that a huge offset would
+    take. If that origin has itself been discarded, a pass only replaces it.
     """
     histogram = materialize(with_latency(levels).groupBy(*INSTRUMENT, "latency").count())
-    sizes = histogram.groupBy(*INSTRUMENT).agg(F.count("*").alias("size"), F.sum("count").alias("row_count"))
-    large = sizes.where(F.col("size") > max_histogram_rows)
-    if large.isEmpty():
-        return _clip_in_tasks(histogram, deviations, margin_ms)
-    in_tasks = _clip_in_tasks(histogram.join(large, INSTRUMENT, "left_anti"), deviations, margin_ms)
-    return in_tasks.unionByName(_clip_by_joins(histogram.join(large, INSTRUMENT), deviations, margin_ms))
-
-
-def _clip_in_tasks(histogram: DataFrame, deviations: float, margin_ms: float) -> DataFrame:
-    def clip(bins: pa.Table) -> pa.Table:
-        values, counts, passes = bins["latency"].to_numpy(), bins["count"].to_numpy(), 0
-        row_count = counts.sum()
-        while True:
-            # Measuring from the commonest value keeps the digits that a huge offset would take.
-            origin = values[counts.argmax()]
-            mean = np.average(values - origin, weights=counts.astype(float))
-            distances = np.abs(values - origin - mean)
-            stddev = np.sqrt(np.average(distances**2, weights=counts))
-            near = distances <= deviations * stddev + margin_ms
-            if near.all():
-                break
-            values, counts, passes = values[near], counts[near], passes + 1
-        figures = [row_count, counts.sum(), np.int32(passes), origin + mean, stddev]
-        labels = [bins[name].slice(0, 1) for name in INSTRUMENT]
-        return pa.table(labels + [np.array([figure]) for figure in figures], list(BASELINE))
-
-    return histogram.groupBy(*INSTRUMENT).applyInArrow(clip, ddl(BASELINE))
-
-
-def _clip_by_joins(kept: DataFrame, deviations: float, margin_ms: float) -> DataFrame:
-    """One distributed pass after another. An instrument leaves once it has no outlier."""
-    reach = f"{deviations} * stddev_ms + {margin_ms}"
+    start = ["sum(count) as row_count", "min(latency) as low", "max(latency) as high", f"{_COMMONEST} as origin"]
+    ranges = materialize(histogram.groupBy(*INSTRUMENT).agg(*map(F.expr, start)).withColumn("rounds", F.lit(0)))
+    is_small = fits_broadcast(ranges)
+    reach = f"({deviations}d * stddev_ms + {margin_ms}d)"
+    is_final = f"commonest = origin and greatest(high - origin - shift, shift - (low - origin)) <= {reach}"
     finished = []
-    while not kept.isEmpty():
-        means = kept.groupBy(*INSTRUMENT).agg(F.expr("sum(double(latency) * count) / sum(count) as mean_ms"))
-        figures = materialize(
-            kept.join(means, INSTRUMENT)
-            .groupBy(*INSTRUMENT, "row_count", "mean_ms")
-            .agg(
-                F.sum("count").alias("kept_rows"),
-                F.expr("sqrt(sum(pow(latency - mean_ms, 2) * count) / sum(count)) as stddev_ms"),
-                F.expr("max(abs(latency - mean_ms)) as farthest"),
-            )
-        )
-        finished.append(figures.where(f"farthest <= {reach}").withColumn("rounds", F.lit(len(finished))))
-        kept = materialize(
-            kept.join(figures.where(f"farthest > {reach}"), [*INSTRUMENT, "row_count"])
-            .where(f"abs(latency - mean_ms) <= {reach}")
-            .select(*kept.columns)
+    while True:
+        figures = materialize(_figures(histogram, F.broadcast(ranges) if is_small else ranges))
+        finished.append(figures.where(is_final).selectExpr(*_BASELINE))
+        ranges = figures.where(f"not ({is_final})").selectExpr(
+            *INSTRUMENT,
+            "row_count",
+            f"if(commonest = origin, greatest(low, origin + ceil(shift - {reach})), low) as low",
+            f"if(commonest = origin, least(high, origin + floor(shift + {reach})), high) as high",
+            "rounds + int(commonest = origin) as rounds",
+            "commonest as origin",
         )
-    return union_all(finished).select(*BASELINE)
+        if ranges.isEmpty():
+            return union_all(finished)
+
+
+def _figures(histogram: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The latencies in each range: their ends, their number, their mean as a ``shift`` from the origin and more."""
+    mean, square = (f"sum(pow(latency - origin, {power}) * count) / sum(count)" for power in (1, 2))
+    figures = [
+        "min(latency) as low",
+        "max(latency) as high",
+        "sum(count) as kept_rows",
+        f"{mean} as shift",
+        f"sqrt(greatest({square} - pow({mean}, 2), 0)) as stddev_ms",
+        f"{_COMMONEST} as commonest",
+    ]
+    kept = histogram.join(ranges, INSTRUMENT).where("latency between low and high")
+    return kept.groupBy(*INSTRUMENT, "row_count", "rounds", "origin").agg(*map(F.expr, figures))

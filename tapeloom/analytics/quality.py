@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT, LOOKBACK, STALE_AFTER
+from tapeloom.functions.market import sequence_step
 from tapeloom.functions.times import instant, latency_ms, millis_between, shifted, utc_date
 from tapeloom.operators.neighbours import with_neighbours
 from tapeloom.runtime import union_all
@@ -19,21 +20,18 @@ from tapeloom.runtime import union_all
 PERCENTILE_ACCURACY = 2000
 
 
-def latency_report(
-    levels: DataFrame, as_of: datetime | None = None, lookback: int = LOOKBACK, max_latency: int | None = None
-) -> DataFrame:
+def latency_report(levels: DataFrame, as_of: datetime | None = None, lookback: int = LOOKBACK) -> DataFrame:
     """Count, mean and approximate 99th percentile of latency, sorted by instrument.
 
     It counts recently received level rows, so large messages weigh more. Negative latencies stay:
     they show a clock offset, which is harmless while the percentile is close to the mean.
 
-    A row can be received any time after its event, so no day's partition can be ruled out. Give
-    ``max_latency`` to skip the days that ended longer than that before the lookback.
+    A row can be received any time after its event, so no day's partition can be ruled out. The scan
+    skips old files by their statistics instead.
     """
     cutoff = shifted(instant(as_of), -lookback)
-    scanned = levels if max_latency is None else _from_day_of(levels, shifted(cutoff, -max_latency))
     return (
-        scanned.where(F.col("receipt_ts") > cutoff)
+        levels.where(F.col("receipt_ts") > cutoff)
         .withColumn("latency", latency_ms())
         .groupBy(*INSTRUMENT)
         .agg(
@@ -54,7 +52,8 @@ def sequence_gap_report(
     """Number and sizes of the recent jumps in ``seq_id``, per instrument that has any.
 
     A jump is a step above 1 between rows less than ``max_pause`` apart. It is only a candidate for
-    packet loss, because a message whose levels were all too deep leaves one as well.
+    packet loss, because a message whose levels were all too deep leaves one as well. A jump too large
+    for a bigint is counted, and its size is null.
     """
     cutoff = shifted(instant(as_of), -lookback)
     recent = _from_day_of(levels, cutoff).where(F.col("event_ts") > cutoff)
@@ -62,13 +61,13 @@ def sequence_gap_report(
     messages = recent.select(*INSTRUMENT, *order).distinct()
     return (
         with_neighbours(messages, INSTRUMENT, order, previous=True, within=max_pause)
-        .withColumn("step", F.try_subtract("seq_id", "previous.seq_id"))
+        .withColumn("step", sequence_step("previous.seq_id", "seq_id"))
         .where("step > 1")
         .groupBy(*INSTRUMENT)
         .agg(
             F.count("*").alias("gap_events"),
-            F.min("step").alias("min_gap_size"),
-            F.max("step").alias("max_gap_size"),
+            F.min("step").try_cast("bigint").alias("min_gap_size"),
+            F.max("step").try_cast("bigint").alias("max_gap_size"),
         )
     )
 

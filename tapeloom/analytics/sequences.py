@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import BOOK_DEPTH, INSTRUMENT
+from tapeloom.functions.market import sequence_step
 from tapeloom.operators.book_replay import message_slices, replay
 from tapeloom.operators.normalize import gives_level_rows
 from tapeloom.operators.slices import before, onward
@@ -17,12 +18,10 @@ def step_counts(messages: DataFrame) -> DataFrame:
     """
     numbers = messages.select(*INSTRUMENT, "msg_no", "sequence_number", "is_snapshot")
     numbered = F.expr("if(sequence_number is null, null, struct(msg_no, sequence_number))")
-    # Two numbers can lie further apart than a bigint holds.
-    step = "cast(sequence_number as decimal(19)) - previous.sequence_number"
     return (
         message_slices(numbers)
         .running(numbers, previous=before(F.max, numbered))
-        .withColumn("step", F.expr(step))
+        .withColumn("step", sequence_step("previous.sequence_number", "sequence_number"))
         .groupBy(*INSTRUMENT)
         .agg(
             F.count("*").alias("messages"),
@@ -53,7 +52,7 @@ def gap_causes(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     inside = "if(sequence_number > low.number and sequence_number < high.number, sequence_number, null)"
     gaps = (
         slices.running(numbers, low=before(F.max, stored), high=onward(F.min, stored))
-        .withColumn("step", F.try_subtract("high.number", "low.number"))
+        .withColumn("step", sequence_step("low.number", "high.number"))
         .where("step > 1")
         .groupBy(*INSTRUMENT, "high.msg_no", "step")
         .agg(F.expr(f"count(distinct {inside}) as filtered"))
@@ -62,5 +61,5 @@ def gap_causes(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
         F.count("*").alias("gaps"),
         F.expr("count_if(filtered = step - 1) as filter_only_gaps"),
         F.sum("filtered").alias("filtered_numbers"),
-        F.expr("try_sum(step - 1 - filtered) as lost_numbers"),
+        F.expr("try_cast(sum(step - 1 - filtered) as bigint) as lost_numbers"),
     )

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tapeloom.analytics.latency import with_latency
 from tapeloom.analytics.quality import PERCENTILE_ACCURACY
-from tapeloom.config import INSTRUMENT, MINUTE
-from tapeloom.functions.times import floor_to, millis_between
+from tapeloom.config import HOUR, INSTRUMENT, MINUTE
+from tapeloom.functions.market import sequence_step
+from tapeloom.functions.times import floor_to, micros_between, millis_between, shifted
 from tapeloom.operators.neighbours import with_neighbours
+from tapeloom.operators.slices import Slices, after, before, onward
+from tapeloom.runtime import join_side, materialize
 
 
 @dataclass(frozen=True)
@@ -17,13 +20,14 @@ class Signal:
     """A measure on the scale on which it is compared, and the least spread that it is granted."""
 
     scaled: str
-    least_spread: float
+    least_spread: float | str
     low_is_abnormal: bool = False
 
 
-# Rates and delays vary by factors, so they are compared on a logarithmic scale.
+# Rates and delays vary by factors, so they are compared on a logarithmic scale. Small counts also vary
+# by chance, which keeps a silent minute of a quiet instrument from being an alarm.
 SIGNALS = {
-    "message_rate": Signal("ln(1 + messages)", 0.25, low_is_abnormal=True),
+    "message_rate": Signal("ln(1 + messages)", "greatest(0.25, exp(-usual_message_rate[1] / 2))", low_is_abnormal=True),
     "latency": Signal("asinh(latency_ms / 50)", 0.1, low_is_abnormal=True),
     "gap_rate": Signal("gap_rate", 0.1),
     "trade_lag": Signal("asinh(abs(trade_lag_ms) / 5000)", 0.5),
@@ -35,12 +39,62 @@ NORMAL_IQR = 1.349
 ALERT_SCORE = 3.5
 
 
-def minute_health(levels: DataFrame, trades: DataFrame) -> DataFrame:
-    """Four measures for each instrument and minute of receipt in which it sent anything.
+def minute_health(levels: DataFrame, trades: DataFrame, max_outage: int = HOUR) -> DataFrame:
+    """Four measures for each instrument and minute of receipt, from its first row to the last of any.
 
     They are its number of book ``messages``, their median ``latency_ms``, the share of them that
     skip sequence numbers, and how far trades were behind the book at the minute's end.
+
+    A minute in which the instrument sent nothing has 0 messages, and ``silence`` says how far that
+    reached: ``instrument``, ``exchange`` or ``collector``. If nothing at all came for over ``max_outage``,
+    the collector was switched off. Such a ``pause`` is one row, whose ``minutes`` give its length, so a
+    stray time decades back adds a single row.
+    """
+    active = materialize(_active_minutes(levels, trades))
+    timeline = join_side(_timeline(active, max_outage))
+    firsts = active.groupBy(*INSTRUMENT).agg(F.min("minute_start").alias("minute_start")).join(timeline, "minute_start")
+    grid = firsts.selectExpr(*INSTRUMENT, "explode(sequence(slot, last_slot)) as slot").join(timeline, "slot")
+    exchanges = active.groupBy("exchange", "minute_start").agg(F.count("*").alias("senders"))
+    silence = """
+        case
+            when messages is not null then null
+            when senders is not null then 'instrument'
+            when is_running then 'exchange'
+            when minutes = 1 then 'collector'
+            else 'pause'
+        end as silence
     """
+    measures = ["coalesce(messages, 0) as messages", "latency_ms", "gap_rate", "trade_lag_ms"]
+    return (
+        grid.join(join_side(exchanges), ["exchange", "minute_start"], "left")
+        .join(active, [*INSTRUMENT, "minute_start"], "left")
+        .selectExpr(*INSTRUMENT, "minute_start", "minutes", silence, *measures)
+    )
+
+
+def _timeline(active: DataFrame, max_outage: int) -> DataFrame:
+    """The collector's minutes and pauses, numbered as ``slot``, and whether anything came in each."""
+    # One key, with a row per minute however much came in it. A long history is sliced like a busy instrument.
+    running = materialize(active.select(F.lit("all").alias("feed"), "minute_start").distinct())
+    silent = micros_between("minute_start", "resumed") - MINUTE
+    n_silent = (silent / MINUTE).cast("bigint")
+    slots = 1 + F.when(silent > max_outage, 1).otherwise(F.coalesce(n_silent, F.lit(0)))
+    numbered = Slices.balanced(running, ["feed"], ["minute_start"]).running_in_steps(
+        running,
+        {"resumed": after(F.min, "minute_start")},
+        {"earlier": before(F.sum, slots), "remaining": onward(F.sum, slots)},
+    )
+    step, earlier = F.col("step"), F.coalesce("earlier", F.lit(0))
+    return numbered.withColumn("step", F.explode(F.sequence(F.lit(0), slots - 1))).select(
+        (earlier + step).alias("slot"),
+        (earlier + F.col("remaining") - 1).alias("last_slot"),
+        (step == 0).alias("is_running"),
+        F.when((step > 0) & (silent > max_outage), n_silent).otherwise(1).alias("minutes"),
+        shifted("minute_start", step * MINUTE).alias("minute_start"),
+    )
+
+
+def _active_minutes(levels: DataFrame, trades: DataFrame) -> DataFrame:
     order = ["event_ts", "seq_id", "receipt_ts"]
     timed = "event_ts is not null and receipt_ts is not null"
     messages = levels.where(timed).select(*INSTRUMENT, *order).distinct()
@@ -51,7 +105,7 @@ def minute_health(levels: DataFrame, trades: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.percentile_approx("latency", 0.5, PERCENTILE_ACCURACY).alias("latency_ms"),
-            F.expr("count_if(try_subtract(seq_id, previous.seq_id) > 1) / count(*) as gap_rate"),
+            (F.count_if(sequence_step("previous.seq_id", "seq_id") > 1) / F.count("*")).alias("gap_rate"),
             F.max("event_ts").alias("book_ts"),
         )
     )
@@ -69,8 +123,8 @@ def minute_health(levels: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def baselines(minutes: DataFrame) -> DataFrame:
-    """Each instrument's quartiles of every signal, which its bad minutes hardly move."""
-    return minutes.groupBy(*INSTRUMENT).agg(
+    """Each instrument's quartiles of every signal, which bad minutes hardly move and silent ones not at all."""
+    return minutes.where("silence is null").groupBy(*INSTRUMENT).agg(
         *[
             F.percentile_approx(F.expr(signal.scaled), [0.25, 0.5, 0.75], PERCENTILE_ACCURACY).alias(
                 f"usual_{name}"
@@ -83,21 +137,23 @@ def baselines(minutes: DataFrame) -> DataFrame:
 def scores(minutes: DataFrame, usual: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     """Score minutes against ``baselines``, in robust standard deviations from the median.
 
-    ``anomaly_score`` is that of the worst signal, and ``cause`` names it if it is an anomaly.
+    ``anomaly_score`` is that of the worst signal, and ``cause`` names it if it is an anomaly, or
+    else the reach of the silence, as in ``exchange_outage``. A pause scores 0.
     """
     scored = minutes.join(usual, INSTRUMENT, "left").selectExpr(
         *minutes.columns, *[f"{_score(name, signal)} as {name}_score" for name, signal in SIGNALS.items()]
     )
     causes = " ".join(f"when {name}_score then '{name}'" for name in SIGNALS)
+    cause = f"coalesce(silence || '_outage', case anomaly_score {causes} end)"
     return (
         scored.withColumn("anomaly_score", F.greatest(*[f"{name}_score" for name in SIGNALS]))
         .withColumn("is_anomaly", F.col("anomaly_score") >= alert_score)
-        .withColumn("cause", F.expr(f"if(is_anomaly, case anomaly_score {causes} end, null)"))
+        .withColumn("cause", F.expr(f"if(is_anomaly, {cause}, null)"))
     )
 
 
 def _score(name: str, signal: Signal) -> str:
     usual = f"usual_{name}"
     spread = f"greatest(({usual}[2] - {usual}[0]) / {NORMAL_IQR}, {signal.least_spread})"
-    deviations = f"({signal.scaled} - {usual}[1]) / {spread}"
+    deviations = f"if(silence = 'pause', 0, ({signal.scaled} - {usual}[1]) / {spread})"
     return f"greatest(abs({deviations}), 0)" if signal.low_is_abnormal else f"greatest({deviations}, 0)"

@@ -1,5 +1,6 @@
 """Market regimes: instrument-minutes clustered by spread, imbalance and price range."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -14,9 +15,6 @@ from tapeloom.functions.times import floor_to
 
 MEASURES = ["spread_bps", "abs_imbalance", "range_bps"]
 
-# K-means can leave a cluster empty. It is then started again, up to this many times.
-MAX_STARTS = 5
-
 
 def minute_measures(factors: DataFrame) -> DataFrame:
     """The ``MEASURES`` of each instrument and minute."""
@@ -34,8 +32,12 @@ def minute_measures(factors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Regimes:
-    """The mean and deviation of each measure, and the regimes' centres in standardised units."""
+    """The scaling of each measure, and the regimes' centres in standardised units.
+
+    Means and deviations are in units of the measure's largest magnitude, so that no square overflows.
+    """
 
+    magnitudes: Sequence[float]
     means: Sequence[float]
     deviations: Sequence[float]
     centres: Sequence[Sequence[float]] = ((0.0,) * len(MEASURES),)
@@ -43,30 +45,36 @@ class Regimes:
     @classmethod
     def fit(cls, minutes: DataFrame, count: int = 4) -> "Regimes":
         """Learn ``count`` regimes, or one per distinct point, numbered from the tightest spread."""
-        means, deviations = minutes.agg(
-            F.array(*[F.avg(_bounded(name)) for name in MEASURES]),
-            F.array(*[F.stddev_pop(_bounded(name)) for name in MEASURES]),
-        ).first()
-        model = cls(means, deviations)
-        if not any(deviations):
+        largest = minutes.agg(*[F.max(F.when(F.abs(name) < math.inf, F.abs(name))) for name in MEASURES]).first()
+        magnitudes = [magnitude or 1.0 for magnitude in largest]
+        scaled = list(map(_scaled, MEASURES, magnitudes))
+        model = cls(magnitudes, *minutes.agg(F.array(*map(F.avg, scaled)), F.array(*map(F.stddev_pop, scaled))).first())
+        if not any(model.deviations):
             return model
         points = minutes.select(array_to_vector(F.array(*model._standardised())).alias("features"))
         # The block solver fails where there are fewer distinct points than clusters.
-        k_means = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-3, solver="row")
-        for seed in range(MAX_STARTS):
-            fitted = k_means.setSeed(seed).fit(points)
-            found = sum(size > 0 for size in fitted.summary.clusterSizes)
-            if found == count or found == points.distinct().count():
+        fitted = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-3, solver="row", seed=0).fit(points)
+        used = [centre.tolist() for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if size]
+        return replace(model, centres=sorted(used)).completed(minutes, count)
+
+    def completed(self, minutes: DataFrame, count: int) -> "Regimes":
+        """The model with ``count`` regimes, or as many as there are distinct points.
+
+        K-means can leave a cluster empty. Each missing one starts at the point farthest from all centres.
+        """
+        model = self
+        while len(model.centres) < count:
+            remoteness = F.struct(F.array_min(model._distances()), F.array(*model._standardised()))
+            distance, farthest = minutes.agg(F.max(remoteness)).first()[0]
+            grown = replace(model, centres=[*model.centres, farthest])._settled(minutes) if distance else model
+            if len(grown.centres) <= len(model.centres):
                 break
-        return replace(model, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+            model = grown
+        return model
 
     def assign(self, minutes: DataFrame) -> DataFrame:
         """Add the ``regime`` whose centre is nearest."""
-        point = self._standardised()
-        distances = F.array(
-            *[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres]
-        )
-        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        nearest = F.array_position(self._distances(), F.array_min(self._distances())) - 1
         return minutes.withColumn("regime", nearest.cast("int"))
 
     def describe(self, assigned: DataFrame) -> DataFrame:
@@ -75,11 +83,11 @@ class Regimes:
             F.struct(
                 F.lit(name).alias("measure"),
                 F.avg(standardised).alias("regime_mean"),
-                F.lit(mean).cast("double").alias("scaling_mean"),
-                F.lit(deviation).cast("double").alias("scaling_deviation"),
+                (F.lit(mean) * magnitude).alias("scaling_mean"),
+                (F.lit(deviation) * magnitude).alias("scaling_deviation"),
             )
-            for name, standardised, mean, deviation in zip(
-                MEASURES, self._standardised(), self.means, self.deviations
+            for name, standardised, magnitude, mean, deviation in zip(
+                MEASURES, self._standardised(), self.magnitudes, self.means, self.deviations
             )
         ]
         regimes = assigned.groupBy("regime").agg(
@@ -89,11 +97,26 @@ class Regimes:
 
     def _standardised(self) -> list[Column]:
         return [
-            (_bounded(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(MEASURES, self.means, self.deviations)
+            (_scaled(name, magnitude) - mean) / deviation if deviation else F.lit(0.0)
+            for name, magnitude, mean, deviation in zip(MEASURES, self.magnitudes, self.means, self.deviations)
         ]
 
-
-def _bounded(measure: str) -> Column:
-    """A measure whose square is finite, so that one absurd price cannot stop the fit."""
-    return F.expr(f"greatest(-1e140, least(1e140, {measure}))")
+    def _distances(self) -> Column:
+        point = self._standardised()
+        return F.array(*[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres])
+
+    def _settled(self, minutes: DataFrame) -> "Regimes":
+        """Move each centre to the mean of its minutes until none moves any more."""
+        model = self
+        while True:
+            means = model.assign(minutes).groupBy("regime").agg(F.array(*map(F.avg, model._standardised()))).collect()
+            moved = max(math.dist(mean, model.centres[regime]) for regime, mean in means)
+            model = replace(model, centres=sorted(mean for _, mean in means))
+            if moved < 1e-3:
+                return model
+
+
+def _scaled(measure: str, magnitude: float) -> Column:
+    """A measure between -1 and 1. One that overflowed lies at twice that, and one that is no number at 0."""
+    value = F.nanvl(measure, F.lit(0.0))
+    return F.when(F.abs(value) < math.inf, value / magnitude).otherwise(2 * F.signum(value))

@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.runtime import fits_broadcast, materialize
+from tapeloom.config import INSTRUMENT, MINUTE
+from tapeloom.functions.times import interval_no
+from tapeloom.runtime import materialize
+
+# Instrument-minutes are hashed into this many cells, which bounds the list of them that is broadcast.
+CELLS = 2**22
 
 
 def copy_counts(offered: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct offered row, with how often it is ``offered`` and ``stored``. Nulls are equal.
 
     One aggregation over both sides counts copies before the shuffle, where a join would pair them.
-    If the offers are few, their hashes first rule out the stored rows that cannot be among them.
+    Only the stored rows of the instruments and minutes that have offers get as far as that shuffle.
     """
     offers = materialize(offered.select(*columns))
-    if fits_broadcast(offers):
-        row_hash = F.xxhash64(*columns)
-        hashes = F.broadcast(offers.select(row_hash.alias("_offer_hash")))
-        stored = stored.join(hashes, row_hash == F.col("_offer_hash"), "left_semi")
+    cell = F.pmod(F.xxhash64(*INSTRUMENT, interval_no("event_ts", MINUTE)), F.lit(CELLS))
+    wanted = F.broadcast(offers.select(cell.alias("_cell")).distinct())
+    stored = stored.join(wanted, cell == F.col("_cell"), "left_semi")
     both = offers.withColumn("is_offer", F.lit(True)).union(stored.select(*columns, F.lit(False)))
     counts = both.groupBy(*columns).agg(
         F.expr("count_if(is_offer) as offered"), F.expr("count_if(not is_offer) as stored")

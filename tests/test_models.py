@@ -1,12 +1,14 @@
 """Models are held to simple baselines on data that they were not trained on."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tapeloom.functions.times import EPOCH
 from tapeloom.models import anomalies, direction, regimes, trade_side
 from tapeloom.models.logistic import LogisticModel
 from tapeloom.plans import TRAINED_UNTIL, learning
@@ -107,6 +109,36 @@ def test_an_infinite_measure_gets_a_regime_of_its_own(spark):
     assert tuples(regimes.Regimes.fit(minutes).assign(minutes), "regime", "spread_bps") == list(enumerate(spreads))
 
 
+def test_huge_measures_stay_apart_and_empty_regimes_are_seeded_again(spark):
+    schema, spreads = dict.fromkeys(regimes.MEASURES, "double"), [1.0, 1e299, 5e299, 1e300]
+    minutes = frame(spark, schema, [dict(zip(schema, (spread, 0, 0))) for spread in spreads])
+    collapsed = replace(regimes.Regimes.fit(minutes), centres=[[0.0, 0.0, 0.0]])
+    assert tuples(collapsed.completed(minutes, 4).assign(minutes), "regime", "spread_bps") == list(enumerate(spreads))
+
+
+def test_outages_are_flagged_by_their_reach_and_a_pause_is_one_calm_row(spark):
+    silent = {("alder", "A"): {5, 10, 15, 16, 29}, ("alder", "B"): {10, 15, 16}, ("birch", "A"): {15, 16}}
+    levels = [
+        {"exchange": exchange, "symbol": symbol, **dict.fromkeys(["event_ts", "receipt_ts"], at(second))}
+        for (exchange, symbol), minutes in silent.items()
+        for second in range(0, 1800, 3)
+        if second // 60 not in minutes
+    ]
+    levels.append({"exchange": "birch", "symbol": "A", "event_ts": EPOCH, "receipt_ts": EPOCH})
+    minutes = anomalies.minute_health(frame(spark, STORED["l2"], levels), frame(spark, STORED["trades"], []))
+    scored = dicts(anomalies.scores(minutes, anomalies.baselines(minutes)))
+    assert len(scored) == 3 * 30 + 2
+    (pause,) = [row for row in scored if row["silence"] == "pause"]
+    assert (pause["minutes"], pause["anomaly_score"]) == (at(0).timestamp() / 60 - 1, 0)
+    reach = {5: "instrument", 10: "exchange", 15: "collector", 16: "collector", 29: "instrument"}
+    flagged = [row for row in scored if row["is_anomaly"] and row["minute_start"] != EPOCH]
+    assert {(row["exchange"], row["symbol"], row["minute_start"], row["cause"]) for row in flagged} == {
+        (*instrument, at(minutes=minute), f"{reach[minute]}_outage")
+        for instrument in silent
+        for minute in silent[instrument]
+    }
+
+
 def test_each_planted_fault_is_flagged_with_its_cause_and_nothing_else_is(spark):
     faults = {5: "latency", 11: "message_rate", 17: "gap_rate", 23: "trade_lag"}
     draw, levels, fills, seq_id = random.Random(5), [], [], 0
@@ -125,6 +157,6 @@ def test_each_planted_fault_is_flagged_with_its_cause_and_nothing_else_is(spark)
 
 def test_every_active_minute_gets_an_anomaly_score(spark, data_dir):
     keys = ["exchange", "symbol", "minute_start"]
-    scored = learning.feed_anomaly_scores(spark, data_dir).where("anomaly_score between 0 and 1e9")
+    scored = learning.feed_anomaly_scores(spark, data_dir).where("silence is null and anomaly_score between 0 and 1e9")
     active = expected_rows("alignment_timeline", data_dir)
     assert_same_rows(scored.select(*keys), active.select(keys))

@@ -7,7 +7,7 @@ import pytest
 from tapeloom.analytics import quality
 from tapeloom.analytics.baseline import clipped_baseline
 from tapeloom.analytics.sequences import step_counts
-from tapeloom.config import DAY
+from tapeloom.functions.times import EPOCH
 from tapeloom.jobs.quality_run import run_checks
 from tapeloom.plans import CHECKED_AT
 from tapeloom.plans.quality import clipped_latency_baseline, dq_latency_report
@@ -55,13 +55,17 @@ def test_the_gap_report_reads_only_recent_days_and_four_columns(spark, tmp_path,
     assert "ReadSchema: struct<exchange:string,symbol:string,seq_id:bigint,event_ts:timestamp>" in plan
 
 
-def test_the_latency_report_skips_old_days_only_when_told_to(spark, tmp_path):
+def test_the_latency_report_counts_recently_received_rows_of_any_day(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), ["alder"])
     rows = [{"event_ts": at(days=day), "receipt_ts": at(days=3)} for day in range(4)]
     warehouse.write("l2", frame(spark, STORED["l2"], rows))
-    for max_latency, count in ((None, 4), (DAY, 3)):
-        report = quality.latency_report(warehouse.history("l2"), at(days=3), max_latency=max_latency)
-        assert tuples(report, "count") == [(count,)]
+    assert tuples(quality.latency_report(warehouse.history("l2"), at(days=3)), "count") == [(4,)]
+
+
+def test_a_gap_too_large_for_a_bigint_is_still_counted(spark):
+    rows = [{"event_ts": at(time), "seq_id": number} for time, number in enumerate([-(2**63), 2**63 - 1])]
+    report = quality.sequence_gap_report(frame(spark, STORED["l2"], rows), as_of=at(60))
+    assert tuples(report, "gap_events", "max_gap_size") == [(1, None)]
 
 
 def test_a_check_stops_at_a_missing_table(spark, tmp_path):
@@ -104,5 +108,13 @@ def test_clipping_goes_on_until_no_outlier_is_left(spark, data_dir):
     assert_clipped(clipped_latency_baseline(spark, data_dir), data_dir)
 
 
-def test_histograms_too_large_for_a_task_are_clipped_alike(spark, awkward_dir):
-    assert_clipped(clipped_baseline(Dataset(spark, awkward_dir).history("l2"), max_histogram_rows=5), awkward_dir)
+def test_clipping_keeps_its_digits_whether_or_not_event_times_of_1970_prevail(spark):
+    def received(symbol: str, event_ts, delays: list[int]) -> list[dict]:
+        return [{"symbol": symbol, "event_ts": event_ts, "receipt_ts": at(milliseconds=delay)} for delay in delays]
+
+    delays, offset = [*range(40), 900], int(at(0).timestamp()) * 1000
+    rows = [*received("A", EPOCH, delays), *received("B", at(0), delays), *received("B", EPOCH, [0, 0])]
+    result = clipped_baseline(frame(spark, STORED["l2"], rows))
+    expected = [[offset + delay for delay in delays], [*delays, offset, offset]]
+    for row, latencies in zip(tuples(result, *result.columns), expected, strict=True):
+        assert_same_values(row[2:], brute_force.clipped(latencies), 0, 1e-9)
