@@ -1,5 +1,7 @@
 """Studies of the rebuilt order books. Messages are raw, with a lower-cased exchange."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,39 @@ def filter_savings(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     )
 
 
+def filter_fidelity(
+    messages: DataFrame, depths: Sequence[int] = (1, 5, BOOK_DEPTH), stored_depth: int = BOOK_DEPTH
+) -> DataFrame:
+    """Per instrument and depth, how often a consumer of the stored level rows holds a wrong book.
+
+    What ingestion shows of each message is replayed a second time. The true book comes along as one
+    64-bit hash per depth.
+    """
+    slices = message_slices(messages)
+    hashes = F.array(*[F.xxhash64(F.slice("bids", 1, d), F.lit("|"), F.slice("asks", 1, d)) for d in depths])
+    true_books = replay(messages, top=max(depths), shown=stored_depth, keep=["is_snapshot", "timestamp"], slices=slices)
+    is_stored = F.expr("is_snapshot or timestamp is not null")
+    shown = [F.when(is_stored, F.col(f"{side}_shown")).alias(side) for side in ("bids", "asks")]
+    published = materialize(true_books.select("msg_no", *INSTRUMENT, "is_snapshot", *shown, hashes.alias("truth")))
+
+    held = replay(published, top=max(depths), keep=["truth"], slices=slices)
+    wrong = F.zip_with(hashes, "truth", lambda own, true: own != true)
+    faults = materialize(held.select("msg_no", *INSTRUMENT, wrong.alias("wrong")))
+    last_right = {f"right_{at}": through(F.max, F.expr(f"if(wrong[{at}], 0, step)")) for at in range(len(depths))}
+    runs = ", ".join(f"{depth}, step - right_{at}" for at, depth in enumerate(depths))
+    return (
+        slices.running_in_steps(faults, {"step": through(F.sum, F.lit(1))}, last_right)
+        .selectExpr("msg_no", *INSTRUMENT, f"stack({len(depths)}, {runs}) as (depth, run)")
+        .groupBy(*INSTRUMENT, "depth")
+        .agg(
+            F.count("*").alias("messages"),
+            F.expr("count_if(run > 0) as wrong_books"),
+            F.expr("min(if(run > 0, msg_no, null)) as first_wrong_msg_no"),
+            F.max("run").alias("longest_wrong_run"),
+        )
+    )
+
+
 def depth_profile(messages: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """Each instrument's mean amount, cumulative amount and distance from the mid, by level.
 

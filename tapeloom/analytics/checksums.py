@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
 from tapeloom.operators.book_replay import replay
+from tapeloom.operators.kernels.decimals import joined_decimals
+from tapeloom.runtime import join_side
 
 CHECKSUM_DEPTH = 25
 
@@ -16,9 +19,13 @@ def interleaved_crc32() -> Column:
 
     Numbers are written as their shortest decimals, without an exponent.
     """
-    pair = ", ".join(_plain(f"{level}.{part}") for level in "ba" for part in ("price", "amount"))
-    text = f"array_join(zip_with(bids, asks, (b, a) -> concat_ws(':', {pair})), ':')"
-    return F.expr(f"cast(shiftright(shiftleft(crc32({text}), 32), 32) as string)")
+
+    @F.arrow_udf("string")
+    def text(numbers: pa.Array) -> pa.Array:
+        return joined_decimals(numbers, ":")
+
+    numbers = "array_compact(flatten(zip_with(bids, asks, (b, a) -> array(b.price, b.amount, a.price, a.amount))))"
+    return F.shiftright(F.shiftleft(F.crc32(text(F.expr(numbers)).cast("binary")), 32), 32).cast("string")
 
 
 def checksum_audit(
@@ -26,39 +33,19 @@ def checksum_audit(
     recipe: Callable[[], Column] = interleaved_crc32,
     depth: int = CHECKSUM_DEPTH,
 ) -> DataFrame:
-    """Per instrument that sends checksums, how many of its rebuilt books have the one sent.
+    """Each replayed message that has a checksum, with that of the rebuilt book and a ``verdict``.
 
-    ``recipe`` computes the exchange's checksum from the best ``depth`` ``bids`` and ``asks``. A book
-    is right just after a snapshot, so snapshots test the recipe and deltas test the book. The
-    ``verdict`` is ``intact`` if all agree, ``drifted`` if some do not, and ``unverifiable`` if none
-    does, which means that the exchange uses another recipe.
+    ``recipe`` computes the exchange's checksum from the best ``depth`` ``bids`` and ``asks``. A book is
+    right just after a snapshot, so the snapshots alone test the recipe. Unless over half
+    of an instrument's match, its messages are ``unverifiable``; otherwise each is ``ok`` or ``drifted``.
     """
-    verdict = """
-        case when mismatches = 0 then 'intact' when mismatches < checked then 'drifted'
-        else 'unverifiable' end
-    """
-    return (
-        replay(messages, top=depth, keep=["checksum", "is_snapshot"], only="checksum is not null")
-        .withColumn("differs", recipe() != F.col("checksum"))
-        .groupBy(*INSTRUMENT, "is_snapshot", "differs")
-        .agg(F.count("*").alias("count"), F.min("msg_no").alias("first_no"))
-        .groupBy(*INSTRUMENT)
-        .agg(
-            F.sum("count").alias("checked"),
-            F.expr("sum(if(differs, count, 0)) as mismatches"),
-            F.expr("sum(if(differs and is_snapshot, count, 0)) as snapshot_mismatches"),
-            F.expr("min(if(differs, first_no, null)) as first_mismatch_no"),
-        )
-        .withColumn("verdict", F.expr(verdict))
-    )
 
+    def computed(replayed: DataFrame) -> DataFrame:
+        books = replay(replayed, top=depth, keep=["is_snapshot", "checksum"], only="checksum is not null")
+        return books.withColumn("computed_checksum", recipe())
 
-def _plain(number: str) -> str:
-    """Spark writes an exponent outside 0.001 to 10,000,000, and only then is a decimal needed."""
-    return f"""
-        case
-            when {number} = try_cast({number} as bigint) then string(bigint({number}))
-            when abs({number}) >= 1e-3 and abs({number}) < 1e7 then string({number})
-            else trim(trailing '0' from string(try_cast({number} as decimal(38, 18))))
-        end
-    """
+    snapshots = computed(messages.where("is_snapshot and checksum is not null"))
+    fits = snapshots.groupBy(*INSTRUMENT).agg(F.expr("2 * count_if(checksum = computed_checksum) > count(*) as fits"))
+    verdict = "if(fits, if(checksum = computed_checksum, 'ok', 'drifted'), 'unverifiable') as verdict"
+    judged = computed(messages).join(join_side(fits), INSTRUMENT, "left")
+    return judged.selectExpr("msg_no", *INSTRUMENT, "is_snapshot", "checksum", "computed_checksum", verdict)

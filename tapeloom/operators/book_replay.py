@@ -33,6 +33,7 @@ def replay(
     messages: DataFrame,
     *,
     top: int = 0,
+    worth: float = 0,
     before: bool = False,
     shown: int = 0,
     keep: Sequence[str] = (),
@@ -44,6 +45,7 @@ def replay(
     Each has msg_no, exchange, symbol and the columns in ``keep``, and then lists of levels:
 
     - with ``top``, ``bids`` and ``asks``: that many best levels after the message, best first;
+    - with ``worth`` too, these go on until their prices times amounts add up to that much;
     - with ``before`` too, ``bids_before`` and ``asks_before``: the same ahead of the message;
     - with ``shown``, ``bids_shown`` and ``asks_shown``: the message without what lies deeper than
       that many levels. Of a snapshot these are its best levels. Of a delta they are all removals,
@@ -57,24 +59,30 @@ def replay(
     is_wanted = F.expr(f"({only}) and msg_no != {OPENING_NO} as is_wanted")
     labelled = slices.label(messages.select(*needed, is_wanted))
     if slices.cuts:
-        labelled = union_all([labelled, _openings(labelled.where(slices.is_cut), max(top, shown))])
+        labelled = union_all([labelled, _openings(labelled.where(slices.is_cut), max(top, shown), worth)])
 
     views = [("", top), ("_before", top and before), ("_shown", shown)]
     lists = {side + view: LEVELS for view, wanted in views if wanted for side in ("bids", "asks")}
     schema = {**dict(messages.select(*passed).dtypes), **lists}
-    fold = partial(fold_books, groups=slices.groups, columns=list(schema), opening_no=OPENING_NO, top=top, shown=shown)
+    depths = {"top": top, "shown": shown, "worth": worth}
+    fold = partial(fold_books, groups=slices.groups, columns=list(schema), opening_no=OPENING_NO, **depths)
     # The rows of an opening book tie in msg_no; in this order each is appended to its side.
     worst_level_first = F.expr("coalesce(get(bids, 0).price, -get(asks, 0).price)")
     return slices.arrange(labelled, worst_level_first).mapInArrow(fold, ddl(schema))
 
 
-def _openings(labelled: DataFrame, depth: int) -> DataFrame:
+def _openings(labelled: DataFrame, depth: int, worth: float) -> DataFrame:
     """For each slice, as much of the book before it as can reach the best ``depth`` levels in it.
 
-    That is the levels which the slice changes, and the best ``depth`` of those which it does not.
-    So a task's book is bounded by its own messages, however deep the whole book is.
+    That is the levels which the slice changes, and the best ``depth`` of those which it does not, or
+    enough of them to be ``worth`` that much. So a task's book is bounded by its own messages,
+    however deep the whole book is.
     """
     books = books_after(labelled, SLICE).withColumn(SLICE, F.col(SLICE) + 1)
     on_its_own = F.expr(f"if(next_change = {SLICE}, price, null)")
-    place = F.row_number().over(Window.partitionBy(SLICE, *INSTRUMENT, "side", on_its_own).orderBy(best_first()))
-    return as_opening_messages(books.withColumn("place", place).where(F.col("place") <= depth), SLICE)
+    down_the_side = Window.partitionBy(SLICE, *INSTRUMENT, "side", on_its_own).orderBy(best_first())
+    is_in_reach = F.row_number().over(down_the_side) <= depth
+    if worth:
+        better = down_the_side.rowsBetween(Window.unboundedPreceding, -1)
+        is_in_reach |= F.expr("sum(greatest(price * amount, 0))").over(better) <= worth
+    return as_opening_messages(books.withColumn("is_in_reach", is_in_reach).where("is_in_reach"), SLICE)

@@ -1,4 +1,4 @@
-"""The two sequential steps that Spark has no expression for, on Arrow data inside a task.
+"""The steps that Spark has no expression for, on Arrow data inside a task.
 
 Spark partitions, seeds and sorts the work; see ``book_replay`` and ``throttle``. These modules use
 nothing else of the library and travel with the tasks, so executors need no installed copy of it.

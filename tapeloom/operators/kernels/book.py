@@ -59,7 +59,14 @@ class Tops(NamedTuple):
 
 
 def fold_books(
-    batches: Batches, *, groups: Sequence[str], columns: Sequence[str], opening_no: int, top: int, shown: int
+    batches: Batches,
+    *,
+    groups: Sequence[str],
+    columns: Sequence[str],
+    opening_no: int,
+    top: int,
+    shown: int,
+    worth: float,
 ) -> Batches:
     """Replay each group's messages, and give ``columns`` for the wanted ones that meet a book."""
     book = {side: (array("d"), array("d")) for side in SIGNS}
@@ -79,10 +86,10 @@ def fold_books(
             entries = entries.take(np.lexsort((entries.rank, entries.message)))
             counts = np.bincount(entries.message, minlength=len(batch))
             changes = resets | (counts > 0)
-            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown))
+            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown), sign * worth)
             versions = np.cumsum(changes)
             if top:
-                output[side] = tops.best(versions, top).to_lists(len(batch), sign)
+                output[side] = tops.best(versions, len(tops.rank) if worth else top).to_lists(len(batch), sign)
             if f"{side}_before" in columns:
                 output[f"{side}_before"] = tops.best(versions - changes, top * had_book).to_lists(len(batch), sign)
             if shown:
@@ -92,12 +99,15 @@ def fold_books(
         yield result if wanted.all() else result.filter(wanted)
 
 
-def _apply(ranks: array, amounts: array, entries: Levels, counts: np.ndarray, resets: np.ndarray, depth: int) -> Tops:
+def _apply(
+    ranks: array, amounts: array, entries: Levels, counts: np.ndarray, resets: np.ndarray, depth: int, worth: float
+) -> Tops:
     """Change a side in place, ``counts`` entries at a time, noting its top first and after each step.
 
     The side is sorted with the best level last, where most changes fall and move the least memory.
     """
-    top_ranks, top_amounts = ranks[-depth:], amounts[-depth:]
+    reach = max(depth, _levels_worth(ranks, amounts, worth)) if worth else depth
+    top_ranks, top_amounts = ranks[-reach:], amounts[-reach:]
     bounds = [0, len(top_ranks)]
     pending = zip(memoryview(entries.rank), memoryview(entries.amount))
     for count, reset in zip(counts.tolist(), resets.tolist()):
@@ -113,12 +123,20 @@ def _apply(ranks: array, amounts: array, entries: Levels, counts: np.ndarray, re
                 amounts[at] = amount
             else:
                 del ranks[at], amounts[at]
-        top_ranks += ranks[-depth:]
-        top_amounts += amounts[-depth:]
+        if worth:
+            reach = max(depth, _levels_worth(ranks, amounts, worth))
+        top_ranks += ranks[-reach:]
+        top_amounts += amounts[-reach:]
         bounds.append(len(top_ranks))
     return Tops(np.array(bounds), np.asarray(top_ranks), np.asarray(top_amounts))
 
 
+def _levels_worth(ranks: array, amounts: array, worth: float) -> int:
+    """How many of the best levels it takes to reach ``worth``, which is signed like the ranks."""
+    shares = np.maximum(np.multiply(ranks, amounts) / worth, 0)
+    return int(np.searchsorted(np.cumsum(shares[::-1]), 1)) + 1
+
+
 def _shown(entries: Levels, tops: Tops, versions: np.ndarray, is_snapshot: np.ndarray, limit: int) -> Levels:
     """Of snapshots the best ``limit`` levels; of deltas the removals and what ends up among those.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.analytics import books, checksums, distributions, levels, sequences
+from tapeloom.analytics import books, checksums, distributions, levels, liquidity, sequences
 from tapeloom.config import BOOK_DEPTH, INSTRUMENT, Subscription
 from tapeloom.operators import normalize
 from tapeloom.operators.book_replay import replay
@@ -53,6 +53,16 @@ def deep_filter_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.filter_savings(_messages(spark, data_dir))
 
 
+def filtered_book_fidelity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a book rebuilt from the stored level rows differs from the true one."""
+    return books.filter_fidelity(normalize.subscribed(_messages(spark, data_dir), Subscription()))
+
+
+def market_order_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What market orders of three sizes would have cost, and how often the book was too thin."""
+    return liquidity.order_costs(_messages(spark, data_dir))
+
+
 def book_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's average book: amount and distance from the mid at each level."""
     return books.depth_profile(_messages(spark, data_dir))
@@ -75,7 +85,7 @@ def ticker_book_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_checksum_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each instrument's rebuilt books have the checksums that the exchange sent."""
+    """Whether each rebuilt book has the checksum that the exchange sent."""
     return checksums.checksum_audit(_messages(spark, data_dir))
 
 

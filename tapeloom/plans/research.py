@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeloom.analytics import assets, distributions, execution, factors, trades, venues
+from tapeloom.analytics import assets, backtest, distributions, execution, factors, trades, venues
 from tapeloom.sources.dataset import Dataset
 
 
@@ -81,6 +81,11 @@ def imbalance_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.returns_by_imbalance(Dataset(spark, data_dir).history("factors"))
 
 
+def imbalance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily profit and drawdown of trading one unit on the imbalance, paying the spread."""
+    return backtest.follow_imbalance(Dataset(spark, data_dir).history("factors"))
+
+
 def consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best bid and ask across the exchanges after every quote."""
     return venues.best_quotes(Dataset(spark, data_dir).raw("ticker"))

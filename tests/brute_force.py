@@ -31,6 +31,20 @@ def books(messages: list[dict]):
         }
 
 
+def as_stored(message: dict, book: dict) -> dict:
+    """A message with only the entries that become level rows, given the book after it."""
+    sides = {}
+    for side, levels in book.items():
+        best = dict(levels[:30])
+        entries = [entry for entry in message[side] or [] if entry and None not in entry.values()]
+        if message["is_snapshot"]:
+            entries = [{"price": price, "amount": amount} for price, amount in best.items()]
+        elif message["timestamp"] is None:
+            entries = []
+        sides[side] = [entry for entry in entries if entry["amount"] <= 0 or entry["price"] in best]
+    return message | sides
+
+
 def throttled(rows: list[tuple], interval: int) -> set[int]:
     """The numbers of the rows (key, number, time) that a rate limit lets through."""
     last, kept = {}, set()

@@ -32,13 +32,13 @@ def expected_groups(name: str, data_dir: str) -> dict[tuple, object]:
     return dict(sorted((row[:-1], row[-1]) for row in rows))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-12) -> None:
     """Equal columns, and equal rows in any order. Doubles may differ by the order of summation."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert actual.column_names == expected.column_names
     got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for ours, theirs in zip(got, wanted):
-        assert_same_values(ours, theirs)
+        assert_same_values(ours, theirs, absolute=absolute)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

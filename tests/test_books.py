@@ -1,23 +1,25 @@
 """Order books: their replay, the depth filter, their factors and their checksums."""
 
 import zlib
-from itertools import zip_longest
+from collections import defaultdict
+from itertools import groupby, zip_longest
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.analytics.checksums import checksum_audit
+from tapeloom.config import EXCHANGES
 from tapeloom.functions.levels import imbalance
 from tapeloom.operators import slices
 from tapeloom.operators.book_replay import message_slices, replay
 from tapeloom.operators.book_state import final_books
 from tapeloom.operators.normalize import book_factors, factor_rows, level_rows, lower_exchange, replay_for
-from tapeloom.plans.books import book_checksum_validation
+from tapeloom.plans.books import book_checksum_validation, filtered_book_fidelity, market_order_cost
 from tapeloom.schemas import RAW
 from tapeloom.sources.dataset import Dataset
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, expected_rows
 from tests.rows import at, delta, dicts, frame, snapshot, tuples
 
 STORY = [
@@ -136,16 +138,47 @@ def test_checksums_reveal_a_lost_delta_until_the_next_snapshot(spark):
     lossy = [{**message, "symbol": "LOSSY"} for message in sent if message["msg_no"] != 2]
     foreign = [{**message, "symbol": "OTHER", "checksum": "1"} for message in sent]
     silent = [{**message, "symbol": "SILENT", "checksum": None} for message in sent]
-    audit = checksum_audit(frame(spark, RAW["book"], sent + lossy + foreign + silent))
-    assert tuples(audit, *audit.columns[1:]) == [
-        ("BTC-USDT", 5, 0, 0, None, "intact"),
-        ("LOSSY", 4, 2, 0, 3, "drifted"),
-        ("OTHER", 5, 5, 2, 1, "unverifiable"),
+    lucky = [{**message, "symbol": "LUCKY"} for message in (*foreign[:4], sent[4])]
+    audit = checksum_audit(frame(spark, RAW["book"], sent + lossy + foreign + silent + lucky))
+    assert [verdict for *_, verdict in tuples(audit, "symbol", "msg_no", "verdict")] == [
+        *["ok"] * 5,
+        *["ok", "drifted", "drifted", "ok"],
+        *["unverifiable"] * 10,
     ]
 
 
-def test_every_replayed_checksum_is_checked(spark, sample_dir):
-    books = brute_force.books(dicts(Dataset(spark, sample_dir).raw("book")))
-    verdicts = [signed_crc(book) == message["checksum"] for message, book in books if message["checksum"]]
-    totals = book_checksum_validation(spark, sample_dir).groupBy().sum("checked", "mismatches").first()
-    assert tuple(totals) == (len(verdicts), verdicts.count(False))
+def test_checksums_spell_extreme_numbers_in_full_and_are_zero_for_an_empty_book(spark):
+    messages = frame(
+        spark, RAW["book"], [snapshot([(2e23, 1e-20)], checksum=""), {"is_snapshot": True, "checksum": ""}]
+    )
+    crc = zlib.crc32(f"2{'0' * 23}:0.{'0' * 19}1".encode())
+    assert tuples(checksum_audit(messages), "msg_no", "computed_checksum") == [
+        (1, str(np.uint32(crc).view("i4"))), (2, "0")
+    ]
+
+
+def test_every_replayed_checksum_is_checked(spark, data_dir):
+    books = brute_force.books(dicts(Dataset(spark, data_dir).raw("book")))
+    expected = [(message["msg_no"], signed_crc(book)) for message, book in books if message["checksum"] is not None]
+    assert tuples(book_checksum_validation(spark, data_dir), "msg_no", "computed_checksum") == expected
+
+
+def test_order_costs_equal_those_summed_level_by_level(spark, data_dir):
+    assert_same_rows(market_order_cost(spark, data_dir), expected_rows("order_costs_by_level", data_dir), absolute=1e-6)
+
+
+def test_fidelity_equals_that_of_a_consumer_who_applies_the_stored_rows(spark, data_dir):
+    messages = [row for row in dicts(Dataset(spark, data_dir).raw("book")) if row["exchange"].lower() in EXCHANGES]
+    true_books = list(brute_force.books(messages))
+    held_books = brute_force.books([brute_force.as_stored(message, book) for message, book in true_books])
+    faults = defaultdict(list)
+    for (message, true), (_, held) in zip(true_books, held_books, strict=True):
+        for depth in (1, 5, 30):
+            is_wrong = any(true[side][:depth] != held[side][:depth] for side in true)
+            faults[message["exchange"].lower(), message["symbol"], depth].append((message["msg_no"], is_wrong))
+    expected = []
+    for key, own in sorted(faults.items()):
+        runs = [[no for no, _ in run] for is_wrong, run in groupby(own, key=lambda fault: fault[1]) if is_wrong]
+        expected.append((*key, len(own), sum(map(len, runs)), runs[0][0] if runs else None, max(map(len, [[], *runs]))))
+    result = filtered_book_fidelity(spark, data_dir)
+    assert tuples(result, *result.columns) == expected

@@ -6,10 +6,10 @@ import pytest
 
 from tapeloom.analytics import factors, trades
 from tapeloom.analytics.assets import implied_prices
-from tapeloom.plans.research import implied_asset_prices
+from tapeloom.plans.research import imbalance_backtest, implied_asset_prices
 from tapeloom.schemas import STORED
 from tests import brute_force
-from tests.comparison import assert_same_values, expected_groups
+from tests.comparison import assert_same_rows, assert_same_values, expected_groups, expected_rows
 from tests.rows import START, at, frame, tuples
 
 
@@ -71,3 +71,8 @@ def test_smoothing_remembers_a_value_across_many_blocks(spark):
 def test_bar_widths_must_nest(spark):
     with pytest.raises(ValueError, match="multiple"):
         trades.bars(frame(spark, STORED["trades"], [{}]), widths=[60, 90])
+
+
+def test_the_backtest_equals_keeping_cash_and_position(spark, data_dir):
+    expected = expected_rows("daily_equity_from_cash", data_dir)
+    assert_same_rows(imbalance_backtest(spark, data_dir), expected, absolute=1e-6)
