@@ -40,3 +40,8 @@ def dicts(result: DataFrame) -> list[dict]:
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The values of some columns, sorted by them."""
     return [tuple(row.values()) for row in dicts(result.orderBy(*columns).select(*columns))]
+
+
+def figures(result: DataFrame) -> list[tuple]:
+    """The sorted rows of a result for one instrument, without the columns that name it."""
+    return tuples(result, *result.drop("exchange", "symbol").columns)

@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tapeloom.cli import all_plans
 from tapeloom.plans import sql
@@ -24,7 +25,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request: pytest.FixtureRequest, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def job_plans(spark) -> Iterator[None]:
+    """Fail any job behind a plan that would write or checkpoint rows through an unscalable operator."""
+
+    def checked(action, rows_of):
+        def run(owner, *args, **options):
+            plan = rows_of(owner)._jdf.queryExecution().executedPlan().toString()
+            assert not [operator for operator in UNSCALABLE if operator in plan], plan
+            return action(owner, *args, **options)
+
+        return run
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint, lambda rows: rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request: pytest.FixtureRequest, spark, job_plans) -> Iterator[dict[tuple[str, str], Future]]:
     """The rows and the physical plan of each selected case. Small jobs mostly wait, so several run at once."""
 
     def run(name: str, folder: str, settings: dict) -> tuple[pa.Table, str]:
