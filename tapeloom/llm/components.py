@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.llm.frames import lookup
 from tapeloom.llm.scratch import Scratch
 
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return lookup(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.llm.components import connected_components
-from tapeloom.llm.frames import attach, document_key, keyed_texts, unused_name
+from tapeloom.llm.frames import attach, document_key, keyed_texts, lookup, unused_name
 from tapeloom.llm.kernels.shingles import similarities, sketch_batches, verify_tile
 from tapeloom.llm.lsh_forest import Forest
 from tapeloom.llm.scratch import Scratch
@@ -84,9 +84,10 @@ def _classes(docs: DataFrame, width: int, threshold: float, forest: Forest, bloc
         members.select("digest", "key", "copies", F.coalesce("root", "set_id").alias("root"), n_links.alias("n_links"))
     )
     classes = members.groupBy("root").agg(_first_key().alias("first"), F.sum("copies").alias("class_size"))
-    rows = sketches.select("key", "digest").distinct().join(members.drop("key").join(classes, "root"), "digest")
-    is_first = F.col("key") == F.col("first")
-    return rows.select("key", F.col("first.doc_id").alias("class_id"), "n_links", "class_size", is_first.alias("is_first"))
+    rows = sketches.select("key", "digest").distinct().join(members.drop("key").join(lookup(classes), "root"), "digest")
+    return scratch.result(
+        rows.selectExpr("key", "first.doc_id as class_id", "n_links", "class_size", "key = first as is_first")
+    )
 
 
 def _first_key() -> Column:
@@ -146,7 +147,7 @@ def _cliques(pivots: DataFrame, candidates: DataFrame, width: int, threshold: fl
     compared = scratch.table(compared.select("set_id", "copies", "root", similarity("text", "pivot").alias("weakest")))
     # Rounding must not admit a set from outside the radius. One left out is merely verified in a tile.
     close = compared.where(F.col("weakest") > (1 + threshold) / 2 + 1e-12)
-    members = close.join(close.groupBy("root").agg(F.sum("copies").alias("total")), "root")
+    members = close.join(lookup(close.groupBy("root").agg(F.sum("copies").alias("total"))), "root")
     links = members.select("set_id", (F.col("total") - F.col("copies")).alias("links"), "weakest", "root")
     return scratch.table(links.where(F.col("links") > 0))
 
@@ -173,7 +174,7 @@ def _tiles(cells: DataFrame, candidates: DataFrame, block_sets: int, scratch: Sc
 
     parts = entries.groupBy("cell", "clique").agg(F.count("*").alias("sets"), F.sum("n_chars").alias("chars"))
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("sets", "chars", "clique")))
-    layouts = parts.groupBy("cell").agg(F.sum("sets").alias("sets"), F.sum("chars").alias("chars"), largest.alias("core"))
+    layouts = parts.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("sets", "chars")), largest.alias("core"))
     core_sets, core_chars = (F.coalesce(f"core.{name}", F.lit(0)) for name in ("sets", "chars"))
     layouts = layouts.select(
         "cell",
@@ -185,9 +186,9 @@ def _tiles(cells: DataFrame, candidates: DataFrame, block_sets: int, scratch: Sc
     in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("set_id")
     block = F.when(in_core, F.col("n_outer") + F.pmod(lot, "n_core")).otherwise(F.pmod(lot, "n_outer"))
     n_partners = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_core"))
-    dealt = entries.join(layouts.where(F.col("n_outer") > 0), "cell")
-    dealt = dealt.select("set_id", "cell", "settled", block.alias("block"), n_partners.alias("n_partners"))
-    dealt = dealt.join(candidates, "set_id").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+    dealt = entries.join(lookup(layouts.where(F.col("n_outer") > 0)), "cell")
+    dealt = dealt.select("set_id", "cell", "settled", block.alias("block"), (n_partners - 1).alias("last_partner"))
+    dealt = dealt.join(candidates, "set_id").withColumn("partner", F.explode(F.sequence(F.lit(0), "last_partner")))
     return dealt.select(
         "cell",
         F.least("block", "partner").alias("first_block"),

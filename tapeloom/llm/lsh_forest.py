@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeloom.llm.frames import lookup
 from tapeloom.llm.kernels.shingles import LABEL_BYTES, with_longest_matches
 
 
@@ -42,8 +43,8 @@ class Forest:
             F.concat(number, F.substring("signature", tree * path_bytes + 1, path_bytes)).alias("path"), "set_id"
         )
         tries = leaves.repartitionByRange("path", "set_id").sortWithinPartitions("path")
-        matched = tries.mapInArrow(partial(with_longest_matches, depth=self.depth), "path binary, set_id long, match long")
-        return matched.where(F.col("match") >= shortest)
+        descend = partial(with_longest_matches, depth=self.depth)
+        return tries.mapInArrow(descend, "path binary, set_id long, match long").where(F.col("match") >= shortest)
 
     def cells(self, leaves: DataFrame, prefix: int, satisfied: DataFrame) -> DataFrame:
         """Each set's ``cells`` at one prefix length. Sets that share a node share a cell.
@@ -61,7 +62,8 @@ class Forest:
             .where((F.col("sets") > 1) & (F.col("satisfied") < F.col("sets")))
         )
         cell = F.col("leader") * self.depth + (prefix - 1)
-        return below.join(nodes, "node").groupBy("set_id").agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        opened = below.join(lookup(nodes), "node")
+        return opened.groupBy("set_id").agg(F.sort_array(F.collect_set(cell)).alias("cells"))
 
     def leader_of(self, cell: Column) -> Column:
         """The smallest set of a cell."""
