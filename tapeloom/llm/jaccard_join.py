@@ -8,9 +8,11 @@
 
 No pair is ever written. The candidates of a cell are compared in tiles of bounded size, each of which
 returns one row per set. Sets within half the allowed distance of one pivot form a *clique*: by the triangle
-inequality they are all linked, so a tight group of near copies costs one comparison per member.
+inequality they are all linked, so a tight group of near copies costs one comparison per member. Where only
+classes are wanted, any set linked to the pivot joins its clique, since the pivot connects them all.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -29,6 +31,15 @@ BLOCK_SETS = 512
 BLOCK_CHARS = 2**22
 
 
+@dataclass(frozen=True)
+class _Search:
+    width: int
+    threshold: float
+    clique_similarity: float
+    forest: Forest
+    block_sets: int
+
+
 def similarity_classes(
     docs: DataFrame,
     *,
@@ -45,7 +56,9 @@ def similarity_classes(
     repeats included. A class is a connected component of the links, named by its smallest ``doc_id`` that
     is not null. Null, empty and blank texts have no links. Texts of any length are compared whole.
     """
-    found = attach(docs, _classes(docs, shingle_words, threshold, forest, block_sets).drop("is_first"))
+    # Rounding must not admit a set from outside a clique's radius. One left out is merely verified in a tile.
+    search = _Search(shingle_words, threshold, (1 + threshold) / 2 + 1e-12, forest, block_sets)
+    found = attach(docs, _classes(docs, search).drop("is_first"))
     alone = {"n_links": F.lit(0), "class_id": F.col("doc_id"), "class_size": F.lit(1)}
     return found.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
@@ -55,17 +68,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each class of ``similarity_classes``: that with the smallest id, once if repeated."""
     mark, identity = unused_name(docs, "is_first"), unused_name(docs, "identity")
-    firsts = _classes(docs, shingle_words, threshold, forest, BLOCK_SETS).select("key", F.col("is_first").alias(mark))
+    search = _Search(shingle_words, threshold, threshold, forest, BLOCK_SETS)
+    firsts = _classes(docs, search).select("key", F.col("is_first").alias(mark))
     distinct = docs.withColumn(identity, document_key()).dropDuplicates([identity])
     return attach(distinct, firsts, F.col(identity)).where(F.coalesce(mark, F.lit(True))).drop(mark, identity)
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, forest: Forest, block_sets: int) -> DataFrame:
+def _classes(docs: DataFrame, search: _Search) -> DataFrame:
     """The result for each ``key`` of a text with words."""
     scratch = Scratch(docs.sparkSession, "jaccard-join")
-    prefixes = forest.prefixes(threshold)
-    texts = keyed_texts(docs)
-    sketch = partial(sketch_batches, width=width, n_labels=forest.trees * forest.depth)
+    forest, texts = search.forest, keyed_texts(docs)
+    prefixes = forest.prefixes(search.threshold)
+    sketch = partial(sketch_batches, width=search.width, n_labels=forest.trees * forest.depth)
     columns = "key struct<doc_id: long, text_hash: long>, n_chars long, digest binary, signature binary"
     sketches = scratch.table(texts.mapInArrow(sketch, columns).withColumn("set_id", F.monotonically_increasing_id()))
     sets = scratch.table(_distinct_sets(sketches))
@@ -73,7 +87,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, forest: Forest, bloc
 
     wanted = sets.join(leaves.select("set_id").distinct(), "set_id").select("key", "set_id", "copies", "n_chars")
     candidates = scratch.table(texts.join(wanted, "key").drop("key").dropDuplicates(["set_id"]))
-    links = _search(candidates, leaves, forest, width, threshold, block_sets, scratch)
+    links = _ascend(candidates, leaves, search, scratch)
     scratch.drop(leaves, candidates)
 
     roots = connected_components(links.select("set_id", "root"), scratch).withColumnRenamed("node", "set_id")
@@ -104,17 +118,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _search(
-    candidates: DataFrame,
-    leaves: DataFrame,
-    forest: Forest,
-    width: int,
-    threshold: float,
-    block_sets: int,
-    scratch: Scratch,
-) -> DataFrame:
+def _ascend(candidates: DataFrame, leaves: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     """Ascend the forest. A row tells of some ``links`` of a set, the ``weakest`` of them and a ``root`` they reach."""
-    spark = candidates.sparkSession
+    spark, forest, width, threshold = candidates.sparkSession, search.forest, search.width, search.threshold
     links = no_rows(spark, {"set_id": "long", "links": "long", "weakest": "double", "root": "long"})
     # What has been settled for a set so far: the cells it was in, and its clique as a negative number.
     history = no_rows(spark, {"set_id": "long", "cells": "array<long>"})
@@ -124,10 +130,10 @@ def _search(
         cells = scratch.table(forest.cells(leaves, prefix, satisfied))
         if prefix == forest.depth:
             pivots = cells.select("set_id", forest.leader_of(F.col("cells")[0]).alias("root"))
-            links = _cliques(pivots, candidates, width, threshold, scratch)
+            links = _cliques(pivots, candidates, width, search.clique_similarity, scratch)
             history = links.select("set_id", F.array(-1 - F.col("root")).alias("cells"))
         earlier = history.groupBy("set_id").agg(F.flatten(F.collect_list("cells")).alias("earlier"))
-        tiles = _tiles(cells.join(earlier, "set_id", "left"), candidates, block_sets, scratch)
+        tiles = _tiles(cells.join(earlier, "set_id", "left"), candidates, search.block_sets, scratch)
         verified = tiles.groupBy("cell", "first_block", "second_block").applyInArrow(
             lambda tile: verify_tile(tile, width, threshold), "set_id long, links long, weakest double, root long"
         )
@@ -135,7 +141,7 @@ def _search(
     return links
 
 
-def _cliques(pivots: DataFrame, candidates: DataFrame, width: int, threshold: float, scratch: Scratch) -> DataFrame:
+def _cliques(pivots: DataFrame, candidates: DataFrame, width: int, closeness: float, scratch: Scratch) -> DataFrame:
     """The links among the sets that lie close to the same pivot, which is their ``root``."""
 
     @F.arrow_udf("double")
@@ -145,8 +151,7 @@ def _cliques(pivots: DataFrame, candidates: DataFrame, width: int, threshold: fl
     of_pivots = candidates.select(F.col("set_id").alias("root"), F.col("text").alias("pivot"))
     compared = pivots.join(candidates, "set_id").join(of_pivots, "root")
     compared = scratch.table(compared.select("set_id", "copies", "root", similarity("text", "pivot").alias("weakest")))
-    # Rounding must not admit a set from outside the radius. One left out is merely verified in a tile.
-    close = compared.where(F.col("weakest") > (1 + threshold) / 2 + 1e-12)
+    close = compared.where(F.col("weakest") >= closeness)
     members = close.join(lookup(close.groupBy("root").agg(F.sum("copies").alias("total"))), "root")
     links = members.select("set_id", (F.col("total") - F.col("copies")).alias("links"), "weakest", "root")
     return scratch.table(links.where(F.col("links") > 0))

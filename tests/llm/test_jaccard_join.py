@@ -39,7 +39,9 @@ def all_pairs(rows: list[tuple]) -> list[tuple]:
     return [(row[0], name, int(count), len(ids)) for row, name, count, ids in zip(rows, names, links, members)]
 
 
-def test_links_and_classes_equal_those_of_all_pairs(spark):
+@pytest.fixture
+def rows() -> list[tuple]:
+    """A loose group of near copies, a chain, texts that share only a passage, and odd rows."""
     draw, base, chain = random.Random(1), prose(1, 200), prose(2, 400).split()
     texts = [with_substitutions(base, draw.sample(range(200), draw.randint(1, 5))) for _ in range(150)]
     texts += [base, base, base.upper(), "two words", "Two  words", "two other words"]
@@ -47,12 +49,21 @@ def test_links_and_classes_equal_those_of_all_pairs(spark):
     texts += [f"{prose(3, 70)} {prose(10 + at, 15)}" for at in range(40)]
     texts += [with_substitutions(prose(9010, 40_000), range(39_000, 40_000, 50))]
     draw.shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows()]
+    return [*enumerate(texts), *odd_rows()]
+
+
+def test_links_and_classes_equal_those_of_all_pairs(spark, rows):
     result = dicts(similarity_classes(with_clashing_columns(documents(spark, rows), "class_id"), block_sets=40))
     assert sorted((tuple(row[name] for name in RESULT) for row in result), key=str) == sorted(all_pairs(rows), key=str)
     assert_clashing_columns_kept(result)
 
 
+def test_one_document_of_each_class_of_all_pairs_stays(spark, rows):
+    kept = drop_near_duplicates(documents(spark, rows)).where("doc_id < 9000")
+    firsts = [(doc_id,) for doc_id, class_id, *_ in all_pairs(rows) if doc_id == class_id and doc_id in range(9000)]
+    assert tuples(kept, "doc_id") == firsts
+
+
 def test_pairs_right_at_the_threshold_are_found_by_shortening_prefixes(spark):
     """Full paths of this forest find a quarter of such pairs."""
     forest = Forest(trees=4, depth=12, target_recall=0.6)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -85,7 +86,7 @@ def test_the_rules_keep_what_the_labels_call_good(spark, sample_dir):
 
 
 def test_scores_rank_and_predict_held_out_labels(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
+    folder = str(Path(sample_dir).with_name("sf0.1"))
     scored = plans.compression_quality_scores(spark, folder).toPandas()
     assert scored.score.between(0, 1).all()
     unseen = scored[scored.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet"))
