@@ -15,6 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Small buckets are sorted together, in blocks of about this many bytes.
 BLOCK_BYTES = 2**18
 _PAIRS_AT_ONCE = 2**11
+# A run of one byte is induced one suffix at a time. This ends every run with its segment.
+_SEPARATOR = b"\x00\x01"
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -64,10 +66,10 @@ def common_prefixes(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndar
 
 def repeated_runs(segments: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment, first start and number of starts of each run of strings of ``length`` that occur twice."""
-    text = np.frombuffer(b"".join(segments), np.uint8)
-    sizes = np.array([len(segment) for segment in segments])
+    text = np.frombuffer(_SEPARATOR.join([*segments, b""]), np.uint8)
+    sizes = np.array([len(segment) + len(_SEPARATOR) for segment in segments])
     ends = np.cumsum(sizes)
-    stays_inside = np.repeat(ends, sizes) - np.arange(len(text)) >= length
+    stays_inside = np.repeat(ends, sizes) - np.arange(len(text)) >= length + len(_SEPARATOR)
 
     starts = suffix_array(text, length)
     starts = starts[stays_inside[starts]]
@@ -77,7 +79,7 @@ def repeated_runs(segments: list[bytes], length: int) -> tuple[np.ndarray, np.nd
 
     places = np.flatnonzero(repeated)
     owners = np.searchsorted(ends, places, side="right")
-    firsts = np.flatnonzero(np.diff(places + owners, prepend=-2) > 1)
+    firsts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     return owners[firsts], (places - (ends - sizes)[owners])[firsts], np.diff(firsts, append=len(places))
 
 
