@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeloom.llm import decontamination, jaccard_join, packing, pseudonyms, quality_rules
 from tapeloom.llm.frames import unused_name
-from tapeloom.llm.plans import SEQUENCE_TOKENS, checksummed_pieces, pseudonym_secret, read_table
+from tapeloom.llm.plans import SEQUENCE_TOKENS, checksummed_pieces, pseudonym_secret, read_documents, read_table
 from tapeloom.llm.scratch import Scratch
 
 
@@ -52,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next."""
     scratch = Scratch(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
         scratch.drop(earlier)

@@ -22,7 +22,7 @@ from tapeloom.llm import (
     warc,
 )
 from tapeloom.llm.frames import whole_text
-from tapeloom.runtime import fresh_dir
+from tapeloom.runtime import fresh_dir, on_all_cores
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents of an input folder."""
+    return on_all_cores(read_table(spark, folder, "documents"))
+
+
 def pseudonym_secret(spark: SparkSession) -> str:
     """The secret that the session names for pseudonyms."""
     return spark.conf.get(SECRET_SETTING, PUBLIC_SECRET)
@@ -52,33 +57,33 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which items."""
-    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    docs, benchmark = read_documents(spark, folder), read_table(spark, folder, "benchmark")
     flagged = decontamination.flag_contaminated(docs, benchmark)
     return flagged.select("doc_id", "contaminated", F.size("overlaps").alias("n_items"), "overlaps")
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, and the number of documents that it is linked to."""
-    classes = jaccard_join.similarity_classes(read_table(spark, folder, "documents"))
+    classes = jaccard_join.similarity_classes(read_documents(spark, folder))
     return classes.select("doc_id", "class_id", "n_links", "class_size")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, with the evidence."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     scanned = licenses.fit(docs).scan(docs)
     return scanned.select("doc_id", "licenses", F.size("statements").alias("n_statements"), "statements")
 
 
 def pii_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and where they stand."""
-    changed = pseudonyms.pseudonymize(read_table(spark, folder, "documents"), pseudonym_secret(spark))
+    changed = pseudonyms.pseudonymize(read_documents(spark, folder), pseudonym_secret(spark))
     return changed.select("doc_id", "text", F.size("pii").alias("n_pii"), "pii")
 
 
 def rendezvous_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if there were one more."""
-    records = read_table(spark, folder, "documents").select(
+    records = read_documents(spark, folder).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
@@ -90,12 +95,12 @@ def rendezvous_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
-    return packing.pack(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(checksummed_pieces(read_documents(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is repeated text, with a digest of the rest."""
-    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    cut = suffix_dedup.remove_repeats(read_documents(spark, folder))
     n_bytes = F.octet_length(whole_text()).cast("long")
     return cut.select(
         "doc_id",
@@ -108,14 +113,14 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def divergence_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
-    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    judged = quality_rules.judge(read_documents(spark, folder))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "nearest_lang", "class_distance", "word_distance")
 
 
 def compression_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good. A fifth of the labels is held out, to test the scores on."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    docs, labels = read_documents(spark, folder), read_table(spark, folder, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     scored = compression_classifier.fit(docs, labels.where(~held_out)).score(docs)
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
