@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.analytics.latency import with_latency
 from tapeloom.analytics.quality import PERCENTILE_ACCURACY
-from tapeloom.config import HOUR, INSTRUMENT, MINUTE
+from tapeloom.config import INSTRUMENT, MINUTE
 from tapeloom.functions.market import sequence_step
 from tapeloom.functions.times import floor_to, micros_between, millis_between, shifted
 from tapeloom.operators.neighbours import with_neighbours
@@ -39,7 +39,7 @@ NORMAL_IQR = 1.349
 ALERT_SCORE = 3.5
 
 
-def minute_health(levels: DataFrame, trades: DataFrame, max_outage: int = HOUR) -> DataFrame:
+def minute_health(levels: DataFrame, trades: DataFrame, max_outage: int = 15 * MINUTE) -> DataFrame:
     """Four measures for each instrument and minute of receipt, from its first row to the last of any.
 
     They are its number of book ``messages``, their median ``latency_ms``, the share of them that

@@ -103,10 +103,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan ahead of costly work on each row, if it has too few splits to keep the cores busy.
 
-    JSON text compresses so well that one split can hold minutes of parsing. Large input is left as it is.
+    Text compresses so well that one split can hold minutes of parsing. Large input is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

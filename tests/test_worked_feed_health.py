@@ -78,7 +78,8 @@ def test_intervals_fall_into_four_kinds_at_one_and_five_seconds(stored):
 
 
 def test_freshness_shows_streams_that_are_ahead_undated_or_absent(stored):
-    tables = {"l2": stored("l2", timed(0), timed(10.0019)), "trades": stored("trades", timed(None)), "factors": stored("factors")}
+    rows = {"l2": [timed(0), timed(10.0019)], "trades": [timed(None)], "factors": []}
+    tables = {datatype: stored(datatype, *own) for datatype, own in rows.items()}
     expected = [("factors", 0, None, None), ("l2", 2, at(10.0019), -1), ("trades", 1, None, None)]
     assert figures(quality.freshness(tables, at(10))) == expected
 

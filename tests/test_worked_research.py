@@ -78,9 +78,8 @@ def test_the_tape_breaks_ties_by_exchange_and_numbers_repeats(table):
 
 
 def test_a_bar_includes_its_start_and_orders_simultaneous_trades_by_price(table):
-    fills = table(
-        "trades", "side price amount", (0, "buy", 30, 1), (0, None, 20, 1), (59.999999, "sell", 10, 2), (60, "sell", 5, 1)
-    )
+    rows = [(0, "buy", 30, 1), (0, None, 20, 1), (59.999999, "sell", 10, 2), (60, "sell", 5, 1)]
+    fills = table("trades", "side price amount", *rows)
     expected = [(60, at(0), 20, 30, 10, 10, 3, 4, 1, 17.5), (60, at(60), 5, 5, 5, 5, 1, 1, 0, 5)]
     assert figures(trades.bars(fills, widths=[60])) == expected
 
