@@ -8,10 +8,11 @@ from datetime import date, datetime, timedelta
 # Maps (domain, number, size) to another number below size, one to one.
 Step = Callable[[str, int, int], int]
 
-# Where several kinds match at one place, the first listed wins.
+# Where several kinds match at one place, the first listed wins. Access keys have their providers' prefixes.
 _PATTERN = re.compile(
     r"""
       (?i:password|passwd|secret|token|api[_-]?key)["']?\ ?[=:]\ ?["']?(?P<secret>[A-Za-z0-9+/_-]{8,}+)(?![\w.]*@)
+    | \b(?:AKIA|ASIA|gh[opsu]_|sk_live_|xox[bp]-)(?P<access_key>[A-Za-z0-9-]{16,})
     | (?<![\w.%+-])(?P<email>[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})
     | (?<!\w)(?<![0-9][.-])(?:
         (?P<iban>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\ [A-Z0-9]{4}){3,7}(?:\ [0-9]{1,3})?))
@@ -25,7 +26,7 @@ _PATTERN = re.compile(
     """,
     re.VERBOSE,
 )
-_ANY_CLUE = re.compile(r"[0-9@=:]")
+_ANY_CLUE = re.compile(r"[0-9@=:_]|AKIA|ASIA|xox")
 
 _DIGITS = [string.digits]
 # Hexadecimal letters are classes of their own, so that a hexadecimal secret stays one.
@@ -148,6 +149,7 @@ def _secret(value: str, step: Step) -> str | None:
 
 _REPLACERS = {
     "secret": _secret,
+    "access_key": _secret,
     "email": _email,
     "iban": _iban,
     "card": _card,

@@ -4,18 +4,19 @@ An identifier is validated, read as a number within its format, permuted and wri
 number becomes another valid card number and a date another date, and equal values get equal pseudonyms
 in every document and every run, with no table of values to build, shuffle or guard.
 
-======== ================================================ ==========================================
-Kind     Valid if                                         Stays as it is, beside the separators
-======== ================================================ ==========================================
-card     13 to 19 digits with a right Luhn digit          first digit
-iban     right modulo-97 digits                           country
-ssn      area, group and serial that can be issued
-date     a day from 1900 to 2099, in digits               layout
-ipv4     four octets without leading zeros                length of each octet
-phone    North American layout, or + and 8 to 15 digits   all before the last ten digits
-email    local part and dotted domain                     top-level domain, case, letters past ASCII
-secret   assigned to a password, token or key; no word    class of each character
-======== ================================================ ==========================================
+========== ============================================== ==========================================
+Kind       Valid if                                       Stays as it is, beside the separators
+========== ============================================== ==========================================
+card       13 to 19 digits with a right Luhn digit        first digit
+iban       right modulo-97 digits                         country
+ssn        area, group and serial that can be issued
+date       a day from 1900 to 2099, in digits             layout
+ipv4       four octets without leading zeros              length of each octet
+phone      North American layout, or + and 8 to 15 digits all before the last ten digits
+email      local part and dotted domain                   top-level domain, case, letters past ASCII
+secret     assigned to a password, token or key; no word  class of each character
+access_key a known prefix and 16 or more characters       prefix, class of each character
+========== ============================================== ==========================================
 """
 
 import hashlib

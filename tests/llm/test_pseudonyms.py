@@ -78,9 +78,13 @@ def test_a_value_stays_linked_across_its_spellings():
     assert datetime.strptime(pseudonym("05.06.1987"), "%d.%m.%Y") == datetime.fromisoformat(pseudonym("1987-06-05"))
 
 
-def test_a_secret_keeps_its_name_and_its_alphabet():
-    changed = pseudonym('token = "00ff17ab00ff17ab"')
-    assert re.fullmatch('token = "[0-9a-f]{16}"', changed) and "00ff17ab" not in changed
+@pytest.mark.parametrize(
+    "secret, pattern",
+    [('token = "00ff17ab00ff17ab"', 'token = "[0-9a-f]{16}"'), ("AKIA" + "MADEUP" * 2 + "TEST", "AKIA[A-Z]{16}")],
+)
+def test_a_secret_keeps_its_name_and_its_alphabet(secret, pattern):
+    changed = pseudonym(secret)
+    assert re.fullmatch(pattern, changed) and changed != secret == replace_all(changed, BACKWARD)[0]
 
 
 @settings(deadline=None, database=None, derandomize=True)
