@@ -6,7 +6,9 @@ passes the base rules and both of its own histograms are near some reference by
 distance, which runs from 0 (equal) to 1 (disjoint).
 """
 
+import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +17,8 @@ from pyspark.sql import functions as F
 from tapeloom.llm.frames import attach, computed_once, constant, document_key, unused_name, whole_text
 from tapeloom.llm.scratch import Scratch
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # The classes: lower-case and caseless letters, white space, these, numbers, and all other characters.
-_PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "stops": r".,;:'\"()\-", "exclamations": "!?"}
 _N_CLASSES = len(_RARER_CLASSES) + 4
 
@@ -71,14 +72,19 @@ def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def jensen_shannon(counts: Column, shares: Column) -> Column:
     """The Jensen-Shannon distance, to base 2, between an array of counts and one of shares that sum to 1."""
 
-    def distance(total: Column) -> Column:
-        def term(count: Column, share: Column) -> Column:
-            parts = (F.try_divide(count, total), share)
-            return sum(F.when(part > 0, part * F.log2(2 * part / sum(parts))).otherwise(0.0) for part in parts)
+    def plogp(share: Column) -> Column:
+        return F.coalesce(share * F.log(share), F.lit(0.0))
 
-        return F.sqrt(F.greatest(_sum(F.zip_with(counts, shares, term)) / 2, F.lit(0.0)))
+    def term(own: Column, other: Column) -> Column:
+        return F.when(own > 0, plogp(own) + plogp(other) - plogp(own + other)).otherwise(0.0)
 
-    return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count, distance)
+    own_shares = _let(_sum(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
+    return F.sqrt(F.greatest(1 + _sum(F.zip_with(own_shares, shares, term)) / math.log(4), F.lit(0.0)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _sum(numbers: Column) -> Column:
@@ -102,7 +108,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+    return F.array_remove(F.split("text", r"\s+"), "")
 
 
 def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
@@ -123,13 +129,14 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
     rows = computed_once(
         texts,
         words=_words(),
-        rest=F.regexp_replace("text", f"[ {_PLAIN_LETTERS}]+", ""),
+        # ASCII goes first, since it is tested several times faster than a Unicode category.
+        rest=F.regexp_replace(F.regexp_replace("text", "[ a-z]+", ""), f"[{_PLAIN_LETTERS}]+", ""),
         n_chars=F.length("text"),
         n_spaces=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
     )
     rows = computed_once(
         rows,
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
         listed=F.filter("words", lambda word: word.isin(vocabulary)),
         n_words=F.size("words").cast("long"),
     )
@@ -164,8 +171,7 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
     def run_at(word: Column, at: Column) -> Column:
         # The last two places have shorter runs, which equal no other.
-        run = F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
-        return F.struct(run.alias("hash"), at.alias("at"))
+        return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
 
     def has_twin(run: Column, index: Column) -> Column:
         return (run["hash"] == F.get("hashes", index - 1)) | (run["hash"] == F.get("hashes", index + 1))
@@ -174,7 +180,10 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
         return F.least(start - F.get("starts", index - 1), F.lit(3))
 
     rows = computed_once(rows, runs=F.transform("words", run_at))
-    rows = computed_once(rows, by_hash=F.sort_array("runs"))
+    # Most texts have no two equal runs and need no sort.
+    suspects = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.col("runs")).otherwise(F.array())
+    placed = F.transform(suspects, lambda run, at: F.struct(run.alias("hash"), at.alias("at")))
+    rows = computed_once(computed_once(rows, placed=placed), by_hash=F.sort_array("placed"))
     rows = computed_once(rows, hashes=F.col("by_hash.hash"))
     rows = computed_once(rows, starts=F.sort_array(F.filter("by_hash", has_twin)["at"]))
     return computed_once(rows, n_repeat_words=_sum(F.transform("starts", newly_covered)).cast("long"))
@@ -212,7 +221,7 @@ def _compare(profiles: DataFrame, references: list[dict], rules: Rules) -> DataF
 
     def distances(reference: Column) -> Column:
         uses = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("common", word), F.lit(0)))
-        word_counts = F.concat(uses.cast("array<double>"), F.array(F.col("n_words") - _sum(uses)))
+        word_counts = _let(uses.cast("array<double>"), lambda own: F.array_append(own, F.col("n_words") - _sum(own)))
         return F.struct(
             reference["lang"].alias("nearest_lang"),
             jensen_shannon(F.col("classes"), reference["classes"]).alias("class_distance"),
