@@ -14,8 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import attach, computed_once, keyed_texts, lookup, plain_words, unused_name, whole_text
-from tapeloom.runtime import join_side
+from tapeloom.llm.frames import attach, computed_once, keyed_texts, plain_words, unused_name, whole_text
+from tapeloom.runtime import join_side, materialize
 
 MASKS = ("1011111", "1110001101")
 WINDOW = 13
@@ -81,10 +81,11 @@ def _overlaps(
     item_seeds = _seeds(items, "item", masks).withColumnRenamed("position", "item_position")
     text_seeds = _seeds(computed_once(texts, words=plain_words(F.col("text"))), "key", masks)
     shift = F.col("position") - F.col("item_position")
-    alignments = text_seeds.join(join_side(item_seeds), "seed").select("key", "item", shift.alias("shift")).distinct()
+    hits = text_seeds.join(join_side(item_seeds), "seed")
+    alignments = materialize(hits.select("key", "item", shift.alias("shift")).distinct())
 
     # Only documents with a hit are split again, once each however many alignments they have.
-    suspects = texts.join(lookup(alignments.select("key").distinct()), "key").distinct()
+    suspects = texts.join(join_side(alignments.select("key").distinct()), "key").distinct()
     suspects = computed_once(suspects, words=plain_words(F.col("text"))).drop("text")
     aligned = suspects.join(alignments.join(items.withColumnRenamed("words", "item_words"), "item"), "key")
 
