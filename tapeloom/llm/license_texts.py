@@ -110,7 +110,7 @@ LOOKALIKES = [
     "Researchers at MIT released a study of public transport.",
     "The Apache helicopter landed under heavy fire.",
     "Version 2.0 of the Apache web server was released in spring.",
-    "He lost his driver's license after the accident.",
+    "He lost his fishing license on the way to the lake.",
     "The restaurant is licensed to sell wine, and all tables are reserved.",
     "The general public may not use this entrance without permission.",
     "A gnu is a large antelope.",

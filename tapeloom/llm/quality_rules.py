@@ -1,9 +1,9 @@
 """Quality rules: plain counts, then the divergence of a document from what its language looks like.
 
 A language's *reference* is two histograms, over classes of characters and over its commonest words
-(with one more bin for all others). They are fitted on the corpus itself. A document is kept if it
-passes the base rules and both of its own histograms are near some reference by Jensen-Shannon
-distance, which runs from 0 (equal) to 1 (disjoint).
+(with one more bin for all others). They are fitted on trusted texts or else on the corpus itself. A
+document is kept if it passes the base rules and both of its own histograms are near some reference by
+Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
 """
 
 import math
@@ -45,7 +45,7 @@ class Rules:
     min_language_documents: int = 10
 
 
-def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def judge(docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = None) -> DataFrame:
     """``docs``, which may have a column ``lang``, with their measures and the verdict ``kept``.
 
     Words are separated by ASCII white space. The counts are ``n_words``, ``word_chars``, ``n_symbols``
@@ -57,15 +57,16 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     A null text is empty: its counts are 0 and it fails. Texts under ``min_words`` have null distances.
     So have documents labelled with a language that is too rare for a reference, and all documents if no
     language has one; for these the base rules decide alone. Long texts are measured whole. Copies of a
-    text get the same verdict and weigh once in the histograms of the references.
+    text get the same verdict and weigh once in the histograms of the references. Give ``trusted``
+    documents to fit these on if junk may be the majority of a language.
     """
-    return attach(docs, _verdicts(docs, rules), _key(docs))
+    return attach(docs, _verdicts(docs, rules, trusted), _key(docs))
 
 
-def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def drop_rejected(docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, unchanged."""
     mark = unused_name(docs, "kept")
-    verdicts = _verdicts(docs, rules).select("key", F.col("kept").alias(mark))
+    verdicts = _verdicts(docs, rules, trusted).select("key", F.col("kept").alias(mark))
     return attach(docs, verdicts, _key(docs)).where(F.col(mark)).drop(mark)
 
 
@@ -99,12 +100,17 @@ def _key(docs: DataFrame) -> Column:
     return document_key().withField("lang", _language(docs))
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
-    texts = docs.select(_key(docs).alias("key"), _language(docs).alias("lang"), whole_text().alias("text"))
-    vocabularies = _common_words(texts, rules)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_key(docs).alias("key"), _language(docs).alias("lang"), whole_text().alias("text"))
+
+
+def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataFrame:
+    scratch = Scratch(docs.sparkSession, "quality")
+    vocabularies = _common_words(_texts(docs if trusted is None else trusted), rules)
     vocabulary = sorted({word for words in vocabularies.values() for word in words})
-    profiles = Scratch(docs.sparkSession, "quality").table(_profiles(texts, vocabulary, rules))
-    return _compare(profiles.dropDuplicates(["key"]), _references(profiles, vocabularies, rules), rules)
+    profiles = scratch.table(_profiles(_texts(docs), vocabulary, rules))
+    examples = profiles if trusted is None else scratch.table(_profiles(_texts(trusted), vocabulary, rules))
+    return _compare(profiles.dropDuplicates(["key"]), _references(examples, vocabularies, rules), rules)
 
 
 def _words() -> Column:

@@ -73,6 +73,12 @@ def test_junk_that_passes_the_base_rules_diverges_from_every_language(spark):
     assert kept.columns == docs.columns and tuples(kept, "kept") == [("mine",)] * (len(rows) - 4)
 
 
+def test_trusted_references_reject_junk_that_is_the_majority(spark):
+    # Deliberately corrupted prose.
+    rows = [*((at, prose(at, 200).upper()) for at in range(20)), (99, prose(99, 200))]
+    assert tuples(drop_rejected(documents(spark, rows), trusted=documents(spark, CLEAN)), "doc_id") == [(99,)]
+
+
 def test_tables_too_small_for_a_reference_are_judged_by_the_base_rules(spark):
     assert judge(documents(spark, [])).isEmpty()
     assert tuples(judge(documents(spark, [(1, prose(1, 60)), (2, None)])), "doc_id", "kept") == [(1, True), (2, False)]
