@@ -124,6 +124,11 @@ class Table:
         """The columns that the table's files have, without the partition column."""
         return self.spark.read.parquet(self.path).drop(*self._partition_columns()).columns
 
+    def files_of(self, load: Load, partition: str = "*") -> list[str]:
+        """The files that a load has written, in one partition or in all."""
+        folder = f"{self.partitioning.name}={partition}/" if self.partitioning else ""
+        return self._folder().find(f"{folder}{load.name}-*")
+
     def append(self, rows: DataFrame, load: Load | None = None, keys: Sequence[str] = ()) -> None:
         """Add rows. With a ``load``, repeating the call adds each of them exactly once.
 
@@ -132,11 +137,9 @@ class Table:
         """
         self.recover()
         fitted = self._fitted(rows)
-        prefix = load.name if load else "part"
-        pattern = f"{self.partitioning.name}=*/{prefix}-*" if self.partitioning else f"{prefix}-*"
-        if load and load.is_retry and (written := self._folder().find(pattern)):
+        if load and load.is_retry and (written := self.files_of(load)):
             fitted = _lacking(fitted, self._scan(written), keys)
-        writer = self._arranged(fitted).option("mapreduce.output.basename", prefix)
+        writer = self._arranged(fitted).option("mapreduce.output.basename", load.name if load else "part")
         writer.mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:

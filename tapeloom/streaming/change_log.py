@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from tapeloom.runtime import materialize
-from tapeloom.sources.table import Table
+from tapeloom.sources.table import Load, Table
 from tapeloom.streaming.runner import Batch
 
 COMPACT_EVERY_SETTING = "spark.tapeloom.live.compactEvery"
@@ -30,10 +30,14 @@ class ChangeLog:
         """Append a batch's parts, merged among themselves, exactly once."""
         merged = materialize(self.merge(parts))
         every = int(batch.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+        is_due = batch.number % every == every - 1
+        partitions = self.table.partitions_of(merged) if is_due or batch.load.is_retry else []
+        is_retry = batch.load.is_retry and any(self.table.files_of(batch.load, own) for own in partitions)
         # A retry knows its earlier rows by the names of their files, so it must not merge them away.
-        if batch.number % every == every - 1 and not batch.load.is_retry:
-            self.table.rewrite_partitions(self.merge(self.table.read_partitions_of(merged)))
-        self.table.append(merged, batch.load, self.keys)
+        if is_due and not is_retry:
+            self.table.recover()
+            self.table.rewrite_partitions(self.merge(self.table.read_partitions(partitions)))
+        self.table.append(merged, Load(batch.load.name, is_retry), self.keys)
 
     def read(self) -> DataFrame:
         """The current rows."""

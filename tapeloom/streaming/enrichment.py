@@ -32,6 +32,7 @@ def keep_quoted_trades(trades: DataFrame, tickers: DataFrame, path: str, run: Ru
     merge = merging(list(_MESSAGE), price=F.max, amount=F.max, quote=F.max)
     log = ChangeLog(Table(trades.sparkSession, path, _QUOTED, *layout), ["msg_no"], merge)
     past_quotes = Table(trades.sparkSession, f"{run.checkpoint}/tables/quotes", _QUOTE, *layout)
+    quote_log = ChangeLog(past_quotes, ["msg_no"], merge=lambda quotes: quotes)
 
     def enrich(batch: Batch) -> None:
         log.table.recover()
@@ -41,7 +42,7 @@ def keep_quoted_trades(trades: DataFrame, tickers: DataFrame, path: str, run: Ru
         open_trades = new_trades.unionByName(revised.select(*_TRADE))
         quotes = new_quotes.unionByName(_stored_near(past_quotes, open_trades, -STALE_AFTER))
         log.add(batch, _with_quotes(open_trades, quotes))
-        past_quotes.append(new_quotes, batch.load)
+        quote_log.add(batch, new_quotes)
 
     stream = union_all(
         [

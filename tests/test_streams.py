@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tapeloom.config import DATATYPES, Subscription
 from tapeloom.schemas import RAW
 from tapeloom.sources.dataset import Dataset
+from tapeloom.sources.files import Folder
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.table import Table
 from tapeloom.sources.warehouse import Warehouse
@@ -142,6 +143,16 @@ def test_book_files_dated_out_of_order_are_taken_in_steps_of_msg_no(landing, awk
     assert_same_rows(alerts, expected_rows("stream_gap_alerts", awkward_dir))
 
 
+def test_book_files_may_be_empty_or_have_any_name(landing):
+    folder, books = landing.root / "landed" / "raw_book.parquet", Subscription(channels=["book"])
+    folder.mkdir(parents=True)
+    (folder / "empty.parquet").touch()
+    ingest_feed(landing.feed, landing.locations, books)
+    landing.land_messages("book", snapshot([(1, 1)], msg_no=1))
+    (folder / "1.parquet").rename(folder / "restored [1] 100%.parquet")
+    assert tuples(ingest_feed(landing.feed, landing.locations, books).read("l2"), "price") == [(1,)]
+
+
 def test_a_mid_of_huge_prices_stays_finite_and_passes_the_bus(landing):
     landing.land_messages("book", snapshot([(1e308, 1)], [(1.5e308, 1)], msg_no=1))
     warehouse = ingest_feed(landing.feed, landing.locations, Subscription(channels=["book"]))
@@ -250,11 +261,13 @@ def test_one_new_trade_appends_one_row_and_lists_no_other_partition(landing, mon
 
     scan, scanned = Table._scan, []
     monkeypatch.setattr(Table, "_scan", lambda table, paths: scanned.extend(paths) or scan(table, paths))
+    find, searched = Folder.find, []
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: searched.append(pattern) or find(folder, pattern))
     landing.land_messages("trades", trade(99, 10))
     wait_for([keep_live(name, landing.feed, str(landing.root)).query])
     after = set(landing.root.glob("live/*/*/*.parquet"))
     assert before < after and sum(pq.ParquetFile(path).metadata.num_rows for path in after - before) == 1
-    assert all("=" in path for path in scanned)
+    assert all("=" in path for path in scanned) and not any("=*" in pattern for pattern in searched)
 
 
 def test_a_running_live_table_merges_its_parts_now_and_then(landing, configure):
