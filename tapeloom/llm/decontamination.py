@@ -119,14 +119,17 @@ def _seeds(rows: DataFrame, owner: str, masks: Sequence[str]) -> DataFrame:
 def _verified(aligned: DataFrame, window: int, substitutions: int) -> DataFrame:
     """The alignments in which a window has enough equal words, with the stretch that such windows span."""
     agreeing, needed = F.col("agreeing"), F.least(F.size("item_words"), F.lit(window - substitutions))
+    shift, origin = F.col("shift"), F.greatest("shift", F.lit(0))
+    # A long text may have many alignments, so each takes along only the words that face its item.
+    facing = computed_once(aligned, facing=F.slice("words", origin + 1, F.size("item_words"))).drop("words")
 
     def place_if_equal(word: Column, at: Column) -> Column:
-        return F.when(F.get("words", F.col("shift") + at) == word, F.col("shift") + at)
+        return F.when(F.get("facing", shift + at - origin) == word, shift + at)
 
     def index_if_dense(place: Column, index: Column) -> Column:
         return F.when(F.get(agreeing, index + needed - 1) - place < window, index)
 
-    compared = computed_once(aligned, agreeing=F.array_compact(F.transform("item_words", place_if_equal)))
+    compared = computed_once(facing, agreeing=F.array_compact(F.transform("item_words", place_if_equal)))
     judged = computed_once(compared, dense=F.array_compact(F.transform(agreeing, index_if_dense)))
     first, last = F.array_min("dense"), F.array_max("dense") + needed - 1
     return judged.where(F.size("dense") > 0).select(
