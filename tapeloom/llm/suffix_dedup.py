@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import attach, computed_once, keyed_texts, unused_name, whole_text
+from tapeloom.llm.frames import attach, computed_once, keyed_texts, lookup, unused_name, whole_text
 from tapeloom.llm.kernels.minimizers import segment_batches
 from tapeloom.llm.kernels.suffixes import run_batches
 from tapeloom.llm.scratch import Scratch
@@ -57,7 +57,7 @@ def _repeated_starts(texts: DataFrame, length: int, choices: int, max_variants:
     cut = partial(segment_batches, length=length, choices=choices)
     segments = scratch.table(texts.mapInArrow(cut, f"key {texts.schema['key'].dataType.simpleString()}, {columns}"))
     shared = segments.groupBy("bucket").agg(F.sum("occurrences").alias("met")).where(F.col("met") > 1)
-    suspects = scratch.table(segments.join(shared.select("bucket"), "bucket"))
+    suspects = scratch.table(segments.join(lookup(shared.select("bucket")), "bucket"))
     scratch.drop(segments)
 
     variants = scratch.table(_variants(suspects))
@@ -90,7 +90,8 @@ def _variants(segments: DataFrame) -> DataFrame:
     buckets = variants.groupBy("bucket").agg(
         F.count("*").alias("n_variants"), (F.sum("occurrences") > 1).alias("contested")
     )
-    return variants.join(buckets, "bucket").select(*_VARIANT, "place.*", "copies", "n_variants", "contested")
+    sized = variants.join(lookup(buckets), "bucket")
+    return sized.select(*_VARIANT, "place.*", "copies", "n_variants", "contested")
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame, length: int) -> DataFrame:
