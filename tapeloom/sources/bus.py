@@ -1,7 +1,11 @@
-"""A message bus on files: one folder of JSON documents per topic."""
+"""A message bus on files: one folder of JSON documents per topic.
+
+A topic has one consumer. Spark moves the files that it has committed to an archive, so each trigger
+lists only the backlog.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +40,33 @@ class Bus:
 
     def write(self, datatype: str, rows: DataFrame, load: Load | None = None) -> None:
         """Publish stamped rows of a known datatype whose exchanges screening has already checked."""
-        self._topics(datatype).append(accepted(to_envelopes(rows, datatype, self.exchanges)), load)
+        envelopes = accepted(to_envelopes(rows, datatype, self.exchanges))
+        # In this order, a file that is being archived cannot be missed in both places.
+        for table in (self._topics(datatype), self._consumed(datatype)):
+            envelopes = table.unwritten(envelopes, load)
+        self._topics(datatype).append(envelopes, load and Load(load.name, is_retry=False))
 
     def read(self) -> DataFrame:
         """Every document published so far."""
-        return union_all(self._topics(datatype).read() for datatype in DATATYPES).select(*ENVELOPE)
+        tables = [place(datatype) for place in (self._topics, self._consumed) for datatype in DATATYPES]
+        return union_all(table.read() for table in tables).select(*ENVELOPE)
 
     def stream(self, datatype: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The documents of one datatype's topics as they are published."""
         path = self._topics(datatype).path
         Folder(self.spark, path).create()
         reader = self.spark.readStream.schema(ddl(ENVELOPE)).options(**stream_options(options))
-        return reader.option("recursiveFileLookup", "true").parquet(path)
+        archiving = reader.options(cleanSource="archive", sourceArchiveDir=self._archive)
+        return archiving.parquet(path, recursiveFileLookup=True)
+
+    @property
+    def _archive(self) -> str:
+        return f"{self.root}/consumed"
+
+    def _consumed(self, datatype: str) -> Table:
+        """Spark keeps a file's whole path below the archive."""
+        topics = self._topics(datatype)
+        return replace(topics, path=self._archive + Folder(self.spark, topics.path).absolute())
 
     def _topics(self, datatype: str) -> Table:
         return Table(self.spark, f"{self.root}/{datatype}", ENVELOPE, _BY_TOPIC)

@@ -29,6 +29,10 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path from the root of its file system, without a scheme."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().getPath()
+
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._to_path(self.path))

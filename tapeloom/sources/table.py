@@ -129,18 +129,25 @@ class Table:
         folder = f"{self.partitioning.name}={partition}/" if self.partitioning else ""
         return self._folder().find(f"{folder}{load.name}-*")
 
-    def append(self, rows: DataFrame, load: Load | None = None, keys: Sequence[str] = ()) -> None:
-        """Add rows. With a ``load``, repeating the call adds each of them exactly once.
+    def unwritten(self, rows: DataFrame, load: Load | None, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows, in the table's columns, that earlier attempts at ``load`` have not put here.
 
-        The files of a load carry its name, so a retry reads those alone and adds what they lack. Rows
-        are compared whole, or by ``keys`` if these are unique among the rows.
+        The files of a load carry its name, so only those are read. Rows are compared whole, or by ``keys``
+        if these are unique among the rows.
         """
-        self.recover()
         fitted = self._fitted(rows)
-        if load and load.is_retry and (written := self.files_of(load)):
-            fitted = _lacking(fitted, self._scan(written), keys)
-        writer = self._arranged(fitted).option("mapreduce.output.basename", load.name if load else "part")
-        writer.mode("append").parquet(self.path)
+        if not (load and load.is_retry and (files := self.files_of(load))):
+            return fitted
+        if not keys:
+            return fitted.exceptAll(self._scan(files))
+        written = self._scan(files).select(F.struct(*keys).alias("_key"))
+        return fitted.join(written, F.struct(*keys) == F.col("_key"), "left_anti")
+
+    def append(self, rows: DataFrame, load: Load | None = None, keys: Sequence[str] = ()) -> None:
+        """Add the ``unwritten`` rows. With a ``load``, repeating the call thus adds each exactly once."""
+        self.recover()
+        writer = self._arranged(self.unwritten(rows, load, keys))
+        writer.option("mapreduce.output.basename", load.name if load else "part").mode("append").parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that gets rows by them. They must not come from this table."""
@@ -254,12 +261,6 @@ class Table:
         self._replace(self.spark.read.schema(ddl(self.schema)).parquet(staged), distinct)
 
 
-def _lacking(rows: DataFrame, written: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        return rows.exceptAll(written)
-    return rows.join(written.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key"), "left_anti")
-
-
 def _as_text(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
 

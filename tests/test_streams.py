@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from tapeloom.config import DATATYPES, Subscription
 from tapeloom.schemas import RAW
+from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.files import Folder
 from tapeloom.sources.quarantine import Quarantine
-from tapeloom.sources.table import Table
+from tapeloom.sources.table import Load, Table
 from tapeloom.sources.warehouse import Warehouse
 from tapeloom.streaming import monitors, sessions
 from tapeloom.streaming.books import BookStep
@@ -25,7 +26,7 @@ from tapeloom.streaming.runner import Run, stopping, wait_for
 from tapeloom.streaming.state import StateTables
 from tests.awkward_market import arrow_table
 from tests.comparison import assert_same_rows, expected_rows
-from tests.rows import at, delta, snapshot, tuples
+from tests.rows import at, delta, frame, snapshot, tuples
 
 PARTS = 3
 
@@ -143,6 +144,20 @@ def test_book_files_dated_out_of_order_are_taken_in_steps_of_msg_no(landing, awk
     assert_same_rows(alerts, expected_rows("stream_gap_alerts", awkward_dir))
 
 
+def test_loaded_documents_leave_their_topic_and_are_not_published_again(spark, landing):
+    bus = Bus(spark, landing.locations.topics, landing.quarantine)
+    rows = frame(spark, RAW["trades"], [{"price": 1}])
+    live = Run(landing.run.checkpoint, every="100 milliseconds")
+    load = load_topics(bus.stream("trades"), landing.warehouse, landing.quarantine, live, ["trades"])
+    with stopping([load]):
+        for name in ("first", "second", "third", "first"):
+            bus.write("trades", rows, Load(name))
+            load.processAllAvailable()
+            load.processAllAvailable()
+    assert not list(landing.root.glob("topics/trades/*/first-*"))
+    assert bus.read().count() == landing.warehouse.read("trades").count() == 3
+
+
 def test_book_files_may_be_empty_or_have_any_name(landing):
     folder, books = landing.root / "landed" / "raw_book.parquet", Subscription(channels=["book"])
     folder.mkdir(parents=True)
