@@ -1,6 +1,6 @@
 """Quality rules: plain counts, then the divergence of a document from what its language looks like.
 
-A language's *reference* is two histograms, over classes of characters and over its commonest words
+A language's *reference* is two histograms, over classes of characters and over its commonest short words
 (with one more bin for all others). They are fitted on trusted texts or else on the corpus itself. A
 document is kept if it passes the base rules and both of its own histograms are near some reference by
 Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
@@ -42,6 +42,7 @@ class Rules:
     max_word_distance: float = 0.3
     chance_allowance: float = 0.3
     common_words: int = 24
+    common_word_chars: int = 4
     min_language_documents: int = 10
 
 
@@ -113,15 +114,12 @@ def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataF
     return _compare(profiles.dropDuplicates(["key"]), _references(examples, vocabularies, rules), rules)
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("text", r"\s+"), "")
-
-
 def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """For each language that is common enough, the words that the most of its documents contain."""
+    """For each language that is common enough, its most frequent short words, which are its function words."""
     enough = max(rules.min_language_documents, _MIN_LANGUAGE_SHARE * texts.count())
     languages = [row.lang for row in texts.groupBy("lang").count().where(F.col("count") >= enough).collect()]
-    uses = texts.where(F.col("lang").isin(languages)).withColumn("word", F.explode(F.array_distinct(_words())))
+    uses = texts.where(F.col("lang").isin(languages)).withColumn("word", F.explode(F.split("text", r"\s+")))
+    uses = uses.where(F.length("word").between(1, rules.common_word_chars))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = uses.groupBy("lang", "word").count().withColumn("place", place)
     vocabularies = defaultdict(list)
@@ -134,7 +132,7 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
     """All that the rules need of each text: its base counts, its ``classes`` and its ``common`` words."""
     rows = computed_once(
         texts,
-        words=_words(),
+        words=F.array_remove(F.split("text", r"\s+"), ""),
         # ASCII goes first, since it is tested several times faster than a Unicode category.
         rest=F.regexp_replace(F.regexp_replace("text", "[ a-z]+", ""), f"[{_PLAIN_LETTERS}]+", ""),
         n_chars=F.length("text"),
@@ -144,7 +142,6 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
         rows,
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
         listed=F.filter("words", lambda word: word.isin(vocabulary)),
-        n_words=F.size("words").cast("long"),
     )
 
     def count_of(characters: str) -> Column:
@@ -153,31 +150,31 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
     def uses_of(word: Column) -> Column:
         return F.struct(word, F.size("listed") - F.size(F.array_remove("listed", word)))
 
+    def run_at(word: Column, at: Column) -> Column:
+        # The last two places have shorter runs, which equal no other.
+        return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
+
     breaks, rarer = count_of(r"\x09-\x0D"), [count_of(characters) for characters in _RARER_CLASSES.values()]
     letters = F.col("n_chars") - F.col("n_spaces") - F.length("rest")
     others = F.length("rest") - breaks - sum(rarer) - count_of(r"\p{N}")
     # A number counts once however many digits it has, so that one long identifier cannot sink a text.
     numbers = F.when(count_of(r"\p{N}") > 0, F.regexp_count("text", F.lit(r"\p{N}[\p{N}a-f]*"))).otherwise(0)
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return _with_repeat_words(rows).select(
+    counted = rows.select(
         "key",
-        "n_words",
+        F.size("words").cast("long").alias("n_words"),
         (F.col("n_chars") - F.col("n_spaces") - breaks).alias("word_chars"),
         count_of("#*$%&|<>").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words",
-        ((F.col("n_words") < rules.min_words) | too_repetitive).alias("base_failed"),
         F.array(letters, F.col("n_spaces") + breaks, *rarer, numbers, others).alias("classes"),
         F.map_from_entries(F.transform(F.array_distinct("listed"), uses_of)).alias("common"),
+        F.transform("words", run_at).alias("runs"),
     )
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return _with_repeat_words(counted).withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``. A text's runs of three words are sorted by 64-bit hash, so equal ones meet."""
-
-    def run_at(word: Column, at: Column) -> Column:
-        # The last two places have shorter runs, which equal no other.
-        return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
+    """Replace ``runs``, the 64-bit hashes of a text's runs of three words, by ``n_repeat_words``."""
 
     def has_twin(run: Column, index: Column) -> Column:
         return (run["hash"] == F.get("hashes", index - 1)) | (run["hash"] == F.get("hashes", index + 1))
@@ -185,14 +182,14 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     def newly_covered(start: Column, index: Column) -> Column:
         return F.least(start - F.get("starts", index - 1), F.lit(3))
 
-    rows = computed_once(rows, runs=F.transform("words", run_at))
-    # Most texts have no two equal runs and need no sort.
+    # Sorting makes equal runs meet. Most texts have none and are spared it.
     suspects = F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.col("runs")).otherwise(F.array())
     placed = F.transform(suspects, lambda run, at: F.struct(run.alias("hash"), at.alias("at")))
-    rows = computed_once(computed_once(rows, placed=placed), by_hash=F.sort_array("placed"))
-    rows = computed_once(rows, hashes=F.col("by_hash.hash"))
-    rows = computed_once(rows, starts=F.sort_array(F.filter("by_hash", has_twin)["at"]))
-    return computed_once(rows, n_repeat_words=_sum(F.transform("starts", newly_covered)).cast("long"))
+    found = computed_once(computed_once(rows, placed=placed), by_hash=F.sort_array("placed"))
+    found = computed_once(found, hashes=F.col("by_hash.hash"))
+    found = computed_once(found, starts=F.sort_array(F.filter("by_hash", has_twin)["at"]))
+    covered = _sum(F.transform("starts", newly_covered)).cast("long")
+    return found.select(*rows.drop("runs").columns, covered.alias("n_repeat_words"))
 
 
 def _references(profiles: DataFrame, vocabularies: dict[str, list[str]], rules: Rules) -> list[dict]:
