@@ -160,35 +160,34 @@ def _cliques(pivots: DataFrame, candidates: DataFrame, width: int, closeness: fl
 def _tiles(cells: DataFrame, candidates: DataFrame, block_sets: int, scratch: Scratch) -> DataFrame:
     """Each set's text in every tile that it belongs to, with the entries that mark a pair as ``settled``.
 
-    A cell is dealt into blocks, and a tile is a pair of blocks. The *core*, which is one clique of the cell,
-    has the last blocks, and these are never paired with each other.
+    A cell is dealt into blocks, and a tile is a pair of blocks. Its *core* is its largest part that has met
+    before, in one clique or one other cell. The core has the last blocks, and these are never paired with
+    each other. So a cell costs only as much as its newcomers, and nothing if it has none.
     """
     earlier = F.coalesce("earlier", F.array())
     entries = cells.join(candidates.select("set_id", "n_chars"), "set_id")
     entries = entries.select("*", F.posexplode("cells").alias("before", "cell")).select(
-        "set_id",
-        "n_chars",
-        "cell",
-        F.when(F.array_min(earlier) < 0, F.array_min(earlier)).alias("clique"),
-        F.concat(earlier, F.slice("cells", 1, F.col("before"))).alias("settled"),
+        "set_id", "n_chars", "cell", F.concat(earlier, F.slice("cells", 1, F.col("before"))).alias("settled")
     )
     entries = scratch.table(entries)
 
     def blocks(sets: Column, chars: Column) -> Column:
         return F.least(sets, F.ceil(F.greatest(sets / block_sets, chars / BLOCK_CHARS)))
 
-    parts = entries.groupBy("cell", "clique").agg(F.count("*").alias("sets"), F.sum("n_chars").alias("chars"))
-    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("sets", "chars", "clique")))
-    layouts = parts.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("sets", "chars")), largest.alias("core"))
+    # The part that is named after the cell itself is the whole of it.
+    parts = entries.withColumn("part", F.explode(F.array_append("settled", F.col("cell"))))
+    parts = parts.groupBy("cell", "part").agg(F.count("*").alias("sets"), F.sum("n_chars").alias("chars"))
+    largest = F.max(F.when(F.col("part") != F.col("cell"), F.struct("sets", "chars", "part")))
+    layouts = parts.groupBy("cell").agg(*(F.max(name).alias(name) for name in ("sets", "chars")), largest.alias("core"))
     core_sets, core_chars = (F.coalesce(f"core.{name}", F.lit(0)) for name in ("sets", "chars"))
     layouts = layouts.select(
         "cell",
-        F.col("core.clique").alias("core"),
+        F.col("core.part").alias("core"),
         blocks(core_sets, core_chars).alias("n_core"),
         blocks(F.col("sets") - core_sets, F.col("chars") - core_chars).alias("n_outer"),
     )
 
-    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("set_id")
+    in_core, lot = F.array_contains("settled", F.col("core")), F.xxhash64("set_id")
     block = F.when(in_core, F.col("n_outer") + F.pmod(lot, "n_core")).otherwise(F.pmod(lot, "n_outer"))
     n_partners = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_core"))
     dealt = entries.join(lookup(layouts.where(F.col("n_outer") > 0)), "cell")

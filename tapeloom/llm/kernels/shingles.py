@@ -1,6 +1,7 @@
 """Word shingles of texts: their MinHash labels, and exact overlaps within a tile of texts."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,10 +64,10 @@ def with_longest_matches(batches: Iterable[pa.RecordBatch], depth: int) -> Itera
 
 
 def similarities(texts: pa.Array, others: pa.Array, width: int) -> pa.Array:
-    """The Jaccard similarity of each text with the other in its row."""
-    found = []
+    """The Jaccard similarity of each text with the other in its row, which neighbouring rows often share."""
+    found, recent_set = [], lru_cache(maxsize=2)(shingle_set)
     for pair in zip(texts, others):
-        own, other = (shingle_set(text.as_py(), width) for text in pair)
+        own, other = (recent_set(text.as_py(), width) for text in pair)
         common = len(np.intersect1d(own, other, assume_unique=True))
         found.append(common / (len(own) + len(other) - common))
     return pa.array(found, pa.float64())

@@ -88,6 +88,16 @@ def test_a_tight_group_is_settled_without_comparing_its_pairs(spark, monkeypatch
     assert sum(sizes) == 0
 
 
+def test_sets_that_have_met_are_compared_only_with_newcomers(spark):
+    """Sets 0 to 3 have met in cell 1. Cell 2 has three of them, and cell 3 all four and a newcomer."""
+    cells = [(0, [2, 3], [1]), (1, [2, 3], [1]), (2, [2, 3], [1]), (3, [3], [1]), (4, [3], None)]
+    cells = spark.createDataFrame(cells, "set_id long, cells array<long>, earlier array<long>")
+    candidates = spark.range(5).selectExpr("id as set_id", "1 as copies", "4 as n_chars", "'text' as text")
+    tiles = jaccard_join._tiles(cells, candidates, 10, Scratch(spark, "test"))
+    newcomer, others = [(3, 0, 0, False, 4), (3, 0, 1, False, 4)], [(3, 0, 1, True, at) for at in range(4)]
+    assert tuples(tiles, "cell", "first_block", "second_block", "in_second", "set_id") == newcomer + others
+
+
 def test_the_row_with_the_smallest_id_stays_once(spark):
     text = prose(1, 100)
     rows = [(None, text), (5, text), *[(3, f"{text} more")] * 2, (8, prose(2, 100)), (9, None), (10, None)]
