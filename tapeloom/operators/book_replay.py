@@ -12,12 +12,12 @@ holds one book and one Arrow batch at a time.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
 from tapeloom.functions.levels import best_first
-from tapeloom.operators.book_state import OPENING_NO, as_opening_messages, books_after
+from tapeloom.operators.book_state import OPENING_NO, as_opening_messages, standing_levels
 from tapeloom.operators.kernels.book import fold_books
 from tapeloom.operators.slices import SLICE, Slices
 from tapeloom.runtime import union_all
@@ -75,14 +75,43 @@ def _openings(labelled: DataFrame, depth: int, worth: float) -> DataFrame:
     """For each slice, as much of the book before it as can reach the best ``depth`` levels in it.
 
     That is the levels which the slice changes, and the best ``depth`` of those which it does not, or
-    enough of them to be ``worth`` that much. So a task's book is bounded by its own messages,
-    however deep the whole book is.
+    enough of them to be ``worth`` that much. These are chosen per span of slices that they rest through,
+    and only then copied to its slices. A slice lies in one span of each length, so a task's book is
+    bounded by its own messages, and a deep level costs a few rows however long it rests.
     """
-    books = books_after(labelled, SLICE).withColumn(SLICE, F.col(SLICE) + 1)
-    on_its_own = F.expr(f"if(next_change = {SLICE}, price, null)")
-    down_the_side = Window.partitionBy(SLICE, *INSTRUMENT, "side", on_its_own).orderBy(best_first())
+    first, last = F.col(SLICE) + 1, F.col("stands_through") + 1
+    is_changed = F.col("next_change").eqNullSafe(last)
+    resting = _aligned_spans(first, F.when(is_changed, last).otherwise(last + 1))
+    spans = F.array_compact(F.array_append(resting, F.when(is_changed, _span(last, last))))
+    levels = standing_levels(labelled, SLICE).withColumn("span", F.explode(spans))
+
+    on_its_own = F.expr("if(next_change = span.first, price, null)")
+    down_the_side = Window.partitionBy("span", *INSTRUMENT, "side", on_its_own).orderBy(best_first())
     is_in_reach = F.row_number().over(down_the_side) <= depth
     if worth:
         better = down_the_side.rowsBetween(Window.unboundedPreceding, -1)
         is_in_reach |= F.expr("sum(greatest(price * amount, 0))").over(better) <= worth
-    return as_opening_messages(books.withColumn("is_in_reach", is_in_reach).where("is_in_reach"), SLICE)
+    in_reach = levels.withColumn("is_in_reach", is_in_reach).where("is_in_reach")
+    return as_opening_messages(in_reach.withColumn(SLICE, F.explode(F.sequence("span.first", "span.last"))), SLICE)
+
+
+def _aligned_spans(start: Column, end: Column) -> Column:
+    """The numbers from ``start`` up to ``end`` (exclusive) as the fewest aligned spans, among nulls.
+
+    An aligned span has a power of two as its length and starts at a multiple of that.
+    """
+
+    def of_length(power: Column) -> Column:
+        length = F.call_function("shiftleft", F.lit(1), power)
+        low, high = start + F.pmod(-start, length), end - F.pmod(end, length)
+        # A span is needed only at an edge that the spans of twice its length cannot reach.
+        return F.array(
+            F.when((low < high) & (low.bitwiseAND(length) != 0), _span(low, low + length - 1)),
+            F.when((low < high) & (high.bitwiseAND(length) != 0), _span(high - length, high - 1)),
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(F.bin(end - start)) - 1), of_length))
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))

@@ -34,6 +34,14 @@ def books_after(messages: DataFrame, segment: str) -> DataFrame:
     """Each instrument's book at the end of each of its segments.
 
     ``segment`` is an integer column that rises with msg_no in small steps, such as a day's number.
+    """
+    stands_in = f"explode(sequence({segment}, stands_through)) as {segment}"
+    return standing_levels(messages, segment).selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount")
+
+
+def standing_levels(messages: DataFrame, segment: str) -> DataFrame:
+    """Each level that a segment leaves behind, once, with the last segment that it ``stands_through``.
+
     A segment's last entry for a level holds until a snapshot, or the segment of its ``next_change``.
     """
     of_instrument = Window.partitionBy(*INSTRUMENT)
@@ -50,13 +58,13 @@ def books_after(messages: DataFrame, segment: str) -> DataFrame:
         )
     )
     of_level = Window.partitionBy("price", "side", *INSTRUMENT).orderBy(segment)
-    stands_in = f"explode(sequence({segment}, least(next_change - 1, base_until))) as {segment}"
+    stands_through = "least(next_change - 1, base_until) as stands_through"
     return (
         _last_entries(messages, segment)
         .withColumn("next_change", F.lead(segment).over(of_level))
         .join(snapshots, [*INSTRUMENT, segment])
         .where("amount > 0 and msg_no >= base_no")
-        .selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount", "next_change")
+        .selectExpr(*INSTRUMENT, segment, stands_through, "side", "price", "amount", "next_change")
     )
 
 

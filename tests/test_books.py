@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeloom.analytics.checksums import checksum_audit
 from tapeloom.config import EXCHANGES
 from tapeloom.functions.levels import imbalance
-from tapeloom.operators import slices
+from tapeloom.operators import book_replay, slices
 from tapeloom.operators.book_replay import message_slices, replay
 from tapeloom.operators.book_state import final_books
 from tapeloom.operators.normalize import book_factors, factor_rows, level_rows, lower_exchange, replay_for
@@ -86,6 +86,15 @@ def test_a_one_sided_book_does_not_move_the_factor_clock(spark):
     assert tuples(rows, "receipt_ts") == [(at(0.5),), (at(1.5),), (at(2.75),)]
 
 
+def test_a_resting_level_covers_its_slices_once_with_a_few_aligned_spans(spark):
+    ranges = [(start, start + length) for start in (-(2**61), *range(-9, 9), 2**61) for length in (*range(20), 5000)]
+    spans = F.array_compact(book_replay._aligned_spans(F.col("start"), F.col("end")))
+    for start, end, found in spark.createDataFrame(ranges, "start long, end long").select("*", spans).collect():
+        assert [at for first, last in sorted(found) for at in range(first, last + 1)] == list(range(start, end))
+        assert all(first % (last - first + 1) == 0 for first, last in found)
+        assert len(found) <= 2 * (end - start).bit_length()
+
+
 @pytest.mark.parametrize("kept", ["true", "not is_snapshot or msg_no < 2e10"], ids=["many", "early"])
 def test_sliced_books_equal_a_plain_replay_however_rare_snapshots_are(spark, awkward_dir, as_if_huge, kept):
     messages = lower_exchange(Dataset(spark, awkward_dir).raw("book")).where(kept).repartition(5)
