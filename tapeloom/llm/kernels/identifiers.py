@@ -1,9 +1,12 @@
 """The formats of personal identifiers: how each is found, validated and mapped to another of its kind."""
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
+
+from tapeloom.llm.kernels import dates
 
 # Maps (domain, number, size) to another number below size, one to one.
 Step = Callable[[str, int, int], int]
@@ -14,25 +17,28 @@ _PATTERN = re.compile(
       (?i:password|passwd|secret|token|api[_-]?key)["']?\ ?[=:]\ ?["']?(?P<secret>[A-Za-z0-9+/_-]{8,}+)(?![\w.]*@)
     | \b(?:AKIA|ASIA|gh[opsu]_|sk_live_|xox[bp]-)(?P<access_key>[A-Za-z0-9-]{16,})
     | (?<![\w.%+-])(?P<email>[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})
-    | (?<!\w)(?<![0-9][.-])(?:
+    | (?<![\w:-])(?=[0-9A-Fa-f]{2,4}[:-])(?:
+        (?P<mac>[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5}))
+      | (?P<ipv6>[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7})
+      )(?![:.-]?\w)(?!::)
+    | (?<!\w)(?<![0-9][.-])(?=[0-9A-Z(+])(?:
         (?P<iban>[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\ [A-Z0-9]{4}){3,7}(?:\ [0-9]{1,3})?))
       | (?P<card>[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))
       | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
-      | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})
+      | (?P<date>DATE)
       | (?P<ipv4>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
       | (?P<phone>(?:\+?1[ .-])?(?:\([0-9]{3}\)\ ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}
-                 | \+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?!/[0-9]))
+                 | \+[0-9](?:(?!\ (?:DATE))[ .()-]{0,2}[0-9]){7,14}(?![/:]\w))
       )(?![.-]?[0-9])(?:(?!\w)|(?=T[0-9]))
-    """,
+    """.replace("DATE", dates.PATTERN),
     re.VERBOSE,
 )
-_ANY_CLUE = re.compile(r"[0-9@=:_]|AKIA|ASIA|xox")
+_ANY_CLUE = re.compile(r"[0-9@=:_]|-..-|AKIA|ASIA|xox")
 
 _DIGITS = [string.digits]
 # Hexadecimal letters are classes of their own, so that a hexadecimal secret stays one.
 _SECRET_CLASSES = [string.digits, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:]]
 _OCTETS = [[str(n) for n in range(low, high)] for low, high in [(0, 10), (10, 100), (100, 256)]]
-_DATE_LAYOUTS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y"]
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 # Longer values are permuted in runs of this many symbols, which keeps the arithmetic linear.
 _RUN = 256
@@ -68,6 +74,13 @@ def _shuffle(symbols: Sequence[str], classes: Sequence[Sequence[str]], domain: s
     return result
 
 
+def _shuffle_any_case(value: str, letters: str, domain: str, step: Step) -> str:
+    """Permute digits and ``letters`` alike in either case, and keep the case of each place."""
+    folded = [symbol.lower() if symbol.isascii() else symbol for symbol in value]
+    other = _shuffle(folded, [string.digits, letters], domain, step)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(value, other))
+
+
 def _luhn_digit(body: str) -> str:
     digits = [int(symbol) for symbol in reversed(body) if symbol.isdigit()]
     return str(-sum(digit if at % 2 else sum(divmod(2 * digit, 10)) for at, digit in enumerate(digits)) % 10)
@@ -102,24 +115,15 @@ def _ssn(value: str, step: Step) -> str | None:
     return value
 
 
-def _read_date(value: str) -> tuple[date | None, str | None]:
-    for layout in _DATE_LAYOUTS:
-        try:
-            return datetime.strptime(value, layout).date(), layout
-        except ValueError:
-            continue
-    return None, None
-
-
 def _date(value: str, step: Step) -> str | None:
-    day, layout = _read_date(value)
+    day, layout = dates.read(value)
     if day is None or not _FIRST_DAY <= day < _END_DAY:
         return None
     while True:
         day = _FIRST_DAY + timedelta(step("date", (day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days))
-        # A date that could only be read day first must not become one that is read month first.
-        if _read_date(day.strftime(layout))[1] == layout:
-            return day.strftime(layout)
+        # The walk ends at a day that takes the same room and is read in the same order.
+        if dates.read(written := layout.write(day))[1] == layout:
+            return written
 
 
 def _ipv4(value: str, step: Step) -> str | None:
@@ -129,6 +133,18 @@ def _ipv4(value: str, step: Step) -> str | None:
     return ".".join(_shuffle(octets, _OCTETS, "ipv4", step))
 
 
+def _ipv6(value: str, step: Step) -> str | None:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return value[:4] + _shuffle_any_case(value[4:], "abcdef", "ipv6", step)
+
+
+def _mac(value: str, step: Step) -> str:
+    return _shuffle_any_case(value, "abcdef", "mac", step)
+
+
 def _phone(value: str, step: Step) -> str:
     national = [at for at, symbol in enumerate(value) if symbol.isdigit()][-10:][0]
     return value[:national] + "".join(_shuffle(value[national:], _DIGITS, "phone", step))
@@ -136,9 +152,7 @@ def _phone(value: str, step: Step) -> str:
 
 def _email(value: str, step: Step) -> str:
     name, dot, top_level = value.rpartition(".")
-    folded = [symbol.lower() if symbol.isascii() else symbol for symbol in name]
-    other = _shuffle(folded, [string.digits, string.ascii_lowercase], "email", step)
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(name, other)) + dot + top_level
+    return _shuffle_any_case(name, string.ascii_lowercase, "email", step) + dot + top_level
 
 
 def _secret(value: str, step: Step) -> str | None:
@@ -156,5 +170,7 @@ _REPLACERS = {
     "ssn": _ssn,
     "date": _date,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
+    "mac": _mac,
     "phone": _phone,
 }

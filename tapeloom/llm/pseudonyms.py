@@ -10,8 +10,10 @@ Kind       Valid if                                       Stays as it is, beside
 card       13 to 19 digits with a right Luhn digit        first digit
 iban       right modulo-97 digits                         country
 ssn        area, group and serial that can be issued
-date       a day from 1900 to 2099, in digits             layout
+date       a day from 1900 to 2099, in digits or English  layout, width of each field
 ipv4       four octets without leading zeros              length of each octet
+ipv6       an address of three or more written groups     first group, class of each character
+mac        six pairs of hexadecimal digits                class of each character
 phone      North American layout, or + and 8 to 15 digits all before the last ten digits
 email      local part and dotted domain                   top-level domain, case, letters past ASCII
 secret     assigned to a password, token or key; no word  class of each character

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -25,13 +25,23 @@ VALID = {
     "1987-06-05": "date",
     "29.02.2000": "date",
     "25/12/1999": "date",
+    "1987/06/05": "date",
+    "6/5/1987": "date",
+    "25-12-1999": "date",
+    "5 June 1987": "date",
+    "05-MAY-1987": "date",
+    "September 30, 2001": "date",
+    "Feb. 3 1964": "date",
     "192.0.2.17": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "00:00:5E:00:53:AF": "mac",
     "+1 (212) 555-0147": "phone",
     "212-555-0147": "phone",
     "+44 20 7946 0123": "phone",
     "Ada.Lö.42@mail.example.com": "email",
 }
 INVALID = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "2023-02-30", "192.0.2.256", "1.2.3.4.5"]
+INVALID += ["31 June 1987", "13/13/1987", "May 1987", "2001::db8::1", "1230:45:10", "12:30:45", "face::add"]
 
 FORWARD, BACKWARD = (partial(step, b"made-up key", direction=direction) for direction in (1, -1))
 
@@ -94,6 +104,17 @@ def test_every_address_becomes_another_address(address):
     assert other != address and replace_all(str(other), BACKWARD)[0] == str(address)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@given(
+    st.dates(date(1900, 1, 1), date(2099, 12, 31)),
+    st.sampled_from(["{0:%d/%m/%Y}", "{0.month}/{0.day}/{0.year}", "{0.day} {0:%B %Y}", "{0:%b %d, %Y}"]),
+)
+def test_every_date_becomes_another_in_its_layout_and_comes_back(day, layout):
+    written = layout.format(day)
+    other = pseudonym(written)
+    assert other != written and shape(other) == shape(written) and replace_all(other, BACKWARD)[0] == written
+
+
 def test_documents_are_linked_by_the_secret_and_come_back_whole(spark):
     values = " and ".join(VALID)
     rows = [*odd_rows(), (1, values), (2, f"{prose(1, 30_000)} {'x' * 100_000} {values}")]
