@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,8 @@ CHUNK_SCHEMA = pa.schema(
         "archive": pa.string(),
         "record_id": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
+        "http_status": pa.int32(),
+        "http_headers": pa.map_(pa.string(), pa.string()),
         "chunk_no": pa.int64(),
         "is_last": pa.bool_(),
         "data": pa.binary(),
@@ -30,6 +33,7 @@ _BATCH_BYTES = 2**22
 _BATCH_ROWS = 4096
 _MAX_HEADER_BYTES = 2**24
 _GZIP_MEMBER = 31
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +([0-9]{3})")
 
 
 def write_files(chunks: Iterable[tuple[bytes, bool]], folder: str, stem: str, archive_bytes: int) -> list[str]:
@@ -76,28 +80,36 @@ def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
     files, name = fs.FileSystem.from_uri(path)
     with io.BufferedReader(files.open_input_stream(name, None), 2**20) as raw:
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
-        while line := stream.readline(_MAX_HEADER_BYTES):
-            if line.startswith(b"WARC/"):
-                yield from _record_chunks(stream, path, chunk_bytes)
-            elif line.strip():
-                raise ValueError(f"{path}: expected a WARC record, found {line[:40]!r}")
+        try:
+            while line := stream.readline(_MAX_HEADER_BYTES):
+                if line.startswith(b"WARC/"):
+                    yield from _record_chunks(stream, path, chunk_bytes)
+                elif line.strip():
+                    raise ValueError(f"expected a WARC record, found {line[:40]!r}")
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            raise ValueError(f"{path}: {damage}") from damage
 
 
 def _record_chunks(stream: BinaryIO, path: str, chunk_bytes: int) -> Iterator[dict]:
     headers, _ = _read_headers(stream, _MAX_HEADER_BYTES)
     record = {"archive": path, "record_id": headers.get("warc-record-id"), "headers": headers}
     if not headers.get("content-length", "").isdecimal():
-        raise ValueError(f"{path}: record {record['record_id']} has no length")
+        raise ValueError(f"record {record['record_id']} has no length")
     length = int(headers["content-length"])
     if headers.get("content-type", "").startswith("application/http"):
-        length -= _read_headers(stream, min(length, _MAX_HEADER_BYTES))[1]
+        limit = min(length, _MAX_HEADER_BYTES)
+        first_line = stream.readline(limit)
+        fields, used = _read_headers(stream, limit - len(first_line))
+        status = _STATUS_LINE.match(first_line)
+        record |= {"http_status": status and int(status[1]), "http_headers": fields}
+        length -= len(first_line) + used
 
     digest = hashlib.sha1()
     for chunk_no, start in enumerate(range(0, max(length, 1), chunk_bytes)):
         end = min(start + chunk_bytes, length)
         data = stream.read(end - start)
         if len(data) < end - start:
-            raise ValueError(f"{path}: record {record['record_id']} is cut short")
+            raise ValueError(f"record {record['record_id']} is cut short")
         digest.update(data)
         place = {"chunk_no": chunk_no, "is_last": end == length, "bytes_so_far": end}
         yield {**record, **place, "data": data, "digest_so_far": digest.hexdigest()}

@@ -66,7 +66,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     The columns are ``archive``, ``record_id``, ``headers`` (by lower-case name), ``chunk_no``, ``is_last``,
     ``data``, ``bytes_so_far`` and ``digest_so_far``. The payload of an HTTP record is what follows its
-    HTTP headers. An empty payload has one empty chunk. A damaged archive is an error that names it.
+    ``http_status`` and ``http_headers``, which are null where a record has none. An empty payload has one
+    empty chunk. A damaged archive is an error that names it.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -92,3 +92,28 @@ def test_a_cut_archive_is_an_error(tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.write_pages(spark.createDataFrame([], PAGES), str(tmp_path / "archives"))
     assert warc.record_index(warc.read_chunks(archives)).isEmpty()
+
+
+def test_the_status_and_headers_of_http_records_are_read(tmp_path):
+    blocks = {
+        "request": ("application/http", "GET / HTTP/1.1\r\nHost: example.org\r\n\r\n"),
+        "resource": ("text/plain", "HTTP/1.1 200 OK"),
+        "response": ("application/http", "HTTP/1.1 404 Not Found\r\nContent-Type: text/html\r\n\r\ngone"),
+    }
+    record = "WARC/1.1\r\nWARC-Record-ID: {}\r\nContent-Type: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    archive = "".join(record.format(name, kind, len(block), block) for name, (kind, block) in blocks.items())
+    (tmp_path / "crawl.warc").write_bytes(archive.encode())
+    (chunks,) = read_files([str(tmp_path / "crawl.warc")], 16)
+    assert [(row["http_status"], row["http_headers"], row["data"]) for row in chunks.to_pylist()] == [
+        (None, [("host", "example.org")], b""),
+        (None, None, b"HTTP/1.1 200 OK"),
+        (404, [("content-type", "text/html")], b"gone"),
+    ]
+
+
+def test_a_compressed_archive_that_breaks_off_is_named(tmp_path):
+    """The archive is cut short on purpose."""
+    whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 256\r\n\r\n" + bytes(range(256)))
+    (tmp_path / "half.warc.gz").write_bytes(whole[: len(whole) // 2])
+    with pytest.raises(ValueError, match="half.warc.gz: Compressed file ended"):
+        list(read_files([str(tmp_path / "half.warc.gz")], 16))
