@@ -7,24 +7,21 @@ Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import attach, computed_once, constant, document_key, unused_name, whole_text
+from tapeloom.llm.frames import attach, computed_once, document_key, unused_name, whole_text
 from tapeloom.llm.scratch import Scratch
+from tapeloom.runtime import join_side
 
 # The classes: lower-case and caseless letters, white space, these, numbers, and all other characters.
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "stops": r".,;:'\"()\-", "exclamations": "!?"}
 _N_CLASSES = len(_RARER_CLASSES) + 4
 
-# A language needs this share of the documents to get a reference, so there are at most 1,000 references.
-_MIN_LANGUAGE_SHARE = 0.001
-_REFERENCES = "array<struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
@@ -53,13 +50,13 @@ def judge(docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = N
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``
     (words in a run of three that occurs twice). ``base_failed`` means too few words or too many repeated.
     ``class_distance`` and ``word_distance`` are measured to the reference of ``nearest_lang``, the first
-    by name on a tie, so a wrong or null label does no harm.
+    by name on a tie. Every language with ``min_language_documents`` distinct texts that pass the base rules
+    has a reference, and a text is compared with all of them, so a wrong, rare or null label does no harm.
 
     A null text is empty: its counts are 0 and it fails. Texts under ``min_words`` have null distances.
-    So have documents labelled with a language that is too rare for a reference, and all documents if no
-    language has one; for these the base rules decide alone. Long texts are measured whole. Copies of a
-    text get the same verdict and weigh once in the histograms of the references. Give ``trusted``
-    documents to fit these on if junk may be the majority of a language.
+    So have all documents if no language has a reference; then the base rules decide alone. Long texts are
+    measured whole. Copies of a text get the same verdict and weigh once in the histograms of the references.
+    Give ``trusted`` documents to fit these on if junk may be the majority of a language.
     """
     return attach(docs, _verdicts(docs, rules, trusted), _key(docs))
 
@@ -107,25 +104,23 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "quality")
-    vocabularies = _common_words(_texts(docs if trusted is None else trusted), rules)
-    vocabulary = sorted({word for words in vocabularies.values() for word in words})
+    vocabularies = scratch.table(_common_words(_texts(docs if trusted is None else trusted), rules))
+    vocabulary = sorted(word for (word,) in vocabularies.select(F.explode("words")).distinct().collect())
     profiles = scratch.table(_profiles(_texts(docs), vocabulary, rules))
     examples = profiles if trusted is None else scratch.table(_profiles(_texts(trusted), vocabulary, rules))
     return _compare(profiles.dropDuplicates(["key"]), _references(examples, vocabularies, rules), rules)
 
 
-def _common_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """For each language that is common enough, its most frequent short words, which are its function words."""
-    enough = max(rules.min_language_documents, _MIN_LANGUAGE_SHARE * texts.count())
-    languages = [row.lang for row in texts.groupBy("lang").count().where(F.col("count") >= enough).collect()]
-    uses = texts.where(F.col("lang").isin(languages)).withColumn("word", F.explode(F.split("text", r"\s+")))
+def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
+    """For each ``lang`` with enough distinct texts, its most frequent short ``words``."""
+    sizes = texts.select("lang", "key.text_hash").distinct().groupBy("lang").count()
+    languages = join_side(sizes.where(F.col("count") >= rules.min_language_documents).select("lang"))
+    uses = texts.join(languages, "lang").withColumn("word", F.explode(F.split("text", r"\s+")))
     uses = uses.where(F.length("word").between(1, rules.common_word_chars))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = uses.groupBy("lang", "word").count().withColumn("place", place)
-    vocabularies = defaultdict(list)
-    for row in sorted(commonest.where(F.col("place") <= rules.common_words).collect()):
-        vocabularies[row.lang].append(row.word)
-    return vocabularies
+    ranked = uses.groupBy("lang", "word").count().withColumn("place", place)
+    commonest = ranked.where(F.col("place") <= rules.common_words)
+    return commonest.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
 def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFrame:
@@ -192,38 +187,45 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     return found.select(*rows.drop("runs").columns, covered.alias("n_repeat_words"))
 
 
-def _references(profiles: DataFrame, vocabularies: dict[str, list[str]], rules: Rules) -> list[dict]:
+def _uses(word: Column) -> Column:
+    """How often the text of a profile has one of the common words."""
+    return F.coalesce(F.try_element_at("common", word), F.lit(0))
+
+
+def _references(profiles: DataFrame, vocabularies: DataFrame, rules: Rules) -> DataFrame:
     """Each language's histograms, from its distinct texts that pass the base rules.
 
     Classes take the median share, which a minority of junk cannot move. Shares are rounded first, so
     the exact median needs only a bounded table of counts.
     """
-    usable = profiles.where(~F.col("base_failed") & (F.col("n_words") > 0) & F.col("key.lang").isin(*vocabularies))
+    usable = profiles.where(~F.col("base_failed") & (F.col("n_words") > 0))
     usable = usable.select("key.lang", "key.text_hash", "n_words", "classes", "common")
-    usable = computed_once(usable.dropDuplicates(["lang", "text_hash"]), n_chars=_sum(F.col("classes")))
+    usable = computed_once(
+        usable.dropDuplicates(["lang", "text_hash"]).join(join_side(vocabularies), "lang"),
+        n_chars=_sum(F.col("classes")),
+        shares=F.transform("words", lambda word: _uses(word) / F.col("n_words")),
+    )
     medians = [F.median(F.round(F.col("classes")[at] / F.col("n_chars"), 3)) for at in range(_N_CLASSES)]
-    languages = usable.groupBy("lang").agg(F.count("*").alias("texts"), F.array(*medians).alias("classes")).collect()
-
-    uses = usable.select("lang", "n_words", F.explode("common").alias("word", "uses"))
-    own_words = F.try_element_at(constant(vocabularies, "map<string, array<string>>"), F.col("lang"))
-    uses = uses.where(F.array_contains(own_words, F.col("word")))
-    totals = uses.groupBy("lang", "word").agg(F.sum(F.col("uses") / F.col("n_words")).alias("total")).collect()
-    total_of = {(row.lang, row.word): row.total for row in totals}
-
-    references = []
-    for lang, texts, classes in sorted(languages):
-        if texts >= rules.min_language_documents and any(classes):
-            shares = [round(total_of.get((lang, word), 0.0) / texts, 6) for word in vocabularies[lang]]
-            histograms = {"classes": [share / sum(classes) for share in classes], "shares": [*shares, 1 - sum(shares)]}
-            references.append({"lang": lang, "words": vocabularies[lang], **histograms})
-    return references
+    means = [F.round(F.avg(F.get("shares", at)), 6) for at in range(rules.common_words)]
+    languages = usable.groupBy("lang", "words").agg(
+        F.count("*").alias("texts"),
+        F.array(*medians).alias("classes"),
+        F.array_compact(F.array(*means)).alias("shares"),
+    )
+    total = _sum(F.col("classes"))
+    return languages.where((F.col("texts") >= rules.min_language_documents) & (total > 0)).select(
+        "lang",
+        "words",
+        F.transform("classes", lambda share: share / total).alias("classes"),
+        F.array_append("shares", 1 - _sum(F.col("shares"))).alias("shares"),
+    )
 
 
-def _compare(profiles: DataFrame, references: list[dict], rules: Rules) -> DataFrame:
+def _compare(profiles: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
     """The verdict on each profile, by the reference whose limits it exceeds the least."""
 
     def distances(reference: Column) -> Column:
-        uses = F.transform(reference["words"], lambda word: F.coalesce(F.try_element_at("common", word), F.lit(0)))
+        uses = F.transform(reference["words"], _uses)
         word_counts = _let(uses.cast("array<double>"), lambda own: F.array_append(own, F.col("n_words") - _sum(own)))
         return F.struct(
             reference["lang"].alias("nearest_lang"),
@@ -239,9 +241,9 @@ def _compare(profiles: DataFrame, references: list[dict], rules: Rules) -> DataF
         of_words = found["word_distance"] / limit(rules.max_word_distance, rules.common_words, F.col("n_words"))
         return F.struct(F.greatest(of_classes, of_words).alias("excess"), found.alias("found"))
 
-    has_reference = F.col("key.lang").isin("", *(reference["lang"] for reference in references))
-    compared = F.transform(F.transform(constant(references, _REFERENCES), distances), with_excess)
-    long_enough = F.col("n_words") >= max(rules.min_words, 1)
-    judged = computed_once(profiles, nearest=F.when(long_enough & has_reference, F.array_min(compared)))
+    long_enough = profiles.where(F.col("n_words") >= max(rules.min_words, 1))
+    pairs = long_enough.crossJoin(join_side(references.select(F.struct("*").alias("reference"))))
+    compared = computed_once(pairs, compared=_let(distances(F.col("reference")), with_excess))
+    judged = profiles.join(compared.groupBy("key").agg(F.min("compared").alias("nearest")), "key", "left")
     kept = ~F.col("base_failed") & F.coalesce(F.col("nearest.excess") <= 1, F.lit(True))
     return judged.select("key", *_COUNTS, kept.alias("kept"), "nearest.found.*")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.llm import compression_classifier, plans
-from tapeloom.llm.quality_rules import drop_rejected, jensen_shannon, judge
+from tapeloom.llm.quality_rules import Rules, drop_rejected, jensen_shannon, judge
 from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.rows import dicts, tuples
 
@@ -67,10 +67,29 @@ def test_junk_that_passes_the_base_rules_diverges_from_every_language(spark):
     docs = documents(spark, rows).selectExpr("*", f"{lang} as lang", "'mine' as kept")
     judged = {row["doc_id"]: row for row in dicts(judge(docs))}
     assert not any(row["base_failed"] for row in judged.values())
-    assert sorted(doc_id for doc_id, row in judged.items() if not row["kept"]) == [100, 101, 102, 103]
-    assert [judged[doc_id]["nearest_lang"] for doc_id in (0, 200, 300)] == ["en", "xq", None]
+    assert sorted(doc_id for doc_id, row in judged.items() if not row["kept"]) == [100, 101, 102, 103, 300]
+    assert [judged[doc_id]["nearest_lang"] for doc_id in (0, 200, 300)] == ["en", "xq", judged[100]["nearest_lang"]]
     kept = drop_rejected(docs)
-    assert kept.columns == docs.columns and tuples(kept, "kept") == [("mine",)] * (len(rows) - 4)
+    assert kept.columns == docs.columns and tuples(kept, "kept") == [("mine",)] * (len(rows) - 5)
+
+
+def test_a_language_gets_its_reference_however_small_its_share_of_the_corpus(spark):
+    # A made-up language of just enough texts, and deliberately corrupted prose under its label.
+    foreign = [(at, re.sub(r"\b(\w{2,4})\b", r"\1q", prose(at, 300))) for at in range(200, 209)]
+    rare = documents(spark, [*foreign, (209, prose(209, 200).upper())]).withColumn("lang", F.lit("xq"))
+    common = documents(spark, [*CLEAN, *[(99, "filler")] * 12_000]).withColumn("lang", F.lit("en"))
+    judged = tuples(judge(common.union(rare)).where("lang = 'xq'"), "doc_id", "kept", "nearest_lang")
+    assert judged[:-1] == [(at, True, "xq") for at, _ in foreign]
+    assert judged[-1][:2] == (209, False)
+
+
+def test_over_a_thousand_references_that_are_not_broadcast_are_all_compared(spark, as_if_huge, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Made-up languages of one text each, which share no word.
+    rows = [(at, " ".join(f"{chr(0x4E00 + at)}{word}" for word in range(50))) for at in range(1100)]
+    trusted = documents(spark, rows).withColumn("lang", F.col("doc_id"))
+    judged = judge(documents(spark, rows[::157]), Rules(common_words=2, min_language_documents=1), trusted)
+    assert tuples(judged, "doc_id", "nearest_lang") == [(at, str(at)) for at, _ in rows[::157]]
 
 
 def test_trusted_references_reject_junk_that_is_the_majority(spark):
