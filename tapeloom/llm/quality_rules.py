@@ -1,6 +1,6 @@
 """Quality rules: plain counts, then the divergence of a document from what its language looks like.
 
-A language's *reference* is two histograms, over classes of characters and over its commonest short words
+A language's *reference* is two histograms, over classes of characters and over its commonest words
 (with one more bin for all others). They are fitted on trusted texts or else on the corpus itself. A
 document is kept if it passes the base rules and both of its own histograms are near some reference by
 Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
@@ -39,7 +39,6 @@ class Rules:
     max_word_distance: float = 0.3
     chance_allowance: float = 0.3
     common_words: int = 24
-    common_word_chars: int = 4
     min_language_documents: int = 10
 
 
@@ -55,7 +54,7 @@ def judge(docs: DataFrame, rules: Rules = Rules(), trusted: DataFrame | None = N
 
     A null text is empty: its counts are 0 and it fails. Texts under ``min_words`` have null distances.
     So have all documents if no language has a reference; then the base rules decide alone. Long texts are
-    measured whole. Copies of a text get the same verdict and weigh once in the histograms of the references.
+    measured whole. Copies of a text get the same verdict and weigh once in the references.
     Give ``trusted`` documents to fit these on if junk may be the majority of a language.
     """
     return attach(docs, _verdicts(docs, rules, trusted), _key(docs))
@@ -104,19 +103,31 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _verdicts(docs: DataFrame, rules: Rules, trusted: DataFrame | None) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "quality")
-    vocabularies = scratch.table(_common_words(_texts(docs if trusted is None else trusted), rules))
+    vocabularies = scratch.table(_common_words(_texts(docs if trusted is None else trusted), rules, scratch))
     vocabulary = sorted(word for (word,) in vocabularies.select(F.explode("words")).distinct().collect())
     profiles = scratch.table(_profiles(_texts(docs), vocabulary, rules))
     examples = profiles if trusted is None else scratch.table(_profiles(_texts(trusted), vocabulary, rules))
     return _compare(profiles.dropDuplicates(["key"]), _references(examples, vocabularies, rules), rules)
 
 
-def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
-    """For each ``lang`` with enough distinct texts, its most frequent short ``words``."""
-    sizes = texts.select("lang", "key.text_hash").distinct().groupBy("lang").count()
-    languages = join_side(sizes.where(F.col("count") >= rules.min_language_documents).select("lang"))
-    uses = texts.join(languages, "lang").withColumn("word", F.explode(F.split("text", r"\s+")))
-    uses = uses.where(F.length("word").between(1, rules.common_word_chars))
+def _words() -> Column:
+    return F.array_remove(F.split("text", r"\s+"), "")
+
+
+def _distinct_texts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each ``text`` of each ``lang`` once. Only those that have copies are brought together for it."""
+    on = ["lang", "text_hash"]
+    repeated = join_side(copies.where(F.col("count") > 1).select(on))
+    return texts.join(repeated, on, "anti").unionByName(texts.join(repeated, on, "semi").distinct())
+
+
+def _common_words(texts: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
+    """For each ``lang`` with enough distinct texts, the ``words`` that the most of these contain."""
+    texts = texts.select("lang", "key.text_hash", "text")
+    copies = scratch.table(texts.groupBy("lang", "text_hash").count())
+    languages = copies.groupBy("lang").count().where(F.col("count") >= rules.min_language_documents)
+    voters = _distinct_texts(texts, copies).join(join_side(languages.select("lang")), "lang")
+    uses = voters.select("lang", F.explode(F.array_distinct(_words())).alias("word"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     ranked = uses.groupBy("lang", "word").count().withColumn("place", place)
     commonest = ranked.where(F.col("place") <= rules.common_words)
@@ -127,7 +138,7 @@ def _profiles(texts: DataFrame, vocabulary: list[str], rules: Rules) -> DataFram
     """All that the rules need of each text: its base counts, its ``classes`` and its ``common`` words."""
     rows = computed_once(
         texts,
-        words=F.array_remove(F.split("text", r"\s+"), ""),
+        words=_words(),
         # ASCII goes first, since it is tested several times faster than a Unicode category.
         rest=F.regexp_replace(F.regexp_replace("text", "[ a-z]+", ""), f"[{_PLAIN_LETTERS}]+", ""),
         n_chars=F.length("text"),

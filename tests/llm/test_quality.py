@@ -92,6 +92,23 @@ def test_over_a_thousand_references_that_are_not_broadcast_are_all_compared(spar
     assert tuples(judged, "doc_id", "nearest_lang") == [(at, str(at)) for at, _ in rows[::157]]
 
 
+def test_long_function_words_enter_a_reference(spark):
+    # A made-up language without short words, and deliberately corrupted prose that lacks its function words.
+    rows = [(at, re.sub(r"\b(\w{2,4})\b", r"\1ische", prose(at, 300))) for at in range(20)]
+    junk = " ".join(word for word in prose(99, 900).split() if len(word) > 5)
+    judged = judge(documents(spark, [*rows, (99, junk)]))
+    assert tuples(judged.where("not kept"), "doc_id", "base_failed") == [(99, False)]
+
+
+def test_neither_copies_nor_uses_within_a_text_make_a_word_common(spark):
+    # Made-up texts: ten share one word, and one with many copies is full of another.
+    rows = [(at, " ".join(["zz", *(f"w{at}x{word}" for word in range(59))])) for at in range(10)]
+    noisy = documents(spark, [*rows, *((at, "aa " * 40) for at in range(100, 150))])
+    without = documents(spark, [(1, " ".join(f"w{word}" for word in range(60)))])
+    # The distance between the shares (0, 1) and (1/60, 59/60) of the shared word and all others.
+    assert judge(without, Rules(common_words=1), noisy).first().word_distance == pytest.approx(0.0916, abs=1e-4)
+
+
 def test_trusted_references_reject_junk_that_is_the_majority(spark):
     # Deliberately corrupted prose.
     rows = [*((at, prose(at, 200).upper()) for at in range(20)), (99, prose(99, 200))]
