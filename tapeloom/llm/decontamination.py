@@ -6,6 +6,7 @@ hit aligns an item with a document, and the alignment is then verified word by w
 
 The masks are checked to be lossless: wherever the tolerated substitutions fall in a window, some mask
 fits between them. So no overlap is missed, and a seed still has too many words to hit by chance.
+Items shorter than the window get lighter masks, which are checked in the same way for their length.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.llm.frames import attach, computed_once, keyed_texts, plain_words, unused_name, whole_text
-from tapeloom.runtime import join_side, materialize
+from tapeloom.llm.frames import attach, computed_once, constant, keyed_texts, plain_words, unused_name, whole_text
+from tapeloom.runtime import join_side, materialize, union_all
 
 MASKS = ("1011111", "1110001101")
 WINDOW = 13
 SUBSTITUTIONS = 2
+MIN_ITEM_WORDS = 3
 
 
 def flag_contaminated(
@@ -29,19 +31,21 @@ def flag_contaminated(
     window: int = WINDOW,
     substitutions: int = SUBSTITUTIONS,
     masks: Sequence[str] = MASKS,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """``docs`` with ``contaminated`` and the ``overlaps`` with the items of ``benchmark`` (``item_id``, ``text``).
 
     A document overlaps an item if ``window`` consecutive words of both agree in all but ``substitutions``
-    places; case and punctuation do not count. An item too short for that must occur whole, and one
-    shorter than every mask is never reported, as so few words are no evidence. ``overlaps`` has each
+    places; case and punctuation do not count. A shorter item is compared whole, with substitutions in
+    proportion to its length: by default two from 10 words, one from 7 and none below. Items under
+    ``min_item_words``, such as "of the", occur in any text and are not reported. ``overlaps`` has each
     item's best alignment: ``item_id``, ``start`` and ``end`` (words of the document, from 0 and exclusive)
     and ``matched_words``; of equally good ones the first.
 
     Null and empty texts overlap nothing. Long texts are searched to their ends. Repeated documents get
     the same result; items that share an id, or have none, count as one item.
     """
-    flagged = attach(docs, _overlaps(docs, benchmark, window, substitutions, masks))
+    flagged = attach(docs, _overlaps(docs, benchmark, window, substitutions, masks, min_item_words))
     found = F.col("overlaps")
     return flagged.withColumns({"contaminated": found.isNotNull(), "overlaps": F.coalesce(found, F.array())})
 
@@ -53,11 +57,12 @@ def drop_contaminated(
     window: int = WINDOW,
     substitutions: int = SUBSTITUTIONS,
     masks: Sequence[str] = MASKS,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """The rows of ``docs`` that ``flag_contaminated`` finds clean, unchanged."""
     mark = unused_name(docs, "overlaps")
-    overlaps = _overlaps(docs, benchmark, window, substitutions, masks).select("key", F.lit(True).alias(mark))
-    return attach(docs, overlaps).where(F.col(mark).isNull()).drop(mark)
+    overlaps = _overlaps(docs, benchmark, window, substitutions, masks, min_item_words)
+    return attach(docs, overlaps.select("key", F.lit(True).alias(mark))).where(F.col(mark).isNull()).drop(mark)
 
 
 def is_lossless(masks: Sequence[str], window: int, substitutions: int) -> bool:
@@ -70,16 +75,23 @@ def is_lossless(masks: Sequence[str], window: int, substitutions: int) -> bool:
 
 
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, window: int, substitutions: int, masks: Sequence[str]
+    docs: DataFrame, benchmark: DataFrame, window: int, substitutions: int, masks: Sequence[str], min_item_words: int
 ) -> DataFrame:
     if any(mask != mask.strip("0") for mask in masks) or not is_lossless(masks, window, substitutions):
         raise ValueError(f"the masks {masks} can miss {substitutions} substitutions in {window} words")
     texts = keyed_texts(docs)
     items = benchmark.select("item_id", plain_words(whole_text()).alias("words")).distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "words"))
-
-    item_seeds = _seeds(items, "item", masks).withColumnRenamed("position", "item_position")
-    text_seeds = _seeds(computed_once(texts, words=plain_words(F.col("text"))), "key", masks)
+    items = items.where(F.size("words") >= max(min_item_words, 1))
+    items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
+
+    # Documents are seeded only with the masks that some item needs.
+    span = F.least(F.size("words"), F.lit(window))
+    spans = sorted(length for (length,) in items.select(span).distinct().collect()) or [window]
+    masks_of = {length: _masks_for(masks, length, _tolerated(length, window, substitutions)) for length in spans}
+    item_seeds = union_all(_seeds(items.where(span == length), "item", own) for length, own in masks_of.items())
+    item_seeds = item_seeds.withColumnRenamed("position", "item_position")
+    all_masks = sorted({mask for own in masks_of.values() for mask in own})
+    text_seeds = _seeds(computed_once(texts, words=plain_words(F.col("text"))), "key", all_masks)
     shift = F.col("position") - F.col("item_position")
     hits = text_seeds.join(join_side(item_seeds), "seed")
     alignments = materialize(hits.select("key", "item", shift.alias("shift")).distinct())
@@ -102,23 +114,42 @@ def _picked(mask: str) -> list[int]:
     return [at for at, bit in enumerate(mask) if bit == "1"]
 
 
+def _tolerated(length: int, window: int, substitutions: int) -> int:
+    """The share of a window's substitutions that falls to ``length`` words: rounded, but none if under one."""
+    share = substitutions * length / window
+    return int(share + 0.5) if share >= 1 else 0
+
+
+def _masks_for(masks: Sequence[str], length: int, substitutions: int) -> Sequence[str]:
+    """``masks``, cut to as many picked words as leaves them lossless in ``length`` words."""
+    if is_lossless(masks, length, substitutions):
+        return masks
+    for weight in range(max(mask.count("1") for mask in masks), 1, -1):
+        for lighter in (["1" * weight], sorted({mask[: _picked(mask)[:weight][-1] + 1] for mask in masks})):
+            if is_lossless(lighter, length, substitutions):
+                return lighter
+    return ["1"]
+
+
 def _seeds(rows: DataFrame, owner: str, masks: Sequence[str]) -> DataFrame:
     """The ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
     position = F.col("position")
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         picked = (F.get("hashes", position + at) for at in _picked(mask))
-        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(number), *picked))
+        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(mask), *picked))
 
     hashed = computed_once(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)))
     placed = hashed.select(owner, "hashes", F.posexplode("hashes").alias("position", "first"))
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
+    seeds = F.array(*(seed(mask) for mask in masks))
     return placed.select(owner, "position", F.explode(seeds).alias("seed")).where(F.col("seed").isNotNull())
 
 
 def _verified(aligned: DataFrame, window: int, substitutions: int) -> DataFrame:
     """The alignments in which a window has enough equal words, with the stretch that such windows span."""
-    agreeing, needed = F.col("agreeing"), F.least(F.size("item_words"), F.lit(window - substitutions))
+    needed_of = [length - _tolerated(length, window, substitutions) for length in range(window + 1)]
+    needed = F.get(constant(needed_of, "array<int>"), F.least(F.size("item_words"), F.lit(window)))
+    agreeing = F.col("agreeing")
     shift, origin = F.col("shift"), F.greatest("shift", F.lit(0))
     # A long text may have many alignments, so each takes along only the words that face its item.
     facing = computed_once(aligned, facing=F.slice("words", origin + 1, F.size("item_words"))).drop("words")

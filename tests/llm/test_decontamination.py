@@ -16,6 +16,9 @@ from tests.llm.corpus import (
 )
 from tests.rows import dicts, tuples
 
+# The substitutions that an item of so many words may have.
+TOLERATED = {3: 0, 4: 0, 5: 0, 6: 0, 7: 1, 8: 1, 9: 1, 10: 2, 11: 2, 12: 2}
+
 
 def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
@@ -23,9 +26,10 @@ def benchmark(spark, rows):
 
 def overlaps(text: str, item: str) -> bool:
     words, wanted = (re.findall(r"\w+", own.lower()) for own in (text, item))
+    needed = len(wanted) - TOLERATED[len(wanted)] if len(wanted) < 13 else 11
     for shift in range(-len(wanted), len(words)):
         equal = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(wanted)]
-        if any(sum(equal[start : start + 13]) >= min(11, len(wanted)) for start in range(len(wanted))):
+        if any(sum(equal[start : start + 13]) >= needed for start in range(len(wanted))):
             return True
     return False
 
@@ -45,6 +49,27 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     assert sum(map(bool, found[: len(changed)])) == 13 + 78
 
 
+def test_short_items_are_found_with_substitutions_in_proportion_and_no_more(spark):
+    items = {length: prose(length, length) for length in TOLERATED}
+    cases = [
+        (length, places)
+        for length, tolerated in TOLERATED.items()
+        for count in range(tolerated + 2)
+        for places in combinations(range(length), count)
+    ]
+    texts = ["before " * (at % 3) + with_substitutions(items[own], places) for at, (own, places) in enumerate(cases)]
+    flagged = flag_contaminated(documents(spark, list(enumerate(texts))), benchmark(spark, list(items.items())))
+    result = tuples(flagged, "doc_id", "overlaps")
+    found = [[(overlap["item_id"], overlap["matched_words"]) for overlap in own] for _, own in result]
+    assert found == [[(own, own - len(places))] if len(places) <= TOLERATED[own] else [] for own, places in cases]
+
+
+def test_items_of_one_or_two_words_are_found_on_request(spark):
+    docs = documents(spark, [(1, "a bade b"), (2, "figo, huka"), (3, "huka figo")])
+    items = benchmark(spark, [(1, "bade"), (2, "figo huka"), (3, "")])
+    assert tuples(drop_contaminated(docs, items, min_item_words=1), "doc_id") == [(3,)]
+
+
 def test_odd_documents_and_items_get_defined_results(spark):
     item = prose(1, 20)
     rows = [*odd_rows(), *[(1, f"{prose(2, 30_000)} {item}")] * 2, (None, f"{item} and again {item}")]
