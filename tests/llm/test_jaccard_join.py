@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeloom.llm import jaccard_join
 from tapeloom.llm.components import connected_components
 from tapeloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from tapeloom.llm.lsh_forest import Forest
+from tapeloom.llm.lsh_forest import Forest, merge_overlapping
 from tapeloom.llm.scratch import Scratch
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -98,6 +98,38 @@ def test_sets_that_have_met_are_compared_only_with_newcomers(spark):
     assert tuples(tiles, "cell", "first_block", "second_block", "in_second", "set_id") == newcomer + others
 
 
+@pytest.fixture
+def loose_group() -> list[tuple]:
+    """Made-up near copies of one text, too unlike to form one clique."""
+    draw, base = random.Random(2), prose(1, 200)
+    return [(number, with_substitutions(base, draw.sample(range(200), draw.randint(2, 3)))) for number in range(500)]
+
+
+@pytest.fixture
+def cells_per_set(monkeypatch) -> list[float]:
+    """Gets, for each prefix length searched, the mean number of cells in which a set is compared."""
+    tiles, means = jaccard_join._tiles, []
+
+    def counted(cells, *args):
+        means.append(cells.agg(F.avg(F.size("cells"))).first()[0] or 0)
+        return tiles(cells, *args)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return means
+
+
+def test_a_loose_group_is_compared_in_few_cells_and_keeps_all_its_links(spark, loose_group, cells_per_set):
+    assert tuples(similarity_classes(documents(spark, loose_group)), *RESULT) == all_pairs(loose_group)
+    assert max(cells_per_set) < 2
+
+
+def test_a_cell_joins_a_larger_one_only_if_most_of_its_sets_are_there(spark):
+    """Cell 9 has two of the three sets of cell 1, and one of the two of cell 2."""
+    cells = [(0, [1, 9]), (1, [1, 9]), (2, [1]), (3, [2, 9]), (4, [2]), (5, [9])]
+    merged = merge_overlapping(spark.createDataFrame(cells, "set_id long, cells array<long>"))
+    assert tuples(merged, "set_id", "cells") == [(0, [9]), (1, [9]), (2, [9]), (3, [2, 9]), (4, [2]), (5, [9])]
+
+
 def test_the_row_with_the_smallest_id_stays_once(spark):
     text = prose(1, 100)
     rows = [(None, text), (5, text), *[(3, f"{text} more")] * 2, (8, prose(2, 100)), (9, None), (10, None)]
