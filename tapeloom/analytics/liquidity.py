@@ -11,36 +11,21 @@ from tapeloom.operators.book_replay import replay
 # An order counts as filled if at most this share of it is left.
 DUST = 1e-9
 
-# Walks down a side until ``notional`` is spent, and gives what is ``unspent`` and the ``amount`` traded.
-_SWEEP = """
-    aggregate(
-        levels,
-        struct(double(notional) as unspent, 0d as amount),
-        (sweep, level) -> if(
-            sweep.unspent > 0 and level.price > 0,
-            struct(
-                greatest(sweep.unspent - level.price * level.amount, 0) as unspent,
-                sweep.amount + least(level.amount, sweep.unspent / level.price) as amount
-            ),
-            sweep
-        )
-    )
-"""
-
 
 def order_costs(messages: DataFrame, notionals: Sequence[int] = (1_000, 10_000, 100_000)) -> DataFrame:
     """Per instrument, side and size in the quote asset, how far from the mid a market order would have filled.
 
-    Every book with a positive, uncrossed top counts once. The replay hands over just the levels that the
-    largest order reaches, however deep they lie.
+    Every book with a positive, uncrossed top counts once. Orders are filled during the replay, at any
+    depth, so a book leaves it as two numbers per order instead of all the levels that they take.
     """
     orders = (
-        replay(messages, top=1, worth=max(notionals))
+        replay(messages, top=1, notionals=notionals)
         .where("0 < get(bids, 0).price and get(bids, 0).price < get(asks, 0).price")
         .withColumn("mid", F.expr("get(bids, 0).price / 2 + get(asks, 0).price / 2"))
-        .selectExpr(*INSTRUMENT, "mid", "stack(2, 'buy', asks, 'sell', bids) as (side, levels)")
-        .withColumn("notional", F.explode(F.lit(list(notionals)).cast("array<bigint>")))
-        .selectExpr(*INSTRUMENT, "side", "notional", "mid", f"inline(array({_SWEEP}))")
+        .selectExpr(*INSTRUMENT, "mid", "stack(2, 'buy', asks_fills, 'sell', bids_fills) as (side, fills)")
+        .selectExpr(*INSTRUMENT, "side", "mid", "posexplode(fills) as (place, fill)")
+        .withColumn("notional", F.get(F.lit(list(notionals)).cast("array<bigint>"), F.col("place")))
+        .select(*INSTRUMENT, "side", "notional", "mid", "fill.*")
     )
     cost = f"if(unspent <= {DUST} * notional, 10000 * abs((notional - unspent) / amount - mid) / mid, null)"
     return (

@@ -23,6 +23,8 @@ from tapeloom.operators.slices import SLICE, Slices
 from tapeloom.runtime import union_all
 from tapeloom.schemas import LEVELS, ddl
 
+_FILLS = "array<struct<unspent: double, amount: double>>"
+
 
 def message_slices(messages: DataFrame) -> Slices:
     """Balanced slices of each instrument's messages in their order of arrival."""
@@ -33,9 +35,9 @@ def replay(
     messages: DataFrame,
     *,
     top: int = 0,
-    worth: float = 0,
     before: bool = False,
     shown: int = 0,
+    notionals: Sequence[float] = (),
     keep: Sequence[str] = (),
     only: str = "true",
     slices: Slices | None = None,
@@ -45,11 +47,14 @@ def replay(
     Each has msg_no, exchange, symbol and the columns in ``keep``, and then lists of levels:
 
     - with ``top``, ``bids`` and ``asks``: that many best levels after the message, best first;
-    - with ``worth`` too, these go on until their prices times amounts add up to that much;
     - with ``before`` too, ``bids_before`` and ``asks_before``: the same ahead of the message;
     - with ``shown``, ``bids_shown`` and ``asks_shown``: the message without what lies deeper than
       that many levels. Of a snapshot these are its best levels. Of a delta they are all removals,
       and the entries whose price is among the best once the whole delta is applied.
+
+    With ``notionals`` too, ``bids_fills`` and ``asks_fills`` have an entry for a market order of each size.
+    It takes the side's positively priced levels, however deep, until prices times amounts add up to its
+    notional. The entry has what is left ``unspent`` and the ``amount`` traded.
     """
     if min(top, shown) < 0 or not (top or shown):
         raise ValueError("ask for a positive number of top or shown levels")
@@ -59,12 +64,14 @@ def replay(
     is_wanted = F.expr(f"({only}) and msg_no != {OPENING_NO} as is_wanted")
     labelled = slices.label(messages.select(*needed, is_wanted))
     if slices.cuts:
-        labelled = union_all([labelled, _openings(labelled.where(slices.is_cut), max(top, shown), worth)])
+        openings = _openings(labelled.where(slices.is_cut), max(top, shown), max(notionals, default=0))
+        labelled = union_all([labelled, openings])
 
     views = [("", top), ("_before", top and before), ("_shown", shown)]
     lists = {side + view: LEVELS for view, wanted in views if wanted for side in ("bids", "asks")}
-    schema = {**dict(messages.select(*passed).dtypes), **lists}
-    depths = {"top": top, "shown": shown, "worth": worth}
+    fills = {f"{side}_fills": _FILLS for side in ("bids", "asks") if len(notionals)}
+    schema = {**dict(messages.select(*passed).dtypes), **lists, **fills}
+    depths = {"top": top, "shown": shown, "notionals": [float(notional) for notional in notionals]}
     fold = partial(fold_books, groups=slices.groups, columns=list(schema), opening_no=OPENING_NO, **depths)
     # The rows of an opening book tie in msg_no; in this order each is appended to its side.
     worst_level_first = F.expr("coalesce(get(bids, 0).price, -get(asks, 0).price)")

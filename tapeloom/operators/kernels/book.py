@@ -1,7 +1,7 @@
 """Applying sorted messages to a book. Prices are held as ranks, signed so that higher is better."""
 
 from array import array
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -13,6 +13,9 @@ from tapeloom.operators.kernels.batches import Batches, is_true, with_group_star
 
 SIGNS = {"bids": 1.0, "asks": -1.0}
 
+# Orders are first tried on this many levels more than they last reached, and on twice as many while that is too few.
+_SPARE_LEVELS = 16
+
 
 class Levels(NamedTuple):
     """One list of levels per message of a batch, flattened: each level has its message's index."""
@@ -58,6 +61,43 @@ class Tops(NamedTuple):
         return np.append(self.rank, np.inf)[np.maximum(self.bounds[versions], self.bounds[versions + 1] - limit)]
 
 
+class Fills:
+    """What market orders of several sizes, each on its own, take from successive versions of a side."""
+
+    def __init__(self, notionals: Sequence[float], sign: float) -> None:
+        self._notionals, self._largest, self._sign = notionals, max(notionals), sign
+        self._reach = _SPARE_LEVELS
+        self._unspent, self._traded = array("d"), array("d")
+
+    def note(self, ranks: array, amounts: array) -> None:
+        """Add a version. All orders share one pass over the positively priced levels that the largest reaches."""
+        first, end = (bisect_right(ranks, 0.0), len(ranks)) if self._sign > 0 else (0, bisect_left(ranks, 0.0))
+        while True:
+            start = max(first, end - self._reach)
+            price, amount = np.abs(ranks[start:end])[::-1], np.frombuffer(amounts[start:end])[::-1]
+            worth = memoryview(np.add.accumulate(price * amount))
+            if start == first or worth[-1] >= self._largest:
+                break
+            self._reach *= 2
+        self._reach = bisect_left(worth, self._largest) + _SPARE_LEVELS
+
+        volume = memoryview(np.add.accumulate(amount))
+        for notional in self._notionals:
+            emptied = bisect_left(worth, notional)
+            unspent, traded = (notional - worth[emptied - 1], volume[emptied - 1]) if emptied else (notional, 0.0)
+            if emptied < len(worth):
+                unspent, traded = 0.0, traded + unspent / price[emptied]
+            self._unspent.append(unspent)
+            self._traded.append(traded)
+
+    def to_lists(self, versions: np.ndarray) -> pa.ListArray:
+        """For each message, what every order leaves ``unspent`` on its version and the ``amount`` that it trades."""
+        orders = len(self._notionals)
+        fields = [np.reshape(noted, (-1, orders))[versions].ravel() for noted in (self._unspent, self._traded)]
+        offsets = orders * np.arange(len(versions) + 1, dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["unspent", "amount"]))
+
+
 def fold_books(
     batches: Batches,
     *,
@@ -66,7 +106,7 @@ def fold_books(
     opening_no: int,
     top: int,
     shown: int,
-    worth: float,
+    notionals: Sequence[float],
 ) -> Batches:
     """Replay each group's messages, and give ``columns`` for the wanted ones that meet a book."""
     book = {side: (array("d"), array("d")) for side in SIGNS}
@@ -86,10 +126,13 @@ def fold_books(
             entries = entries.take(np.lexsort((entries.rank, entries.message)))
             counts = np.bincount(entries.message, minlength=len(batch))
             changes = resets | (counts > 0)
-            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown), sign * worth)
+            fills = Fills(notionals, sign) if notionals else None
+            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown), fills)
             versions = np.cumsum(changes)
             if top:
-                output[side] = tops.best(versions, len(tops.rank) if worth else top).to_lists(len(batch), sign)
+                output[side] = tops.best(versions, top).to_lists(len(batch), sign)
+            if fills:
+                output[f"{side}_fills"] = fills.to_lists(versions)
             if f"{side}_before" in columns:
                 output[f"{side}_before"] = tops.best(versions - changes, top * had_book).to_lists(len(batch), sign)
             if shown:
@@ -100,14 +143,21 @@ def fold_books(
 
 
 def _apply(
-    ranks: array, amounts: array, entries: Levels, counts: np.ndarray, resets: np.ndarray, depth: int, worth: float
+    ranks: array,
+    amounts: array,
+    entries: Levels,
+    counts: np.ndarray,
+    resets: np.ndarray,
+    depth: int,
+    fills: Fills | None,
 ) -> Tops:
-    """Change a side in place, ``counts`` entries at a time, noting its top first and after each step.
+    """Change a side in place, ``counts`` entries at a time, noting its top and ``fills`` first and after each step.
 
     The side is sorted with the best level last, where most changes fall and move the least memory.
     """
-    reach = max(depth, _levels_worth(ranks, amounts, worth)) if worth else depth
-    top_ranks, top_amounts = ranks[-reach:], amounts[-reach:]
+    if fills:
+        fills.note(ranks, amounts)
+    top_ranks, top_amounts = ranks[-depth:], amounts[-depth:]
     bounds = [0, len(top_ranks)]
     pending = zip(memoryview(entries.rank), memoryview(entries.amount))
     for count, reset in zip(counts.tolist(), resets.tolist()):
@@ -123,20 +173,14 @@ def _apply(
                 amounts[at] = amount
             else:
                 del ranks[at], amounts[at]
-        if worth:
-            reach = max(depth, _levels_worth(ranks, amounts, worth))
-        top_ranks += ranks[-reach:]
-        top_amounts += amounts[-reach:]
+        if fills:
+            fills.note(ranks, amounts)
+        top_ranks += ranks[-depth:]
+        top_amounts += amounts[-depth:]
         bounds.append(len(top_ranks))
     return Tops(np.array(bounds), np.asarray(top_ranks), np.asarray(top_amounts))
 
 
-def _levels_worth(ranks: array, amounts: array, worth: float) -> int:
-    """How many of the best levels it takes to reach ``worth``, which is signed like the ranks."""
-    shares = np.maximum(np.multiply(ranks, amounts) / worth, 0)
-    return int(np.searchsorted(np.cumsum(shares[::-1]), 1)) + 1
-
-
 def _shown(entries: Levels, tops: Tops, versions: np.ndarray, is_snapshot: np.ndarray, limit: int) -> Levels:
     """Of snapshots the best ``limit`` levels; of deltas the removals and what ends up among those.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapeloom.analytics import liquidity
 from tapeloom.analytics.checksums import checksum_audit
 from tapeloom.config import EXCHANGES
 from tapeloom.functions.levels import imbalance
@@ -176,6 +177,29 @@ def test_order_costs_equal_those_summed_level_by_level(spark, data_dir):
     assert_same_rows(market_order_cost(spark, data_dir), expected_rows("order_costs_by_level", data_dir), absolute=1e-6)
 
 
+def test_orders_reach_any_depth_without_the_levels_leaving_the_replay(spark, as_if_huge, monkeypatch):
+    replayed = []
+
+    def noted(*args, **options):
+        replayed.append(replay(*args, **options))
+        return replayed[-1]
+
+    monkeypatch.setattr(liquidity, "replay", noted)
+    asks = [(price, 1) for price in range(3, 5003)]
+    story = [snapshot([(1, 3), (0, 9), (-1, 9)], asks), *(delta([], [(9000, amount)]) for amount in range(99))]
+    deep = sum(range(3, 4003))
+    costs = liquidity.order_costs(frame(spark, RAW["book"], story), [3, deep, 10**9])
+    assert tuples(costs, "side", "notional", "books", "filled", "mean_cost_bps") == [
+        ("buy", 3, 100, 100, 5000),
+        ("buy", deep, 100, 100, 10000 * (2002.5 - 2) / 2),
+        ("buy", 10**9, 100, 0, None),
+        ("sell", 3, 100, 100, 5000),
+        ("sell", deep, 100, 0, None),
+        ("sell", 10**9, 100, 0, None),
+    ]
+    assert replayed[0].toArrow().nbytes < 300 * len(story)
+
+
 def test_fidelity_equals_that_of_a_consumer_who_applies_the_stored_rows(spark, data_dir):
     messages = [row for row in dicts(Dataset(spark, data_dir).raw("book")) if row["exchange"].lower() in EXCHANGES]
     true_books = list(brute_force.books(messages))
