@@ -123,6 +123,12 @@ def test_a_loose_group_is_compared_in_few_cells_and_keeps_all_its_links(spark, l
     assert max(cells_per_set) < 2
 
 
+def test_a_loose_group_is_thinned_in_few_cells(spark, loose_group, cells_per_set):
+    firsts = [(doc_id,) for doc_id, class_id, *_ in all_pairs(loose_group) if doc_id == class_id]
+    assert tuples(drop_near_duplicates(documents(spark, loose_group)), "doc_id") == firsts
+    assert max(cells_per_set) < 2
+
+
 def test_a_cell_joins_a_larger_one_only_if_most_of_its_sets_are_there(spark):
     """Cell 9 has two of the three sets of cell 1, and one of the two of cell 2."""
     cells = [(0, [1, 9]), (1, [1, 9]), (2, [1]), (3, [2, 9]), (4, [2]), (5, [9])]
