@@ -41,6 +41,7 @@ def replay(
     keep: Sequence[str] = (),
     only: str = "true",
     slices: Slices | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One row per book message from its instrument's first snapshot on, where ``only`` holds.
 
@@ -55,6 +56,8 @@ def replay(
     With ``notionals`` too, ``bids_fills`` and ``asks_fills`` have an entry for a market order of each size.
     It takes the side's positively priced levels, however deep, until prices times amounts add up to its
     notional. The entry has what is left ``unspent`` and the ``amount`` traded.
+
+    ``marks``, the ``landmarks`` of the messages in each of the ``slices``, spare a scan.
     """
     if min(top, shown) < 0 or not (top or shown):
         raise ValueError("ask for a positive number of top or shown levels")
@@ -64,7 +67,8 @@ def replay(
     is_wanted = F.expr(f"({only}) and msg_no != {OPENING_NO} as is_wanted")
     labelled = slices.label(messages.select(*needed, is_wanted))
     if slices.cuts:
-        openings = _openings(labelled.where(slices.is_cut), max(top, shown), max(notionals, default=0))
+        cut_marks = None if marks is None else marks.where(slices.is_cut)
+        openings = _openings(labelled.where(slices.is_cut), max(top, shown), max(notionals, default=0), cut_marks)
         labelled = union_all([labelled, openings])
 
     views = [("", top), ("_before", top and before), ("_shown", shown)]
@@ -78,7 +82,7 @@ def replay(
     return slices.arrange(labelled, worst_level_first).mapInArrow(fold, ddl(schema))
 
 
-def _openings(labelled: DataFrame, depth: int, worth: float) -> DataFrame:
+def _openings(labelled: DataFrame, depth: int, worth: float, marks: DataFrame | None) -> DataFrame:
     """For each slice, as much of the book before it as can reach the best ``depth`` levels in it.
 
     That is the levels which the slice changes, and the best ``depth`` of those which it does not, or
@@ -90,7 +94,7 @@ def _openings(labelled: DataFrame, depth: int, worth: float) -> DataFrame:
     is_changed = F.col("next_change").eqNullSafe(last)
     resting = _aligned_spans(first, F.when(is_changed, last).otherwise(last + 1))
     spans = F.array_compact(F.array_append(resting, F.when(is_changed, _span(last, last))))
-    levels = standing_levels(labelled, SLICE).withColumn("span", F.explode(spans))
+    levels = standing_levels(labelled, SLICE, marks).withColumn("span", F.explode(spans))
 
     on_its_own = F.expr("if(next_change = span.first, price, null)")
     down_the_side = Window.partitionBy("span", *INSTRUMENT, "side", on_its_own).orderBy(best_first())

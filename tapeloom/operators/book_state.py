@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.config import INSTRUMENT
 from tapeloom.functions.levels import settled
+from tapeloom.runtime import join_side
 from tapeloom.schemas import LEVELS
 
 BOOK_ROWS = {"exchange": "string", "symbol": "string", "side": "string", "price": "double", "amount": "double"}
@@ -30,6 +31,22 @@ def entry_rows(messages: DataFrame, bids: Column, asks: Column, *columns: Column
     return _unnested(messages.select(*columns, bids.alias("_bids"), asks.alias("_asks")), _SIDES)
 
 
+def landmarks(messages: DataFrame, *segment: str) -> DataFrame:
+    """Per instrument and segment, the numbers of its first snapshot, its last snapshot and its last message."""
+    snapshot_no = F.expr("if(is_snapshot, msg_no, null)")
+    return messages.groupBy(*INSTRUMENT, *segment).agg(
+        F.min(snapshot_no).alias("first_snapshot_no"),
+        F.max(snapshot_no).alias("last_snapshot_no"),
+        F.max("msg_no").alias("last_msg_no"),
+    )
+
+
+def merged_landmarks(marks: DataFrame) -> DataFrame:
+    """The ``landmarks`` of whole instruments, from those of their segments."""
+    latest = [F.max(name).alias(name) for name in ("last_snapshot_no", "last_msg_no")]
+    return marks.groupBy(*INSTRUMENT).agg(F.min("first_snapshot_no").alias("first_snapshot_no"), *latest)
+
+
 def books_after(messages: DataFrame, segment: str) -> DataFrame:
     """Each instrument's book at the end of each of its segments.
 
@@ -39,23 +56,22 @@ def books_after(messages: DataFrame, segment: str) -> DataFrame:
     return standing_levels(messages, segment).selectExpr(*INSTRUMENT, stands_in, "side", "price", "amount")
 
 
-def standing_levels(messages: DataFrame, segment: str) -> DataFrame:
+def standing_levels(messages: DataFrame, segment: str, marks: DataFrame | None = None) -> DataFrame:
     """Each level that a segment leaves behind, once, with the last segment that it ``stands_through``.
 
     A segment's last entry for a level holds until a snapshot, or the segment of its ``next_change``.
+    ``marks``, the ``landmarks`` of the segments, spare a scan.
     """
+    if marks is None:
+        marks = landmarks(messages, segment)
     of_instrument = Window.partitionBy(*INSTRUMENT)
     later = of_instrument.orderBy(F.desc(segment)).rowsBetween(Window.unboundedPreceding, -1)
-    next_reset = F.expr(f"min(if(snapshot_no is null, null, {segment}))").over(later)
-    snapshots = (
-        messages.groupBy(*INSTRUMENT, segment)
-        .agg(F.expr("max(if(is_snapshot, msg_no, null)) as snapshot_no"))
-        .select(
-            *INSTRUMENT,
-            segment,
-            F.max("snapshot_no").over(of_instrument.orderBy(segment)).alias("base_no"),
-            F.coalesce(next_reset - 1, F.max(segment).over(later), segment).alias("base_until"),
-        )
+    next_reset = F.expr(f"min(if(last_snapshot_no is null, null, {segment}))").over(later)
+    snapshots = marks.select(
+        *INSTRUMENT,
+        segment,
+        F.max("last_snapshot_no").over(of_instrument.orderBy(segment)).alias("base_no"),
+        F.coalesce(next_reset - 1, F.max(segment).over(later), segment).alias("base_until"),
     )
     of_level = Window.partitionBy("price", "side", *INSTRUMENT).orderBy(segment)
     stands_through = "least(next_change - 1, base_until) as stands_through"
@@ -68,11 +84,12 @@ def standing_levels(messages: DataFrame, segment: str) -> DataFrame:
     )
 
 
-def final_books(messages: DataFrame) -> DataFrame:
-    """Each instrument's book after its last message."""
-    snapshots = messages.where("is_snapshot").groupBy(*INSTRUMENT).agg(F.max("msg_no").alias("base_no"))
-    entries = _last_entries(messages).join(snapshots, INSTRUMENT)
-    return entries.where("amount > 0 and msg_no >= base_no").select(*BOOK_ROWS)
+def final_books(messages: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Each instrument's book after its last message. ``marks``, the instruments' ``landmarks``, spare a scan."""
+    if marks is None:
+        marks = join_side(landmarks(messages.where("is_snapshot")))
+    current = messages.join(marks, INSTRUMENT).where("msg_no >= last_snapshot_no")
+    return _last_entries(current).where("amount > 0").select(*BOOK_ROWS)
 
 
 def as_opening_messages(books: DataFrame, *columns: Column | str) -> DataFrame:

@@ -75,6 +75,7 @@ def replay_for(
     datatypes: Sequence[str],
     depth: int = BOOK_DEPTH,
     slices: Slices | None = None,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One replay with all that ``level_rows``, ``book_factors`` or both need."""
     keep = ["is_snapshot", "timestamp", "receipt_timestamp", "sequence_number", "checksum"]
@@ -84,6 +85,7 @@ def replay_for(
         shown=depth if "l2" in datatypes else 0,
         keep=[*_tags(messages), *keep],
         slices=slices,
+        marks=marks,
     )
 
 

@@ -11,12 +11,14 @@ first that applies:
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.config import EXCHANGES
 from tapeloom.functions.json_fields import read_object
+from tapeloom.operators.book_state import landmarks
 from tapeloom.operators.documents import with_parsed
 from tapeloom.runtime import join_side
 
@@ -37,9 +39,14 @@ class RejectedMessageError(ValueError):
     """A strict run met a message that it would have had to set aside."""
 
 
-def screen(messages: DataFrame, channel: str, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
-    """Add ``reason``, null for accepted messages. Tickers also get their ``last_price``."""
-    prepare = {"book": _with_first_snapshot, "ticker": _with_last_price}.get(channel)
+def screen(
+    messages: DataFrame, channel: str, exchanges: Sequence[str] = EXCHANGES, marks: DataFrame | None = None
+) -> DataFrame:
+    """Add ``reason``, null for accepted messages. Tickers also get their ``last_price``.
+
+    For book messages ``marks``, the ``landmarks`` of the instruments of ``exchanges``, spare a scan.
+    """
+    prepare = {"book": partial(_with_first_snapshot, marks=marks), "ticker": _with_last_price}.get(channel)
     prepared = prepare(messages) if prepare else messages
     is_known = F.coalesce(F.lower("exchange").isin(*exchanges), F.lit(False))
     reason = F.when(~is_known, "unknown_exchange")
@@ -65,14 +72,12 @@ def refuse_any(rejects: DataFrame, channel: str) -> None:
         raise RejectedMessageError(f"{channel} message {example.msg_no}: {example.reason}")
 
 
-def _with_first_snapshot(messages: DataFrame) -> DataFrame:
-    firsts = (
-        messages.where("is_snapshot")
-        .groupBy(F.lower("exchange").alias("_exchange"), F.col("symbol").alias("_symbol"))
-        .agg(F.min("msg_no").alias("_first_snapshot_no"))
-    )
+def _with_first_snapshot(messages: DataFrame, marks: DataFrame | None) -> DataFrame:
+    if marks is None:
+        marks = join_side(landmarks(messages.where("is_snapshot").withColumn("exchange", F.lower("exchange"))))
+    firsts = marks.selectExpr("exchange as _exchange", "symbol as _symbol", "first_snapshot_no as _first_snapshot_no")
     same_instrument = F.expr("lower(exchange) = _exchange and symbol = _symbol")
-    return messages.join(join_side(firsts), same_instrument, "left").drop("_exchange", "_symbol")
+    return messages.join(firsts, same_instrument, "left").drop("_exchange", "_symbol")
 
 
 def _with_last_price(tickers: DataFrame) -> DataFrame:

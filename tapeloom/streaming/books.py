@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tapeloom.config import BOOK_DEPTH, FACTOR_INTERVAL, INSTRUMENT
 from tapeloom.functions.times import micros_between
 from tapeloom.operators.book_replay import message_slices
-from tapeloom.operators.book_state import BOOK_ROWS, OPENING_NO, as_opening_messages, final_books
+from tapeloom.operators.book_state import (
+    BOOK_ROWS,
+    OPENING_NO,
+    as_opening_messages,
+    final_books,
+    landmarks,
+    merged_landmarks,
+)
 from tapeloom.operators.normalize import (
     BOOK_DATATYPES,
     book_factors,
@@ -25,9 +32,9 @@ from tapeloom.operators.normalize import (
     replay_for,
 )
 from tapeloom.operators.screening import rejected, screen
-from tapeloom.operators.slices import Slices
+from tapeloom.operators.slices import SLICE, Slices
 from tapeloom.operators.throttle import throttle
-from tapeloom.runtime import cached, fits_broadcast, materialize, run_together, union_all
+from tapeloom.runtime import cached, fits_broadcast, join_side, materialize, run_together, union_all
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.quarantine import Quarantine
 from tapeloom.sources.warehouse import Warehouse
@@ -58,18 +65,21 @@ class BookStep:
         opening = as_opening_messages(batch.previous_state("books", BOOK_ROWS))
         in_order = union_all([placed.where("seen_no is null or msg_no > seen_no"), opening])
         messages = lower_exchange(in_order).where(F.col("exchange").isin(*self.destination.exchanges))
+        slices = message_slices(messages)
+        # Everything below needs to know where snapshots and last messages lie; one scan tells them all.
+        slice_marks = materialize(landmarks(slices.label(messages), SLICE))
+        marks = join_side(merged_landmarks(slice_marks))
         steps = [
-            partial(self._write_rows, batch, messages),
-            partial(self._set_aside, batch, in_order, placed.where("msg_no <= seen_no")),
-            lambda: batch.save_state("books", final_books(messages)),
+            partial(self._write_rows, batch, messages, slices, slice_marks),
+            partial(self._set_aside, batch, in_order, placed.where("msg_no <= seen_no"), marks),
+            lambda: batch.save_state("books", final_books(messages, marks)),
         ]
         factors, *_ = run_together(batch.spark, steps)
-        batch.save_state(POSITIONS, _advanced(positions, messages, factors))
+        batch.save_state(POSITIONS, _advanced(positions, slice_marks, factors))
 
-    def _write_rows(self, batch: Batch, messages: DataFrame) -> DataFrame | None:
+    def _write_rows(self, batch: Batch, messages: DataFrame, slices: Slices, marks: DataFrame) -> DataFrame | None:
         """Write the rows of all datatypes, and return the factor rows if they are among them."""
-        slices = message_slices(messages)
-        with cached(replay_for(messages, self.datatypes, self.depth, slices)) as books:
+        with cached(replay_for(messages, self.datatypes, self.depth, slices, marks)) as books:
             writes = {
                 "l2": lambda: self.destination.write("l2", level_rows(books), batch.load),
                 "factors": lambda: self._write_factors(batch, books, slices),
@@ -84,9 +94,9 @@ class BookStep:
         self.destination.write("factors", due, batch.load)
         return due
 
-    def _set_aside(self, batch: Batch, in_order: DataFrame, overtaken: DataFrame) -> None:
+    def _set_aside(self, batch: Batch, in_order: DataFrame, overtaken: DataFrame, marks: DataFrame) -> None:
         """A message that lands after a later one of its instrument can no longer be applied."""
-        rejects = rejected(screen(in_order, "book", self.destination.exchanges))
+        rejects = rejected(screen(in_order, "book", self.destination.exchanges, marks))
         rejects = rejects.where(F.col("msg_no") != OPENING_NO)
         if "l2" not in self.datatypes:
             rejects = rejects.where("reason != 'missing_timestamp'")
@@ -94,8 +104,8 @@ class BookStep:
         self.quarantine.messages("book").append(union_all([rejects, late]), batch.load)
 
 
-def _advanced(positions: DataFrame, messages: DataFrame, factors: DataFrame | None) -> DataFrame:
-    seen = positions.union(messages.selectExpr(*INSTRUMENT, "msg_no", "null"))
+def _advanced(positions: DataFrame, marks: DataFrame, factors: DataFrame | None) -> DataFrame:
+    seen = positions.union(marks.selectExpr(*INSTRUMENT, "last_msg_no", "null"))
     if factors is not None:
         seen = seen.union(factors.select(*INSTRUMENT, "msg_no", "receipt_ts"))
     latest = [F.max(name).alias(name) for name in ("seen_no", "last_factor_ts")]

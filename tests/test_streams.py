@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeloom.config import DATATYPES, Subscription
+from tapeloom.operators.book_state import BOOK_ROWS
+from tapeloom.operators.slices import MIN_ROWS_SETTING
 from tapeloom.schemas import RAW
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
@@ -22,7 +24,7 @@ from tapeloom.streaming.books import BookStep
 from tapeloom.streaming.catalog import LIVE_TABLES, keep_live
 from tapeloom.streaming.change_log import COMPACT_EVERY_SETTING
 from tapeloom.streaming.ingest import Locations, ingest_channel, ingest_feed, load_topics
-from tapeloom.streaming.runner import Run, stopping, wait_for
+from tapeloom.streaming.runner import Batch, Run, stopping, wait_for
 from tapeloom.streaming.state import StateTables
 from tests.awkward_market import arrow_table
 from tests.comparison import assert_same_rows, expected_rows
@@ -205,6 +207,57 @@ def test_a_running_stream_keeps_idle_books_and_sets_overtaken_messages_aside(lan
     assert tuples(landing.quarantine.messages("book").read(), "msg_no", "reason") == [(9, "out_of_order")]
 
 
+def test_a_book_step_finds_snapshots_and_last_messages_in_one_pass(spark, landing, configure):
+    configure(MIN_ROWS_SETTING, 8)
+    story = [snapshot([(1, 1)], [(2, 1)]), *(delta([(1, amount)]) for amount in range(1, 60))]
+    messages, rows_read = frame(spark, RAW["book"], story), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    batch = Batch(messages.mapInArrow(counted, messages.schema), 0, Load("step"), StateTables(landing.output))
+    BookStep(landing.warehouse, landing.quarantine)(batch)
+    passes = ["cuts", "landmarks", "opening books", "replay", "final books", "rejects"]
+    assert rows_read.value <= len(passes) * len(story)
+    assert landing.warehouse.read("l2").count() == len(story) + 1
+
+
+def test_book_steps_carry_their_state_past_null_keys_repeats_and_empty_snapshots(spark, landing):
+    first = [
+        delta([(7, 1)], msg_no=1),
+        snapshot([(1, 1)], msg_no=2, exchange="ALDER"),
+        delta([(2, 1)], msg_no=3),
+        *[snapshot([(3, 1)], msg_no=4)] * 2,
+        delta([(4, 1), (None, 1)], msg_no=5, is_snapshot=None),
+        snapshot([(1, 1)], msg_no=6, symbol=None),
+        delta([(2, 1)], msg_no=7, symbol=None),
+        snapshot([(1, 1)], msg_no=8, exchange=None),
+        snapshot([(1, 1)], msg_no=9, symbol="EMPTIED"),
+        snapshot(msg_no=10, symbol="EMPTIED"),
+        delta([(1, 1)], msg_no=12, symbol="UNOPENED"),
+    ]
+    second = [snapshot(msg_no=11, symbol="UNOPENED"), delta([(5, 1)], msg_no=13, symbol="EMPTIED")]
+    step, states = BookStep(landing.warehouse, landing.quarantine, datatypes=["l2"]), StateTables(landing.output)
+    for number, messages in enumerate([first, second]):
+        step(Batch(frame(spark, RAW["book"], messages), number, Load(f"step_{number}"), states))
+    assert tuples(states.read(spark, "books", 1, BOOK_ROWS), "symbol", "price") == [
+        ("BTC-USDT", None),
+        ("BTC-USDT", 3),
+        ("BTC-USDT", 4),
+        ("EMPTIED", None),
+        ("EMPTIED", 5),
+    ]
+    assert tuples(landing.quarantine.messages("book").read(), "msg_no", "reason") == [
+        (1, "no_snapshot"),
+        (7, "no_snapshot"),
+        (8, "unknown_exchange"),
+        (11, "out_of_order"),
+        (12, "no_snapshot"),
+    ]
+
+
 def test_every_delivery_is_loaded_or_a_dead_letter(spark, landing, awkward_dir):
     for _ in landing.in_parts(awkward_dir, ordered=False):
         wait_for([load_topics(landing.feed.deliveries(), landing.warehouse, landing.quarantine, landing.run)])
