factors_ingest: compute factor rows once

Symptom: Factor ingestion cached the top levels of every book and derived its rows from them again in each of the rate limit's three passes.
Evidence: On 996,029 book messages the cache held 388 MB and was scanned four times; tasks reported 1,554 MB of input.
Fix: When only factors are wanted, the finished flat rows are cached in place of the books. Columns that are not stored are dropped before the rate limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 965 -> 939 s, shuffle 1.47 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 4.50 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 134 -> 104 MB; at 6 GB of input CPU 3524 -> 2475 s, shuffle 8.84 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 81.58 -> 26.87 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 235 -> 218 MB; with hot keys, at 1 GB of input CPU 1022 -> 983 s, shuffle 1.47 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 4.50 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 134 -> 104 MB.

@@ -79,17 +79,26 @@ class BookStep:
 
     def _write_rows(self, batch: Batch, messages: DataFrame, slices: Slices, marks: DataFrame) -> DataFrame | None:
         """Write the rows of all datatypes, and return the factor rows if they are among them."""
-        with cached(replay_for(messages, self.datatypes, self.depth, slices, marks)) as books:
+        replayed = replay_for(messages, self.datatypes, self.depth, slices, marks)
+        if list(self.datatypes) == ["factors"]:
+            # The rate limit reads its rows up to three times, and nothing else needs the levels.
+            with cached(self._factor_candidates(replayed)) as candidates:
+                return self._write_factors(batch, candidates, slices)
+        with cached(replayed) as books:
             writes = {
                 "l2": lambda: self.destination.write("l2", level_rows(books), batch.load),
-                "factors": lambda: self._write_factors(batch, books, slices),
+                "factors": lambda: self._write_factors(batch, self._factor_candidates(books), slices),
             }
             results = run_together(batch.spark, [writes[datatype] for datatype in self.datatypes])
         return dict(zip(self.datatypes, results)).get("factors")
 
-    def _write_factors(self, batch: Batch, books: DataFrame, slices: Slices) -> DataFrame:
+    def _factor_candidates(self, books: DataFrame) -> DataFrame:
+        """The factor rows that are not too soon after those of earlier steps."""
         waited = micros_between("last_factor_ts", "receipt_ts")
         candidates = book_factors(books).where(F.coalesce(waited >= self.interval, F.lit(True)))
+        return candidates.drop("last_factor_ts", "bid_volume_5", "ask_volume_5")
+
+    def _write_factors(self, batch: Batch, candidates: DataFrame, slices: Slices) -> DataFrame:
         due = materialize(throttle(candidates, slices, "receipt_ts", self.interval, arranged=True))
         self.destination.write("factors", due, batch.load)
         return due

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from tapeloom.config import DATATYPES, Subscription
 from tapeloom.operators.book_state import BOOK_ROWS
 from tapeloom.operators.slices import MIN_ROWS_SETTING
-from tapeloom.schemas import RAW
+from tapeloom.runtime import cached
+from tapeloom.schemas import RAW, STORED
 from tapeloom.sources.bus import Bus
 from tapeloom.sources.dataset import Dataset
 from tapeloom.sources.files import Folder
@@ -258,6 +259,38 @@ def test_book_steps_carry_their_state_past_null_keys_repeats_and_empty_snapshots
     ]
 
 
+def test_factor_ingestion_holds_finished_factors_and_no_levels(landing, monkeypatch):
+    held = []
+
+    def noted(rows):
+        held.append(set(rows.columns))
+        return cached(rows)
+
+    monkeypatch.setattr("tapeloom.streaming.books.cached", noted)
+    landing.land_messages("book", snapshot([(1, 1)], [(2, 1)], msg_no=1))
+    outputs = (landing.warehouse, landing.quarantine, landing.run)
+    wait_for([ingest_channel(landing.feed, "book", *outputs, book_datatypes=["factors"])])
+    assert held == [{"msg_no", *STORED["factors"]}]
+
+
+def test_the_factor_clock_passes_over_repeats_missing_times_and_one_sided_books(spark, landing):
+    first = [
+        *[snapshot([(1, 1)], [(9, 1)], msg_no=1, receipt_timestamp=10.0)] * 2,
+        delta([(2, 1)], msg_no=2, receipt_timestamp=None),
+        delta([], [(9, 0)], msg_no=3, receipt_timestamp=12.0),
+        snapshot([(7, 1)], [(9, 1)], msg_no=4, symbol=None),
+    ]
+    second = [
+        delta([(3, 1)], [(9, 1)], msg_no=5, receipt_timestamp=10.5),
+        delta([(4, 1), (5, None)], msg_no=6, timestamp=None, receipt_timestamp=11.0),
+    ]
+    step, states = BookStep(landing.warehouse, landing.quarantine, datatypes=["factors"]), StateTables(landing.output)
+    for number, messages in enumerate([first, second]):
+        step(Batch(frame(spark, RAW["book"], messages), number, Load(f"step_{number}"), states))
+    stored = landing.warehouse.read("factors")
+    assert tuples(stored, "symbol", "best_bid") == [(None, 7), ("BTC-USDT", 1), ("BTC-USDT", 4)]
+
+
 def test_every_delivery_is_loaded_or_a_dead_letter(spark, landing, awkward_dir):
     for _ in landing.in_parts(awkward_dir, ordered=False):
         wait_for([load_topics(landing.feed.deliveries(), landing.warehouse, landing.quarantine, landing.run)])
