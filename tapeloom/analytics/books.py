filtered_book_fidelity: hash books inside the replay

Symptom: Comparing the true book with the consumer's book cost 1,469 CPU seconds per input GB, mostly in the JVM.
Evidence: Both replays returned up to 60 levels per message only to have them sliced and hashed; on 996,029 messages these two stages took 28 of 50 JVM CPU seconds.
Fix: replay() can return one 64-bit hash per requested depth, so the compared levels stay in the task that holds the book and the comparison is on plain columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 746 s, shuffle 1.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4042 -> 2742 s, shuffle 9.98 -> 9.81 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1070 -> 730 s, shuffle 1.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -43,16 +43,16 @@ def filter_fidelity(
     64-bit hash per depth.
     """
     slices = message_slices(messages)
-    hashes = F.array(*[F.xxhash64(F.slice("bids", 1, d), F.lit("|"), F.slice("asks", 1, d)) for d in depths])
-    true_books = replay(messages, top=max(depths), shown=stored_depth, keep=["is_snapshot", "timestamp"], slices=slices)
+    truth = {f"truth_{depth}": F.col(f"hash_{depth}") for depth in depths}
+    true_books = replay(messages, hashed=depths, shown=stored_depth, keep=["is_snapshot", "timestamp"], slices=slices)
     is_stored = F.expr("is_snapshot or timestamp is not null")
     shown = [F.when(is_stored, F.col(f"{side}_shown")).alias(side) for side in ("bids", "asks")]
-    published = materialize(true_books.select("msg_no", *INSTRUMENT, "is_snapshot", *shown, hashes.alias("truth")))
+    published = materialize(true_books.withColumns(truth).select("msg_no", *INSTRUMENT, "is_snapshot", *shown, *truth))
 
-    held = replay(published, top=max(depths), keep=["truth"], slices=slices)
-    wrong = F.zip_with(hashes, "truth", lambda own, true: own != true)
-    faults = materialize(held.select("msg_no", *INSTRUMENT, wrong.alias("wrong")))
-    last_right = {f"right_{at}": through(F.max, F.expr(f"if(wrong[{at}], 0, step)")) for at in range(len(depths))}
+    held = replay(published, hashed=depths, keep=list(truth), slices=slices)
+    wrong = [f"hash_{depth} != truth_{depth} as wrong_{at}" for at, depth in enumerate(depths)]
+    faults = materialize(held.selectExpr("msg_no", *INSTRUMENT, *wrong))
+    last_right = {f"right_{at}": through(F.max, F.expr(f"if(wrong_{at}, 0, step)")) for at in range(len(depths))}
     runs = ", ".join(f"{depth}, step - right_{at}" for at, depth in enumerate(depths))
     return (
         slices.running_in_steps(faults, {"step": through(F.sum, F.lit(1))}, last_right)

@@ -37,6 +37,7 @@ def replay(
     top: int = 0,
     before: bool = False,
     shown: int = 0,
+    hashed: Sequence[int] = (),
     notionals: Sequence[float] = (),
     keep: Sequence[str] = (),
     only: str = "true",
@@ -53,14 +54,18 @@ def replay(
       that many levels. Of a snapshot these are its best levels. Of a delta they are all removals,
       and the entries whose price is among the best once the whole delta is applied.
 
+    For each depth in ``hashed``, ``hash_<depth>`` is a 64-bit hash of that many best levels of both sides
+    after the message. Books can be compared by it without their levels leaving the replay.
+
     With ``notionals`` too, ``bids_fills`` and ``asks_fills`` have an entry for a market order of each size.
     It takes the side's positively priced levels, however deep, until prices times amounts add up to its
     notional. The entry has what is left ``unspent`` and the ``amount`` traded.
 
     ``marks``, the ``landmarks`` of the messages in each of the ``slices``, spare a scan.
     """
-    if min(top, shown) < 0 or not (top or shown):
-        raise ValueError("ask for a positive number of top or shown levels")
+    depth = max(top, shown, *hashed)
+    if min(top, shown, *hashed) < 0 or not depth:
+        raise ValueError("ask for a positive number of top, shown or hashed levels")
     slices = slices or message_slices(messages)
     passed = list(dict.fromkeys(["msg_no", *INSTRUMENT, *keep]))
     needed = dict.fromkeys([*passed, "is_snapshot", "bids", "asks"])
@@ -68,14 +73,15 @@ def replay(
     labelled = slices.label(messages.select(*needed, is_wanted))
     if slices.cuts:
         cut_marks = None if marks is None else marks.where(slices.is_cut)
-        openings = _openings(labelled.where(slices.is_cut), max(top, shown), max(notionals, default=0), cut_marks)
+        openings = _openings(labelled.where(slices.is_cut), depth, max(notionals, default=0), cut_marks)
         labelled = union_all([labelled, openings])
 
     views = [("", top), ("_before", top and before), ("_shown", shown)]
     lists = {side + view: LEVELS for view, wanted in views if wanted for side in ("bids", "asks")}
     fills = {f"{side}_fills": _FILLS for side in ("bids", "asks") if len(notionals)}
-    schema = {**dict(messages.select(*passed).dtypes), **lists, **fills}
-    depths = {"top": top, "shown": shown, "notionals": [float(notional) for notional in notionals]}
+    hashes = {f"hash_{levels}": "bigint" for levels in hashed}
+    schema = {**dict(messages.select(*passed).dtypes), **lists, **fills, **hashes}
+    depths = {"top": top, "shown": shown, "hashed": hashed, "notionals": [float(notional) for notional in notionals]}
     fold = partial(fold_books, groups=slices.groups, columns=list(schema), opening_no=OPENING_NO, **depths)
     # The rows of an opening book tie in msg_no; in this order each is appended to its side.
     worst_level_first = F.expr("coalesce(get(bids, 0).price, -get(asks, 0).price)")

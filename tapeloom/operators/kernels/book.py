@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 from tapeloom.operators.kernels.batches import Batches, is_true, with_group_starts
 
@@ -60,6 +61,14 @@ class Tops(NamedTuple):
         """For each message whose version has levels, the worst rank among the best ``limit``."""
         return np.append(self.rank, np.inf)[np.maximum(self.bounds[versions], self.bounds[versions + 1] - limit)]
 
+    def hashes(self, versions: np.ndarray, limits: Sequence[int]) -> list[np.ndarray]:
+        """For each of ``limits`` and each message, the wrapping sum of the hashes of that many best levels."""
+        # Adding zero gives both signs of a zero price one hash. The factor tells a price from an amount.
+        of_levels = hash_array(3 * hash_array(self.rank + 0.0) + hash_array(self.amount))
+        totals = np.insert(np.cumsum(of_levels), 0, 0)
+        starts, ends = self.bounds[versions], self.bounds[versions + 1]
+        return [totals[ends] - totals[np.maximum(starts, ends - limit)] for limit in limits]
+
 
 class Fills:
     """What market orders of several sizes, each on its own, take from successive versions of a side."""
@@ -106,6 +115,7 @@ def fold_books(
     opening_no: int,
     top: int,
     shown: int,
+    hashed: Sequence[int],
     notionals: Sequence[float],
 ) -> Batches:
     """Replay each group's messages, and give ``columns`` for the wanted ones that meet a book."""
@@ -121,13 +131,14 @@ def fold_books(
         has_book = meets_book[-1]
 
         output = dict(zip(batch.schema.names, batch.columns))
+        side_hashes = {}
         for side, sign in SIGNS.items():
             entries = Levels.of_lists(batch[side], sign)
             entries = entries.take(np.lexsort((entries.rank, entries.message)))
             counts = np.bincount(entries.message, minlength=len(batch))
             changes = resets | (counts > 0)
             fills = Fills(notionals, sign) if notionals else None
-            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown), fills)
+            tops = _apply(*book[side], entries, counts[changes], resets[changes], max(top, shown, *hashed), fills)
             versions = np.cumsum(changes)
             if top:
                 output[side] = tops.best(versions, top).to_lists(len(batch), sign)
@@ -137,6 +148,9 @@ def fold_books(
                 output[f"{side}_before"] = tops.best(versions - changes, top * had_book).to_lists(len(batch), sign)
             if shown:
                 output[f"{side}_shown"] = _shown(entries, tops, versions, replaces, shown).to_lists(len(batch), sign)
+            side_hashes[side] = tops.hashes(versions, hashed) if hashed else []
+        for depth, bids, asks in zip(hashed, side_hashes["bids"], side_hashes["asks"]):
+            output[f"hash_{depth}"] = (hash_array(bids) + asks).astype(np.int64)
         result = pa.record_batch({name: output[name] for name in columns})
         wanted = meets_book & is_true(batch["is_wanted"])
         yield result if wanted.all() else result.filter(wanted)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.analytics import liquidity
+from tapeloom.analytics.books import filter_fidelity
 from tapeloom.analytics.checksums import checksum_audit
 from tapeloom.config import EXCHANGES
 from tapeloom.functions.levels import imbalance
@@ -215,3 +216,44 @@ def test_fidelity_equals_that_of_a_consumer_who_applies_the_stored_rows(spark, d
         expected.append((*key, len(own), sum(map(len, runs)), runs[0][0] if runs else None, max(map(len, [[], *runs]))))
     result = filtered_book_fidelity(spark, data_dir)
     assert tuples(result, *result.columns) == expected
+
+
+def test_fidelity_compares_books_without_their_levels_leaving_the_replay(spark, monkeypatch):
+    replayed = []
+
+    def noted(*args, **options):
+        replayed.append(replay(*args, **options))
+        return replayed[-1]
+
+    monkeypatch.setattr("tapeloom.analytics.books.replay", noted)
+    story = [snapshot([(price, 1) for price in range(40)]), *(delta([(39, amount)]) for amount in range(1, 100))]
+    assert tuples(filter_fidelity(frame(spark, RAW["book"], story)), "messages", "wrong_books") == [(100, 0)] * 3
+    assert max(books.toArrow().nbytes for books in replayed) < 200 * len(story)
+
+
+def test_fidelity_tells_close_books_apart_and_copes_with_odd_rows(spark):
+    def missed(bids=(), asks=()):
+        return delta(bids, asks, timestamp=None)
+
+    stories = {
+        None: [snapshot([(1, 1)]), missed([(1, 2)])],
+        "amounts swapped": [snapshot([(2, 3), (1, 4)]), missed([(2, 4), (1, 3)])],
+        "incomplete": [snapshot(), missed([(1, None), (None, 1), (float("nan"), 1)])],
+        "last digit": [snapshot([(2, 1), (1, 1)]), missed([(1, 1 + 2**-52)])],
+        "other side": [snapshot([(5, 1)]), missed([(5, 0)], [(-5, 1)])],
+        "price for amount": [snapshot([(2, 3)]), missed([(2, 0), (3, 2)])],
+        "repeated": [snapshot(), *[{**missed([(1, 1)]), "msg_no": 99}] * 2],
+        "signed zero": [snapshot([(0.0, 1)]), missed([(0.0, 0), (-0.0, 1)])],
+        "unopened": [delta([(1, 1)])],
+    }
+    rows = [{**message, "symbol": symbol} for symbol, story in stories.items() for message in story]
+    assert tuples(filter_fidelity(frame(spark, RAW["book"], rows), [2]), "symbol", "messages", "wrong_books") == [
+        (None, 2, 1),
+        ("amounts swapped", 2, 1),
+        ("incomplete", 2, 0),
+        ("last digit", 2, 1),
+        ("other side", 2, 1),
+        ("price for amount", 2, 1),
+        ("repeated", 3, 2),
+        ("signed zero", 2, 0),
+    ]
